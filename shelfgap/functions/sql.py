@@ -59,7 +59,8 @@ def jaccard(left: str, right: str) -> str:
 
 def label(title: str, keywords: Mapping[str, Sequence[str]]) -> str:
     """The first label with a keyword in the title."""
-    rules = (f"WHEN regexp_matches(lower({title}), '{'|'.join(words)}') THEN '{name}'" for name, words in keywords.items())
+    patterns = {name: "|".join(words) for name, words in keywords.items()}
+    rules = (f"WHEN regexp_matches(lower({title}), '{pattern}') THEN '{name}'" for name, pattern in patterns.items())
     return f"CASE {' '.join(rules)} ELSE 'Other' END"
 
 

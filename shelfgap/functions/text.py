@@ -26,6 +26,16 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
 
 
-def null_if_marker(cell: Column) -> Column:
-    """Null for a cell that is empty or exactly one of the spellings of "no value"."""
-    return F.when(~cell.isin(*NULL_MARKERS), cell)
+def null_if_marker(name: str) -> Column:
+    """The text column ``name``, but null where it is empty or exactly one of the spellings of "no value".
+
+    This is applied to every column of wide tables, and one SQL string is far quicker to build than a literal
+    per marker and column.
+    """
+    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+    return F.expr(f"CASE WHEN {quoted(name)} NOT IN ({markers}) THEN {quoted(name)} END")
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, so that dots and backticks in it are ordinary characters."""
+    return "`" + name.replace("`", "``") + "`"

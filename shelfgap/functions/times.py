@@ -28,14 +28,14 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return utc(EPOCH) + F.make_dt_interval(secs=seconds)
 
 
-def epoch_micros(moment: Column) -> Column:
-    """A UTC timestamp as Unix microseconds."""
-    return F.timestamp_diff("MICROSECOND", utc(EPOCH), moment)
+def since_epoch(moment: Column) -> Column:
+    """The interval from the Unix epoch to a UTC timestamp."""
+    return moment - utc(EPOCH)
 
 
 def as_instant(moment: Column) -> Column:
     """A UTC timestamp in the zoned type that watermarks require."""
-    return F.timestamp_micros(epoch_micros(moment))
+    return F.timestamp_seconds(since_epoch(moment).cast("decimal(18, 6)"))
 
 
 def day_of(moment: Column) -> Column:

@@ -34,8 +34,8 @@ def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = ("node", "other")
-    lesser_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ends))
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), lesser_end.alias("offer"))
+    hashed = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ends]
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
 
 

@@ -40,7 +40,7 @@ def _aggregate(
     choose: Callable[[Column, Column], Column],
     measures: Mapping[str, Column],
 ) -> DataFrame:
-    payload = F.struct(*(column(name) for name in rows.columns if name not in keys))
+    payload = F.struct(*(column(name) for name in rows.columns if name not in (*keys, *measures)))
     groups = rows.groupBy(*keys).agg(
         choose(payload, F.struct(*order)).alias("_picked"),
         *(measure.alias(name) for name, measure in measures.items()),

@@ -1,13 +1,16 @@
 """Audit, read and clean CSV extracts, each of which has a header of its own."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.text import null_if_marker, strip_space
+from shelfgap.functions.text import null_if_marker, quoted, strip_space
 from shelfgap.operators.columns import compute_once, stack
+from shelfgap.operators.ordered import number_in_order
 from shelfgap.plans.cleaning.rules import NON_DEVICE_COLUMNS, PRICE_COLUMNS, SEARCH_COLUMNS, clean_products
+from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH
 from shelfgap.reporting import log_rows
 from shelfgap.sources.csv_text import first_record, split_cells, split_records, unquote
 from shelfgap.sources.exports import export
@@ -29,6 +32,16 @@ RECORD_COLUMNS = (
     *NON_DEVICE_COLUMNS,
 )
 
+# Cleaning doesn't look at the further columns, but its exports pass them on.
+EXPORT_COLUMNS = (
+    *RECORD_COLUMNS,
+    "product_num_ratings",
+    "product_url",
+    "product_photo",
+    "product_availability",
+    "delivery",
+)
+
 
 def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its normalized ``header``, ``file_status`` and ``records`` of cells.
@@ -76,19 +89,20 @@ def _usable_records(files: DataFrame) -> DataFrame:
     return records.withColumns({"record_no": F.col("place") + 1, "too_long": F.size("cells") > F.size("header")})
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The records of the usable files under common column names. Short records are filled up with nulls."""
-    places = {f"place_of_{name}": (F.array_position("header", name) - 1).cast("int") for name in RECORD_COLUMNS}
-    records = _usable_records(files.withColumns(places)).where(~F.col("too_long"))
-    cells = records.withColumns({name: unquote(F.get("cells", f"place_of_{name}")) for name in RECORD_COLUMNS})
-    return cells.select(
+def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The records of the usable files, with ``columns`` found by name. Absent columns and cells are null."""
+    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    records = _usable_records(files.withColumn("places", places)).where(~F.col("too_long"))
+    records = records.withColumn("texts", F.transform("places", lambda place: unquote(F.get("cells", place))))
+    named = records.selectExpr(
         "file_id",
         "file_path",
         "record_no",
         "market",
-        *(null_if_marker(F.col(name)).alias(name) for name in RECORD_COLUMNS),
-        _has_column("product_original_price").alias("lists_original_price"),
+        *(f"texts[{place}] AS {quoted(name)}" for place, name in enumerate(columns)),
+        "array_contains(header, 'product_original_price') AS lists_original_price",
     )
+    return named.withColumns({name: null_if_marker(name) for name in columns})
 
 
 def set_aside(files: DataFrame, out: str) -> StoredTable:
@@ -104,15 +118,24 @@ def set_aside(files: DataFrame, out: str) -> StoredTable:
     return StoredTable(files.sparkSession, f"{out}/set_aside").replace(rejects)
 
 
-def clean_records(files: DataFrame) -> DataFrame:
+def clean_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Each file cleaned by itself: its first device record per id, with parsed and flagged prices."""
-    return clean_products(read_records(files), ["file_id"], ["record_no"])
+    return clean_products(read_records(files, columns), ["file_id"], ["record_no"])
+
+
+def as_sources(files: DataFrame) -> DataFrame:
+    """The records as standardized source rows for the catalogue, numbered in file and record order."""
+    origin = F.when(F.col("file_path").contains(SEARCH_PATH_MARK), SEARCH).otherwise(MARKETPLACE)
+    records = materialize(read_records(files, EXPORT_COLUMNS).withColumn("origin", origin))
+    return number_in_order(records, ["file_id", "record_no"], "row_id")
 
 
 def clean_files(spark: SparkSession, extracts: str, out: str) -> DataFrame:
     """Clean a folder or bundle of extracts, export the result, and set aside what can't be read."""
     files = materialize(split_files(read_extracts(spark, extracts)))
-    cleaned, _ = in_parallel(spark, lambda: materialize(clean_records(files)), lambda: set_aside(files, out))
+    cleaned, _ = in_parallel(
+        spark, lambda: materialize(clean_records(files, EXPORT_COLUMNS)), lambda: set_aside(files, out)
+    )
     export(cleaned, f"{out}/cleaned_extracts", per=["market"])
     return cleaned
 

@@ -20,7 +20,7 @@ def fill_defaults(products: DataFrame) -> DataFrame:
     """Rating and availability as the dashboard shows them, with flags for where a default stands in."""
     text = F.col("product_star_rating")
     rating = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-    availability = null_if_marker(F.col("product_availability"))
+    availability = null_if_marker("product_availability")
     return products.select(
         "row_id",
         F.coalesce(rating, F.lit(0.0)).alias("product_star_rating"),

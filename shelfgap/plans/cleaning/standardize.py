@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.text import null_if_marker
-from shelfgap.operators.columns import column, normalize_names, stack
+from shelfgap.operators.columns import normalize_names, stack
 from shelfgap.plans.cleaning.rules import NON_DEVICE_COLUMNS, PRICE_COLUMNS, SEARCH_COLUMNS
 from shelfgap.reporting import log
 from shelfgap.sources.tables import read_table
@@ -23,14 +23,14 @@ def standardize(rows: DataFrame, origin: str) -> DataFrame:
     for name in ("product_title", "product_price"):
         if name in absent:
             log.warning("The %s source has no %s column", origin, name)
-    return rows.select(
-        F.lit(origin).alias("origin"),
-        *(
-            null_if_marker(column(name)).alias(name) if data_type == "string" and name != "market" else column(name)
-            for name, data_type in rows.dtypes
-        ),
-        *(F.lit(None).cast("string").alias(name) for name in absent),
-        F.lit("product_original_price" not in absent).alias("lists_original_price"),
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name != "market"]
+    return rows.withColumns(
+        {
+            **{name: null_if_marker(name) for name in texts},
+            **dict.fromkeys(absent, F.lit(None).cast("string")),
+            "origin": F.lit(origin),
+            "lists_original_price": F.lit("product_original_price" not in absent),
+        }
     )
 
 

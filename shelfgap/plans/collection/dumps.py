@@ -117,6 +117,19 @@ def _file_counts(documents: DataFrame) -> DataFrame:
     )
 
 
+def explore_dumps(spark: SparkSession, dumps: str, out: str) -> DataFrame:
+    """Export a folder or bundle of dumps as flat CSV, with a column profile and a list of issues beside it."""
+    documents = flatten_dumps(read_dumps(spark, dumps))
+    issues = materialize(list_issues(documents))
+    in_parallel(
+        spark,
+        lambda: export_datasets(documents, out),
+        lambda: export(profile_columns(documents), f"{out}/profile"),
+        lambda: export(issues, f"{out}/issues"),
+    )
+    return issues
+
+
 def _read_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_dumps(read_dumps(spark, table_location(data_dir, "product_dumps")))
 

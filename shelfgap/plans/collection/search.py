@@ -16,21 +16,50 @@ from shelfgap.workspace import fresh_folder, in_parallel, materialize
 SEARCH = ("run_id", "market", "keyword")
 
 
-def tagged_items(pages: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One row per item. A search ends at its first failed or empty page; later pages don't count."""
-    is_good = F.coalesce((F.col("status_code") == 200) & (F.size("shopping") > 0), F.lit(False))
-    ends = pages.where(~is_good).groupBy(*SEARCH).agg(F.min("page_no").alias("last_page"))
-    counting = join_lookup(pages.where(is_good), ends, SEARCH, "left").where(
-        F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page"))
+def with_outcome(pages: DataFrame) -> DataFrame:
+    """Add each request's ``outcome``: ``failed``, ``empty``, ``used``, or ``beyond_end``.
+
+    A search ends at its first failed or empty page, so what later pages bring doesn't count.
+    """
+    answered = F.col("status_code").eqNullSafe(200)
+    has_items = F.coalesce(F.size("shopping") > 0, F.lit(False))
+    ends = pages.where(~(answered & has_items)).groupBy(*SEARCH).agg(F.min("page_no").alias("last_page"))
+    outcome = (
+        F.when(~answered, "failed")
+        .when(~has_items, "empty")
+        .when(F.col("page_no") > F.col("last_page"), "beyond_end")
+        .otherwise("used")
     )
+    return join_lookup(pages, ends, SEARCH, "left").withColumn("outcome", outcome).drop("last_page")
+
+
+def tagged_items(pages: DataFrame, keywords: DataFrame) -> DataFrame:
+    """One row per item of the used pages, with the category of the keyword that found it."""
     return (
-        counting.join(keywords, ["market", "keyword"], "left")
+        with_outcome(pages)
+        .where(F.col("outcome") == "used")
+        .join(keywords, ["market", "keyword"], "left")
         .select("*", F.posexplode("shopping").alias("place", "item"))
         .where(F.col("item").isNotNull())
         .select("request_id", (F.col("place") + 1).alias("item_no"), "market", "device_category", "item.*")
     )
 
 
+def paging_outcomes(pages: DataFrame) -> DataFrame:
+    """Per market and keyword: how its requests went, and how many items were kept and lost to an early end."""
+    outcome = F.col("outcome")
+    items = {"used": "items_kept", "beyond_end": "items_lost"}
+    return (
+        with_outcome(pages)
+        .groupBy("market", "keyword")
+        .agg(
+            F.count("*").alias("requests"),
+            *(F.count_if(outcome == name).alias(f"{name}_pages") for name in ("used", "failed", "empty", "beyond_end")),
+            *(F.sum(F.when(outcome == name, F.size("shopping")).otherwise(0)).alias(items[name]) for name in items),
+        )
+    )
+
+
 def collect_devices(pages: DataFrame, keywords: DataFrame, out: str) -> DataFrame:
     """Replace each market's JSON device list, log its item total, and return the items."""
     items = materialize(tagged_items(pages, keywords))
@@ -86,6 +115,12 @@ def device_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_totals(tagged_items(*_read_search(spark, data_dir)))
 
 
+def search_paging_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords' searches fail or run dry, and what that costs."""
+    return paging_outcomes(read_table(spark, data_dir, "search_pages"))
+
+
 def category_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category from an item's title against the search category that found it."""
-    return rule_agreement(read_table(spark, data_dir, "device_products"), read_table(spark, data_dir, "search_keywords"))
+    devices = read_table(spark, data_dir, "device_products")
+    return rule_agreement(devices, read_table(spark, data_dir, "search_keywords"))

@@ -2,21 +2,35 @@
 
 from shelfgap.functions import sql
 
-COLLECT_MARKET_DEVICES = """
-WITH pages AS (SELECT *, coalesce(status_code = 200 AND len(shopping) > 0, false) AS good FROM search_pages),
-items AS (
+JUDGED_PAGES = """
+WITH pages AS (SELECT *, coalesce(status_code = 200 AND len(shopping) > 0, false) AS good FROM search_pages)
+SELECT *, good AND NOT EXISTS (
+    SELECT 1 FROM pages AS bad
+    WHERE NOT bad.good AND bad.run_id = p.run_id AND bad.market = p.market AND bad.keyword = p.keyword
+      AND bad.page_no < p.page_no) AS used
+FROM pages AS p
+"""
+
+COLLECT_MARKET_DEVICES = f"""
+WITH items AS (
     SELECT request_id, generate_subscripts(shopping, 1)::INT AS item_no, market, keyword, unnest(shopping) AS item
-    FROM pages AS p
-    WHERE good AND NOT EXISTS (
-        SELECT 1 FROM pages AS bad
-        WHERE NOT bad.good AND bad.run_id = p.run_id AND bad.market = p.market AND bad.keyword = p.keyword
-          AND bad.page_no < p.page_no)
+    FROM ({JUDGED_PAGES}) WHERE used
 )
 SELECT request_id, item_no, market, device_category, item.*
 FROM items LEFT JOIN search_keywords USING (market, keyword)
 WHERE item IS NOT NULL
 """
 
+SEARCH_PAGING_REPORT = f"""
+SELECT market, keyword, count(*) AS requests, count(*) FILTER (used) AS used_pages,
+       count(*) FILTER (status_code IS DISTINCT FROM 200) AS failed_pages,
+       count(*) FILTER (status_code = 200 AND NOT good) AS empty_pages,
+       count(*) FILTER (good AND NOT used) AS beyond_end_pages,
+       coalesce(sum(len(shopping)) FILTER (used), 0)::BIGINT AS items_kept,
+       coalesce(sum(len(shopping)) FILTER (good AND NOT used), 0)::BIGINT AS items_lost
+FROM ({JUDGED_PAGES}) GROUP BY ALL
+"""
+
 DEVICE_CATEGORY_COUNTS = f"""
 WITH items AS (SELECT *, coalesce(device_category, 'untagged') AS tag FROM ({COLLECT_MARKET_DEVICES}))
 SELECT CASE grouping(items.market, tag) WHEN 0 THEN 'category' WHEN 1 THEN 'market' ELSE 'total' END AS grain,

@@ -12,13 +12,15 @@ from shelfgap.workspace import fresh_folder
 
 
 def compact(listings: DataFrame, location: str) -> StoredTable:
-    """Store each listing's first-loaded row, with how often and until when it was loaded. The input stays."""
+    """Store each listing's first-loaded row, with how often and until when it was loaded. The input stays.
+
+    Rows that were compacted before bring those two figures along.
+    """
+    last_load, copies = F.col("ingestion_timestamp"), F.lit(1)
+    if "copies" in listings.columns:
+        last_load, copies = F.coalesce("last_ingested_at", last_load), F.coalesce("copies", copies)
     rows = first_per_key(
-        listings,
-        ["listing_id"],
-        ["ingestion_timestamp"],
-        last_ingested_at=F.max("ingestion_timestamp"),
-        copies=F.count("*"),
+        listings, ["listing_id"], ["ingestion_timestamp"], last_ingested_at=F.max(last_load), copies=F.sum(copies)
     )
     return StoredTable(listings.sparkSession, location).replace(rows)
 

@@ -52,7 +52,9 @@ class CategoryModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to rows ``(market, title)``: the likeliest category of that market."""
-        choices = self.classes.groupBy("market").agg(F.collect_list(F.struct("label", "device_category")).alias("choices"))
+        choices = self.classes.groupBy("market").agg(
+            F.collect_list(F.struct("label", "device_category")).alias("choices")
+        )
         scored = self.bayes.transform(_featurize(rows)).withColumn("scores", vector_to_array("rawPrediction"))
         ranked = F.transform(
             "choices",

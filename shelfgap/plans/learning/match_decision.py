@@ -60,7 +60,7 @@ class MatchModel:
     @classmethod
     def train(cls, pairs: DataFrame) -> "MatchModel":
         """Learn from the pairs that have a ``same_product`` verdict."""
-        examples = pairs.dropna(subset="same_product").select(F.col("same_product").cast("long").alias("label"), "features")
+        examples = pairs.select(F.col("same_product").cast("long").alias("label"), "features").dropna(subset="label")
         # A featureless example of each verdict keeps the fit defined when the pairs lack one.
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals())))
         neutral = pairs.sparkSession.range(0, 2, numPartitions=1).select("id", blank)
@@ -89,7 +89,8 @@ def learn_decisions(reviews: DataFrame, location: str) -> DataFrame:
     same, accepted = F.col("same_product"), F.col("predicted_same")
     hits = F.count_if(same & accepted)
     quality = judged.dropna(subset="same_product").agg(
-        F.try_divide(hits, F.count_if(accepted)).alias("precision"), F.try_divide(hits, F.count_if(same)).alias("recall")
+        F.try_divide(hits, F.count_if(accepted)).alias("precision"),
+        F.try_divide(hits, F.count_if(same)).alias("recall"),
     )
     log_rows("Held-out verdicts", quality)
     return judged.select("review_id", "same_product", "match_probability", "predicted_same")

@@ -6,21 +6,34 @@ from pyspark.sql import functions as F
 from shelfgap.functions.titles import tokenize
 from shelfgap.operators.ordered import number_in_order
 from shelfgap.plans.cleaning.catalog import catalog_order, merged_catalog
+from shelfgap.plans.cleaning.extract_files import as_sources, split_files
 from shelfgap.plans.cleaning.standardize import stack_sources
 from shelfgap.plans.matching.catalogs import split_markets
 from shelfgap.plans.pricing.checks import check_export
 from shelfgap.plans.pricing.comparison import COMPARISON_COLUMNS, compare_prices, export_comparison
 from shelfgap.sources.exports import export
+from shelfgap.sources.raw_files import read_extracts
 from shelfgap.sources.tables import read_parquet, table_location
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
 
 def compare_extracts(spark: SparkSession, marketplace: str, search: str, out: str) -> DataFrame:
-    """Turn the two Parquet extracts into catalogues, a comparison and its check report under ``out``.
+    """Run the job on the Parquet extracts of the marketplace and the search."""
+    return compare_sources(stack_sources(read_parquet(spark, marketplace), read_parquet(spark, search)), out)
+
+
+def compare_extract_files(spark: SparkSession, extracts: str, out: str) -> DataFrame:
+    """Run the job on a folder or bundle of CSV extracts from both sources."""
+    return compare_sources(as_sources(split_files(read_extracts(spark, extracts))), out)
+
+
+def compare_sources(sources: DataFrame, out: str) -> DataFrame:
+    """Turn standardized source rows into catalogues, a comparison and its check report under ``out``.
 
     Each output replaces its predecessor whole, so after a stop the job is simply run again.
     """
-    catalog = materialize(merged_catalog(stack_sources(read_parquet(spark, marketplace), read_parquet(spark, search))))
+    spark = sources.sparkSession
+    catalog = materialize(merged_catalog(sources))
     comparison, _ = in_parallel(
         spark, lambda: _compare(catalog, out), lambda: export(catalog, f"{out}/final_catalog", per=["market"])
     )
@@ -50,3 +63,8 @@ def extracts_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole file job on the standard extracts."""
     marketplace, search = table_location(data_dir, "extra_products"), table_location(data_dir, "device_products")
     return compare_extracts(spark, marketplace, search, fresh_folder(spark, "comparison"))
+
+
+def extract_files_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole file job on the raw CSV extracts."""
+    return compare_extract_files(spark, table_location(data_dir, "csv_extracts"), fresh_folder(spark, "comparison"))

@@ -22,7 +22,7 @@ def _really_priced(comparison: DataFrame) -> DataFrame:
 
 
 def gap_per_segment(comparison: DataFrame) -> DataFrame:
-    """Per brand and category: the pairs that are dearer and cheaper, and the price ratio of a typical pair and of all."""
+    """Per brand and category: the dearer and the cheaper pairs, and the price ratio of the median pair and of all."""
     segment = ["brand", "category"]
     title, gap = F.col("product_title_ksa"), F.col("price_diff_sar")
     ksa_price, us_price = F.col("price_ksa_sar"), F.col("price_us_usd")

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfgap.sources import filesystem
 
@@ -56,6 +57,7 @@ class StoredTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.file_format = file_format
+        self._parquet_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
@@ -104,7 +106,10 @@ class StoredTable:
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise filesystem.SourceMissing(f"No table has been written at {self.location}")
-        return self.spark.read.load(list(folders), self.file_format.name, **self.file_format.options)
+        # Merging schemas opens every file, which is needless if this object wrote them all alike.
+        schemas = [self._parquet_schemas.get(folder) for folder in folders]
+        schema = schemas[0] if schemas.count(schemas[0]) == len(schemas) else None
+        return self.spark.read.load(list(folders), self.file_format.name, schema, **self.file_format.options)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> "StoredTable":
         if label is None or not self.holds(label):
@@ -112,6 +117,8 @@ class StoredTable:
             folder = "-".join(filter(None, [f"{self.location}/{number:08d}", kind, label]))
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.save(folder, self.file_format.name, partitionBy=list(partition_by), **self.file_format.options)
+            if self.file_format == PARQUET:
+                self._parquet_schemas[folder] = rows.schema
         return self
 
     def _newest_first(self) -> Iterator[re.Match]:

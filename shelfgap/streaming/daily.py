@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import rule_category
-from shelfgap.functions.times import as_instant, day_of, epoch_micros, hours
+from shelfgap.functions.times import as_instant, day_of, hours
 from shelfgap.operators.columns import stack
 from shelfgap.plans.lake.listings import priced_listings, read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
@@ -44,10 +44,12 @@ class DailyJob(StreamJob):
         rows = stream.withColumns(
             {"fetched": as_instant(F.col("fetched_at")), "loaded": as_instant(F.col("ingestion_timestamp"))}
         )
-        is_late = F.unix_micros("loaded") > epoch_micros(F.col("fetched_at") + hours(LATE_AFTER_HOURS))
+        is_late = F.col("loaded") > as_instant(F.col("fetched_at") + hours(LATE_AFTER_HOURS))
         tracked = self.track(rows.where(~is_late).withWatermark("fetched", WATERMARK_DELAY))
         late = rows.withWatermark("loaded", WATERMARK_DELAY).where(is_late)
-        return stack([tracked.select(F.struct("*").alias("tracked")), late.select(F.struct(stream.columns).alias("late"))])
+        return stack(
+            [tracked.select(F.struct("*").alias("tracked")), late.select(F.struct(stream.columns).alias("late"))]
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)

@@ -38,7 +38,7 @@ class StreamJob(ABC):
         """The result of all batches so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The query ends once it has caught up, unless ``every`` names an interval to keep it going."""
+        """Start or resume. The query ends once it has caught up, unless ``every`` names a polling interval."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfgap.operators.columns import column
 
@@ -15,7 +16,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int,
 
     Spark plans this as a partial ``WindowGroupLimit`` ahead of the shuffle, for counts up to 1,000.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # The sort is quick only if the first eight bytes tell keys apart, which those of "Samsung ..." don't.
+    lead = [] if isinstance(rows.schema[keys[0]].dataType, LongType) else [F.hash(*keys)]
+    place = F.row_number().over(Window.partitionBy(*lead, *keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 

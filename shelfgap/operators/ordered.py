@@ -1,8 +1,9 @@
 """Running values over ordered groups of any size.
 
-A window sends a whole group to one task. Here the rows are instead cut into even slices of the
-sort order, so a hot group spans many slices. Windows run within a slice, and what the group's other
-slices contribute is carried in from one summary row per slice.
+A window sends a whole group to one task. Here a sample first finds the groups that are too large for
+that and where to cut their sort order into even slices. Windows then run within a slice, and what the
+group's other slices contribute is carried in from one summary row per slice. The sample only balances
+the work: any cuts give the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.operators.columns import compute_once
 from shelfgap.operators.joins import join_lookup
-from shelfgap.workspace import materialize
+from shelfgap.workspace import materialize, task_count
 
+# The number of a row's slice within its group; null in a group that isn't cut.
 SLICE = "_slice"
 
+# A slice holds about half of what an evenly loaded task gets.
+SLICES_PER_TASK = 2
+SAMPLES_PER_SLICE = 32
+
 
 class Running(NamedTuple):
     """A value, the aggregate to run over it, and how two partial results of that aggregate combine."""
@@ -49,9 +56,17 @@ class OrderedGroups:
     order: Sequence[str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut rows into slices. The result, filtered or extended at will, feeds ``before`` and ``after``."""
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        """Assign rows to slices. The result, filtered or extended at will, feeds ``before`` and ``after``."""
+        rows = materialize(rows)
+        slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+        sliced = join_lookup(rows, F.broadcast(self._cuts(rows, slices)), self.keys, "left")
+        # A binary search for the number of cuts up to the row, one bit at a time.
+        sliced, passed = sliced.withColumn("_passed", F.when(F.isnotnull("_cuts"), 0)), F.col("_passed")
+        for bit in reversed(range(slices.bit_length())):
+            further = passed + (1 << bit)
+            is_past_cut = F.get("_cuts", further - 1) <= F.struct(*self.order)
+            sliced = sliced.withColumn("_passed", F.when(is_past_cut, further).otherwise(passed))
+        return compute_once(sliced, **{SLICE: passed}).drop("_cuts", "_passed")
 
     def before(self, sliced: DataFrame, **columns: Running) -> DataFrame:
         """Add columns that aggregate over the earlier rows of each row's group."""
@@ -61,6 +76,19 @@ class OrderedGroups:
         """Add columns that aggregate over the later rows of each row's group."""
         return self._scan(sliced, columns, F.desc)
 
+    def _cuts(self, rows: DataFrame, slices: int) -> DataFrame:
+        """The sorted cuts of each large group: about ``slices`` in all, however many rows there are."""
+        sample = rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1)), seed=0)
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        cuts = (
+            sample.withColumn("_place", place)
+            .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts"))
+        )
+        # As a constant table they can't change on a retry, and if it is empty Catalyst drops all carrying.
+        return rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
+
     def _scan(self, sliced: DataFrame, columns: Mapping[str, Running], direction: Callable) -> DataFrame:
         passed_rows = (
             Window.partitionBy(SLICE, *self.keys)
@@ -68,25 +96,25 @@ class OrderedGroups:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         local = sliced.withColumns({name: run.aggregate(run.value).over(passed_rows) for name, run in columns.items()})
-        # Only one group can cross each border between two slices, so there are fewer carries than slices.
+        # There is one carry per slice, so their number follows the cluster's size and not the data's.
         carries = F.broadcast(self._carries(sliced, columns, direction))
         totals = (run.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, run in columns.items())
         return join_lookup(local, carries, [SLICE, *self.keys], "left").select(*sliced.columns, *totals)
 
     def _carries(self, sliced: DataFrame, columns: Mapping[str, Running], direction: Callable) -> DataFrame:
-        summaries = sliced.groupBy(SLICE, *self.keys).agg(
-            *(run.aggregate(run.value).alias(name) for name, run in columns.items())
+        summaries = (
+            sliced.where(F.isnotnull(SLICE))
+            .groupBy(SLICE, *self.keys)
+            .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
         )
         passed_slices = (
             Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         )
-        carries = summaries.select(
+        return summaries.select(
             SLICE,
             *self.keys,
-            F.count("*").over(passed_slices).alias("_passed"),
             *(run.aggregate(F.col(name)).over(passed_slices).alias(f"_carry_{name}") for name, run in columns.items()),
         )
-        return carries.where(F.col("_passed") > 0)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""The three ways of pairing encoded sets.
+"""The three ways of pairing encoded sets: by short lists, by combinations and by long lists.
 
-Each gives rows ``(id, partner_id, shared, score)``. A pair may come several times, and the ways that
-look only at common tokens may understate its overlap, but none overstates it.
+Queries carry the score to reach in the column ``floor``. Each way gives rows ``(id, partner_id, shared,
+score)``. A pair may come several times, and the ways that look only at common tokens may understate its
+overlap, but none overstates it.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +12,32 @@ from shelfgap.functions.titles import overlap_score
 from shelfgap.operators.columns import compute_once
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
-from shelfgap.operators.similarity.encoding import Vocabulary
+from shelfgap.operators.similarity.encoding import MAX_WEIGHT, Vocabulary
 
 # Of sets that share the same tokens with a query, the smallest scores highest; ties go to the lowest id.
 SMALLEST_FIRST = ("size", "id")
 
+# A combination of tokens is known by a 128-bit fingerprint, in two halves.
+COMBINATION = ("high", "low")
+
+# The holders of a common token that its short list keeps.
+SEEDS = 2
+
 
 def as_partners(rows: DataFrame, *join_keys: str) -> DataFrame:
     """Prefix all columns but the join keys, to tell the indexed side of a pair from the query side."""
     return rows.toDF(*(name if name in join_keys else f"partner_{name}" for name in rows.columns))
 
 
-def scored(pairs: DataFrame, floor: Column | float) -> DataFrame:
-    """The pairs whose ``shared`` weight gives a score of at least ``floor``."""
+def with_floor(sets: DataFrame, floor: float) -> DataFrame:
+    """Give all sets the same score to reach."""
+    return sets.withColumn("floor", F.lit(floor))
+
+
+def scored(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``shared`` weight gives a score that reaches their floor."""
     score = _score(F.col("shared"))
-    return pairs.where(score >= floor).select("id", "partner_id", "shared", score.alias("score"))
+    return pairs.where(score >= F.col("floor")).select("id", "partner_id", "shared", score.alias("score"))
 
 
 def representatives(sets: DataFrame, keep: int) -> DataFrame:
@@ -41,75 +50,79 @@ def short_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The latter give sets without a rare token a first partner, whose score prunes the rest of the search.
     """
-    holders = sets.select("id", "size", "tokens", F.explode(_leading_tokens()).alias("token"))
+    is_seed = F.array_contains("common.token", F.col("token")).alias("seed")
+    holders = sets.withColumn("token", F.explode(_leading_tokens())).select("id", "size", "codes", "token", is_seed)
     holders = top_per_key(holders, ["token"], SMALLEST_FIRST, vocabulary.tuning.rare_holders)
-    return as_partners(holders.drop("rank"), "token")
+    return as_partners(holders.where(~F.col("seed") | (F.col("rank") <= SEEDS)).drop("seed", "rank"), "token")
 
 
-def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary, floor: float) -> DataFrame:
-    """All pairs that share a rare token and reach ``floor``, with their true scores."""
+def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All pairs that share a rare token and reach the floor, with their true scores."""
     pairs = join_lookup(queries.withColumn("token", F.explode(_leading_tokens())), lists, ["token"])
-    pairs = pairs.where(_score(F.least("size", "partner_size")) >= floor)
-    return scored(_with_overlap(pairs, vocabulary), floor)
+    return _verified(pairs, F.least("size", "partner_size"), vocabulary)
 
 
-def combinations(sets: DataFrame, vocabulary: Vocabulary, floor: float) -> DataFrame:
-    """Each narrow set's combinations of common tokens that weigh enough to score ``floor``.
+def combinations(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each set's combinations of common tokens that weigh enough to reach its floor.
 
-    A combination is a bit mask over the set's common tokens, which are spread into columns so that
-    the loop over the masks stays in generated code.
+    A wide set lists only those of its rarest common tokens. A combination is a bit mask over the tokens,
+    which are spread into columns so that the loop over the masks stays in generated code.
     """
     slots = range(vocabulary.width)
-    narrow = sets.where(F.size("common").between(1, vocabulary.width)).select(
+
+    def over_chosen(name: str, operator: str) -> str:
+        return f" {operator} ".join(f"({name}_{slot} * getbit(mask, {slot}))" for slot in slots)
+
+    spread = sets.where(F.col("common_size") / F.col("size") >= F.col("floor")).selectExpr(
         "id",
         "size",
-        F.expr("shiftleft(1, size(common)) - 1").alias("last_mask"),
-        *(F.get("common", slot)["token"].alias(f"token_{slot}") for slot in slots),
-        *(F.get("common", slot)["weight"].alias(f"weight_{slot}") for slot in slots),
+        "floor",
+        f"shiftleft(1, least(size(common), {vocabulary.width})) - 1 AS last_mask",
+        *(f"coalesce(get(common, {slot}).code & {MAX_WEIGHT}, 0) AS weight_{slot}" for slot in slots),
+        *(f"xxhash64('{half}', get(common, {slot}).token) AS {half}_{slot}" for half in COMBINATION for slot in slots),
     )
-    chosen = [F.col("mask").bitwiseAND(1 << slot) != 0 for slot in slots]
-    text = F.concat_ws(" ", *(F.when(chosen[slot], F.col(f"token_{slot}")) for slot in slots))
-    weight = F.bit_count("mask")
-    if vocabulary.weighted:
-        weight = reduce(operator.add, (F.when(chosen[slot], F.col(f"weight_{slot}")).otherwise(0) for slot in slots))
+    weight = over_chosen("weight", "+") if vocabulary.weighted else "bit_count(mask)"
+    fingerprint = (f"{over_chosen(half, '^')} AS {half}" for half in COMBINATION)
     return (
-        narrow.withColumn("mask", F.explode(F.sequence(F.lit(1), "last_mask")))
-        .where(weight / F.col("size") >= floor)
-        .select("id", "size", text.alias("combination"), weight.cast("long").alias("shared"))
+        spread.selectExpr("*", "explode(sequence(1, last_mask)) AS mask")
+        .selectExpr("id", "size", "floor", f"bigint({weight}) AS shared", *fingerprint)
+        .where(F.col("shared") / F.col("size") >= F.col("floor"))
     )
 
 
-def best_holders(sets: DataFrame, vocabulary: Vocabulary, floor: float, keep: int) -> DataFrame:
-    """The ``keep`` best partners for each combination of common tokens."""
-    holders = combinations(sets, vocabulary, floor).drop("shared")
-    return as_partners(top_per_key(holders, ["combination"], SMALLEST_FIRST, keep).drop("rank"), "combination")
+def best_holders(sets: DataFrame, vocabulary: Vocabulary, keep: int) -> DataFrame:
+    """The ``keep`` best narrow partners for each combination of common tokens."""
+    holders = combinations(sets.where(~vocabulary.is_wide()), vocabulary).select("id", "size", *COMBINATION)
+    return as_partners(top_per_key(holders, COMBINATION, SMALLEST_FIRST, keep).drop("rank"), *COMBINATION)
 
 
-def by_best_holders(queries: DataFrame, holders: DataFrame, vocabulary: Vocabulary, floor: float) -> DataFrame:
-    """Each narrow query paired with the best holders of each of its combinations."""
+def by_best_holders(queries: DataFrame, holders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each query paired with the best holders of each of its combinations."""
     # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
-    return scored(join_lookup(combinations(queries, vocabulary, floor), holders.hint("merge"), ["combination"]), floor)
+    return scored(join_lookup(combinations(queries, vocabulary), holders.hint("merge"), COMBINATION))
 
 
 def long_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All holders of each common token, with wide and narrow sets in lists of their own."""
-    holders = _common_terms(sets, vocabulary).withColumn("wide_list", F.size("tokens") > vocabulary.width)
-    return as_partners(holders, "token", "wide_list")
+    """The holders of each common token, with wide and narrow sets in lists of their own."""
+    holders = _common_terms(sets, vocabulary).withColumn("wide_list", vocabulary.is_wide())
+    return as_partners(holders.drop("tokens", "common", "floor"), "token", "wide_list")
 
 
 def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All pairs with a wide set on either side whose common tokens reach the query's ``floor`` column."""
-    floor, rest, wide_list = F.col("floor"), F.col("rest"), F.col("wide_list")
-    probes = _common_terms(queries, vocabulary).withColumn("wide_list", F.explode(F.lit([True, False])))
+    """All pairs with a wide set on either side that reach the floor by their common tokens."""
+    rest, wide_list = F.col("rest"), F.col("wide_list")
     smallest_partner = F.when(wide_list, F.greatest(rest, F.lit(vocabulary.width + 1))).otherwise(rest)
-    probes = probes.where(wide_list | (F.size("tokens") > vocabulary.width))
-    probes = probes.where(overlap_score(rest, F.col("size"), smallest_partner) >= floor)
-
+    probes = (
+        _common_terms(queries, vocabulary)
+        .withColumn("wide_list", F.explode(F.lit([True, False])))
+        .where(wide_list | vocabulary.is_wide())
+        .where(overlap_score(rest, F.col("size"), smallest_partner) >= F.col("floor"))
+    )
     # Every bit that only one side has stands for a unit of weight that the two don't share.
     unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
     bitmap_bound = F.shiftright(F.col("common_size") + F.col("partner_common_size") - unshared, 1)
-    promising = _score(F.least(rest, F.col("partner_rest"), bitmap_bound)) >= floor
-    return scored(_with_overlap(_join_in_shards(probes, lists, vocabulary).where(promising), vocabulary), floor)
+    pairs = _join_in_shards(probes, lists, vocabulary)
+    return _verified(pairs, F.least(rest, "partner_rest", bitmap_bound), vocabulary)
 
 
 def _join_in_shards(probes: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,21 +143,17 @@ def _leading_tokens() -> Column:
 
 
 def _common_terms(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per common token. ``rest`` is the most a pair can share if this is its first shared token."""
-    terms = sets.withColumn("tokens", F.col("common.token"))
+    """One row per common token that could be the rarest which a pair shares; ``rest`` is the most it then shares."""
+    terms = sets.withColumn("codes", F.col("common.code"))
     terms = terms.select("*", F.posexplode("common.token").alias("place", "token"))
-    passed = F.col("place")
-    if vocabulary.weighted:
-        passed = F.aggregate(F.slice("common.weight", 1, passed), F.lit(0), lambda total, weight: total + weight)
-    return terms.withColumn("rest", F.col("common_size") - passed).drop("common", "place")
-
-
-def _with_overlap(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    both = F.array_intersect("tokens", "partner_tokens")
-    shared = F.size(both)
-    if vocabulary.weighted:
-        shared = F.aggregate(both, F.lit(0), lambda total, token: total + F.col("weights")[token])
-    return compute_once(pairs, shared=shared.cast("long"))
+    terms = terms.withColumn("rest", vocabulary.weigh(F.slice("codes", F.col("place") + 1, F.size("codes"))))
+    return terms.where(F.col("rest") / F.col("size") >= F.col("floor")).drop("place")
+
+
+def _verified(pairs: DataFrame, most_shared: Column, vocabulary: Vocabulary) -> DataFrame:
+    """Intersect the pairs that a cheap bound on their overlap doesn't rule out."""
+    promising = pairs.where(_score(most_shared) >= F.col("floor"))
+    return scored(compute_once(promising, shared=vocabulary.weigh(F.array_intersect("codes", "partner_codes"))))
 
 
 def _score(shared: Column) -> Column:

@@ -2,19 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.workspace import materialize, task_count
 
-# No set ever lists the combinations of more common tokens than this.
+# The bounds on how many common tokens a set lists the combinations of.
+MIN_WIDTH = 5
 MAX_WIDTH = 16
 
 # A set lists about one combination for this many holders of the most common token: beyond that, the
 # pruned token join is cheaper.
-HOLDERS_PER_COMBINATION = 64
+HOLDERS_PER_COMBINATION = 256
+
+# Two sets are intersected by their tokens' codes. A code is a token's hash, with its weight as the last byte.
+MAX_WEIGHT = 0xFF
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,7 @@ class Tuning:
 
     rare_holders: int = 32
     width: int | None = None
-    shard_holders: int = 4096
+    shard_holders: int = 2048
 
 
 def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:
@@ -50,7 +54,7 @@ class Vocabulary:
         self._tokens = materialize(common.join(weights, "token", "full") if self.weighted else common)
         self.most_holders = self._tokens.agg(F.max("holders")).first()[0] or 0
         affordable = (self.most_holders // HOLDERS_PER_COMBINATION).bit_length()
-        self.width = tuning.width or min(max(affordable, 1), MAX_WIDTH)
+        self.width = tuning.width or min(max(affordable, MIN_WIDTH), MAX_WIDTH)
 
     def encode(self, sets: DataFrame) -> DataFrame:
         """Describe each non-empty set for the search.
@@ -58,22 +62,31 @@ class Vocabulary:
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
         lists those rarest first, and ``bits`` holds up to one bit for each unit of their weight.
         """
-        terms = sets.select("id", F.explode("tokens").alias("token"))
-        terms = join_lookup(terms, self._tokens, ["token"], "left")
+        terms = join_lookup(sets.select("id", F.explode("tokens").alias("token")), self._tokens, ["token"], "left")
         terms = terms.withColumn("weight", F.coalesce("weight", F.lit(1)) if self.weighted else F.lit(1))
-        is_common = F.col("holders").isNotNull()
-        bits = F.expr("shiftleft(shiftleft(1L, least(weight, 62)) - 1, pmod(hash(token), 64))")
-        weights = [F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights")]
-        encoded = (
-            terms.repartition(task_count(sets.sparkSession), "id")
-            .groupBy("id")
-            .agg(
-                F.sum("weight").alias("size"),
-                F.sort_array(F.collect_list("token")).alias("tokens"),
-                F.sort_array(F.collect_list(F.when(is_common, F.struct("holders", "token", "weight")))).alias("common"),
-                F.sum(F.when(is_common, F.col("weight"))).alias("common_size"),
-                F.bit_or(F.when(is_common, bits)).alias("bits"),
-                *(weights if self.weighted else []),
-            )
+        terms = terms.repartition(task_count(sets.sparkSession), "id").withColumns(
+            {
+                "code": F.xxhash64("token").bitwiseAND(~MAX_WEIGHT) + F.col("weight"),
+                "bits": F.expr("shiftleft(shiftleft(1L, least(weight, 62)) - 1, pmod(hash(token), 64))"),
+            }
+        )
+        is_common = F.isnotnull("holders")
+        encoded = terms.groupBy("id").agg(
+            F.sum("weight").alias("size"),
+            F.sort_array(F.collect_list("token")).alias("tokens"),
+            F.collect_list("code").alias("codes"),
+            F.sort_array(F.collect_list(F.when(is_common, F.struct("holders", "token", "code")))).alias("common"),
+            F.sum(F.when(is_common, F.col("weight"))).alias("common_size"),
+            F.bit_or(F.when(is_common, F.col("bits"))).alias("bits"),
         )
         return materialize(encoded)
+
+    def weigh(self, codes: Column) -> Column:
+        """The total weight of the tokens with these codes."""
+        if not self.weighted:
+            return F.size(codes).cast("long")
+        return F.aggregate(codes, F.lit(0).cast("long"), lambda total, code: total + code.bitwiseAND(MAX_WEIGHT))
+
+    def is_wide(self) -> Column:
+        """Whether an encoded set has too many common tokens to list all their combinations."""
+        return F.size("common") > self.width

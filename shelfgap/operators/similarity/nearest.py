@@ -7,8 +7,8 @@ from shelfgap.operators.columns import stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
-from shelfgap.operators.similarity.encoding import Tuning, Vocabulary, distinct_sets
-from shelfgap.workspace import in_parallel, materialize
+from shelfgap.operators.similarity.encoding import MIN_WIDTH, Tuning, Vocabulary, distinct_sets
+from shelfgap.workspace import in_parallel, materialize, task_count
 
 
 class SetIndex:
@@ -18,7 +18,7 @@ class SetIndex:
         sets: The rows ``(id, tokens)`` to search in.
         threshold: The least score of a partner. At 0, any set that shares a token qualifies.
         keep: How many partners each query gets at most.
-        weights: Rows ``(token, weight)`` with positive integer weights; other tokens weigh 1.
+        weights: Rows ``(token, weight)`` with integer weights from 1 to 255; other tokens weigh 1.
         exact_from: Search exhaustively only for partners of at least this score. Weaker partners are
             still reported, with their true score, when the search happens upon them.
         tuning: How the work is divided.
@@ -36,7 +36,7 @@ class SetIndex:
         self._threshold = threshold
         self._floor = max(threshold, exact_from)
         self._keep = keep
-        self._sets = distinct_sets(sets, keep)
+        self._sets = materialize(distinct_sets(sets, keep))
         self._vocabulary = Vocabulary(self._sets, tuning, weights)
         self._tables: list[DataFrame] = []
 
@@ -52,37 +52,48 @@ class SetIndex:
         none. With ``good_enough``, the search for a query may stop at any partner of that score.
         """
         vocabulary = self._vocabulary
-        (short_lists, best_holders, long_lists), sets = in_parallel(
-            queries.sparkSession, self._lookup_tables, lambda: vocabulary.encode(distinct_sets(queries))
-        )
-        found = materialize(
-            self._best(
-                candidates.by_short_lists(sets, short_lists, vocabulary, self._threshold),
-                candidates.by_best_holders(sets, best_holders, vocabulary, self._floor),
-            )
+        (short_lists, best_holders, long_lists), (queries, sets) = in_parallel(
+            queries.sparkSession, self._lookup_tables, lambda: self._encode(queries)
         )
 
-        to_beat = found.where(F.col("rank") == self._keep).select("id", "score")
-        unsettled = sets.join(to_beat, "id", "left").withColumn("floor", F.greatest("score", F.lit(self._floor)))
-        if good_enough is not None:
-            unsettled = unsettled.where(F.zeroifnull("score") < good_enough)
-        best = self._best(found.drop("rank"), candidates.by_long_lists(unsettled.drop("score"), long_lists, vocabulary))
+        found = candidates.by_short_lists(candidates.with_floor(sets, self._threshold), short_lists, vocabulary)
+        unsettled = candidates.with_floor(sets, self._floor)
+        # Listing a few combinations in vain costs less than another pass to raise the floors.
+        if vocabulary.width > MIN_WIDTH:
+            found, unsettled = self._raise_floors(sets, found, good_enough)
+        found = stack([found, candidates.by_best_holders(unsettled, best_holders, vocabulary)])
+        found, unsettled = self._raise_floors(sets, found, good_enough)
+        found = stack([found, candidates.by_long_lists(unsettled, long_lists, vocabulary)])
 
-        partners = best.join(sets.select("id", "tokens"), "id").drop("id")
+        partners = self._best(found).join(sets.select("id", "tokens"), "id").drop("id")
         return join_lookup(queries, partners, ["tokens"], "left")
 
     def _lookup_tables(self) -> list[DataFrame]:
         if not self._tables:
-            sets = self._vocabulary.encode(self._sets)
+            sets = candidates.with_floor(self._vocabulary.encode(self._sets), self._floor)
             self._tables = [
                 candidates.short_lists(sets, self._vocabulary),
-                candidates.best_holders(sets, self._vocabulary, self._floor, self._keep),
+                candidates.best_holders(sets, self._vocabulary, self._keep),
                 candidates.long_lists(candidates.representatives(sets, self._keep), self._vocabulary),
             ]
         return self._tables
 
-    def _best(self, *sources: DataFrame) -> DataFrame:
-        pairs = stack(sources)
+    def _encode(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        queries = materialize(queries)
+        return queries, self._vocabulary.encode(distinct_sets(queries))
+
+    def _raise_floors(
+        self, sets: DataFrame, found: DataFrame, good_enough: float | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The best pairs so far, and the sets to search on for, each with the score that a new partner must reach."""
+        best = materialize(self._best(found))
+        to_beat = best.where(F.col("rank") == self._keep).select("id", "score")
+        unsettled = sets.repartition(task_count(sets.sparkSession), "id").join(to_beat, "id", "left")
+        if good_enough is not None:
+            unsettled = unsettled.where(F.zeroifnull("score") < good_enough)
+        return best.drop("rank"), unsettled.withColumn("floor", F.greatest("score", F.lit(self._floor))).drop("score")
+
+    def _best(self, pairs: DataFrame) -> DataFrame:
         if self._keep > 1:
             pairs = pairs.groupBy("id", "partner_id").agg(*(F.max(name).alias(name) for name in ("shared", "score")))
         return top_per_key(pairs, ["id"], [F.desc("score"), "partner_id"], self._keep)

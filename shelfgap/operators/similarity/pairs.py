@@ -7,8 +7,9 @@ from shelfgap.operators.columns import stack
 from shelfgap.operators.components import connected_components
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
+from shelfgap.operators.similarity.candidates import COMBINATION
 from shelfgap.operators.similarity.encoding import MAX_WIDTH, Tuning, Vocabulary, distinct_sets
-from shelfgap.workspace import in_parallel
+from shelfgap.workspace import in_parallel, materialize
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float, tuning: Tuning = Tuning()) -> DataFrame:
@@ -18,21 +19,18 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float, tuning: T
     """
     vocabulary = Vocabulary(distinct_sets(right), tuning)
     queries, sets = in_parallel(
-        left.sparkSession,
-        lambda: vocabulary.encode(distinct_sets(left)),
-        lambda: vocabulary.encode(distinct_sets(right)),
+        left.sparkSession, lambda: _encode(left, vocabulary, threshold), lambda: _encode(right, vocabulary, threshold)
     )
-    pairs = stack(
-        [_by_tokens(queries, sets, sets, vocabulary, threshold), _by_combinations(queries, sets, vocabulary, threshold)]
-    )
-    pairs = pairs.groupBy("id", "partner_id").agg(F.max("score").alias("score"))
-
-    left_rows = join_lookup(left, queries.select("tokens", F.col("id").alias("set_id")), ["tokens"]).drop("tokens")
-    right_rows = join_lookup(right, sets.select("tokens", F.col("id").alias("set_id")), ["tokens"]).drop("tokens")
+    found = [
+        candidates.by_short_lists(queries, candidates.short_lists(sets, vocabulary), vocabulary),
+        _by_combinations(queries, sets, vocabulary),
+        candidates.by_long_lists(queries, candidates.long_lists(sets, vocabulary), vocabulary),
+    ]
+    pairs = stack(found).groupBy("id", "partner_id").agg(F.max("score"))
     return (
         pairs.toDF("set_id", "partner_set_id", "score")
-        .join(left_rows, "set_id")
-        .join(candidates.as_partners(right_rows), "partner_set_id")
+        .join(_with_set_id(left, queries), "set_id")
+        .join(candidates.as_partners(_with_set_id(right, sets)), "partner_set_id")
         .drop("set_id", "partner_set_id")
     )
 
@@ -43,41 +41,37 @@ def similarity_clusters(rows: DataFrame, threshold: float, tuning: Tuning = Tuni
     If two sets reach the threshold through some tokens, both also reach it with the smallest holder of
     those tokens. Linking to that holder alone connects the same sets without listing a cluster's pairs.
     """
+    rows = materialize(rows)
     vocabulary = Vocabulary(distinct_sets(rows), tuning)
-    sets = vocabulary.encode(distinct_sets(rows))
-    hubs = candidates.best_holders(sets, vocabulary, threshold, keep=1)
-    links = stack(
-        [
-            _by_tokens(sets, sets, candidates.representatives(sets, keep=1), vocabulary, threshold),
-            candidates.by_best_holders(sets, hubs, vocabulary, threshold),
-        ]
-    )
-    ends = ("id", "partner_id")
-    links = links.where(F.col("id") != F.col("partner_id")).select(F.least(*ends), F.greatest(*ends)).distinct()
+    sets = _encode(rows, vocabulary, threshold)
+    hubs = candidates.representatives(sets, keep=1)
+    found = [
+        candidates.by_short_lists(sets, candidates.short_lists(sets, vocabulary), vocabulary),
+        candidates.by_best_holders(sets, candidates.best_holders(sets, vocabulary, keep=1), vocabulary),
+        candidates.by_long_lists(sets, candidates.long_lists(hubs, vocabulary), vocabulary),
+    ]
+    ends = F.col("id"), F.col("partner_id")
+    links = stack(found).where(ends[0] != ends[1]).select(F.least(*ends), F.greatest(*ends)).distinct()
 
     labels = sets.join(connected_components(links), F.col("id") == F.col("node"), "left")
     labels = labels.select("tokens", F.coalesce("component", "id").alias("cluster"))
     return join_lookup(rows, labels, ["tokens"], "left").withColumn("cluster", F.coalesce("cluster", "id"))
 
 
-def _by_tokens(
-    queries: DataFrame, rare_holders: DataFrame, common_holders: DataFrame, vocabulary: Vocabulary, threshold: float
-) -> DataFrame:
-    """The pairs that share a rare token or hold a wide set."""
-    short_lists = candidates.short_lists(rare_holders, vocabulary)
-    long_lists = candidates.long_lists(common_holders, vocabulary)
-    long_lists = long_lists.where(F.col("partner_rest") / F.col("partner_size") >= threshold)
-    return candidates.by_short_lists(queries, short_lists, vocabulary, threshold).unionByName(
-        candidates.by_long_lists(queries.withColumn("floor", F.lit(threshold)), long_lists, vocabulary)
-    )
+def _encode(rows: DataFrame, vocabulary: Vocabulary, threshold: float) -> DataFrame:
+    return candidates.with_floor(vocabulary.encode(distinct_sets(rows)), threshold)
+
+
+def _with_set_id(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    return join_lookup(rows, sets.select("tokens", F.col("id").alias("set_id")), ["tokens"]).drop("tokens")
 
 
-def _by_combinations(queries: DataFrame, sets: DataFrame, vocabulary: Vocabulary, threshold: float) -> DataFrame:
+def _by_combinations(queries: DataFrame, sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The pairs of narrow sets. The partner's size is part of the join key, so only qualifying pairs meet."""
+    is_narrow = ~vocabulary.is_wide()
+    probes, holders = (candidates.combinations(side.where(is_narrow), vocabulary) for side in (queries, sets))
     shared = F.col("shared")
-    largest_partner = F.floor(shared / threshold + 1e-6) + shared - F.col("size")
-    probes = candidates.combinations(queries, vocabulary, threshold)
+    largest_partner = F.floor(shared / F.col("floor") + 1e-6) + shared - F.col("size")
     probes = probes.withColumn("partner_size", F.explode(F.sequence(shared, largest_partner)))
-    holders = candidates.combinations(sets, vocabulary, threshold).drop("shared")
-    holders = candidates.as_partners(holders, "combination").hint("merge")
-    return candidates.scored(probes.join(holders, ["combination", "partner_size"]), threshold)
+    holders = candidates.as_partners(holders, *COMBINATION).hint("merge")
+    return candidates.scored(probes.join(holders, [*COMBINATION, "partner_size"]))

@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def _signals() -> list[Column]:
 class MatchModel:
     """A logistic regression over the output of ``with_features``."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, pairs: DataFrame) -> "MatchModel":
@@ -64,11 +64,13 @@ class MatchModel:
         # A featureless example of each verdict keeps the fit defined when the pairs lack one.
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals())))
         neutral = pairs.sparkSession.range(0, 2, numPartitions=1).select("id", blank)
-        return cls(LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples.union(neutral)))
+        # With so few features, reweighted least squares needs a quarter of the passes of a gradient method.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.01)
+        return cls(logistic.fit(examples.union(neutral)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``match_probability`` and ``predicted_same``."""
-        probability = vector_to_array("probability")[1]
+        probability = F.col("prediction")
         return self.regression.transform(rows).select(
             *rows.columns, probability.alias("match_probability"), (probability >= 0.5).alias("predicted_same")
         )
@@ -80,7 +82,7 @@ class MatchModel:
     @classmethod
     def load(cls, location: str) -> "MatchModel":
         """A stored model."""
-        return cls(LogisticRegressionModel.load(location))
+        return cls(GeneralizedLinearRegressionModel.load(location))
 
 
 def learn_decisions(reviews: DataFrame, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import rule_brand, rule_category
 from shelfgap.functions.prices import price_ratio
+from shelfgap.operators.columns import compute_once
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import SetIndex
 from shelfgap.plans.matching.catalogs import MATCH_THRESHOLD, STRONG_MATCH, name_pairs, read_markets
@@ -45,9 +46,7 @@ def match_like_for_like(ksa: DataFrame, us: DataFrame) -> DataFrame:
 def _within_segment(products: DataFrame) -> DataFrame:
     """Tie each token to its product's brand and category, so that titles of different segments share none."""
     title = F.col("title")
-    labelled = products.where(F.col("price") > 0).withColumns(
-        {"brand": rule_brand(title), "category": rule_category(title)}
-    )
+    labelled = compute_once(products.where(F.col("price") > 0), brand=rule_brand(title), category=rule_category(title))
     tied = F.transform("tokens", lambda token: F.concat_ws(":", "brand", "category", token))
     return labelled.withColumn("tokens", tied)
 

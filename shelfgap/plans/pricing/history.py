@@ -27,8 +27,7 @@ def price_periods(listings: DataFrame) -> DataFrame:
     sightings = timeline.slice(priced_sightings(listings, "title", "source").select(*OFFER, *sighting))
 
     ends_at = F.when(F.col("next.price_sar") != F.col("price_sar"), F.col("next.fetched_at"))
-    sightings = timeline.after(sightings, next=running_min(F.struct(*sighting)))
-    sightings = materialize(sightings.withColumn("ends_at", ends_at).drop("next"))
+    sightings = timeline.after(sightings, next=running_min(F.struct(*sighting))).withColumn("ends_at", ends_at)
     numbered = timeline.before(sightings, ended=running_sum(F.isnotnull("ends_at").cast("int")))
     return numbered.groupBy(*OFFER, (F.col("ended") + 1).cast("int").alias("version_no"), "price_sar").agg(
         F.min("fetched_at").alias("valid_from"), F.max("ends_at").alias("valid_to"), F.count("*").alias("sightings")

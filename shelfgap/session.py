@@ -12,6 +12,8 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One search alone generates about 100 classes, the default size, and streams repeat them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes long rule chains slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

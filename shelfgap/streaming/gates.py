@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.prices import price_by_digits
 from shelfgap.functions.times import as_instant, day_of
+from shelfgap.operators.columns import compute_once
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
 from shelfgap.streaming.job import StreamJob
@@ -54,7 +55,7 @@ class QualityGate(StreamJob):
         self.record = MergedTable(spark, f"{location}/quality_record", _add_up_per_load)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        amount = price_by_digits(F.col("price"))
+        amount = F.col("amount")
         outcome = (
             F.when(F.isnull("title"), "missing_title")
             .when(F.isnull("price"), "missing_price")
@@ -62,7 +63,8 @@ class QualityGate(StreamJob):
             .when(amount == 0, "zero_price")
             .otherwise("unparsable_price")
         )
-        return stream.withColumn("outcome", outcome)
+        priced = compute_once(stream, amount=price_by_digits(F.col("price")))
+        return priced.withColumn("outcome", outcome).drop("amount")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         outcome = F.col("outcome")

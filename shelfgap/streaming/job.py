@@ -54,7 +54,7 @@ class StreamJob(ABC):
         """Backfill from a stored table: deliver it in parts, by ascending ``order``, resuming the stream for each."""
         inbox = f"{self.location}/inbox"
         for delivery in _split(rows, order, deliveries):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.hint("rebalance").write.mode("append").parquet(inbox)
             self.start(self.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
         return self.read()
 

@@ -90,7 +90,7 @@ def test_running_values_carry_across_slices(spark):
         )
         expected.append((key, place, own, sum(earlier), max(earlier, default=None), min(later, default=None)))
     assert_same_rows(result.drop(SLICE).collect(), expected)
-    assert max(row["count"] for row in sliced.groupBy(SLICE).count().collect()) < len(rows) / 4
+    assert max(row["count"] for row in sliced.groupBy("key", SLICE).count().collect()) < len(rows) / 4
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -11,11 +11,12 @@ from tests.compare import assert_same_rows
 
 WORDS = [f"w{number}" for number in range(150)]
 
-MIXED = Tuning(rare_holders=4, width=4, shard_holders=16)
+MIXED = Tuning(rare_holders=4, width=6, shard_holders=16)
 
 TUNINGS = {
     "default": Tuning(),
     "mixed": MIXED,
+    "mixed in fewer passes": Tuning(rare_holders=4, width=4, shard_holders=16),
     "all rare": Tuning(rare_holders=1000),
     "mostly narrow": Tuning(rare_holders=1, width=10),
     "mostly wide": Tuning(rare_holders=1, width=1, shard_holders=8),

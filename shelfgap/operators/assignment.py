@@ -1,65 +1,148 @@
-"""Greedy one-to-one assignment of scored pairs."""
+"""Greedy one-to-one assignment between two sides whose rows come in groups of interchangeable members.
 
+Scores are given per pair of groups. A group always offers its lowest free id next, so the pairs of two
+groups' members, which for a large group of copies would be billions, are never listed.
+"""
+
+import sys
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.columns import stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.ordered import OrderedGroups, running_sum
 from shelfgap.workspace import materialize
 
-# Pairs that one task can comfortably walk through.
+# Ship this module's functions inside the tasks, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Pairs that one task can comfortably walk through, and the members that it gets for each.
 TASK_PAIRS = 500_000
+MEMBERS_PER_PAIR = 3
+
+TAKEN = {"id": "bigint", "partner_id": "bigint", "score": "double"}
 
 
-def greedy_assignment(pairs: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
-    """The pairs ``(id, partner_id, score)`` that a best-first walk takes when no end may be used twice.
+def greedy_assignment(pairs: DataFrame, members: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """The ``(id, partner_id, score)`` that a best-first walk takes when no id may be used twice.
 
     Ties go to the least ``id``, then ``partner_id``. Two exact steps alternate until no pair is open.
     A pair that comes first at both its ends is taken whatever happens elsewhere, which settles most
     pairs in parallel. Chains and ties yield only one such pair at a time, so one task then walks the
     first ``task_pairs`` of those still open.
+
+    Args:
+        pairs: Rows ``(group, partner_group, score)``.
+        members: Rows ``(id, group)`` of both sides. No id or group occurs on both.
+        task_pairs: The most pairs that one task gets.
     """
-    open_pairs = materialize(pairs.select("id", "partner_id", "score"))
+    free = members.select("id", "group")
+    open_pairs = _with_next_members(pairs, free)
     taken = []
     while True:
         taken.append(materialize(_first_at_both_ends(open_pairs)))
-        open_pairs = materialize(_untouched_by(open_pairs, taken[-1]))
-        if open_pairs.count() <= task_pairs:
-            return stack([*taken, _walk(open_pairs)])
-        taken.append(materialize(_walk(open_pairs.orderBy(*_best_first()).limit(task_pairs))))
-        open_pairs = materialize(_untouched_by(open_pairs, taken[-1]))
+        free, open_pairs = _remove(taken[-1], free, open_pairs)
+        if open_pairs.count() <= task_pairs and free.count() <= task_pairs * MEMBERS_PER_PAIR:
+            return stack([*taken, _walk_in_one_task(open_pairs, free, has_all_pairs=True)])
+        taken.append(materialize(_walk_first(open_pairs, free, task_pairs)))
+        free, open_pairs = _remove(taken[-1], free, open_pairs)
 
 
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("id"), F.asc("partner_id")]
 
 
-def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
-    ends = pairs.select("*", F.posexplode(F.array("id", "partner_id")).alias("side", "end"))
-    votes = top_per_key(ends, ["side", "end"], _best_first(), 1).groupBy(*pairs.columns).count()
-    return votes.where(F.col("count") == 2).drop("count")
+def _with_next_members(pairs: DataFrame, free: DataFrame) -> DataFrame:
+    """The pairs whose groups both have free members, with the lowest id and the number of those."""
+    heads = free.groupBy("group").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    pairs = join_lookup(pairs.select("group", "partner_group", "score"), heads, ["group"])
+    return materialize(join_lookup(pairs, heads.toDF("partner_group", "partner_id", "partner_size"), ["partner_group"]))
 
 
-def _untouched_by(pairs: DataFrame, taken: DataFrame) -> DataFrame:
-    for end in ("id", "partner_id"):
-        pairs = join_lookup(pairs, taken.select(end), [end], "left_anti")
-    return pairs
+def _members_in(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    groups = pairs.select(F.explode(F.array("group", "partner_group")).alias("group")).distinct()
+    return join_lookup(members, groups, ["group"], "left_semi")
 
 
-def _walk(pairs: DataFrame) -> DataFrame:
-    def take_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, used_partners = set(), set()
-        for batch in batches:
-            free = []
-            for own, partner in zip(batch["id"].to_pylist(), batch["partner_id"].to_pylist()):
-                free.append(own not in used and partner not in used_partners)
-                if free[-1]:
-                    used.add(own)
-                    used_partners.add(partner)
-            yield batch.filter(pa.array(free, pa.bool_()))
+def _remove(taken: DataFrame, free: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    used = taken.select(F.explode(F.array("id", "partner_id")).alias("id"))
+    free = materialize(_members_in(pairs, free).join(used, "id", "left_anti"))
+    return free, _with_next_members(pairs, free)
+
+
+def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
+    ends = pairs.withColumn("end", F.explode(F.array("id", "partner_id")))
+    votes = top_per_key(ends, ["end"], _best_first(), 1).groupBy(*TAKEN).count()
+    return votes.where(F.col("count") == 2).drop("count")
+
 
-    return pairs.coalesce(1).sortWithinPartitions(*_best_first()).mapInArrow(take_free_pairs, pairs.schema)
+def _walk_first(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame:
+    """Walk the first pairs, with as many of each group's next members as fit into the task."""
+    first_pairs = materialize(pairs.orderBy(*_best_first()).limit(task_pairs))
+    queues = OrderedGroups(["group"], ["id"])
+    waiting = queues.before(queues.slice(_members_in(first_pairs, free)), ahead=running_sum(F.lit(1)))
+    next_members = waiting.orderBy("ahead", "id").limit(task_pairs * MEMBERS_PER_PAIR)
+    return _walk_in_one_task(first_pairs, next_members, has_all_pairs=pairs.count() <= task_pairs)
+
+
+def _walk_in_one_task(pairs: DataFrame, members: DataFrame, has_all_pairs: bool) -> DataFrame:
+    def walk(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        pairs = pairs.sort_by([("score", "descending"), ("id", "ascending"), ("partner_id", "ascending")]).to_pylist()
+        queues = defaultdict(deque)
+        for member in members.sort_by("id").to_pylist():
+            queues[member["group"]].append(member["id"])
+        sizes = {pair[f"{end}group"]: pair[f"{end}size"] for pair in pairs for end in ("", "partner_")}
+        last_known = {queues[group][-1] for group, size in sizes.items() if size > len(queues[group])}
+
+        # The walk ends where a pair or a member that this task wasn't given could come next.
+        taken = []
+        for pair in _take_best_first(pairs, queues):
+            if not has_all_pairs and _place(pair) > _place(pairs[-1]):
+                break
+            taken.append(pair)
+            if pair["id"] in last_known or pair["partner_id"] in last_known:
+                break
+        return pa.Table.from_pylist(taken)
+
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in TAKEN.items())
+    return pairs.groupBy().cogroup(members.select("id", "group").groupBy()).applyInArrow(walk, schema)
+
+
+def _place(pair: dict) -> tuple:
+    return -pair["score"], pair["id"], pair["partner_id"]
+
+
+def _take_best_first(pairs: list[dict], queues: dict[int, deque]) -> Iterator[dict]:
+    """Score by score, let the lowest free id take the lowest free id among its group's partners."""
+    for score, tied in groupby(pairs, lambda pair: pair["score"]):
+        offers = defaultdict(list)
+        for pair in tied:
+            heappush(offers[pair["group"]], (pair["partner_id"], pair["partner_group"]))
+        turns = [(queues[group][0], group) for group in offers if queues[group]]
+        heapify(turns)
+        while turns:
+            _, group = heappop(turns)
+            if partners := _best_offer(offers[group], queues):
+                yield {"id": queues[group].popleft(), "partner_id": partners.popleft(), "score": score}
+                if queues[group]:
+                    heappush(turns, (queues[group][0], group))
+
+
+def _best_offer(offers: list[tuple[int, int]], queues: dict[int, deque]) -> deque | None:
+    """The queue with the lowest free id in a heap of ``(id, group)``, whose ids may have been taken since."""
+    while offers:
+        offered, group = offers[0]
+        if queues[group] and queues[group][0] == offered:
+            return queues[group]
+        heappop(offers)
+        if queues[group]:
+            heappush(offers, (queues[group][0], group))
+    return None

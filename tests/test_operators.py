@@ -141,15 +141,21 @@ def test_components_of_chains_stars_and_noise(spark, task_edges):
     assert sorted(map(sorted, groups.values())) == brute_force.components(edges)
 
 
-@pytest.mark.parametrize("task_pairs", [150, 10_000])
-def test_assignment_equals_the_sequential_walk(spark, task_pairs):
+@pytest.mark.parametrize("task_pairs", [40, 10_000])
+def test_assignment_equals_the_walk_over_all_pairs_of_members(spark, task_pairs):
     chance = random.Random(5)
-    scores = {(chance.randint(0, 60), chance.randint(0, 60)): chance.choice([0.5, 0.6, 0.75]) for _ in range(300)}
-    scores |= {(own, partner): 0.5 for own in range(100, 118) for partner in range(100, 115)}
-    scores |= {(200 + step // 2, 200 + (step + 1) // 2): 1 - step / 1000 for step in range(80)}
-    pairs = [(*ends, score) for ends, score in scores.items()]
-    result = greedy_assignment(frame(spark, pairs, "id bigint, partner_id bigint, score double"), task_pairs)
-    assert_same_rows(result.collect(), brute_force.greedy(pairs))
+    scores = {(chance.randint(1, 50), -chance.randint(1, 50)): chance.choice([0.5, 0.6, 0.75]) for _ in range(200)}
+    scores |= {(200 + step // 2, -200 - (step + 1) // 2): 1 - step / 1000 for step in range(30)}
+    scores |= {(1, -1): 0.75, (1, -2): 0.75, (2, -1): 0.75}
+    groups = sorted({group for ends in scores for group in ends})
+    groups += [1] * 130 + [-1] * 90 + [-2] * 20 + chance.choices(groups, k=60)
+    members = list(enumerate(chance.sample(groups, len(groups))))
+
+    schema = "group bigint, partner_group bigint, score double"
+    pairs = frame(spark, [(*ends, score) for ends, score in scores.items()], schema)
+    result = greedy_assignment(pairs, frame(spark, members, "id bigint, group bigint"), task_pairs)
+    all_pairs = [(a, b, scores[one, other]) for a, one in members for b, other in members if (one, other) in scores]
+    assert_same_rows(result.collect(), brute_force.greedy(all_pairs))
 
 
 def test_profile_of_an_empty_table(spark):

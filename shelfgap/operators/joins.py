@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most text that a table may hold to be sent to every executor, counting a fixed overhead per row.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 32
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup`` to the rows with equal keys; null equals null.
@@ -19,6 +23,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def fits_broadcast(text: str) -> Column:
+    """An aggregate: whether a table whose only long column is ``text`` is small enough to broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(text) + ROW_BYTES)) <= BROADCAST_BYTES
+
+
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
     """Replace the target's rows by changes of equal key, nulls included, and add the other changes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.dedupe import top_per_key
-from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.joins import fits_broadcast, join_lookup
 from shelfgap.workspace import materialize, task_count
 
 # The bounds on how many common tokens a set lists the combinations of.
@@ -51,8 +51,9 @@ class Vocabulary:
         common = terms.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > tuning.rare_holders)
         self.tuning = tuning
         self.weighted = weights is not None
-        self._tokens = materialize(common.join(weights, "token", "full") if self.weighted else common)
-        self.most_holders = self._tokens.agg(F.max("holders")).first()[0] or 0
+        tokens = materialize(common.join(weights, "token", "full") if self.weighted else common)
+        self.most_holders, is_small = tokens.agg(F.zeroifnull(F.max("holders")), fits_broadcast("token")).first()
+        self._tokens = F.broadcast(tokens) if is_small else tokens
         affordable = (self.most_holders // HOLDERS_PER_COMBINATION).bit_length()
         self.width = tuning.width or min(max(affordable, MIN_WIDTH), MAX_WIDTH)
 
@@ -62,9 +63,10 @@ class Vocabulary:
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
         lists those rarest first, and ``bits`` holds up to one bit for each unit of their weight.
         """
+        sets = sets.repartition(task_count(sets.sparkSession), "id")
         terms = join_lookup(sets.select("id", F.explode("tokens").alias("token")), self._tokens, ["token"], "left")
         terms = terms.withColumn("weight", F.coalesce("weight", F.lit(1)) if self.weighted else F.lit(1))
-        terms = terms.repartition(task_count(sets.sparkSession), "id").withColumns(
+        terms = terms.withColumns(
             {
                 "code": F.xxhash64("token").bitwiseAND(~MAX_WEIGHT) + F.col("weight"),
                 "bits": F.expr("shiftleft(shiftleft(1L, least(weight, 62)) - 1, pmod(hash(token), 64))"),

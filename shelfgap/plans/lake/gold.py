@@ -49,9 +49,7 @@ def store_brand_summary(silver: DataFrame, lake: str) -> StoredTable:
 
 def publish_star_table(silver: DataFrame, lake: str, name: str) -> DataFrame:
     """Replace one of the named tables, whatever columns it had before, and return it as published."""
-    spark = silver.sparkSession
-    StoredTable(spark, f"{lake}/{name}").publish(silver.select(*STAR_COLUMNS[name]), name)
-    return spark.table(name)
+    return StoredTable(silver.sparkSession, f"{lake}/{name}").publish(silver.select(*STAR_COLUMNS[name]), name)
 
 
 def rebuild_gold(silver: DataFrame, lake: str) -> DataFrame:

@@ -9,29 +9,40 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import OTHER, rule_brand, rule_category
 from shelfgap.functions.prices import first_number, price_ratio
+from shelfgap.operators.columns import compute_once
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.scoring import read_reviews, score_pairs
 from shelfgap.reporting import log_rows
-from shelfgap.workspace import fresh_folder, materialize
+from shelfgap.workspace import fresh_folder, materialize, task_count
 
 # Kinds of token whose agreement says more than the overall score does.
-MODEL_CODE = r"\b([a-z]+[0-9]{2,}[a-z0-9]*)"
-QUANTITY = r"\b([0-9]+)"
-LONG_WORD = r"\b([a-z]{6,})\b"
+TOKEN_KINDS = {
+    "codes": r"\b([a-z]+[0-9]{2,}[a-z0-9]*)",
+    "quantities": r"\b([0-9]+)",
+    "long_words": r"\b([a-z]{6,})\b",
+}
 
-# Beyond this log ratio a price was misread rather than different.
-MAX_LOG_RATIO = 1.0
+LABELS = {"brand": rule_brand, "category": rule_category}
+
+# The price gap, as an absolute log ratio, is given to the model capped at each of these. A tenth tells a
+# model from its larger sibling, and beyond the last a price was misread rather than different.
+PRICE_GAP_CAPS = (0.1, 0.25, 0.5, 1.0)
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the ``features`` that the model judges by, from the two titles and the two prices."""
+    traits = {"price_gap": F.abs(F.log(price_ratio(first_number(F.col("ksa_price")), first_number(F.col("us_price")))))}
+    for side in ("ksa", "us"):
+        text, title = F.array_join(f"{side}_tokens", " "), F.col(f"{side}_title")
+        traits |= {f"{side}_{kind}": F.regexp_extract_all(text, F.lit(form)) for kind, form in TOKEN_KINDS.items()}
+        traits |= {f"{side}_{name}": label(title) for name, label in LABELS.items()}
     features = F.array(*(F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in _signals()))
-    return score_pairs(pairs).select(*pairs.columns, array_to_vector(features).alias("features"))
+    described = compute_once(score_pairs(pairs), **traits)
+    return described.select(*pairs.columns, array_to_vector(features).alias("features"))
 
 
 def _signals() -> list[Column]:
-    shorter = F.least(F.size("ksa_tokens"), F.size("us_tokens"))
-    price_gap = F.abs(F.log(price_ratio(first_number(F.col("ksa_price")), first_number(F.col("us_price")))))
+    shorter, price_gap = F.least(F.size("ksa_tokens"), F.size("us_tokens")), F.col("price_gap")
     signals = [
         F.col("score"),
         F.try_divide("shared_tokens", shorter),
@@ -39,15 +50,15 @@ def _signals() -> list[Column]:
         F.log1p(shorter),
         shorter == 0,
         price_gap.isNull(),
-        F.least(price_gap, F.lit(MAX_LOG_RATIO)),
+        *(F.least(price_gap, F.lit(cap)) for cap in PRICE_GAP_CAPS),
     ]
-    for pattern in (MODEL_CODE, QUANTITY, LONG_WORD):
-        ksa, us = (F.regexp_extract_all(F.array_join(f"{side}_tokens", " "), F.lit(pattern)) for side in ("ksa", "us"))
+    for kind in TOKEN_KINDS:
+        ksa, us = F.col(f"ksa_{kind}"), F.col(f"us_{kind}")
         contradict = (F.size(F.array_except(ksa, us)) > 0) & (F.size(F.array_except(us, ksa)) > 0)
         signals += [F.arrays_overlap(ksa, us), contradict]
-    for label in (rule_brand, rule_category):
-        ksa, us = (F.nullif(label(F.col(f"{side}_title")), F.lit(OTHER)) for side in ("ksa", "us"))
-        signals.append(ksa != us)
+    for name in LABELS:
+        ksa, us = F.col(f"ksa_{name}"), F.col(f"us_{name}")
+        signals.append((ksa != us) & (ksa != OTHER) & (us != OTHER))
     return signals
 
 
@@ -87,7 +98,8 @@ class MatchModel:
 
 def learn_decisions(reviews: DataFrame, location: str) -> DataFrame:
     """Store a model, and judge every pair with a model that never saw its two titles together."""
-    judged = cross_fit(materialize(with_features(reviews)), MatchModel.train, ["ksa_title", "us_title"], location)
+    pairs = materialize(with_features(reviews.repartition(task_count(reviews.sparkSession))))
+    judged = cross_fit(pairs, MatchModel.train, ["ksa_title", "us_title"], location)
     same, accepted = F.col("same_product"), F.col("predicted_same")
     hits = F.count_if(same & accepted)
     quality = judged.dropna(subset="same_product").agg(

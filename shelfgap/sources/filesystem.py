@@ -1,5 +1,7 @@
 """Look at folders on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,11 @@ def require(spark: SparkSession, location: str) -> str:
     return location
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
-    file_system, path = _open(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, fetched one by one as far as the caller reads."""
+    file_system, path = _open(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(path) or []
+    return (status.getPath().getName() for status in reversed(matches))
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -12,6 +12,7 @@ what a retention job can remove. A table has one writer at a time.
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -23,6 +24,9 @@ from shelfgap.sources import filesystem
 
 FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part)(?:-(?P<label>.+))?")
 
+# Jobs on different threads of one session may publish under the same name.
+_CATALOG_LOCK = threading.Lock()
+
 
 class FileFormat(NamedTuple):
     """A Spark data source and the options for both writing and reading it."""
@@ -65,7 +69,7 @@ class StoredTable:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has succeeded."""
-        return any(write["label"] == label and self._succeeded(write) for write in self._newest_first())
+        return any(write["label"] == label and self._succeeded(write) for write in self._newest_first(f"*-{label}"))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -93,15 +97,17 @@ class StoredTable:
         """Add rows. New columns widen the table and are null in its earlier rows."""
         return self._write(rows, "part", label)
 
-    def publish(self, rows: DataFrame, name: str) -> None:
-        """Replace the table, then point the catalog's table ``name`` at it."""
+    def publish(self, rows: DataFrame, name: str) -> DataFrame:
+        """Replace the table, point the catalog's table ``name`` at it, and return the rows under that name."""
         [folder] = self.replace(rows).folders()
         catalog = self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
-            # Dropping a managed table would delete files that someone else wrote.
-            self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        catalog.createTable(name, filesystem.qualified(self.spark, folder), self.file_format.name, rows.schema)
+        with _CATALOG_LOCK:
+            if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+                # Dropping a managed table would delete files that someone else wrote.
+                self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            catalog.createTable(name, filesystem.qualified(self.spark, folder), self.file_format.name, rows.schema)
+            return self.spark.table(name)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -113,7 +119,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> "StoredTable":
         if label is None or not self.holds(label):
-            number = max((int(write["number"]) for write in self._newest_first()), default=0) + 1
+            number = next((int(write["number"]) for write in self._newest_first()), 0) + 1
             folder = "-".join(filter(None, [f"{self.location}/{number:08d}", kind, label]))
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.save(folder, self.file_format.name, partitionBy=list(partition_by), **self.file_format.options)
@@ -121,8 +127,8 @@ class StoredTable:
                 self._parquet_schemas[folder] = rows.schema
         return self
 
-    def _newest_first(self) -> Iterator[re.Match]:
-        names = reversed(filesystem.child_names(self.spark, self.location))
+    def _newest_first(self, pattern: str = "*") -> Iterator[re.Match]:
+        names = filesystem.names_descending(self.spark, self.location, pattern)
         return filter(None, map(FOLDER_NAME.fullmatch, names))
 
     def _folder(self, write: re.Match) -> str:

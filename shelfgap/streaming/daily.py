@@ -10,6 +10,7 @@ from shelfgap.functions.times import as_instant, day_of, hours
 from shelfgap.operators.columns import stack
 from shelfgap.plans.lake.listings import priced_listings, read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.streaming.arrivals import first_arrivals
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
@@ -27,6 +28,8 @@ class DailyJob(StreamJob):
     future can't close days that are still open.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.figures = MergedTable(spark, f"{location}/daily_figures", self.combine)
@@ -65,8 +68,8 @@ class DailyPrices(DailyJob):
 
     def track(self, timely: DataFrame) -> DataFrame:
         price = F.col("price_sar")
-        listings = priced_listings(timely).dropDuplicates(["listing_id", "fetched", "title", "price"])
-        return listings.select(
+        same_listing = ["listing_id", "fetched", "fetched_at", "title", "price"]
+        return priced_listings(first_arrivals(timely.select(*same_listing), same_listing)).select(
             day_of(F.col("fetched_at")).alias("fetch_date"),
             "market",
             rule_category(F.col("title")).alias("category"),
@@ -93,8 +96,6 @@ class MarketGap(DailyJob):
     and open day however many sightings there are.
     """
 
-    output_mode = "update"
-
     def track(self, timely: DataFrame) -> DataFrame:
         days = priced_listings(timely, "asin").groupBy(
             "asin", F.window("fetched", "1 day"), day_of(F.col("fetched_at")).alias("fetch_date")

@@ -8,18 +8,18 @@ from shelfgap.functions.times import as_instant, day_of
 from shelfgap.operators.columns import compute_once
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.streaming.arrivals import first_arrivals
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
 OUTCOMES = ("missing_title", "missing_price", "unparsable_price", "zero_price", "accepted")
 
-# A hot title's rows of a day are first thinned out in this many separate groups.
-TITLE_SALTS = 32
-
 
 class TitleDedup(StreamJob):
     """Pass each title on once per day. Rows must arrive in load order; a day is forgotten when the next begins."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.passed = StoredTable(spark, f"{location}/daily_titles")
@@ -32,10 +32,9 @@ class TitleDedup(StreamJob):
             "listing_id",
             "price",
             as_instant(load_date.cast("timestamp_ntz")).alias("day"),
-            (F.spark_partition_id() % TITLE_SALTS).alias("salt"),
         )
-        thinned = rows.withWatermark("day", "1 day").dropDuplicates(["title", "day", "salt"])
-        return thinned.dropDuplicates(["title", "day"]).drop("day", "salt")
+        passed = first_arrivals(rows.withWatermark("day", "1 day"), ["title", "load_date", "day"])
+        return passed.drop("day")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # The state only advances if the batch is computed, also when its write is skipped.

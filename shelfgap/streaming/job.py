@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, resuming, and replaying a stored table through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfgap.workspace import PARTITION_SETTING, task_count
+
 DELIVERIES = 3
 
 
@@ -46,8 +48,13 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # No output here waits for the watermark, so old state can go with the next batch that has data.
-        with _setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        settings = {
+            # State is spread over this many tasks for the whole life of the stream.
+            PARTITION_SETTING: task_count(self.spark),
+            # No output here waits for the watermark, so old state can go with the next batch that has data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
+        with _changed(self.spark, settings):
             return writer.start()
 
     def replay(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -69,11 +76,16 @@ def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for a moment. A query that starts meanwhile keeps its own copy of it."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _changed(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change settings for a moment. A query that starts meanwhile keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -13,13 +13,27 @@ from shelfgap.plans.collection.dumps import explore_dumps
 from shelfgap.plans.lake.refresh import refresh_lake
 from shelfgap.plans.pricing.checks import check_export, failed_checks
 from shelfgap.plans.pricing.comparison import compare_catalogs
-from shelfgap.plans.pricing.from_extracts import compare_extract_files, compare_extracts
+from shelfgap.plans.pricing.from_extracts import compare_dumps, compare_extract_files, compare_extracts
 from shelfgap.reporting import log
 from shelfgap.session import build_session
 from shelfgap.sources.filesystem import SourceMissing
 from shelfgap.sources.raw_files import stream_landing
 from shelfgap.sources.stored import StoredTable
-from shelfgap.streaming.lake import BronzeIngest
+from shelfgap.sources.tables import read_parquet
+from shelfgap.streaming.daily import DailyPrices, MarketGap
+from shelfgap.streaming.gates import QualityGate, TitleDedup
+from shelfgap.streaming.lake import BronzeIngest, GoldBrand, SilverUpsert
+from shelfgap.streaming.price_drops import PriceDrops
+
+LISTING_STREAMS = {
+    "silver": SilverUpsert,
+    "gold": GoldBrand,
+    "title-dedup": TitleDedup,
+    "quality-gate": QualityGate,
+    "daily-prices": DailyPrices,
+    "market-gap": MarketGap,
+    "price-drops": PriceDrops,
+}
 
 
 class ChecksFailed(Exception):
@@ -31,6 +45,14 @@ def ingest_stream(spark: SparkSession, landing: str, lake: str, every: str | Non
     BronzeIngest(spark, lake).start(stream_landing(spark, landing), every).awaitTermination()
 
 
+def listing_stream(spark: SparkSession, job: str, listings: str, out: str, every: str | None = None) -> DataFrame:
+    """Feed the new Parquet files of a folder of listings to a streaming job, once or at an interval."""
+    stream = spark.readStream.schema(read_parquet(spark, listings).schema).parquet(listings)
+    runner = LISTING_STREAMS[job](spark, out)
+    runner.start(stream, every).awaitTermination()
+    return runner.read()
+
+
 def check_comparison(spark: SparkSession, out: str) -> None:
     """Check the exported comparison, and end with status 1 if any check fails."""
     if failures := failed_checks(check_export(spark, out)):
@@ -46,8 +68,10 @@ def run_query(spark: SparkSession, name: str, data_dir: str, out: str | None = N
 COMMANDS = {
     "refresh-lake": refresh_lake,
     "ingest-stream": ingest_stream,
+    "listing-stream": listing_stream,
     "explore-dumps": explore_dumps,
     "clean-files": clean_files,
+    "compare-dumps": compare_dumps,
     "compare-files": compare_extract_files,
     "compare-extracts": compare_extracts,
     "compare-catalogs": compare_catalogs,
@@ -70,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, required=parameter.default is parameter.empty)
+            choices = LISTING_STREAMS if parameter.name == "job" else None
+            command.add_argument(option, required=parameter.default is parameter.empty, choices=choices)
     return parser
 
 

@@ -1,5 +1,6 @@
 """Helpers for column names and projections."""
 
+import operator
 from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
@@ -15,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test is pushed down into Parquet scans."""
+    return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -88,7 +88,9 @@ class SetIndex:
         """The best pairs so far, and the sets to search on for, each with the score that a new partner must reach."""
         best = materialize(self._best(found))
         to_beat = best.where(F.col("rank") == self._keep).select("id", "score")
-        unsettled = sets.repartition(task_count(sets.sparkSession), "id").join(to_beat, "id", "left")
+        # These rows are few and the work on them is much, so their partitions must not be merged by size.
+        tasks = task_count(sets.sparkSession)
+        unsettled = sets.repartition(tasks, "id").join(to_beat.repartition(tasks, "id"), "id", "left")
         if good_enough is not None:
             unsettled = unsettled.where(F.zeroifnull("score") < good_enough)
         return best.drop("rank"), unsettled.withColumn("floor", F.greatest("score", F.lit(self._floor))).drop("score")

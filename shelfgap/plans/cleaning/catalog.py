@@ -7,7 +7,7 @@ from shelfgap.operators.dedupe import first_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.plans.cleaning.rules import clean_products, flag_prices, is_device, is_product
 from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH, read_sources
-from shelfgap.reporting import log_rows
+from shelfgap.reporting import report
 from shelfgap.sources.exports import export
 from shelfgap.sources.stored import StoredTable
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
@@ -103,19 +103,19 @@ def rejected_rows(sources: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def clean_with_report(sources: DataFrame) -> DataFrame:
-    """Clean each source, log the stage counts, and keep the cleaned rows ready for several uses."""
+def clean_with_report(sources: DataFrame, out: str) -> DataFrame:
+    """Clean each source, report the stage counts, and keep the cleaned rows ready for several uses."""
     cleaned, _ = in_parallel(
         sources.sparkSession,
         lambda: materialize(clean_each_source(sources)),
-        lambda: log_rows("Cleaning", stage_counts(sources)),
+        lambda: report("Cleaning", stage_counts(sources), f"{out}/cleaning_report"),
     )
     return cleaned
 
 
 def build_catalog(sources: DataFrame, out: str) -> DataFrame:
     """Export the cleaned rows per market and source and the merged catalogue per market; return the latter."""
-    cleaned = clean_with_report(sources)
+    cleaned = clean_with_report(sources, out)
     catalog = first_per_key(cleaned, PRODUCT, catalog_order())
     in_parallel(
         sources.sparkSession,
@@ -133,7 +133,7 @@ def build_tagged_markets(sources: DataFrame, out: str) -> DataFrame:
     in_parallel(
         sources.sparkSession,
         lambda: export(tagged, f"{out}/tagged_markets", per=["market"]),
-        lambda: log_rows("Tagged", counts),
+        lambda: report("Tagged", counts, f"{out}/tagging_report"),
     )
     return tagged
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.text import null_if_marker, quoted, strip_space
 from shelfgap.operators.columns import compute_once, stack
 from shelfgap.operators.ordered import number_in_order
-from shelfgap.plans.cleaning.rules import NON_DEVICE_COLUMNS, PRICE_COLUMNS, SEARCH_COLUMNS, clean_products
+from shelfgap.plans.cleaning import rules
 from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH
 from shelfgap.reporting import log_rows
 from shelfgap.sources.csv_text import first_record, split_cells, split_records, unquote
@@ -25,22 +25,14 @@ SEARCH_PATH_MARK = "_Devices"
 RECORD_COLUMNS = (
     "asin",
     "product_title",
-    *PRICE_COLUMNS,
+    *rules.PRICE_COLUMNS,
     "product_star_rating",
-    "source",
-    "device_category",
-    *NON_DEVICE_COLUMNS,
+    *rules.SEARCH_ONLY_COLUMNS,
+    *rules.NON_DEVICE_COLUMNS,
 )
 
-# Cleaning doesn't look at the further columns, but its exports pass them on.
-EXPORT_COLUMNS = (
-    *RECORD_COLUMNS,
-    "product_num_ratings",
-    "product_url",
-    "product_photo",
-    "product_availability",
-    "delivery",
-)
+# Exports also pass on the columns that cleaning doesn't look at.
+EXPORT_COLUMNS = (*rules.MARKETPLACE_COLUMNS, *rules.SEARCH_ONLY_COLUMNS)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -63,7 +55,8 @@ def split_files(files: DataFrame) -> DataFrame:
 
 def _normalize_name(cell: Column) -> Column:
     name = F.lower(strip_space(unquote(cell)))
-    renames = [F.when(name == old.replace("_", ""), new) for old, new in SEARCH_COLUMNS.items()]
+    spellings = {rules.SEARCH_KEYS.get(old, old).lower(): new for old, new in rules.SEARCH_COLUMNS.items()}
+    renames = [F.when(name == old, new) for old, new in spellings.items()]
     return F.when(F.col("file_path").contains(SEARCH_PATH_MARK), F.coalesce(*renames, name)).otherwise(name)
 
 
@@ -120,10 +113,10 @@ def set_aside(files: DataFrame, out: str) -> StoredTable:
 
 def clean_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Each file cleaned by itself: its first device record per id, with parsed and flagged prices."""
-    return clean_products(read_records(files, columns), ["file_id"], ["record_no"])
+    return rules.clean_products(read_records(files, columns), ["file_id"], ["record_no"])
 
 
-def as_sources(files: DataFrame) -> DataFrame:
+def records_as_sources(files: DataFrame) -> DataFrame:
     """The records as standardized source rows for the catalogue, numbered in file and record order."""
     origin = F.when(F.col("file_path").contains(SEARCH_PATH_MARK), SEARCH).otherwise(MARKETPLACE)
     records = materialize(read_records(files, EXPORT_COLUMNS).withColumn("origin", origin))
@@ -184,7 +177,7 @@ def clean_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned products of each extract."""
     cleaned = clean_files(spark, table_location(data_dir, "csv_extracts"), fresh_folder(spark, "extracts"))
     return cleaned.select(
-        "file_id", "asin", "record_no", "market", "product_title", *PRICE_COLUMNS, "price_missing", "has_discount"
+        "file_id", "asin", "record_no", "market", "product_title", *rules.PRICE_COLUMNS, "price_missing", "has_discount"
     )
 
 

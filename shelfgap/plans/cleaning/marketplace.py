@@ -16,6 +16,13 @@ from shelfgap.workspace import fresh_folder
 PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
+def clean_marketplace(products: DataFrame, out: str) -> DataFrame:
+    """Export each market's cleaned rows with all their columns, report the stage counts, and return the rows."""
+    cleaned = clean_with_report(standardize(products, MARKETPLACE), out)
+    export(cleaned, f"{out}/cleaned_marketplace", per=["market"])
+    return cleaned
+
+
 def fill_defaults(products: DataFrame) -> DataFrame:
     """Rating and availability as the dashboard shows them, with flags for where a default stands in."""
     text = F.col("product_star_rating")
@@ -49,8 +56,7 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_extra_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's marketplace devices, once each and with numeric prices, also exported as CSV."""
-    cleaned = clean_with_report(standardize(_read(spark, data_dir), MARKETPLACE))
-    export(cleaned, fresh_folder(spark, "cleaned-marketplace"), per=["market"])
+    cleaned = clean_marketplace(_read(spark, data_dir), fresh_folder(spark, "marketplace"))
     return cleaned.select("market", "asin", "row_id", "product_title", *PRICE_COLUMNS, "price_missing", "has_discount")
 
 

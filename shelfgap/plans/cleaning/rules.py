@@ -13,6 +13,19 @@ PRICE_COLUMNS = ("product_price", "product_original_price", "product_minimum_off
 # Only books and bulk accessories have a value in any of these.
 NON_DEVICE_COLUMNS = ("book_format", "book_formats", "unit_price", "unit_count", "product_byline")
 
+MARKETPLACE_COLUMNS = (
+    "asin",
+    "product_title",
+    *PRICE_COLUMNS,
+    "product_star_rating",
+    "product_num_ratings",
+    "product_url",
+    "product_photo",
+    "product_availability",
+    "delivery",
+    *NON_DEVICE_COLUMNS,
+)
+
 # The marketplace's names for the columns of the shopping search.
 SEARCH_COLUMNS = {
     "title": "product_title",
@@ -24,6 +37,11 @@ SEARCH_COLUMNS = {
     "image_url": "product_photo",
 }
 
+SEARCH_ONLY_COLUMNS = ("source", "device_category")
+
+# The search columns that its raw JSON and CSV files spell differently.
+SEARCH_KEYS = {"product_id": "productId", "rating_count": "ratingCount", "image_url": "imageUrl"}
+
 
 def is_device() -> Column:
     """Whether the row is neither a book nor a bulk accessory."""

@@ -1,6 +1,7 @@
 """Explore JSON product dumps whose keys aren't known: flatten, export, profile and list their issues."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 from urllib.parse import quote
 
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from shelfgap.functions.numbers import percent
 from shelfgap.operators.columns import storable_names
 from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.ordered import number_in_order
+from shelfgap.plans.cleaning.rules import MARKETPLACE_COLUMNS, SEARCH_COLUMNS, SEARCH_KEYS, SEARCH_ONLY_COLUMNS
+from shelfgap.plans.cleaning.standardize import SEARCH, stack_sources
 from shelfgap.reporting import log_rows
 from shelfgap.sources.exports import export
 from shelfgap.sources.json_items import cell_text, distinct_keys, explode_items, parse_documents
 from shelfgap.sources.raw_files import read_dumps
+from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import table_location
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
@@ -31,16 +36,21 @@ def flat_cells(documents: DataFrame) -> DataFrame:
     )
 
 
+def report_skipped(documents: DataFrame, out: str) -> None:
+    """List the dumps that gave no items, and warn of them."""
+    skipped = documents.where(F.col("file_status") != "ok").select("dump_id", "dataset", "file_status")
+    stored = StoredTable(documents.sparkSession, f"{out}/skipped_dumps").replace(skipped).read()
+    log_rows("Skipped dumps", stored.groupBy("file_status").count(), logging.WARNING)
+
+
 def export_datasets(documents: DataFrame, out: str) -> None:
     """Write one CSV export per dataset with a column per flattened name, and report the files without items."""
-    skipped = documents.where(F.col("file_status") != "ok").select("dump_id", "dataset", "file_status")
     columns: dict[str, list[str]] = {}
     for dataset, key in distinct_keys(explode_items(documents), per=["dataset"]):
         columns.setdefault(dataset, []).append(key)
     in_parallel(
         documents.sparkSession,
-        lambda: export(skipped, f"{out}/skipped_dumps"),
-        lambda: log_rows("Skipped dumps", skipped.groupBy("dataset", "file_status").count(), logging.WARNING),
+        lambda: report_skipped(documents, out),
         *(partial(_export_dataset, documents, dataset, keys, out) for dataset, keys in columns.items()),
     )
 
@@ -117,6 +127,24 @@ def _file_counts(documents: DataFrame) -> DataFrame:
     )
 
 
+def items_as_sources(documents: DataFrame) -> DataFrame:
+    """The items as standardized source rows for the catalogue, numbered in dump and item order.
+
+    A dataset is named after its market and origin, like ``ksa_extra`` and ``us_devices``.
+    """
+    market = F.upper(F.substring_index("dataset", "_", 1))
+    items = number_in_order(explode_items(documents), ["dump_id", "item_no"], "row_id").withColumn("market", market)
+    is_search = F.col("dataset").endswith(f"_{SEARCH}")
+
+    def table(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        return rows.select("row_id", "market", *(cell_text(SEARCH_KEYS.get(name, name)).alias(name) for name in names))
+
+    return stack_sources(
+        table(items.where(~is_search), MARKETPLACE_COLUMNS),
+        table(items.where(is_search), [*SEARCH_COLUMNS, *SEARCH_ONLY_COLUMNS]),
+    )
+
+
 def explore_dumps(spark: SparkSession, dumps: str, out: str) -> DataFrame:
     """Export a folder or bundle of dumps as flat CSV, with a column profile and a list of issues beside it."""
     documents = flatten_dumps(read_dumps(spark, dumps))

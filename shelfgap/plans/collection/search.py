@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.labels import rule_category
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.totals import with_grand_total
-from shelfgap.reporting import log_rows
+from shelfgap.reporting import report
 from shelfgap.sources.exports import export
 from shelfgap.sources.stored import JSON
 from shelfgap.sources.tables import read_table
@@ -61,12 +61,13 @@ def paging_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def collect_devices(pages: DataFrame, keywords: DataFrame, out: str) -> DataFrame:
-    """Replace each market's JSON device list, log its item total, and return the items."""
+    """Replace each market's JSON device list, report its item total, and return the items."""
     items = materialize(tagged_items(pages, keywords))
+    totals = items.groupBy("market").agg(F.count("*").alias("items"))
     in_parallel(
         items.sparkSession,
         lambda: export(items, f"{out}/devices", JSON, per=["market"]),
-        lambda: log_rows("Collected", items.groupBy("market").agg(F.count("*").alias("items"))),
+        lambda: report("Collected", totals, f"{out}/device_totals"),
     )
     return items
 

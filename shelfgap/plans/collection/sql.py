@@ -1,6 +1,7 @@
 """What the collection queries return, stated plainly in DuckDB's SQL. The tests compare the Spark jobs with these."""
 
 from shelfgap.functions import sql
+from shelfgap.plans.cleaning.rules import MARKETPLACE_COLUMNS, SEARCH_COLUMNS, SEARCH_KEYS, SEARCH_ONLY_COLUMNS
 
 JUDGED_PAGES = """
 WITH pages AS (SELECT *, coalesce(status_code = 200 AND len(shopping) > 0, false) AS good FROM search_pages)
@@ -74,6 +75,17 @@ FROM tree WHERE json_type(node) <> 'OBJECT'
 
 DUMP_FLATTEN_EXPORT = f"SELECT * EXCLUDE (kind) FROM ({DUMP_CELLS}) WHERE kind IS NOT NULL"
 
+ITEM_COLUMNS = ", ".join(
+    f"max(cell_value) FILTER (column_name = '{SEARCH_KEYS.get(name, name)}') AS {name}"
+    for name in (*MARKETPLACE_COLUMNS, *SEARCH_COLUMNS, *SEARCH_ONLY_COLUMNS)
+)
+
+DUMP_ITEMS = f"""
+SELECT row_number() OVER (ORDER BY dump_id, item_no) AS row_id, upper(split_part(dataset, '_', 1)) AS market,
+       suffix(dataset, '_devices') AS is_search, {ITEM_COLUMNS}
+FROM ({DUMP_CELLS}) GROUP BY dump_id, item_no, dataset
+"""
+
 DUMP_FILE_COUNTS = f"""
 SELECT dataset, count(*) AS files, count(*) FILTER (elements IS NULL) AS unreadable_files,
        count(*) FILTER (items = 0) AS empty_files, coalesce(sum(items), 0)::BIGINT AS item_count

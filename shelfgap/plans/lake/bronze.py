@@ -42,11 +42,14 @@ def file_name_columns() -> dict[str, Column]:
 
 
 def typed_items(documents: DataFrame) -> DataFrame:
-    """One row per item. A missing or mistyped value is null and never costs the item its other values."""
+    """One row per item, with the columns of the listing history.
+
+    A missing or mistyped value is null and never costs the item its other values.
+    """
     texts = {name: cell_text(key, "string", "number") for key, name in TEXT_COLUMNS.items()}
     numbers = {name: cell_text(key, "number").try_cast(kind) for key, (name, kind) in NUMBER_COLUMNS.items()}
     items = explode_items(documents.withColumns(file_name_columns()).drop("market"))
-    return items.withColumns({**texts, **numbers}).drop("cells")
+    return items.withColumns({"listing_id": F.xxhash64("file_name", "item_no"), **texts, **numbers}).drop("cells")
 
 
 class Bronze:

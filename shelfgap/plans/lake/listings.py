@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import rule_brand, rule_category
 from shelfgap.functions.prices import market_of, price_by_digits, to_sar
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, filled
 from shelfgap.sources.tables import read_table
 
 # The last row in this order is the one loaded last.
@@ -32,8 +32,7 @@ def with_prices(listings: DataFrame) -> DataFrame:
 
 def priced_listings(listings: DataFrame, *required: str) -> DataFrame:
     """The rows of ``with_prices`` that have a price above zero and a value in each required column."""
-    complete = listings.dropna(subset=required) if required else listings
-    return with_prices(complete).where(F.col("price_value") > 0)
+    return with_prices(listings.where(filled(*required))).where(F.col("price_value") > 0)
 
 
 def price_in_sar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,15 +227,16 @@ SELECT price_shape, count(*) AS row_count, count(marks) AS token_parsed, count(d
 FROM readings GROUP BY ALL
 """
 
-BRAND_PATTERNS = ", ".join(f"('{name}', '{'|'.join(words)}')" for name, words in BRAND_KEYWORDS.items())
+WHOLE_WORD_TESTS = " ".join(
+    rf"WHEN '{name}' THEN regexp_matches(lower(title), '(^|\PL)({'|'.join(words)})(\PL|$)')"
+    for name, words in BRAND_KEYWORDS.items()
+)
 
-BRAND_RULE_CONFLICTS = rf"""
+BRAND_RULE_CONFLICTS = f"""
 WITH labelled AS (
     SELECT title, {sql.brand("title")} AS rule_brand, {sql.listed_brand("title")} AS list_brand FROM bronze_listings
 )
 SELECT rule_brand, list_brand, count(*) AS row_count, count(DISTINCT title) AS titles,
-       count(DISTINCT title) FILTER (NOT regexp_matches(lower(title), '(^|\PL)(' || words || ')(\PL|$)'))
-           AS inside_word_titles
-FROM labelled LEFT JOIN (VALUES {BRAND_PATTERNS}) AS patterns (rule_brand, words) USING (rule_brand)
-GROUP BY ALL
+       count(DISTINCT title) FILTER (NOT CASE rule_brand {WHOLE_WORD_TESTS} END) AS inside_word_titles
+FROM labelled GROUP BY ALL
 """

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import title_words
-from shelfgap.operators.columns import stack
+from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.learning.cross_fit import cross_fit
-from shelfgap.reporting import log_rows
+from shelfgap.reporting import report
 from shelfgap.sources.tables import read_table
 from shelfgap.workspace import fresh_folder
 
@@ -80,12 +80,13 @@ def _featurize(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows.withColumn("words", title_words(F.col("title"))))
 
 
-def learn_categories(devices: DataFrame, location: str) -> DataFrame:
-    """Store a model, and give every titled row the prediction of a model that never saw its title."""
-    rows = devices.dropna(subset="title").select("row_id", *CLASS, "title")
-    predictions = cross_fit(rows, partial(CategoryModel.train, classes=list_classes(rows)), ["title"], location)
+def learn_categories(devices: DataFrame, out: str) -> DataFrame:
+    """Store a model under ``out``, and give every titled row the prediction of a model that never saw its title."""
+    rows = devices.where(filled("title")).select("row_id", *CLASS, "title")
+    predictions = cross_fit(rows, partial(CategoryModel.train, classes=list_classes(rows)), ["title"], f"{out}/model")
     is_right = F.col("predicted_category") == F.col("device_category")
-    log_rows("Held-out titles", predictions.groupBy("market").agg(F.avg(is_right.cast("int")).alias("accuracy")))
+    accuracy = predictions.groupBy("market").agg(F.avg(is_right.cast("int")).alias("accuracy"))
+    report("Held-out titles", accuracy, f"{out}/held_out")
     return predictions.drop("title")
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import OTHER, rule_brand, rule_category
 from shelfgap.functions.prices import first_number, price_ratio
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, filled
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.scoring import read_reviews, score_pairs
-from shelfgap.reporting import log_rows
+from shelfgap.reporting import report
 from shelfgap.workspace import fresh_folder, materialize, task_count
 
 # Kinds of token whose agreement says more than the overall score does.
@@ -71,7 +71,7 @@ class MatchModel:
     @classmethod
     def train(cls, pairs: DataFrame) -> "MatchModel":
         """Learn from the pairs that have a ``same_product`` verdict."""
-        examples = pairs.select(F.col("same_product").cast("long").alias("label"), "features").dropna(subset="label")
+        examples = pairs.select(F.col("same_product").cast("long").alias("label"), "features").where(filled("label"))
         # A featureless example of each verdict keeps the fit defined when the pairs lack one.
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals())))
         neutral = pairs.sparkSession.range(0, 2, numPartitions=1).select("id", blank)
@@ -96,17 +96,17 @@ class MatchModel:
         return cls(GeneralizedLinearRegressionModel.load(location))
 
 
-def learn_decisions(reviews: DataFrame, location: str) -> DataFrame:
-    """Store a model, and judge every pair with a model that never saw its two titles together."""
+def learn_decisions(reviews: DataFrame, out: str) -> DataFrame:
+    """Store a model under ``out``, and judge every pair with a model that never saw its two titles together."""
     pairs = materialize(with_features(reviews.repartition(task_count(reviews.sparkSession))))
-    judged = cross_fit(pairs, MatchModel.train, ["ksa_title", "us_title"], location)
+    judged = cross_fit(pairs, MatchModel.train, ["ksa_title", "us_title"], f"{out}/model")
     same, accepted = F.col("same_product"), F.col("predicted_same")
     hits = F.count_if(same & accepted)
-    quality = judged.dropna(subset="same_product").agg(
+    quality = judged.where(filled("same_product")).agg(
         F.try_divide(hits, F.count_if(accepted)).alias("precision"),
         F.try_divide(hits, F.count_if(same)).alias("recall"),
     )
-    log_rows("Held-out verdicts", quality)
+    report("Held-out verdicts", quality, f"{out}/held_out")
     return judged.select("review_id", "same_product", "match_probability", "predicted_same")
 
 

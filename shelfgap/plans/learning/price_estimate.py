@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import title_words
-from shelfgap.operators.columns import stack
+from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.catalogs import read_products
-from shelfgap.reporting import log_rows
+from shelfgap.reporting import report
 from shelfgap.workspace import fresh_folder, materialize
 
 # With this few words the regression is solved exactly, from one pass over the data.
@@ -34,7 +34,7 @@ class PriceModel:
     @classmethod
     def train(cls, products: DataFrame) -> "PriceModel":
         """Learn from the rows ``(market, title, listed_price)`` that have a price."""
-        priced = _with_words(products.dropna(subset="listed_price"))
+        priced = _with_words(products.where(filled("listed_price")))
         examples = materialize(priced.select("words", F.log("listed_price").alias("label")))
         low, high = examples.approxQuantile("label", list(CLIP_QUANTILES), 0.001) or (0.0, 0.0)
         clipped = examples.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
@@ -67,13 +67,14 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.array_append(title_words(F.col("title")), F.concat(F.lit("market="), "market")))
 
 
-def learn_prices(products: DataFrame, location: str) -> DataFrame:
-    """Store a model, and give every product the estimate of a model that was trained without it."""
+def learn_prices(products: DataFrame, out: str) -> DataFrame:
+    """Store a model under ``out``, and give every product the estimate of a model that was trained without it."""
     listed = F.when(F.col("price") > 0, F.col("price"))
     rows = products.select(F.col("id").alias("row_id"), "market", "title", listed.alias("listed_price"))
-    estimates = cross_fit(rows, PriceModel.train, ["row_id"], location)
+    estimates = cross_fit(rows, PriceModel.train, ["row_id"], f"{out}/model")
     error = F.abs(F.log(F.col("estimated_price") / F.col("listed_price")))
-    log_rows("Held-out prices", estimates.agg(F.percentile_approx(error, 0.5).alias("median_log_error")))
+    quality = estimates.agg(F.percentile_approx(error, 0.5).alias("median_log_error"))
+    report("Held-out prices", quality, f"{out}/held_out")
     return estimates.drop("title")
 
 

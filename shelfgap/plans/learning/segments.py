@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import OTHER, rule_category
 from shelfgap.functions.titles import title_words
+from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.plans.lake.listings import read_listings, with_prices
 from shelfgap.workspace import materialize
@@ -23,7 +24,7 @@ UNPLACED = 0
 
 def uncategorized_titles(listings: DataFrame) -> DataFrame:
     """The distinct titles without a category, with their words, their listings and their geometric mean price."""
-    titles = with_prices(listings.dropna(subset="title").where(rule_category(F.col("title")) == OTHER)).groupBy("title")
+    titles = with_prices(listings.where(filled("title")).where(rule_category(F.col("title")) == OTHER)).groupBy("title")
     titles = titles.agg(F.count("*").alias("listings"), F.exp(F.avg(F.log("price_sar"))).alias("price_sar"))
     return materialize(titles.withColumn("words", title_words(F.col("title"))))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import arabic_terms, normalize_title, tokenize, tokens_of
+from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.plans.matching.scoring import read_reviews
@@ -16,7 +17,7 @@ MIN_DICE = 0.3
 
 def confirmed_pairs(reviews: DataFrame) -> DataFrame:
     """The distinct pairs of titles that most of their verdicts call one product."""
-    votes = reviews.dropna(subset=["ksa_title", "us_title"]).groupBy("ksa_title", "us_title")
+    votes = reviews.where(filled("ksa_title", "us_title")).groupBy("ksa_title", "us_title")
     votes = votes.agg(F.avg(F.col("same_product").cast("int")).alias("approval"))
     return votes.where(F.col("approval") > 0.5).drop("approval")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import tokenize
+from shelfgap.operators.columns import filled
 from shelfgap.operators.components import connected_components
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import similarity_clusters
@@ -36,9 +37,9 @@ def group_asins(listings: DataFrame) -> DataFrame:
     without pairing them up.
     """
     title = F.col("title")
-    seen = listings.dropna(subset="asin").select("asin", "title").distinct()
+    seen = listings.where(filled("asin")).select("asin", "title").distinct()
     seen = materialize(seen.withColumn("title", F.when(F.size(tokenize(title)) >= TELLING_TOKENS, title)))
-    hubs = seen.dropna(subset="title").groupBy("title").agg(F.min("asin").alias("hub"))
+    hubs = seen.where(filled("title")).groupBy("title").agg(F.min("asin").alias("hub"))
     links = join_lookup(seen, hubs, ["title"]).where(F.col("asin") != F.col("hub")).select("asin", "hub")
 
     members = join_lookup(seen, connected_components(links).toDF("asin", "component"), ["asin"], "left")

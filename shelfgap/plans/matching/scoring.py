@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import jaccard, tokenize
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, filled
 from shelfgap.sources.tables import read_table
 
 THRESHOLD_PERCENTS = range(5, 101, 5)
@@ -32,7 +32,7 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
 
 def sweep_thresholds(reviews: DataFrame) -> DataFrame:
     """Precision and recall of "the score reaches the threshold", for every threshold in one pass."""
-    scored = score_pairs(reviews.dropna(subset="same_product"))
+    scored = score_pairs(reviews.where(filled("same_product")))
     same = F.col("same_product")
     outcomes = []
     for percent in THRESHOLD_PERCENTS:

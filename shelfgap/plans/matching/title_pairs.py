@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import tokenize
 from shelfgap.operators.assignment import greedy_assignment
+from shelfgap.operators.columns import filled
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import similar_pairs
 from shelfgap.plans.matching.catalogs import STRONG_MATCH, name_pairs, read_markets, split_markets
@@ -15,7 +16,7 @@ SIMILAR_TITLES = 0.6
 
 def distinct_titles(ksa: DataFrame, us: DataFrame) -> DataFrame:
     """Each market's titles, each with its lowest ``id``, its number of ``rows`` and its tokens."""
-    titles = ksa.unionByName(us).dropna(subset="title").groupBy("market", "title")
+    titles = ksa.unionByName(us).where(filled("title")).groupBy("market", "title")
     titles = titles.agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     return materialize(titles.select("market", "id", "rows", tokenize(F.col("title")).alias("tokens")))
 

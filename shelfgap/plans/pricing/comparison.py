@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import round_cents
 from shelfgap.functions.prices import price_gap
+from shelfgap.operators.columns import filled
 from shelfgap.plans.matching.best import match, matched, with_partner
 from shelfgap.plans.matching.catalogs import MATCH_THRESHOLD, as_products, split_markets
-from shelfgap.reporting import log
+from shelfgap.reporting import report
 from shelfgap.sources.exports import export
 from shelfgap.sources.stored import CSV, StoredTable
 from shelfgap.sources.tables import read_parquet, table_location
@@ -42,24 +43,27 @@ def compare_prices(
     US products without a price still compete: if one is the best match, the pair is dropped rather than
     compared with a runner-up that is probably another product.
     """
-    matches = matched(match(ksa.dropna(subset="price"), us, threshold))
+    matches = matched(match(ksa.where(filled("price")), us, threshold))
     pairs = with_partner(matches, us, "title", "price", *partner_columns)
     gap = price_gap(F.col("price"), F.col("partner_price"))
-    compared = pairs.dropna(subset="partner_price").withColumns({**gap, "match_score": round_cents(F.col("score"))})
+    compared = pairs.where(filled("partner_price")).withColumns({**gap, "match_score": round_cents(F.col("score"))})
     return compared.withColumnsRenamed(REPORT_NAMES)
 
 
 def export_comparison(comparison: DataFrame, ksa: DataFrame, out: str) -> DataFrame:
-    """Export a comparison as CSV, best matches first, and log how many of the Saudi products it covers.
+    """Export a comparison as CSV, best matches first, and report how many of the Saudi products it covers.
 
     The comparison's first column breaks ties. It also lets the many rows of one score be sorted by several tasks.
     """
     comparison = materialize(comparison)
     ordered = comparison.orderBy(F.desc("match_score"), comparison.columns[0])
-    compared, products, _ = in_parallel(
-        ksa.sparkSession, comparison.count, ksa.count, lambda: export(ordered, _export_location(out))
+    rows = ksa.select(F.lit(False).alias("compared")).union(comparison.select(F.lit(True)))
+    coverage = rows.agg(F.count_if("compared").alias("compared_rows"), F.count_if(~F.col("compared")).alias("ksa_rows"))
+    in_parallel(
+        ksa.sparkSession,
+        lambda: export(ordered, _export_location(out)),
+        lambda: report("Comparison", coverage, f"{out}/comparison_coverage"),
     )
-    log.info("Compared %d of %d Saudi products", compared, products)
     return comparison
 
 

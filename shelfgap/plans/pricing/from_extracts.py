@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from shelfgap.functions.titles import tokenize
 from shelfgap.operators.ordered import number_in_order
 from shelfgap.plans.cleaning.catalog import catalog_order, merged_catalog
-from shelfgap.plans.cleaning.extract_files import as_sources, split_files
+from shelfgap.plans.cleaning.extract_files import records_as_sources, set_aside, split_files
 from shelfgap.plans.cleaning.standardize import stack_sources
+from shelfgap.plans.collection.dumps import flatten_dumps, items_as_sources, report_skipped
 from shelfgap.plans.matching.catalogs import split_markets
 from shelfgap.plans.pricing.checks import check_export
 from shelfgap.plans.pricing.comparison import COMPARISON_COLUMNS, compare_prices, export_comparison
 from shelfgap.sources.exports import export
-from shelfgap.sources.raw_files import read_extracts
+from shelfgap.sources.raw_files import read_dumps, read_extracts
 from shelfgap.sources.tables import read_parquet, table_location
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
@@ -23,8 +24,21 @@ def compare_extracts(spark: SparkSession, marketplace: str, search: str, out: st
 
 
 def compare_extract_files(spark: SparkSession, extracts: str, out: str) -> DataFrame:
-    """Run the job on a folder or bundle of CSV extracts from both sources."""
-    return compare_sources(as_sources(split_files(read_extracts(spark, extracts))), out)
+    """Run the job on a folder or bundle of CSV extracts from both sources, setting aside what can't be read."""
+    files = materialize(split_files(read_extracts(spark, extracts)))
+    comparison, _ = in_parallel(
+        spark, lambda: compare_sources(records_as_sources(files), out), lambda: set_aside(files, out)
+    )
+    return comparison
+
+
+def compare_dumps(spark: SparkSession, dumps: str, out: str) -> DataFrame:
+    """Run the job straight on a folder or bundle of JSON dumps from both sources, without interim CSV files."""
+    documents = flatten_dumps(read_dumps(spark, dumps))
+    comparison, _ = in_parallel(
+        spark, lambda: compare_sources(items_as_sources(documents), out), lambda: report_skipped(documents, out)
+    )
+    return comparison
 
 
 def compare_sources(sources: DataFrame, out: str) -> DataFrame:
@@ -68,3 +82,8 @@ def extracts_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_files_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole file job on the raw CSV extracts."""
     return compare_extract_files(spark, table_location(data_dir, "csv_extracts"), fresh_folder(spark, "comparison"))
+
+
+def dumps_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole file job on the collected JSON dumps."""
+    return compare_dumps(spark, table_location(data_dir, "product_dumps"), fresh_folder(spark, "comparison"))

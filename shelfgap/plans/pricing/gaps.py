@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.labels import rule_brand, rule_category
 from shelfgap.functions.prices import price_gap, price_ratio
 from shelfgap.functions.titles import jaccard, tokenize
+from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.median import exact_median
 from shelfgap.plans.cleaning.catalog import merged_catalog
@@ -61,7 +62,7 @@ def gap_per_asin(catalog: DataFrame) -> DataFrame:
     offers = catalog.where(F.col("product_price") > 0).groupBy("asin").pivot("market", [KSA, US]).agg(F.max(offer))
     ksa, us = F.col(KSA), F.col(US)
     gap = price_gap(ksa["price"], us["price"])
-    return offers.dropna().select(
+    return offers.where(filled(KSA, US)).select(
         "asin",
         ksa["price"].alias("price_ksa_sar"),
         us["price"].alias("price_us_usd"),

@@ -2,6 +2,7 @@
 
 from shelfgap.functions import sql
 from shelfgap.plans.cleaning.sql import FINAL_MARKET_CATALOG
+from shelfgap.plans.collection.sql import DUMP_ITEMS
 from shelfgap.plans.lake.sql import PRICED_LISTINGS, SILVER_REBUILD
 from shelfgap.plans.matching.sql import PARTNER_RANK, PRODUCTS, all_scores
 
@@ -39,6 +40,12 @@ FROM ({FINAL_MARKET_CATALOG})
 
 EXTRACTS_TO_COMPARISON = _comparison(CATALOG_PRODUCTS, "k.asin AS ksa_asin, u.asin AS us_asin")
 
+DUMPS_TO_COMPARISON = f"""
+WITH items AS MATERIALIZED ({DUMP_ITEMS}),
+extra_products AS (SELECT * FROM items WHERE NOT is_search), device_products AS (SELECT * FROM items WHERE is_search)
+SELECT * FROM ({EXTRACTS_TO_COMPARISON})
+"""
+
 COMPARISON_CHECKS = f"""
 WITH comparison AS MATERIALIZED ({PRICE_COMPARISON}),
 checks (check_name, subject, failed_rows) AS (

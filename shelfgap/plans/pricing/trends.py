@@ -7,6 +7,7 @@ from shelfgap.functions.labels import rule_category
 from shelfgap.functions.numbers import distinct_sketch
 from shelfgap.functions.prices import market_of
 from shelfgap.functions.times import day_of, week_of
+from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import last_per_key
 from shelfgap.plans.lake.listings import FRESHNESS, priced_listings, read_listings
 
@@ -57,7 +58,7 @@ def weekly_trends(listings: DataFrame) -> DataFrame:
 def rolling_assortment(listings: DataFrame) -> DataFrame:
     """Estimated distinct titles per market over the days up to each date, by merging one sketch per day."""
     daily = (
-        listings.dropna(subset=["title", "price"])
+        listings.where(filled("title", "price"))
         .groupBy(market_of(F.col("price")).alias("market"), day_of(F.col("fetched_at")).alias("fetch_date"))
         .agg(distinct_sketch(F.col("title")).alias("sketch"))
     )

@@ -1,18 +1,27 @@
-"""Put a job's figures into its log."""
+"""Keep a job's figures beside its outputs, and put them into its log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
+from shelfgap.sources.stored import StoredTable
+
 log = logging.getLogger("shelfgap")
 
-# A log is read by people; the tables that jobs store hold every row.
+# A log is read by people; the stored report holds every row.
 LOG_LINES = 50
 
 
+def report(heading: str, figures: DataFrame, location: str) -> None:
+    """Replace the report at a location, and log it."""
+    log_rows(heading, StoredTable(figures.sparkSession, location).replace(figures).read())
+
+
 def log_rows(heading: str, rows: DataFrame, level: int = logging.INFO) -> None:
     """Log one line for each row of a small summary."""
-    shown = rows.limit(LOG_LINES + 1).collect()
+    if not log.isEnabledFor(level):
+        return
+    shown = rows.take(LOG_LINES + 1)
     for row in shown[:LOG_LINES]:
         log.log(level, "%s: %s", heading, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     if len(shown) > LOG_LINES:

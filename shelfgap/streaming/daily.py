@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import rule_category
 from shelfgap.functions.times import as_instant, day_of, hours
-from shelfgap.operators.columns import stack
+from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.lake.listings import priced_listings, read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
 from shelfgap.streaming.arrivals import first_arrivals
@@ -58,8 +58,8 @@ class DailyJob(StreamJob):
         batch = materialize(batch)
         in_parallel(
             self.spark,
-            lambda: self.figures.upsert(batch.dropna(subset="tracked").select("tracked.*"), label),
-            lambda: self.too_late.append(batch.dropna(subset="late").select("late.*"), label),
+            lambda: self.figures.upsert(batch.where(filled("tracked")).select("tracked.*"), label),
+            lambda: self.too_late.append(batch.where(filled("late")).select("late.*"), label),
         )
 
 
@@ -104,7 +104,7 @@ class MarketGap(DailyJob):
             F.min(F.when(F.col("market") == "SA", F.col("price_sar"))).alias("sa_price_sar"),
             F.min(F.when(F.col("market") == "US", F.col("price_sar"))).alias("us_price_sar"),
         )
-        return lowest.drop("window").dropna(subset=["sa_price_sar", "us_price_sar"])
+        return lowest.drop("window").where(filled("sa_price_sar", "us_price_sar"))
 
     def combine(self, figures: DataFrame) -> DataFrame:
         lowest = (F.min(name).alias(name) for name in ("sa_price_sar", "us_price_sar"))

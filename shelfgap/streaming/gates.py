@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.prices import price_by_digits
 from shelfgap.functions.times import as_instant, day_of
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, filled
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.sources.stored import MergedTable, StoredTable
 from shelfgap.streaming.arrivals import first_arrivals
@@ -26,7 +26,7 @@ class TitleDedup(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         load_date = day_of(F.col("ingestion_timestamp"))
-        rows = stream.dropna(subset="title").select(
+        rows = stream.where(filled("title")).select(
             "title",
             load_date.alias("load_date"),
             "listing_id",

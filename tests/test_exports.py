@@ -9,6 +9,7 @@ from shelfgap.plans.cleaning import catalog, sql
 from shelfgap.plans.cleaning.standardize import read_sources, stack_sources
 from shelfgap.plans.collection import dumps, search
 from shelfgap.sources.filesystem import SourceMissing
+from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import read_table
 from tests.builders import exported_files, exported_rows, frame, write_files
 from tests.compare import run_sql
@@ -40,7 +41,7 @@ def test_a_folder_of_dumps_becomes_one_table_per_dataset(spark, tmp_path):
 
     record = {"Title": "1.5", "gone": "", "ship.from.town": "جدة", "tags": '["x y"]', "title_2": 'a, "b"\nc'}
     assert exported_rows(spark, dumps.dataset_location(str(tmp_path), "ksa_shop")) == [record, record]
-    assert [row["file_status"] for row in exported_rows(spark, tmp_path / "skipped_dumps")] == ["invalid"]
+    assert StoredTable(spark, f"{tmp_path}/skipped_dumps").read().drop("dump_id").collect() == [("ksa_shop", "invalid")]
     assert sorted(issues.collect()) == [("ksa_shop", 2, 1, 0, 2, 1, "gone"), ("us_shop", 1, 0, 0, 2, 1, "")]
 
 

@@ -37,7 +37,7 @@ def test_no_row_is_predicted_by_a_model_that_saw_its_title(spark):
 
 def test_categories_beat_the_most_frequent_one(spark, data_dir, tmp_path):
     devices = read_table(spark, data_dir, "device_products")
-    rows = device_category.learn_categories(devices, f"{tmp_path}/model").toPandas()
+    rows = device_category.learn_categories(devices, str(tmp_path)).toPandas()
     most_frequent = rows.groupby(["market", "device_category"]).size().groupby("market").max().sum() / len(rows)
     assert len(rows) == devices.dropna(subset="title").count()
     assert (rows.predicted_category == rows.device_category).mean() >= most_frequent + 0.3
@@ -51,11 +51,11 @@ def test_categories_beat_the_most_frequent_one(spark, data_dir, tmp_path):
 def test_a_lone_row_still_gets_a_category_of_its_market(spark, tmp_path):
     schema = "row_id bigint, market string, device_category string, title string"
     devices = frame(spark, [(1, "UK", "radios", "")], schema)
-    assert device_category.learn_categories(devices, f"{tmp_path}/model").first().predicted_category == "radios"
+    assert device_category.learn_categories(devices, str(tmp_path)).first().predicted_category == "radios"
 
 
 def test_price_estimates_beat_the_market_median(spark, data_dir, tmp_path):
-    rows = price_estimate.learn_prices(read_products(spark, data_dir), f"{tmp_path}/model").toPandas()
+    rows = price_estimate.learn_prices(read_products(spark, data_dir), str(tmp_path)).toPandas()
     guesses = rows.estimated_price, rows.groupby("market").listed_price.transform("median")
     learned, simple = (np.log(guess / rows.listed_price).abs().median() for guess in guesses)
     assert learned <= 0.7 * simple
@@ -70,12 +70,12 @@ def test_price_estimates_beat_the_market_median(spark, data_dir, tmp_path):
 def test_prices_are_estimated_even_if_none_is_listed(spark, tmp_path):
     schema = "id bigint, market string, title string, price double"
     products = frame(spark, [(1, "US", None, 0.0), (2, "US", "TV", None)], schema)
-    estimates = price_estimate.learn_prices(products, f"{tmp_path}/model")
+    estimates = price_estimate.learn_prices(products, str(tmp_path))
     assert [row.estimated_price for row in estimates.collect()] == [1, 1]
 
 
 def test_match_decisions_beat_the_fixed_threshold(spark, data_dir, tmp_path):
-    judged = match_decision.learn_decisions(read_reviews(spark, data_dir), f"{tmp_path}/model")
+    judged = match_decision.learn_decisions(read_reviews(spark, data_dir), str(tmp_path))
     rows = judged.join(pair_similarity(spark, data_dir), "review_id").toPandas()
     verdicts = rows.dropna(subset="same_product")
     guesses = verdicts.predicted_same, verdicts.score >= 0.15

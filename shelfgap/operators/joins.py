@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most text that a table may hold to be sent to every executor, counting a fixed overhead per row.
+# The most that a table may hold to be sent to every executor, and what a row counts for besides its texts.
 BROADCAST_BYTES = 32 << 20
-ROW_BYTES = 32
+ROW_BYTES = 48
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,9 +23,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def fits_broadcast(text: str) -> Column:
-    """An aggregate: whether a table whose only long column is ``text`` is small enough to broadcast."""
-    return F.zeroifnull(F.sum(F.octet_length(text) + ROW_BYTES)) <= BROADCAST_BYTES
+def row_bytes(*texts: str) -> Column:
+    """About how large a row is whose only long columns are these."""
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(ROW_BYTES))
+
+
+def fits_broadcast(bytes_per_row: Column) -> Column:
+    """An aggregate: whether all rows together are small enough to broadcast."""
+    return F.zeroifnull(F.sum(bytes_per_row)) <= BROADCAST_BYTES
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct text ``keys``. If those measure small, the rows aren't shuffled."""
+    is_small = keys.agg(fits_broadcast(row_bytes(*keys.columns))).first()[0]
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Queries carry the score to reach in the column ``floor``. Each way gives rows ``(id, partner_id, shared,
 score)``. A pair may come several times, and the ways that look only at common tokens may understate its
-overlap, but none overstates it.
+overlap, but none overstates it. With ``broadcast``, which ``are_few`` must have allowed, the queries go
+to the indexed side and that isn't shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.titles import overlap_score
 from shelfgap.operators.columns import compute_once
 from shelfgap.operators.dedupe import top_per_key
-from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.joins import ROW_BYTES, fits_broadcast, join_lookup
 from shelfgap.operators.similarity.encoding import MAX_WEIGHT, Vocabulary
 
 # Of sets that share the same tokens with a query, the smallest scores highest; ties go to the lowest id.
@@ -20,6 +21,9 @@ SMALLEST_FIRST = ("size", "id")
 # A combination of tokens is known by a 128-bit fingerprint, in two halves.
 COMBINATION = ("high", "low")
 
+# A common token has one long list for its wide holders and one for its narrow ones.
+LONG_LIST = ["token", "wide_list"]
+
 # The holders of a common token that its short list keeps.
 SEEDS = 2
 
@@ -50,16 +54,22 @@ def short_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The latter give sets without a rare token a first partner, whose score prunes the rest of the search.
     """
-    is_seed = F.array_contains("common.token", F.col("token")).alias("seed")
-    holders = sets.withColumn("token", F.explode(_leading_tokens())).select("id", "size", "codes", "token", is_seed)
-    holders = top_per_key(holders, ["token"], SMALLEST_FIRST, vocabulary.tuning.rare_holders)
-    return as_partners(holders.where(~F.col("seed") | (F.col("rank") <= SEEDS)).drop("seed", "rank"), "token")
+    holders = top_per_key(_leading_terms(sets), ["token"], SMALLEST_FIRST, vocabulary.tuning.rare_holders)
+    holders = holders.where((F.col("rare_weight") > 0) | (F.col("rank") <= SEEDS))
+    return as_partners(holders.select("token", "id", "size", "codes"), "token")
+
 
+def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary, broadcast: bool = False) -> DataFrame:
+    """All pairs that share a rare token and reach the floor, with their true scores.
 
-def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All pairs that share a rare token and reach the floor, with their true scores."""
-    pairs = join_lookup(queries.withColumn("token", F.explode(_leading_tokens())), lists, ["token"])
-    return _verified(pairs, F.least("size", "partner_size"), vocabulary)
+    A pair meets once per rare token that it shares, so those are counted rather than carried along and
+    intersected. A title that lists thousands of codes thus costs no more than its length.
+    """
+    probes = _leading_terms(queries)
+    pairs = join_lookup(F.broadcast(probes) if broadcast else probes, lists, ["token"])
+    pairs = pairs.where(_score(F.least("size", "partner_size")) >= F.col("floor"))
+    shared = F.sum("rare_weight") + F.max(_common_overlap(vocabulary))
+    return scored(pairs.groupBy("id", "partner_id", "size", "partner_size", "floor").agg(shared.alias("shared")))
 
 
 def combinations(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -96,19 +106,22 @@ def best_holders(sets: DataFrame, vocabulary: Vocabulary, keep: int) -> DataFram
     return as_partners(top_per_key(holders, COMBINATION, SMALLEST_FIRST, keep).drop("rank"), *COMBINATION)
 
 
-def by_best_holders(queries: DataFrame, holders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def by_best_holders(
+    queries: DataFrame, holders: DataFrame, vocabulary: Vocabulary, broadcast: bool = False
+) -> DataFrame:
     """Each query paired with the best holders of each of its combinations."""
+    probes = combinations(queries, vocabulary)
     # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
-    return scored(join_lookup(combinations(queries, vocabulary), holders.hint("merge"), COMBINATION))
+    return scored(join_lookup(F.broadcast(probes) if broadcast else probes.hint("merge"), holders, COMBINATION))
 
 
 def long_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The holders of each common token, with wide and narrow sets in lists of their own."""
     holders = _common_terms(sets, vocabulary).withColumn("wide_list", vocabulary.is_wide())
-    return as_partners(holders.drop("tokens", "common", "floor"), "token", "wide_list")
+    return as_partners(holders.drop("tokens", "rare", "common", "floor"), "token", "wide_list")
 
 
-def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary, broadcast: bool = False) -> DataFrame:
     """All pairs with a wide set on either side that reach the floor by their common tokens."""
     rest, wide_list = F.col("rest"), F.col("wide_list")
     smallest_partner = F.when(wide_list, F.greatest(rest, F.lit(vocabulary.width + 1))).otherwise(rest)
@@ -121,25 +134,35 @@ def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary)
     # Every bit that only one side has stands for a unit of weight that the two don't share.
     unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
     bitmap_bound = F.shiftright(F.col("common_size") + F.col("partner_common_size") - unshared, 1)
-    pairs = _join_in_shards(probes, lists, vocabulary)
-    return _verified(pairs, F.least(rest, "partner_rest", bitmap_bound), vocabulary)
+    pairs = F.broadcast(probes).join(lists, LONG_LIST) if broadcast else _join_in_shards(probes, lists, vocabulary)
+    promising = pairs.where(_score(F.least(rest, "partner_rest", bitmap_bound)) >= F.col("floor"))
+    return scored(compute_once(promising, shared=_common_overlap(vocabulary)))
+
+
+def are_few(queries: DataFrame, vocabulary: Vocabulary) -> bool:
+    """Whether all the rows that these sets explode into are small enough to broadcast."""
+    common = F.size("common").cast("long")
+    terms = F.size("tokens") * (ROW_BYTES + 8 * common) + F.octet_length(F.array_join("tokens", ""))
+    listed = F.pow(2.0, F.least(common, F.lit(vocabulary.width))) * ROW_BYTES
+    return queries.agg(fits_broadcast(terms + listed)).first()[0]
 
 
 def _join_in_shards(probes: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Salt each list by its length, so that a hot token's holders spread over many tasks."""
-    keys = ["token", "wide_list"]
     limit = vocabulary.tuning.shard_holders
     if vocabulary.most_holders <= limit:
-        return probes.join(lists, keys)
-    shards = lists.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("shards"))
-    lists = join_lookup(lists, shards, keys).withColumn("shard", F.pmod(F.xxhash64("partner_id"), "shards") + 1)
-    probes = join_lookup(probes, shards, keys).withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
-    return probes.drop("shards").join(lists.drop("shards").hint("merge"), [*keys, "shard"])
+        return probes.join(lists, LONG_LIST)
+    shards = lists.groupBy(*LONG_LIST).agg(F.ceil(F.count("*") / limit).alias("shards"))
+    lists = join_lookup(lists, shards, LONG_LIST).withColumn("shard", F.pmod(F.xxhash64("partner_id"), "shards") + 1)
+    probes = join_lookup(probes, shards, LONG_LIST).withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
+    return probes.drop("shards").join(lists.drop("shards").hint("merge"), [*LONG_LIST, "shard"])
 
 
-def _leading_tokens() -> Column:
-    """A set's rare tokens and the rarest of its common ones."""
-    return F.array_except("tokens", F.slice("common.token", 2, F.size("common")))
+def _leading_terms(sets: DataFrame) -> DataFrame:
+    """One row for each rare token of a set, and one for the rarest of its common tokens."""
+    leading = F.inline(F.concat("rare", F.slice("common", 1, 1)))
+    terms = sets.withColumn("codes", F.col("common.code")).select("id", "size", "floor", "codes", leading)
+    return terms.withColumn("rare_weight", F.col("code").bitwiseAND(MAX_WEIGHT) * F.isnull("holders").cast("int"))
 
 
 def _common_terms(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -150,10 +173,8 @@ def _common_terms(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return terms.where(F.col("rest") / F.col("size") >= F.col("floor")).drop("place")
 
 
-def _verified(pairs: DataFrame, most_shared: Column, vocabulary: Vocabulary) -> DataFrame:
-    """Intersect the pairs that a cheap bound on their overlap doesn't rule out."""
-    promising = pairs.where(_score(most_shared) >= F.col("floor"))
-    return scored(compute_once(promising, shared=vocabulary.weigh(F.array_intersect("codes", "partner_codes"))))
+def _common_overlap(vocabulary: Vocabulary) -> Column:
+    return vocabulary.weigh(F.array_intersect("codes", "partner_codes"))
 
 
 def _score(shared: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.dedupe import top_per_key
-from shelfgap.operators.joins import fits_broadcast, join_lookup
+from shelfgap.operators.joins import fits_broadcast, join_lookup, row_bytes
 from shelfgap.workspace import materialize, task_count
 
 # The bounds on how many common tokens a set lists the combinations of.
@@ -17,7 +17,7 @@ MAX_WIDTH = 16
 # pruned token join is cheaper.
 HOLDERS_PER_COMBINATION = 256
 
-# Two sets are intersected by their tokens' codes. A code is a token's hash, with its weight as the last byte.
+# Common tokens are intersected by their codes. A code is a token's hash, with its weight as the last byte.
 MAX_WEIGHT = 0xFF
 
 
@@ -52,7 +52,8 @@ class Vocabulary:
         self.tuning = tuning
         self.weighted = weights is not None
         tokens = materialize(common.join(weights, "token", "full") if self.weighted else common)
-        self.most_holders, is_small = tokens.agg(F.zeroifnull(F.max("holders")), fits_broadcast("token")).first()
+        figures = tokens.agg(F.zeroifnull(F.max("holders")), fits_broadcast(row_bytes("token")))
+        self.most_holders, is_small = figures.first()
         self._tokens = F.broadcast(tokens) if is_small else tokens
         affordable = (self.most_holders // HOLDERS_PER_COMBINATION).bit_length()
         self.width = tuning.width or min(max(affordable, MIN_WIDTH), MAX_WIDTH)
@@ -61,7 +62,8 @@ class Vocabulary:
         """Describe each non-empty set for the search.
 
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
-        lists those rarest first, and ``bits`` holds up to one bit for each unit of their weight.
+        lists those rarest first, ``bits`` holds up to one bit for each unit of their weight, and ``rare``
+        lists the others.
         """
         sets = sets.repartition(task_count(sets.sparkSession), "id")
         terms = join_lookup(sets.select("id", F.explode("tokens").alias("token")), self._tokens, ["token"], "left")
@@ -72,12 +74,12 @@ class Vocabulary:
                 "bits": F.expr("shiftleft(shiftleft(1L, least(weight, 62)) - 1, pmod(hash(token), 64))"),
             }
         )
-        is_common = F.isnotnull("holders")
+        is_common, term = F.isnotnull("holders"), F.struct("holders", "token", "code")
         encoded = terms.groupBy("id").agg(
             F.sum("weight").alias("size"),
             F.sort_array(F.collect_list("token")).alias("tokens"),
-            F.collect_list("code").alias("codes"),
-            F.sort_array(F.collect_list(F.when(is_common, F.struct("holders", "token", "code")))).alias("common"),
+            F.collect_list(F.when(~is_common, term)).alias("rare"),
+            F.sort_array(F.collect_list(F.when(is_common, term))).alias("common"),
             F.sum(F.when(is_common, F.col("weight"))).alias("common_size"),
             F.bit_or(F.when(is_common, F.col("bits"))).alias("bits"),
         )

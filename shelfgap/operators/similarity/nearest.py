@@ -1,5 +1,7 @@
 """Exact nearest neighbours by Jaccard score."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,12 @@ class SetIndex:
         self._sets = materialize(distinct_sets(sets, keep))
         self._vocabulary = Vocabulary(self._sets, tuning, weights)
         self._tables: list[DataFrame] = []
+        self._is_stored = False
 
     def materialized(self) -> "SetIndex":
-        """Build the lookup tables now and keep them, for an index that will serve many searches."""
-        self._tables = [materialize(table) for table in self._lookup_tables()]
+        """Build the lookup tables now and keep them. Searching for a few queries then only scans them."""
+        builds = (partial(materialize, table) for table in self._lookup_tables())
+        self._tables, self._is_stored = in_parallel(self._sets.sparkSession, *builds), True
         return self
 
     def nearest(self, queries: DataFrame, good_enough: float | None = None) -> DataFrame:
@@ -55,15 +59,16 @@ class SetIndex:
         (short_lists, best_holders, long_lists), (queries, sets) = in_parallel(
             queries.sparkSession, self._lookup_tables, lambda: self._encode(queries)
         )
+        few = self._is_stored and candidates.are_few(sets, vocabulary)
 
-        found = candidates.by_short_lists(candidates.with_floor(sets, self._threshold), short_lists, vocabulary)
+        found = candidates.by_short_lists(candidates.with_floor(sets, self._threshold), short_lists, vocabulary, few)
         unsettled = candidates.with_floor(sets, self._floor)
         # Listing a few combinations in vain costs less than another pass to raise the floors.
         if vocabulary.width > MIN_WIDTH:
             found, unsettled = self._raise_floors(sets, found, good_enough)
-        found = stack([found, candidates.by_best_holders(unsettled, best_holders, vocabulary)])
+        found = stack([found, candidates.by_best_holders(unsettled, best_holders, vocabulary, few)])
         found, unsettled = self._raise_floors(sets, found, good_enough)
-        found = stack([found, candidates.by_long_lists(unsettled, long_lists, vocabulary)])
+        found = stack([found, candidates.by_long_lists(unsettled, long_lists, vocabulary, few)])
 
         partners = self._best(found).join(sets.select("id", "tokens"), "id").drop("id")
         return join_lookup(queries, partners, ["tokens"], "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.times import from_epoch_seconds, utc_now
 from shelfgap.operators.columns import stack
-from shelfgap.operators.joins import fits_broadcast
+from shelfgap.operators.joins import rows_with_keys
 from shelfgap.sources.json_items import cell_text, explode_items, parse_documents
 from shelfgap.sources.raw_files import read_landing
 from shelfgap.sources.stored import StoredTable
@@ -70,10 +70,9 @@ class Bronze:
             return self.append(files)
         # Only names are compared, so that the bodies of the many old files needn't be shuffled.
         new = materialize(files.select("file_name").join(stack(known).distinct(), "file_name", "left_anti"))
-        count, is_small = new.agg(F.count("*"), fits_broadcast("file_name")).first()
-        if count == 0 and self.items.exists():
+        if self.items.exists() and new.isEmpty():
             return self
-        return self.append(files.join(F.broadcast(new) if is_small else new, "file_name", "left_semi"))
+        return self.append(rows_with_keys(files, new))
 
     def append(self, files: DataFrame, label: str | None = None) -> "Bronze":
         """Append the items of these files, stamped with the load's time, and set the other files aside."""

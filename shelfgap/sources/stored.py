@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfgap.operators.joins import rows_with_keys
 from shelfgap.sources import filesystem
 
 FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part)(?:-(?P<label>.+))?")
@@ -159,8 +160,8 @@ class MergedTable(StoredTable):
         return rows if len(folders) == 1 else self.combine(rows)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys. The other keys are dropped before the parts are combined."""
-        return self.combine(self._load(self.folders()).join(keys.distinct(), keys.columns, "left_semi"))
+        """The rows of some distinct text keys. The other keys are dropped before the parts are combined."""
+        return self.combine(rows_with_keys(self._load(self.folders()), keys))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> "MergedTable":
         """Merge rows into the table, creating it if it is absent."""

@@ -1,15 +1,19 @@
 """Keep bronze, silver and gold current as data arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.functions.numbers import round_cents
+from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.lake.bronze import Bronze, read_landed_files
-from shelfgap.plans.lake.gold import averages
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import current_per_title, silver_candidates, with_labels
 from shelfgap.sources.stored import MergedTable, StoredTable
 from shelfgap.streaming.job import StreamJob
-from shelfgap.workspace import fresh_folder
+from shelfgap.workspace import fresh_folder, in_parallel, materialize
+
+# The range of amounts that share one decimal total.
+MAGNITUDE = 1e12
 
 
 class BronzeIngest(StreamJob):
@@ -31,38 +35,81 @@ class SilverUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.silver = MergedTable(spark, f"{location}/silver", current_per_title)
+        self.silver = MergedTable(spark, f"{location}/silver", _current_products)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return silver_candidates(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.silver.upsert(with_labels(current_per_title(batch)), label)
+        self.silver.upsert(batch, label)
 
     def read(self) -> DataFrame:
         return self.silver.read()
 
 
 class GoldBrand(SilverUpsert):
-    """Upsert silver, then replace the brand table from it.
+    """Upsert silver, and keep the brand table current by adding each batch's new rows and taking back the old.
 
-    The means are recomputed rather than adjusted: taking one absurd price back out of a floating-point sum
-    would leave its rounding error behind for good.
+    A floating-point sum would keep the rounding error of an absurd price after that price was taken back.
+    So the totals are decimals, and amounts too large for one are totalled apart, by their order of magnitude.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self.totals = MergedTable(spark, f"{location}/brand_totals", _add_up)
         self.brands = StoredTable(spark, f"{location}/gold_brand")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        super().apply(batch, label)
-        counts = F.count("*").alias("titles"), F.count("asin").alias("total_products")
-        self.brands.replace(self.silver.read().groupBy("brand").agg(*counts, *averages()), label)
+        arriving = materialize(_current_products(batch))
+        changes = _contributions(arriving, 1)
+        if self.silver.exists():
+            old = materialize(self.silver.lookup(arriving.select("product_title")))
+            changes = stack([_contributions(current_per_title(stack([old, arriving])), 1), _contributions(old, -1)])
+        # In this order: once silver has moved on, a repeat of the batch would find nothing to take back.
+        self.totals.upsert(changes, label)
+        in_parallel(
+            self.spark,
+            lambda: self.silver.upsert(arriving, label),
+            lambda: self.brands.replace(_brand_table(self.totals.read()), label),
+        )
 
     def read(self) -> DataFrame:
         return self.brands.read()
 
 
+def _current_products(rows: DataFrame) -> DataFrame:
+    return with_labels(current_per_title(rows))
+
+
+def _contributions(products: DataFrame, sign: int) -> DataFrame:
+    """What each product adds to its brand's count and total of prices, ratings and asins."""
+    marked = products.withColumn("asin", F.when(filled("asin"), 1.0))
+    values = marked.unpivot("brand", ["product_price", "product_star_rating", "asin"], "measure", "value")
+    unit = F.pow(MAGNITUDE, F.greatest(F.floor(F.log(MAGNITUDE, F.abs("value"))), F.lit(0)))
+    total = (F.col("value") / unit * sign).try_cast("decimal(28, 12)")
+    return values.where(filled("value")).withColumns({"unit": unit, "count": F.lit(sign), "total": total})
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("brand", "measure", "unit").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+
+
+def _brand_table(totals: DataFrame) -> DataFrame:
+    def count(measure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, F.col("count")).otherwise(0))
+
+    def mean(measure: str) -> Column:
+        total = F.sum(F.when(F.col("measure") == measure, F.col("total") * F.col("unit")))
+        return round_cents(F.try_divide(total, count(measure)))
+
+    return totals.groupBy("brand").agg(
+        count("product_price").alias("titles"),
+        count("asin").alias("total_products"),
+        mean("product_price").alias("avg_price"),
+        mean("product_star_rating").alias("avg_rating"),
+    )
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the landed files have arrived as a stream."""
     job = BronzeIngest(spark, fresh_folder(spark, "bronze-stream"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from shelfgap.operators import joins
 from shelfgap.operators.similarity import SetIndex, Tuning, similar_pairs, similarity_clusters
 from tests import brute_force
 from tests.builders import frame
@@ -80,6 +81,21 @@ def test_a_cheaper_search_keeps_strong_partners_and_true_scores(spark):
     assert {pair for pair in brute_force.best_partners(pairs, 1) if pair[3] >= 0.5} <= set(found)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_a_stored_index_serves_few_and_many_queries(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    index = SetIndex(as_rows(spark, CATALOG), 0.15, tuning=MIXED).materialized()
+    expected = brute_force.best_partners(brute_force.scored_pairs(QUERIES, CATALOG, 0.15), 1)
+    assert_same_rows(partners(index, as_rows(spark, QUERIES)), expected)
+
+
+def test_giant_sets_are_compared_whole(spark):
+    codes = [f"code{number}" for number in range(90_000)]
+    index = SetIndex(as_rows(spark, {**CATALOG, 0: {*WORDS, *codes[:60_000]}}), 0.15)
+    [(_, partner, shared, *_)] = partners(index, as_rows(spark, {1: {*WORDS, *codes[30_000:]}}))
+    assert (partner, shared) == (0, len(WORDS) + 30_000)
+
+
 def test_an_empty_catalogue_has_no_partners(spark):
     assert partners(SetIndex(as_rows(spark, {}), 0.15), as_rows(spark, QUERIES)) == []
 

@@ -45,7 +45,7 @@ def test_a_merged_table_compacts_without_changing(spark, tmp_path):
     table.upsert(frame(spark, [("a", 9)], "key string, seen int"), "batch1")
     assert len(table.folders()) == 2
     assert_same_rows(table.read().collect(), [("a", 2), ("b", 3), ("c", 1)])
-    assert_same_rows(table.lookup(frame(spark, [("b",), ("b",), ("z",)], "key string")).collect(), [("b", 3)])
+    assert_same_rows(table.lookup(frame(spark, [("b",), ("z",)], "key string")).collect(), [("b", 3)])
 
 
 def test_publishing_replaces_a_named_table_and_deletes_no_files(spark, tmp_path):

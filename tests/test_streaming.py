@@ -84,6 +84,12 @@ def test_the_brand_table_follows_each_titles_current_row(spark, tmp_path, monkey
     feed.deliver()
     assert feed.job.read().collect() == [("Dell", 2, 1, 175.0, None)]
 
+    stop_before_writing(monkeypatch, "silver")
+    feed.deliver_with_stop(listing(5, "Dell A", "8" * 40, 7))
+    assert feed.job.read().first().avg_price == pytest.approx(float("4" * 40))
+    feed.deliver(listing(6, "Dell A", "0.02", 8))
+    assert feed.job.read().collect() == [("Dell", 2, 2, 150.01, None)]
+
 
 def test_a_title_passes_once_a_day_and_past_days_are_forgotten(spark, tmp_path, monkeypatch):
     feed = Feed(spark, TitleDedup, tmp_path)

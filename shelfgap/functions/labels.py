@@ -31,8 +31,9 @@ def rule_category(title: Column) -> Column:
 
 def listed_brand(title: Column) -> Column:
     """The first of the dashboard's brand names that the title holds; ``Unknown`` without a title."""
-    names = {name: [name.lower()] for name in LISTED_BRANDS}
-    return F.when(title.isNull(), UNKNOWN).otherwise(first_label(title, names))
+    # Outside of any branch, Spark lower-cases the title once for all the tests.
+    hits = F.array(title.isNull(), *(F.lower(title).contains(name.lower()) for name in LISTED_BRANDS))
+    return F.get(F.lit([OTHER, UNKNOWN, *LISTED_BRANDS]), F.array_position(hits, True).cast("int"))
 
 
 def found_only_inside_word(title: Column, brand: Column) -> Column:

@@ -1,25 +1,22 @@
 """Turn mixed Arabic and English titles into token sets, and compare two such sets."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfgap.functions.lexicon import STOP_WORDS, TRANSLATIONS
 
-Translations = Sequence[tuple[str, str]]
-
 TOKEN = "[a-z0-9]{2,}"
 ARABIC_TERM = "[\u0621-\u064a]{2,}"
 WORD = r"[\p{L}\p{N}]{2,}"
 
 
-def normalize_title(title: Column, translations: Translations = TRANSLATIONS) -> Column:
+def normalize_title(title: Column) -> Column:
     """The lower-cased title with known Arabic words put into English; empty for null."""
-    text = F.lower(F.coalesce(title, F.lit("")))
-    for arabic, english in translations:
-        text = F.replace(text, F.lit(arabic), F.lit(english))
-    return text
+    lowered = translated = F.lower(F.coalesce(title, F.lit("")))
+    for arabic, english in TRANSLATIONS:
+        translated = F.replace(translated, F.lit(arabic), F.lit(english))
+    is_ascii = F.octet_length(title) == F.length(title)
+    return F.when(is_ascii, lowered).otherwise(translated)
 
 
 def tokens_of(normalized: Column) -> Column:
@@ -28,9 +25,9 @@ def tokens_of(normalized: Column) -> Column:
     return F.sort_array(F.array_except(words, F.lit(list(STOP_WORDS))))
 
 
-def tokenize(title: Column, translations: Translations = TRANSLATIONS) -> Column:
+def tokenize(title: Column) -> Column:
     """The token set that a raw title is matched by."""
-    return tokens_of(normalize_title(title, translations))
+    return tokens_of(normalize_title(title))
 
 
 def arabic_terms(normalized: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import distinct_sketch, percent
 from shelfgap.operators.columns import column
+from shelfgap.operators.totals import summary_rows
 
 
 def exact_profile(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -19,21 +20,13 @@ def exact_profile(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     for name, data_type in rows.dtypes:
         value = column(name)
         first_value = F.min_by(value, F.when(value.isNotNull(), F.struct(*order)))
-        basics.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.count("*").alias("row_count"),
-                first_value.cast("string").alias("sample_value"),
-            )
-        )
-        distincts.append(F.struct(F.lit(name).alias("column_name"), F.count_distinct(value).alias("distinct")))
+        basics.append({**_null_counts(name), "data_type": data_type, "sample_value": first_value.cast("string")})
+        distincts.append({"column_name": name, "distinct": F.count_distinct(value)})
 
     has_nulls = F.col("null_count") > 0
     return (
-        _row_per_struct(rows, basics)
-        .join(F.broadcast(_row_per_struct(rows, distincts)), "column_name")
+        summary_rows(rows, basics)
+        .join(F.broadcast(summary_rows(rows, distincts)), "column_name")
         .select(
             "column_name",
             "data_type",
@@ -48,18 +41,12 @@ def exact_profile(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def estimated_profile(rows: DataFrame, **groups: Column) -> DataFrame:
     """One row per group and column: exact rows and nulls, and sketched distinct values. Only sketches shuffle."""
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(column(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(column(name))).alias("distinct_estimate"),
-        )
+    lines = (
+        {**_null_counts(name), "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(column(name)))}
         for name in rows.columns
-    ]
-    return _row_per_struct(rows, figures, **groups)
+    )
+    return summary_rows(rows, lines, **groups)
 
 
-def _row_per_struct(rows: DataFrame, aggregates: Sequence[Column], **groups: Column) -> DataFrame:
-    grouped = rows.groupBy(*(value.alias(name) for name, value in groups.items()))
-    return grouped.agg(F.array(*aggregates).alias("_figures")).select(*groups, F.inline("_figures"))
+def _null_counts(name: str) -> dict[str, Column | str]:
+    return {"column_name": name, "row_count": F.count("*"), "null_count": F.count_if(column(name).isNull())}

@@ -24,9 +24,6 @@ COMBINATION = ("high", "low")
 # A common token has one long list for its wide holders and one for its narrow ones.
 LONG_LIST = ["token", "wide_list"]
 
-# The holders of a common token that its short list keeps.
-SEEDS = 2
-
 
 def as_partners(rows: DataFrame, *join_keys: str) -> DataFrame:
     """Prefix all columns but the join keys, to tell the indexed side of a pair from the query side."""
@@ -49,13 +46,13 @@ def representatives(sets: DataFrame, keep: int) -> DataFrame:
     return top_per_key(sets, ["common"], SMALLEST_FIRST, keep).drop("rank")
 
 
-def short_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All holders of each rare token, and a few holders of each common one.
+def short_lists(sets: DataFrame, vocabulary: Vocabulary, seeds: int = 0) -> DataFrame:
+    """All holders of each rare token, and ``seeds`` holders of each common one.
 
-    The latter give sets without a rare token a first partner, whose score prunes the rest of the search.
+    The latter give sets without a rare token their first partners, whose scores prune the rest of the search.
     """
     holders = top_per_key(_leading_terms(sets), ["token"], SMALLEST_FIRST, vocabulary.tuning.rare_holders)
-    holders = holders.where((F.col("rare_weight") > 0) | (F.col("rank") <= SEEDS))
+    holders = holders.where((F.col("rare_weight") > 0) | (F.col("rank") <= seeds))
     return as_partners(holders.select("token", "id", "size", "codes"), "token")
 
 

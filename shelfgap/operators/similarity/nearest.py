@@ -77,7 +77,7 @@ class SetIndex:
         if not self._tables:
             sets = candidates.with_floor(self._vocabulary.encode(self._sets), self._floor)
             self._tables = [
-                candidates.short_lists(sets, self._vocabulary),
+                candidates.short_lists(sets, self._vocabulary, seeds=self._keep + 1),
                 candidates.best_holders(sets, self._vocabulary, self._keep),
                 candidates.long_lists(candidates.representatives(sets, self._keep), self._vocabulary),
             ]

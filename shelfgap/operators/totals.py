@@ -1,13 +1,20 @@
-"""Totals that are there even when nothing was counted."""
+"""Shapes for summary tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.columns import stack
 
 
+def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int]], **groups: Column) -> DataFrame:
+    """One row per line and group, all from a single pass. A line maps column names to constants or aggregates."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines)
+    grouped = rows.groupBy(*(value.alias(name) for name, value in groups.items()))
+    return grouped.agg(F.array(*structs).alias("_lines")).select(*groups, F.inline("_lines"))
+
+
 def with_grand_total(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make sure that a rollup of counts has its total row. Over no input, Spark gives none rather than zeros."""
     counts = [name for name in rollup.columns if name not in keys]

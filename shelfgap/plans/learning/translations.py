@@ -1,14 +1,19 @@
 """Learn Arabic-to-English title words from confirmed matches, to extend the hand-written list."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.titles import arabic_terms, normalize_title, tokenize, tokens_of
+from shelfgap.functions.titles import arabic_terms, jaccard, normalize_title, tokenize, tokens_of
 from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
-from shelfgap.plans.matching.scoring import read_reviews
-from shelfgap.workspace import materialize
+from shelfgap.plans.learning.cross_fit import cross_fit
+from shelfgap.plans.matching.catalogs import STRONG_MATCH
+from shelfgap.plans.matching.scoring import read_reviews, score_pairs
+from shelfgap.sources.stored import StoredTable
+from shelfgap.workspace import fresh_folder, materialize
 
 # A suggestion needs this many distinct pairs of titles behind it, and this Dice coefficient.
 MIN_PAIRS = 2
@@ -49,6 +54,48 @@ def suggest_translations(pairs: DataFrame) -> DataFrame:
     return best.select("term", "translation", "pairs", "term_pairs", "dice")
 
 
+@dataclass(frozen=True)
+class Glossary:
+    """Learned translations, applied on top of the hand-written ones."""
+
+    entries: DataFrame
+
+    @classmethod
+    def train(cls, reviews: DataFrame) -> "Glossary":
+        """Learn from the confirmed pairs among these."""
+        return cls(materialize(suggest_translations(confirmed_pairs(reviews))))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each pair's ``score``, and the ``new_score`` that it gets with the learned translations."""
+        terms = rows.select("review_id", F.explode(arabic_terms(F.col("ksa_title"))).alias("term"))
+        words = join_lookup(terms, self.entries, ["term"]).groupBy("review_id")
+        pairs = score_pairs(rows).join(words.agg(F.collect_set("translation").alias("words")), "review_id", "left")
+        new_score = jaccard(F.array_union("ksa_tokens", F.coalesce("words", "ksa_tokens")), F.col("us_tokens"))
+        return pairs.select(*rows.columns, "score", new_score.alias("new_score"))
+
+    def save(self, location: str) -> None:
+        """Store the entries at a location."""
+        StoredTable(self.entries.sparkSession, location).replace(self.entries)
+
+
+def measure_gain(reviews: DataFrame, out: str) -> DataFrame:
+    """Store a glossary under ``out``, and show per verdict what it does to pairs that it wasn't learned from."""
+    rescored = cross_fit(reviews, Glossary.train, ["ksa_title"], f"{out}/glossary")
+    return rescored.groupBy("same_product").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(F.col("new_score") > F.col("score")).alias("raised_pairs"),
+        F.avg("score").alias("avg_score_before"),
+        F.avg("new_score").alias("avg_score_after"),
+        F.count_if(F.col("score") >= STRONG_MATCH).alias("strong_before"),
+        F.count_if(F.col("new_score") >= STRONG_MATCH).alias("strong_after"),
+    )
+
+
 def learned_term_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested additions to the translation list, with the evidence for each."""
     return suggest_translations(confirmed_pairs(read_reviews(spark, data_dir)))
+
+
+def learned_translation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the suggested translations are worth adopting: they should lift true pairs more than false ones."""
+    return measure_gain(read_reviews(spark, data_dir), fresh_folder(spark, "translations"))

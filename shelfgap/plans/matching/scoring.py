@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import jaccard, tokenize
 from shelfgap.operators.columns import compute_once, filled
+from shelfgap.operators.totals import summary_rows
 from shelfgap.sources.tables import read_table
 
 THRESHOLD_PERCENTS = range(5, 101, 5)
@@ -38,17 +39,16 @@ def sweep_thresholds(reviews: DataFrame) -> DataFrame:
     for percent in THRESHOLD_PERCENTS:
         accepted = F.col("score") >= percent / 100
         outcomes.append(
-            F.struct(
-                F.lit(percent).alias("threshold_percent"),
-                F.count_if(accepted & same).alias("true_accepts"),
-                F.count_if(accepted & ~same).alias("false_accepts"),
-                F.count_if(~accepted & same).alias("missed"),
-            )
+            {
+                "threshold_percent": percent,
+                "true_accepts": F.count_if(accepted & same),
+                "false_accepts": F.count_if(accepted & ~same),
+                "missed": F.count_if(~accepted & same),
+            }
         )
     hits = F.col("true_accepts")
     return (
-        scored.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
+        summary_rows(scored, outcomes)
         .withColumn("match_precision", F.try_divide(hits, hits + F.col("false_accepts")))
         .withColumn("match_recall", F.try_divide(hits, hits + F.col("missed")))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import percent
 from shelfgap.operators.columns import column
+from shelfgap.operators.totals import summary_rows
 from shelfgap.plans.pricing.comparison import compare_catalogs, read_exported_comparison
 from shelfgap.reporting import log
 from shelfgap.sources.stored import StoredTable
@@ -32,12 +33,10 @@ def check_comparison(comparison: DataFrame) -> DataFrame:
         error = percent(_number("price_diff_sar"), _number("price_us_in_sar")) - _number("price_diff_percent")
         failures["percent_formula", "price_diff_percent"] = F.count_if(F.round(F.abs(error), 4) > PERCENT_TOLERANCE)
 
-    results = [
-        F.struct(F.lit(check).alias("check_name"), F.lit(subject).alias("subject"), rows.alias("failed_rows"))
-        for (check, subject), rows in failures.items()
-    ]
-    report = comparison.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return report.withColumn("passed", F.col("failed_rows") == 0)
+    lines = (
+        {"check_name": check, "subject": subject, "failed_rows": rows} for (check, subject), rows in failures.items()
+    )
+    return summary_rows(comparison, lines).withColumn("passed", F.col("failed_rows") == 0)
 
 
 def _is_price(name: str) -> bool:

@@ -67,15 +67,19 @@ class DailyPrices(DailyJob):
     """Price statistics per day, market and category. A listing that is loaded again counts once."""
 
     def track(self, timely: DataFrame) -> DataFrame:
-        price = F.col("price_sar")
-        same_listing = ["listing_id", "fetched", "fetched_at", "title", "price"]
-        return priced_listings(first_arrivals(timely.select(*same_listing), same_listing)).select(
+        listings = priced_listings(timely).select(
+            "listing_id",
+            "fetched",
+            # The state keeps a hash rather than the texts; it only has to tell one listing's versions apart.
+            F.xxhash64("title", "price").alias("version"),
             day_of(F.col("fetched_at")).alias("fetch_date"),
             "market",
             rule_category(F.col("title")).alias("category"),
-            F.lit(1).alias("listings"),
-            *(price.alias(name) for name in ("min_price", "max_price", "price_total")),
+            "price_sar",
         )
+        figures = dict.fromkeys(("min_price", "max_price", "price_total"), F.col("price_sar"))
+        new = first_arrivals(listings, listings.columns).withColumns({"listings": F.lit(1), **figures})
+        return new.drop("listing_id", "fetched", "version", "price_sar")
 
     def combine(self, figures: DataFrame) -> DataFrame:
         return figures.groupBy("fetch_date", "market", "category").agg(

@@ -127,6 +127,13 @@ def test_known_translations_are_recovered(spark, data_dir):
     assert "سامسونج" not in learned
 
 
+def test_learned_translations_lift_true_pairs_more_than_false_ones(spark, data_dir):
+    rows = {row.same_product: row for row in translations.learned_translation_gain(spark, data_dir).collect()}
+    lift = {verdict: row.avg_score_after - row.avg_score_before for verdict, row in rows.items()}
+    assert lift[True] > max(lift[False], 0)
+    assert sum(row.pairs for row in rows.values()) == read_reviews(spark, data_dir).count()
+
+
 def test_segments_separate_kinds_of_product_and_lose_no_title(spark):
     chance = random.Random(2)
     kinds = ["watch strap gps", "monitor curved 144hz", "kettle steel cordless"]

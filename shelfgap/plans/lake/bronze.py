@@ -63,16 +63,16 @@ class Bronze:
         self.items = StoredTable(spark, f"{lake}/bronze")
         self.set_aside = StoredTable(spark, f"{lake}/bronze_set_aside")
 
-    def load_new(self, files: DataFrame) -> "Bronze":
+    def load_new(self, files: DataFrame, label: str | None = None) -> "Bronze":
         """Append the files that no earlier load has taken."""
         known = [table.read().select("file_name") for table in (self.items, self.set_aside) if table.exists()]
         if not known:
-            return self.append(files)
+            return self.append(files, label)
         # Only names are compared, so that the bodies of the many old files needn't be shuffled.
         new = materialize(files.select("file_name").join(stack(known).distinct(), "file_name", "left_anti"))
         if self.items.exists() and new.isEmpty():
             return self
-        return self.append(rows_with_keys(files, new))
+        return self.append(rows_with_keys(files, new), label)
 
     def append(self, files: DataFrame, label: str | None = None) -> "Bronze":
         """Append the items of these files, stamped with the load's time, and set the other files aside."""

@@ -19,12 +19,12 @@ from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
 
 def compare_extracts(spark: SparkSession, marketplace: str, search: str, out: str) -> DataFrame:
-    """Run the job on the Parquet extracts of the marketplace and the search."""
+    """Clean, merge and compare the Parquet extracts of the marketplace and the search."""
     return compare_sources(stack_sources(read_parquet(spark, marketplace), read_parquet(spark, search)), out)
 
 
 def compare_extract_files(spark: SparkSession, extracts: str, out: str) -> DataFrame:
-    """Run the job on a folder or bundle of CSV extracts from both sources, setting aside what can't be read."""
+    """Clean, merge and compare a folder or bundle of CSV extracts, setting aside what can't be read."""
     files = materialize(split_files(read_extracts(spark, extracts)))
     comparison, _ = in_parallel(
         spark, lambda: compare_sources(records_as_sources(files), out), lambda: set_aside(files, out)
@@ -33,7 +33,7 @@ def compare_extract_files(spark: SparkSession, extracts: str, out: str) -> DataF
 
 
 def compare_dumps(spark: SparkSession, dumps: str, out: str) -> DataFrame:
-    """Run the job straight on a folder or bundle of JSON dumps from both sources, without interim CSV files."""
+    """Clean, merge and compare a folder or bundle of JSON dumps, without interim CSV files."""
     documents = flatten_dumps(read_dumps(spark, dumps))
     comparison, _ = in_parallel(
         spark, lambda: compare_sources(items_as_sources(documents), out), lambda: report_skipped(documents, out)

@@ -1,7 +1,8 @@
 """Raw JSON and CSV files as rows, one per file, with the file's text in ``body``.
 
 A location is either a folder of such files or, if it ends in ``.parquet``, a bundle: a table that
-already holds one row per file, which is how millions of small files are best kept.
+already holds one row per file, which is how millions of small files are best kept. In a folder, Spark
+passes over files of zero bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -5,7 +5,7 @@ write goes into a new numbered folder under the table's location and counts only
 its ``_SUCCESS`` file there. The table is the newest ``full`` folder plus the ``part`` folders after it::
 
     silver/00000001-full/
-    silver/00000002-part-batch7/
+    silver/00000002-part-load7/
 
 Nothing is deleted: readers may still be using a superseded folder, and ``superseded_folders`` lists
 what a retention job can remove. A table has one writer at a time.

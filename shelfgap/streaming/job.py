@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -17,8 +18,8 @@ DELIVERIES = 3
 class StreamJob(ABC):
     """A stream whose batches take effect exactly once.
 
-    After a stop, Spark runs the unfinished batch again under the same number. Every write carries that
-    number as its label, so the writes that had already succeeded are skipped.
+    After a stop, Spark runs the unfinished batch again under the same number. Every write is labelled
+    with the stream's id and that number, so the writes that had already succeeded are skipped.
     """
 
     output_mode = "append"
@@ -41,11 +42,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query ends once it has caught up, unless ``every`` names a polling interval."""
+        stream_id: Future[str] = Future()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/progress")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
+            .foreachBatch(lambda batch, number: self.apply(batch, f"{stream_id.result()}-{number}"))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         settings = {
@@ -55,7 +57,9 @@ class StreamJob(ABC):
             "spark.sql.streaming.noDataMicroBatches.enabled": False,
         }
         with _changed(self.spark, settings):
-            return writer.start()
+            query = writer.start()
+        stream_id.set_result(f"stream{query.id[:8]}")
+        return query
 
     def replay(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> DataFrame:
         """Backfill from a stored table: deliver it in parts, by ascending ``order``, resuming the stream for each."""

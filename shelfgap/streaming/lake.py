@@ -17,14 +17,23 @@ MAGNITUDE = 1e12
 
 
 class BronzeIngest(StreamJob):
-    """Append the items of landing files to bronze. The stream's progress remembers which files were read."""
+    """Append the items of landing files to bronze.
+
+    The stream's progress remembers which files it has read. Only if the lake also holds loads from elsewhere
+    are the arriving files checked against bronze as well.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.bronze = Bronze(spark, location)
+        self._is_sole_loader: dict[str, bool] = {}
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.bronze.append(batch, label)
+        stream = label.partition("-")[0]
+        if stream not in self._is_sole_loader:
+            self._is_sole_loader[stream] = all(stream in folder for folder in self.bronze.items.folders())
+        load = self.bronze.append if self._is_sole_loader[stream] else self.bronze.load_new
+        load(batch, label)
 
     def read(self) -> DataFrame:
         return self.bronze.items.read()

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfgap.sources.raw_files import stream_landing
+from shelfgap.plans.lake.bronze import Bronze
+from shelfgap.sources.raw_files import read_landing, stream_landing
 from shelfgap.streaming.daily import DailyPrices, MarketGap
 from shelfgap.streaming.gates import QualityGate, TitleDedup, stream_title_dedup
-from shelfgap.streaming.lake import BronzeIngest, GoldBrand
+from shelfgap.streaming.lake import BronzeIngest, GoldBrand, SilverUpsert
 from shelfgap.streaming.price_drops import PriceDrops
 from tests.builders import LISTING_SCHEMA, listing, listings, stop_before_writing, write_files
 from tests.compare import assert_same_rows, run_sql
@@ -74,6 +75,28 @@ def test_landing_files_are_ingested_exactly_once(spark, tmp_path, monkeypatch):
     assert [row.file_name for row in job.bronze.set_aside.read().collect()] == ["cut.json"]
 
 
+def test_a_stream_takes_over_from_batch_loads_without_repeating_them(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", [("a.json", '[{"title": "A"}]')])
+    Bronze(spark, str(tmp_path)).load_new(read_landing(spark, landing))
+    write_files(tmp_path / "landing", [("b.json", '[{"title": "B"}]')])
+    job = BronzeIngest(spark, str(tmp_path))
+    job.start(stream_landing(spark, landing)).awaitTermination()
+    assert sorted(row.title for row in job.read().collect()) == ["A", "B"]
+
+
+def test_a_running_stream_picks_up_listings_as_they_come(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = SilverUpsert(spark, str(tmp_path))
+    query = job.start(spark.readStream.schema(LISTING_SCHEMA).parquet(f"{tmp_path}/feed"), every="1 second")
+    try:
+        for hour in (1, 2):
+            listings(spark, listing(hour, "TV", f"${hour}", hour)).write.mode("append").parquet(f"{tmp_path}/feed")
+            query.processAllAvailable()
+            assert job.read().select("product_price", "category").collect() == [(hour * 3.75, "TV")]
+    finally:
+        query.stop()
+
+
 def test_the_brand_table_follows_each_titles_current_row(spark, tmp_path, monkeypatch):
     feed = Feed(spark, GoldBrand, tmp_path)
     feed.deliver(listing(1, "Dell A", "100", 5, rating=5.0), listing(2, "Dell B", "$80", 5))

@@ -20,9 +20,9 @@ from shelfgap.workspace import materialize, task_count
 # The number of a row's slice within its group; null in a group that isn't cut.
 SLICE = "_slice"
 
-# A slice holds about half of what an evenly loaded task gets.
-SLICES_PER_TASK = 2
-SAMPLES_PER_SLICE = 32
+# Slices go to tasks by hash, so they have to be well below a task's share to spread evenly.
+SLICES_PER_TASK = 8
+SAMPLES_PER_SLICE = 16
 
 
 class Running(NamedTuple):

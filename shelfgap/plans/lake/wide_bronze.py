@@ -22,6 +22,9 @@ COLUMN_FILL = "array<struct<column_name: string, first_load: int, filled_rows: b
 
 def append_load(table: StoredTable, files: DataFrame, load_no: int) -> None:
     """Append the files' items as load ``load_no``, unless the table already has that load."""
+    label = f"load{load_no}"
+    if table.holds(label):
+        return
     items = materialize(explode_items(parse_documents(files, ENVELOPE)))
     bookkeeping = {"_file_name": F.col("file_name"), "_item_no": F.col("item_no"), "_ingestion_timestamp": utc_now()}
     fields = _item_fields(table.read()) if table.exists() else {}
@@ -32,7 +35,7 @@ def append_load(table: StoredTable, files: DataFrame, load_no: int) -> None:
         *(value.alias(name) for name, value in bookkeeping.items()),
         *(cell_text(key).alias(field.name, metadata=field.metadata) for key, field in fields.items()),
     )
-    table.append(rows, label=f"load{load_no}")
+    table.append(rows, label)
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ PRICE_GAP_CAPS = (0.1, 0.25, 0.5, 1.0)
 
 
 def with_features(pairs: DataFrame) -> DataFrame:
-    """Add the ``features`` that the model judges by, from the two titles and the two prices."""
+    """Add the ``features`` that the model decides by, from the two titles and the two prices."""
     traits = {"price_gap": F.abs(F.log(price_ratio(first_number(F.col("ksa_price")), first_number(F.col("us_price")))))}
     for side in ("ksa", "us"):
         text, title = F.array_join(f"{side}_tokens", " "), F.col(f"{side}_title")
@@ -97,7 +97,7 @@ class MatchModel:
 
 
 def learn_decisions(reviews: DataFrame, out: str) -> DataFrame:
-    """Store a model under ``out``, and judge every pair with a model that never saw its two titles together."""
+    """Store a model under ``out``, and decide every pair with a model that never saw its two titles together."""
     pairs = materialize(with_features(reviews.repartition(task_count(reviews.sparkSession))))
     judged = cross_fit(pairs, MatchModel.train, ["ksa_title", "us_title"], f"{out}/model")
     same, accepted = F.col("same_product"), F.col("predicted_same")

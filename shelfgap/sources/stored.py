@@ -36,7 +36,7 @@ class FileFormat(NamedTuple):
     options: Mapping[str, str | bool]
 
 
-PARQUET = FileFormat("parquet", {"mergeSchema": True})
+PARQUET = FileFormat("parquet", {})
 JSON = FileFormat("json", {"ignoreNullFields": False})
 CSV = FileFormat(
     "csv",
@@ -116,7 +116,8 @@ class StoredTable:
         # Merging schemas opens every file, which is needless if this object wrote them all alike.
         schemas = [self._parquet_schemas.get(folder) for folder in folders]
         schema = schemas[0] if schemas.count(schemas[0]) == len(schemas) else None
-        return self.spark.read.load(list(folders), self.file_format.name, schema, **self.file_format.options)
+        reader = self.spark.read.option("mergeSchema", len(folders) > 1)
+        return reader.load(list(folders), self.file_format.name, schema, **self.file_format.options)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> "StoredTable":
         if label is None or not self.holds(label):

@@ -1,4 +1,4 @@
-"""Learned models are judged on rows that they weren't trained on, against the simple rule that they replace."""
+"""Learned models are scored on rows that they weren't trained on, against the simple rule that they replace."""
 
 import math
 import random

@@ -18,8 +18,8 @@ from shelfgap.workspace import fresh_folder, materialize
 # With this few words the regression is solved exactly, from one pass over the data.
 VOCABULARY = 400
 
-# Training prices are clipped to these quantiles, so that misread ones such as 0.1299 can't drag a word along.
-CLIP_QUANTILES = (0.03, 0.995)
+# Only prices between these quantiles train, so that misread ones such as 0.1299 can't drag a word along.
+PLAUSIBLE_QUANTILES = (0.03, 0.995)
 
 # The logarithms between which every estimate is finite and above zero.
 LOG_PRICE_LIMIT = 700.0
@@ -36,8 +36,8 @@ class PriceModel:
         """Learn from the rows ``(market, title, listed_price)`` that have a price."""
         priced = _with_words(products.where(filled("listed_price")))
         examples = materialize(priced.select("words", F.log("listed_price").alias("label")))
-        low, high = examples.approxQuantile("label", list(CLIP_QUANTILES), 0.001) or (0.0, 0.0)
-        clipped = examples.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
+        low, high = examples.approxQuantile("label", list(PLAUSIBLE_QUANTILES), 0.001) or (0.0, 0.0)
+        plausible = examples.where(F.col("label").between(low, high))
         # One neutral example keeps the fit defined when no row has a price.
         neutral = products.sparkSession.range(0, 1, numPartitions=1).select(
             F.lit([""]).alias("words"), F.lit((low + high) / 2).alias("label")
@@ -46,7 +46,7 @@ class PriceModel:
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
             LinearRegression(solver="normal", regParam=0.001, standardization=False),
         ]
-        return cls(Pipeline(stages=stages).fit(stack([clipped, neutral])))
+        return cls(Pipeline(stages=stages).fit(stack([plausible, neutral])))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price``, in the market's currency, to rows ``(market, title)``."""

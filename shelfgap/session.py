@@ -12,10 +12,6 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Two days of listings don't fit on the heap, where the default store keeps a stream's state.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Searches and streams run the same few hundred generated classes again and again; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes long rule chains slow to build.

@@ -14,6 +14,9 @@ from shelfgap.workspace import PARTITION_SETTING, task_count
 
 DELIVERIES = 3
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream whose batches take effect exactly once.
@@ -53,6 +56,8 @@ class StreamJob(ABC):
         settings = {
             # State is spread over this many tasks for the whole life of the stream.
             PARTITION_SETTING: task_count(self.spark),
+            # Days of listings don't fit on the heap, where Spark keeps state unless told otherwise.
+            STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STORE),
             # No output here waits for the watermark, so old state can go with the next batch that has data.
             "spark.sql.streaming.noDataMicroBatches.enabled": False,
         }
@@ -80,7 +85,7 @@ def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
 
 
 @contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+def _changed(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change settings for a moment. A query that starts meanwhile keeps its own copy of them."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.prices import price_by_marks
 from shelfgap.operators.dedupe import first_per_key
 
+# The current price, the price before any discount, and the lowest offer.
 PRICE_COLUMNS = ("product_price", "product_original_price", "product_minimum_offer_price")
 
 # Only books and bulk accessories have a value in any of these.

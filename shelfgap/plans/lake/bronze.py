@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.functions.times import from_epoch_seconds, utc_now
+from shelfgap.functions.times import from_epoch_seconds, utc, utc_now
 from shelfgap.operators.columns import stack
 from shelfgap.operators.joins import rows_with_keys
 from shelfgap.sources.json_items import cell_text, explode_items, parse_documents
@@ -68,11 +68,13 @@ class Bronze:
         known = [table.read().select("file_name") for table in (self.items, self.set_aside) if table.exists()]
         if not known:
             return self.append(files, label)
-        # Only names are compared, so that the bodies of the many old files needn't be shuffled.
-        new = materialize(files.select("file_name").join(stack(known).distinct(), "file_name", "left_anti"))
-        if self.items.exists() and new.isEmpty():
+        # The new files are found by name alone, and the bodies of those that landed before them are never read.
+        new = materialize(files.drop("body").join(stack(known).distinct(), "file_name", "left_anti"))
+        since = new.agg(F.min("landed_at").cast("string")).first()[0]
+        if since is None and self.items.exists():
             return self
-        return self.append(rows_with_keys(files, new), label)
+        recent = files.where(F.col("landed_at") >= utc(since))
+        return self.append(rows_with_keys(recent, new.select("file_name")), label)
 
     def append(self, files: DataFrame, label: str | None = None) -> "Bronze":
         """Append the items of these files, stamped with the load's time, and set the other files aside."""

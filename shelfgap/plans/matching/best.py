@@ -93,7 +93,7 @@ def weighted_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best matches at lower cost. Strong matches are all found; weak ones may be missed or have a worse partner.
 
-    Most of an exact search goes into proving that a weak match can't be bettered, and that part is skipped.
+    Much of an exact search goes into proving that a weak match can't be bettered, and that part is skipped.
     """
     ksa, us = read_markets(spark, data_dir)
     pairs = name_pairs(matched(SetIndex(us, MATCH_THRESHOLD, exact_from=STRONG_MATCH).nearest(ksa)))

@@ -30,7 +30,7 @@ def frequent_tokens(listings: DataFrame, percent: float = FREQUENT_PERCENT) -> D
     """The tokens in the titles of at least ``percent`` of all rows.
 
     Tokenizing is the costly step and a history repeats its titles, so each distinct title is tokenized
-    once and weighted by its rows. That is cheaper than sketching every row, and the counts are exact.
+    once and weighted by its rows. No sketch is needed then, and the counts are exact.
     """
     titles = listings.groupBy("title").agg(F.count("*").alias("rows"))
     terms = titles.select("rows", F.explode(tokenize(F.col("title"))).alias("token"))

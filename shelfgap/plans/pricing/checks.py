@@ -12,6 +12,7 @@ from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import table_location
 from shelfgap.workspace import fresh_folder
 
+# The columns that must exist and have a value in every row.
 REQUIRED_COLUMNS = ("product_title_ksa", "product_title_us", "price_diff_sar", "price_diff_percent")
 
 # Percentage points by which a stated gap may differ from the one that the rounded amounts give.

@@ -14,6 +14,7 @@ from shelfgap.sources.stored import CSV, StoredTable
 from shelfgap.sources.tables import read_parquet, table_location
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
+# The columns of the exported comparison, after the ids of the pair.
 COMPARISON_COLUMNS = (
     "product_title_ksa",
     "product_title_us",

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfgap.reporting import log
 from shelfgap.sources.stored import CSV, FileFormat, StoredTable
 
 
@@ -15,4 +16,6 @@ def export(rows: DataFrame, location: str, file_format: FileFormat = CSV, per: S
     """
     folders = {f"by_{name}": rows[name] for name in per}
     table = StoredTable(rows.sparkSession, location, file_format)
-    return table.replace(rows.withColumns(folders), partition_by=list(folders))
+    table.replace(rows.withColumns(folders), partition_by=list(folders))
+    log.info("Exported %s", *table.folders())
+    return table

@@ -60,7 +60,9 @@ def _is_bundle(location: str) -> bool:
 
 def _folder(reader, folder: str, pattern: str) -> DataFrame:
     files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select("path", "modificationTime", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    # A filter on a metadata column skips whole files.
+    return files.select("path", F.col("_metadata.file_modification_time").alias("modified"), body.alias("body"))
 
 
 def _file_name() -> Column:
@@ -68,5 +70,5 @@ def _file_name() -> Column:
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
-    landed_at = from_epoch_seconds(F.unix_millis("modificationTime") / 1000)
+    landed_at = from_epoch_seconds(F.unix_millis("modified") / 1000)
     return files.select(_file_name().alias("file_name"), landed_at.alias("landed_at"), "body")

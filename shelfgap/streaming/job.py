@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and replaying a stored table through them."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future
@@ -17,6 +18,9 @@ DELIVERIES = 3
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Streams that start on different threads must not take each other's changed settings for the session's own.
+_START_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose batches take effect exactly once.
@@ -61,7 +65,7 @@ class StreamJob(ABC):
             # No output here waits for the watermark, so old state can go with the next batch that has data.
             "spark.sql.streaming.noDataMicroBatches.enabled": False,
         }
-        with _changed(self.spark, settings):
+        with _START_LOCK, _changed(self.spark, settings):
             query = writer.start()
         stream_id.set_result(f"stream{query.id[:8]}")
         return query

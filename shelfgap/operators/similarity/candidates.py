@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import overlap_score
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import ROW_BYTES, fits_broadcast, join_lookup
 from shelfgap.operators.similarity.encoding import MAX_WEIGHT, Vocabulary
+from shelfgap.workspace import materialize, task_count
 
 # Of sets that share the same tokens with a query, the smallest scores highest; ties go to the lowest id.
 SMALLEST_FIRST = ("size", "id")
@@ -131,7 +132,7 @@ def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary,
     # Every bit that only one side has stands for a unit of weight that the two don't share.
     unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
     bitmap_bound = F.shiftright(F.col("common_size") + F.col("partner_common_size") - unshared, 1)
-    pairs = F.broadcast(probes).join(lists, LONG_LIST) if broadcast else _join_in_shards(probes, lists, vocabulary)
+    pairs = F.broadcast(probes).join(lists, LONG_LIST) if broadcast else _join_in_tiles(probes, lists, vocabulary)
     promising = pairs.where(_score(F.least(rest, "partner_rest", bitmap_bound)) >= F.col("floor"))
     return scored(compute_once(promising, shared=_common_overlap(vocabulary)))
 
@@ -144,15 +145,26 @@ def are_few(queries: DataFrame, vocabulary: Vocabulary) -> bool:
     return queries.agg(fits_broadcast(terms + listed)).first()[0]
 
 
-def _join_in_shards(probes: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Salt each list by its length, so that a hot token's holders spread over many tasks."""
-    limit = vocabulary.tuning.shard_holders
+def _join_in_tiles(probes: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Salt both sides by their measured sizes, so that a hot token's work spreads evenly over all tasks."""
+    limit = vocabulary.tuning.tile_rows
     if vocabulary.most_holders <= limit:
         return probes.join(lists, LONG_LIST)
-    shards = lists.groupBy(*LONG_LIST).agg(F.ceil(F.count("*") / limit).alias("shards"))
-    lists = join_lookup(lists, shards, LONG_LIST).withColumn("shard", F.pmod(F.xxhash64("partner_id"), "shards") + 1)
-    probes = join_lookup(probes, shards, LONG_LIST).withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
-    return probes.drop("shards").join(lists.drop("shards").hint("merge"), [*LONG_LIST, "shard"])
+    ends = ("id", "partner_id")
+    rows = stack([probes.select(*LONG_LIST, "id"), lists.select(*LONG_LIST, "partner_id")])
+    grid = rows.groupBy(*LONG_LIST).agg(*(F.ceil(F.count(end) / limit).alias(f"{end}_salts") for end in ends))
+    grid = materialize(grid.where(F.least("id_salts", "partner_id_salts") > 0))
+    tile = [*LONG_LIST, "id_salt", "partner_id_salt"]
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_lookup(side, grid, LONG_LIST)
+            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(own), f"{own}_salts") + 1)
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(1), f"{other}_salts")))
+            .repartition(task_count(side.sparkSession), *tile)
+        )
+
+    return salted(probes, *ends).join(salted(lists, *reversed(ends)).hint("merge"), tile)
 
 
 def _leading_terms(sets: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ class Tuning:
     Attributes:
         rare_holders: A token is rare if at most this many distinct indexed sets hold it.
         width: A set with more common tokens is wide. By default this follows the catalogue's size.
-        shard_holders: The holders of a common token are split into shards of about this size.
+        tile_rows: The sets that meet on a common token are split into tiles of about this many per side.
     """
 
     rare_holders: int = 32
     width: int | None = None
-    shard_holders: int = 2048
+    tile_rows: int = 2048
 
 
 def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:

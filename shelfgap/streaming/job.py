@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfgap.sources.stored import StoredTable
 from shelfgap.workspace import PARTITION_SETTING, task_count
 
 DELIVERIES = 3
@@ -71,21 +72,26 @@ class StreamJob(ABC):
         return query
 
     def replay(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> DataFrame:
-        """Backfill from a stored table: deliver it in parts, by ascending ``order``, resuming the stream for each."""
-        inbox = f"{self.location}/inbox"
-        for delivery in _split(rows, order, deliveries):
-            delivery.hint("rebalance").write.mode("append").parquet(inbox)
-            self.start(self.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        """Backfill from a stored table: deliver it in parts, by ascending ``order``, resuming the stream for each.
+
+        After a stop, the same call completes the backfill and delivers nothing twice.
+        """
+        inbox = StoredTable(self.spark, f"{self.location}/inbox")
+        for number, delivery in enumerate(self._split(rows, order, deliveries)):
+            inbox.append(delivery.hint("rebalance"), f"delivery{number}")
+            complete = ",".join(folder.rpartition("/")[2] for folder in inbox.folders())
+            stream = self.spark.readStream.schema(rows.schema).parquet(f"{inbox.location}/{{{complete}}}")
+            self.start(stream).awaitTermination()
         return self.read()
 
-
-def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """About equally large ranges of a column without nulls. Rows with the same value stay together."""
-    shares = [part / parts for part in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0] or []
-    cuts = (F.lit(end).cast(rows.schema[order].dataType) for end in ends[:-1])
-    up_to = [F.lit(False), *(F.col(order) <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(~earlier & this) for earlier, this in pairwise(up_to)]
+    def _split(self, rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+        """About equally large ranges of a column without nulls. Their estimated borders are kept for a rerun."""
+        shares = [part / parts for part in range(1, parts + 1)]
+        estimate = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>").alias("ends"))
+        ends = StoredTable(self.spark, f"{self.location}/delivery_plan").replace(estimate, "plan").read().first().ends
+        cuts = (F.lit(end).cast(rows.schema[order].dataType) for end in (ends or [])[:-1])
+        up_to = [F.lit(False), *(F.col(order) <= cut for cut in cuts), F.lit(True)]
+        return [rows.where(~earlier & this) for earlier, this in pairwise(up_to)]
 
 
 @contextmanager

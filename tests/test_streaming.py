@@ -6,13 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfgap.plans.lake.bronze import Bronze
+from shelfgap.plans.lake.listings import read_listings
 from shelfgap.sources.raw_files import read_landing, stream_landing
 from shelfgap.streaming.daily import DailyPrices, MarketGap
 from shelfgap.streaming.gates import QualityGate, TitleDedup, stream_title_dedup
+from shelfgap.streaming.job import DELIVERIES
 from shelfgap.streaming.lake import BronzeIngest, GoldBrand, SilverUpsert
 from shelfgap.streaming.price_drops import PriceDrops
+from shelfgap.streaming.sql import STREAM_QUALITY_GATE
 from tests.builders import LISTING_SCHEMA, listing, listings, stop_before_writing, write_files
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 class Feed:
@@ -145,6 +148,18 @@ def test_bad_listings_are_quarantined_once(spark, tmp_path, monkeypatch):
     )
 
 
+def test_a_stopped_backfill_is_completed_by_running_it_again(spark, small_dir, tmp_path, monkeypatch):
+    def backfill():
+        return QualityGate(spark, str(tmp_path)).replay(read_listings(spark, small_dir), "ingestion_timestamp")
+
+    stop_after_next_batch(monkeypatch, QualityGate)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        backfill()
+    for _ in range(2):
+        assert_matches_sql(backfill(), small_dir, STREAM_QUALITY_GATE)
+    assert len(QualityGate(spark, str(tmp_path)).accepted.folders()) == DELIVERIES
+
+
 def test_daily_prices_tolerate_late_repeated_and_future_rows(spark, tmp_path, monkeypatch):
     feed = Feed(spark, DailyPrices, tmp_path)
     feed.deliver(listing(1, "TV", "10", 1), listing(2, "TV", "99", loaded=2, fetched=24 * 30))

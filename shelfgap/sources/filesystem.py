@@ -1,6 +1,7 @@
-"""Look at folders on whatever file system Spark is configured for."""
+"""Reach files and folders on whatever file system Spark is configured for."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI."""
     file_system, path = _open(spark, location)
     return file_system.makeQualified(path).toString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)

@@ -1,17 +1,25 @@
 """Working storage that outlives the loss of any executor, and helpers for running Spark actions."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.sources.filesystem import qualified, write_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITION_SETTING = "spark.sql.shuffle.partitions"
 
+_contexts_with_library = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -57,5 +65,23 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, also on executors that join later.
+
+    A package that was submitted as an archive is with them already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    location = f"{fresh_folder(spark, package.name)}.zip"
+    write_bytes(spark, location, content.getvalue())
+    context.addPyFile(qualified(spark, location))
+    _contexts_with_library.add(context)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

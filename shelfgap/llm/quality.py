@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.llm.corpus import pick, restored, shielded, text_or_empty, texts
-from shelfgap.llm.ragged import Ragged
+from shelfgap.llm.ragged import list_array_of, matrix_of
 from shelfgap.llm.tasks import Batches, map_partitions, text_slices
 from shelfgap.llm.text_statistics import text_statistics
 from shelfgap.workspace import materialize, ship_library
@@ -62,7 +62,7 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality_score(rows: pa.Array) -> pa.Array:
             # Rounding hides the last bits, which depend on a row's place in its batch.
-            ridge = np.round(self.features(_matrix(rows)) @ self.weights, 9)
+            ridge = np.round(self.features(matrix_of(rows)) @ self.weights, 9)
             return pa.array(np.interp(ridge, self.knots, self.probabilities))
 
         return quality_score(statistics)
@@ -126,19 +126,11 @@ def isotonic_curve(scores: np.ndarray, counts: np.ndarray, positives: np.ndarray
 def _statistics(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def statistics(batch: pa.Array) -> pa.Array:
-        return _lists(np.vstack([text_statistics(batch[rows]) for rows in text_slices(batch)]))
+        return list_array_of(np.vstack([text_statistics(batch[rows]) for rows in text_slices(batch)]))
 
     return statistics(text)
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_list_array()
-
-
 def _moments(examples: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     columns = [F.col("statistics")[at] for at in range(text_statistics(pa.array([""])).size)]
     means, spreads = (F.array(*(F.zeroifnull(moment(each)) for each in columns)) for moment in (F.avg, F.stddev_pop))
@@ -152,23 +144,23 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
     def sum_partition(batches: Batches) -> Batches:
         total = 0
         for batch in batches:
-            mapped = features(_matrix(batch["statistics"]))
+            mapped = features(matrix_of(batch["statistics"]))
             total += np.column_stack((mapped.T @ mapped, mapped.T @ batch["label"].to_numpy()))
         if np.ndim(total):
-            yield pa.record_batch({"equation": np.arange(len(total)), "terms": _lists(total)})
+            yield pa.record_batch({"equation": np.arange(len(total)), "terms": list_array_of(total)})
 
     def sum_equations(batches: Batches) -> Batches:
         totals = {}
         for batch in batches:
-            for equation, terms in zip(batch["equation"].to_pylist(), _matrix(batch["terms"])):
+            for equation, terms in zip(batch["equation"].to_pylist(), matrix_of(batch["terms"])):
                 totals[equation] = totals.get(equation, 0) + terms
         if totals:
-            yield pa.record_batch({"equation": list(totals), "terms": _lists(np.array(list(totals.values())))})
+            yield pa.record_batch({"equation": list(totals), "terms": list_array_of(np.array(list(totals.values())))})
 
     schema = "equation long, terms array<double>"
     partial = map_partitions(examples, sum_partition, schema).repartition("equation")
     summed = map_partitions(partial, sum_equations, schema).toArrow().sort_by("equation")
-    return _matrix(summed["terms"].combine_chunks())
+    return matrix_of(summed["terms"])
 
 
 def _held_out_scores(
@@ -178,7 +170,7 @@ def _held_out_scores(
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            mapped, labels = features(_matrix(batch["statistics"])), batch["label"].to_numpy()
+            mapped, labels = features(matrix_of(batch["statistics"])), batch["label"].to_numpy()
             leverage = np.einsum("ij,ij->i", mapped @ inverse, mapped)
             ridge = (mapped @ weights - leverage * labels) / (1 - leverage)
             yield pa.record_batch({"ridge": ridge.clip(*RIDGE_RANGE).round(RIDGE_DECIMALS), "label": labels})

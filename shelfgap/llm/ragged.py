@@ -4,6 +4,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -85,3 +86,13 @@ class Ragged(NamedTuple):
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
         buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(self.values))]
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def list_array_of(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_list_array()

@@ -40,13 +40,13 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return map_partitions(rows, apply, schema)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into stretches of at most ``SLICE_BYTES``. A longer text is a stretch of its own."""
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts into stretches of at most ``most_bytes``. A longer text is a stretch of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES, dtype=np.int64)
     start = 0
     while start < len(ends):
         used = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, used + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, used + most_bytes, "right")))
         yield slice(start, stop)
         start = stop
 

@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.llm import bpe, line_dedup, packing, quality, secret_scan, token_counts
-from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, pick
+from shelfgap.llm import (
+    bm25,
+    bpe,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeated_passages,
+    secret_scan,
+    token_counts,
+)
+from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, pick, texts
 from shelfgap.llm.tokenizing import tokenizer_path
 from shelfgap.sources.tables import read_table
 from shelfgap.workspace import materialize
@@ -13,6 +24,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of each document whose id is divisible by 100."""
+    docs = texts(read_table(spark, data_dir, "documents"))
+    return bm25.search(materialize(bm25.build_index(docs)), docs.where(F.col("doc_id") % 100 == 0))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of its strong findings, all ``spans``, and how many were found by linking."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
@@ -33,6 +50,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one that the group keeps."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes and spans that it loses to repeats of 400 bytes, and a digest of what stays."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality ``score`` of every document, from a model that never saw the labels of the ``held_out`` third."""
     statistics = materialize(quality.document_statistics(read_table(spark, data_dir, "documents")))
@@ -47,6 +81,13 @@ def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(read_table(spark, data_dir, "labels"), "doc_id", "quality").where(~_is_held_out())
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for each embedding whose id is divisible by 20."""
+    vectors = pick(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    index = neighbours.build_vector_index(vectors)
+    return neighbours.nearest_neighbours(index, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")

@@ -79,7 +79,8 @@ def quick_ids(definition: str) -> ChunkEncoder:
     if not _is_plain_byte_level(parts):
         return by_library
     alphabet, added = byte_alphabet(), [token["content"] for token in parts["added_tokens"]]
-    ranks = {bytes(map(alphabet.get, text)): rank for text, rank in parts["model"]["vocab"].items() if text not in added}
+    vocabulary = parts["model"]["vocab"]
+    ranks = {bytes(map(alphabet.get, text)): rank for text, rank in vocabulary.items() if text not in added}
     by_ranks = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
     no_added = "".join(f"(?!.*{re.escape(text)})" for text in added)
     is_plain = re.compile(rf"(?s){no_added}[\n -~\xa1-\u024f]{{,{CACHED_LENGTH}}}").fullmatch

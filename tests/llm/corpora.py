@@ -22,7 +22,7 @@ ODD_ROWS = [
     (9004, "The very same row, which the table holds twice over."),
     (9005, "One identifier."),
     (9005, "One identifier with\nanother text."),
-    (-7, "Ünïcödé 😀 ΟΔΟΣ İstanbul 漢字 مرحبا é \x00"),
+    (-7, "Ünïcödé 😀 ΟΔΟΣ İstanbul 漢字\u00a0مرحبا e\u0301 \x00"),
 ]
 
 

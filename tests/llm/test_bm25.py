@@ -21,11 +21,11 @@ def brute_force(rows, asked, k):
     counts = [Counter(terms_of(text)) for _, text in rows]
     holders = Counter(term for each in counts for term in each)
     mean_length = sum(each.total() for each in counts) / len(rows)
+    idf = {term: math.log1p((len(rows) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
 
     def score(terms, found):
         damping = 1.2 * (0.25 + 0.75 * found.total() / mean_length)
-        idf = {term: math.log1p((len(rows) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms & found.keys()}
-        return math.fsum(weight * 2.2 * found[term] / (found[term] + damping) for term, weight in idf.items())
+        return math.fsum(idf[term] * 2.2 * found[term] / (found[term] + damping) for term in terms & found.keys())
 
     for query_id in sorted(dict(asked)):
         terms = {term for at, text in asked if at == query_id for term in terms_of(text)}

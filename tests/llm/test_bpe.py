@@ -14,8 +14,8 @@ from tests.llm.corpora import ODD_ROWS, documents, named, prose, sha256
 
 def awkward_texts(count):
     rng = random.Random(3)
-    bits = [*" \t\n\r\x0b\x1c\x85  　​", " ", "  ", "the", "THE", "'s", "'LL", "1", "²", "...", "é"]
-    bits += ["é", "́", "Σ", "İ", "à", "😀", "漢", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "aaa"]
+    bits = [*" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b", " ", "  ", "the", "THE", "'s", "'LL", "1", "²", "...", "é"]
+    bits += ["e\u0301", "\u0301", "Σ", "İ", "à", "😀", "漢", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "aaa"]
     return ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(count)]
 
 

@@ -38,7 +38,7 @@ def test_a_line_of_three_documents_stays_only_in_the_last(spark):
 
 
 def test_keys_fold_only_ascii_and_count_code_points(spark):
-    rows = [(1, "É" + "x" * 20), (2, "é" + "x" * 20), (3, "é" + "X" * 20), (4, " é" + "x" * 20)]
+    rows = [(1, "É" + "x" * 20), (2, "é" + "x" * 20), (3, "é" + "X" * 20), (4, "\u00a0é" + "x" * 20)]
     rows += [(doc_id, "😀" * 19 + "\n" + "😀" * 20) for doc_id in (5, 6, 7)]
     docs = documents(spark, rows)
     assert_documents(remove_repeated_lines(docs), docs, [*rows[:4], (5, "😀" * 19), (6, "😀" * 19), rows[-1]])

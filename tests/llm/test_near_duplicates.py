@@ -47,7 +47,7 @@ def test_a_crowd_of_near_copies_gives_a_forest_and_not_all_pairs():
 
 def test_pairs_at_the_threshold_pass_the_sketches_and_those_just_below_fail():
     for start in range(0, 200_000, 1000):
-        texts = pa.array([counted(start, start + 354), counted(start + 50, start + 404), counted(start - 51, start + 303)])
+        texts = pa.array([counted(start + shift, start + shift + 354) for shift in (0, 50, -51)])
         assert spanning_links(texts, np.arange(3), np.zeros(3), Similarity()) == [(0, 1)]
 
 

@@ -14,8 +14,8 @@ def checked_recall(found, vectors, query_ids, k):
     """The recall against brute force, after checking ranks, order and scores."""
     hits = 0
     for query_id in query_ids:
-        scores = {at: math.fsum(np.multiply(vectors[query_id], other)) for at, other in vectors.items() if at != query_id}
-        ranking = sorted(scores, key=lambda at: (-scores[at], at))
+        scores = {at: math.fsum(np.multiply(vectors[query_id], other)) for at, other in vectors.items()}
+        ranking = sorted(scores.keys() - {query_id}, key=lambda at: (-scores[at], at))
         rows = sorted(row for row in found if row.query_id == query_id)
         ids = [row.vec_id for row in rows]
         assert [row.rank for row in rows] == list(range(1, k + 1))
@@ -42,9 +42,8 @@ def test_recall_holds_with_unequal_lengths_a_hot_vector_and_small_tiles(spark, m
     monkeypatch.setattr(neighbours, "TILE_VECTORS", 100)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 25)
     rng = np.random.default_rng(23)
-    points = (rng.normal(size=(12, 40))[rng.integers(12, size=1200)] + rng.normal(size=(1200, 40))) * rng.lognormal(
-        0, 0.4, (1200, 1)
-    )
+    points = rng.normal(size=(12, 40))[rng.integers(12, size=1200)] + rng.normal(size=(1200, 40))
+    points *= rng.lognormal(0, 0.4, (1200, 1))
     points[::3] = 2 * points[0]
     vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
     index, asked = neighbours.build_vector_index(vectors), vectors.where("vec_id % 20 = 0")

@@ -64,7 +64,7 @@ def test_pieces_of_odd_and_long_rows_equal_brute_force(spark, byte_tokenizer):
 
 def test_shards_pack_tightly_however_the_rows_are_partitioned(spark):
     length = F.pmod(F.xxhash64("id"), F.lit(400)) + 1
-    pieces = spark.range(6000).select((F.col("id") % 2).alias("key"), length.alias("length"), F.lit("x").alias("offset"))
+    pieces = spark.range(6000).withColumns({"id": F.col("id") % 2, "length": length, "offset": F.lit("x")})
     placed, again = (place_pieces(rows, 512, shard_pieces=2000).collect() for rows in (pieces, pieces.repartition(5)))
     assert sorted(placed) == sorted(again)
     assert_same_rows([row[:2] for row in placed], pieces.drop("offset").collect())

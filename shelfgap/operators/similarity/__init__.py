@@ -3,17 +3,17 @@
 Inputs are rows ``(id, tokens)``: a unique id and a sorted array of distinct tokens without spaces.
 
 Joining two catalogues on their tokens is quadratic, because words such as "inch" occur in a third
-of all titles. So a pair is found in one of three ways, depending on what it shares:
+of all titles. So a pair is found in one of two ways, depending on what it shares:
 
 1. A rare token. Few sets hold one, so joining on it gives a bounded number of pairs per token.
-2. Only common tokens, and both sets have few of those. Each set lists the combinations of its common
-   tokens. Of all sets that hold a combination, the smallest is the best partner, so an aggregation
-   takes the place of the pairs. This work grows linearly with the catalogues.
-3. Only common tokens, and one set is too wide to list its combinations. These pairs come from a join on
-   tokens, pruned by prefix and position (Xiao et al., 2008) and by bitmaps (Sandes et al., 2020).
+2. Only common tokens. Those, rarest first, form the pair's path. Sets first meet on paths of one token. Where
+   one side of a path is small, the sides are joined, pruned by prefix and position (Xiao et al., 2008) and by
+   bitmaps (Sandes et al., 2020). Where both are large, no pairs are formed: of the partners that share nothing
+   more, the smallest is the best, and the others meet again on paths that are one token longer.
 
-The larger the catalogue, the wider the sets that take the second way. The settings in ``Tuning`` only
-move work between the three ways; they never change a result.
+Each row is thus compared with a bounded number of others. Longer paths are indexed only where many queries still
+need them, and only as far as they can beat those queries' best scores so far. The settings in ``Tuning`` only move
+work between the ways; they never change a result.
 """
 
 from shelfgap.operators.similarity.encoding import Tuning

@@ -1,30 +1,26 @@
-"""The three ways of pairing encoded sets: by short lists, by combinations and by long lists.
+"""The two ways of pairing encoded sets: by the short lists of rare tokens, and by paths of common tokens.
 
 Queries carry the score to reach in the column ``floor``. Each way gives rows ``(id, partner_id, shared,
-score)``. A pair may come several times, and the ways that look only at common tokens may understate its
-overlap, but none overstates it. With ``broadcast``, which ``are_few`` must have allowed, the queries go
-to the indexed side and that isn't shuffled.
+score)``. Paths look only at common tokens, so they may understate a pair's overlap, but never overstate it.
+With ``broadcast``, which ``are_few`` must have allowed, the queries go to the indexed side and that isn't shuffled.
 """
 
+from dataclasses import dataclass, replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import overlap_score
-from shelfgap.operators.columns import compute_once, stack
+from shelfgap.operators.columns import compute_once
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import ROW_BYTES, fits_broadcast, join_lookup
-from shelfgap.operators.similarity.encoding import MAX_WEIGHT, Vocabulary
-from shelfgap.workspace import materialize, task_count
+from shelfgap.operators.similarity.encoding import BITMAP, MAX_WEIGHT, Vocabulary
+from shelfgap.workspace import in_parallel, materialize
 
 # Of sets that share the same tokens with a query, the smallest scores highest; ties go to the lowest id.
 SMALLEST_FIRST = ("size", "id")
 
-# A combination of tokens is known by a 128-bit fingerprint, in two halves.
-COMBINATION = ("high", "low")
-
-# A common token has one long list for its wide holders and one for its narrow ones.
-LONG_LIST = ["token", "wide_list"]
-
 
 def as_partners(rows: DataFrame, *join_keys: str) -> DataFrame:
     """Prefix all columns but the join keys, to tell the indexed side of a pair from the query side."""
@@ -70,101 +66,84 @@ def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary,
     return scored(pairs.groupBy("id", "partner_id", "size", "partner_size", "floor").agg(shared.alias("shared")))
 
 
-def combinations(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each set's combinations of common tokens that weigh enough to reach its floor.
-
-    A wide set lists only those of its rarest common tokens. A combination is a bit mask over the tokens,
-    which are spread into columns so that the loop over the masks stays in generated code.
-    """
-    slots = range(vocabulary.width)
-
-    def over_chosen(name: str, operator: str) -> str:
-        return f" {operator} ".join(f"({name}_{slot} * getbit(mask, {slot}))" for slot in slots)
-
-    spread = sets.where(F.col("common_size") / F.col("size") >= F.col("floor")).selectExpr(
-        "id",
-        "size",
-        "floor",
-        f"shiftleft(1, least(size(common), {vocabulary.width})) - 1 AS last_mask",
-        *(f"coalesce(get(common, {slot}).code & {MAX_WEIGHT}, 0) AS weight_{slot}" for slot in slots),
-        *(f"xxhash64('{half}', get(common, {slot}).token) AS {half}_{slot}" for half in COMBINATION for slot in slots),
-    )
-    weight = over_chosen("weight", "+") if vocabulary.weighted else "bit_count(mask)"
-    fingerprint = (f"{over_chosen(half, '^')} AS {half}" for half in COMBINATION)
-    return (
-        spread.selectExpr("*", "explode(sequence(1, last_mask)) AS mask")
-        .selectExpr("id", "size", "floor", f"bigint({weight}) AS shared", *fingerprint)
-        .where(F.col("shared") / F.col("size") >= F.col("floor"))
-    )
-
+def first_steps(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row for each common token of a set that could be the rarest which it shares with a partner."""
+    start = ("common.code AS codes", "0L AS path", "0 AS passed", "0L AS matched")
+    return _next_steps(sets.selectExpr("id", "size", "floor", "common_size", *BITMAP, *start), vocabulary)
 
-def best_holders(sets: DataFrame, vocabulary: Vocabulary, keep: int) -> DataFrame:
-    """The ``keep`` best narrow partners for each combination of common tokens."""
-    holders = combinations(sets.where(~vocabulary.is_wide()), vocabulary).select("id", "size", *COMBINATION)
-    return as_partners(top_per_key(holders, COMBINATION, SMALLEST_FIRST, keep).drop("rank"), *COMBINATION)
 
+@dataclass(frozen=True)
+class Paths:
+    """Queries (``probes``) and indexed sets (``holders``) on paths of one length.
 
-def by_best_holders(
-    queries: DataFrame, holders: DataFrame, vocabulary: Vocabulary, broadcast: bool = False
-) -> DataFrame:
-    """Each query paired with the best holders of each of its combinations."""
-    probes = combinations(queries, vocabulary)
-    # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
-    return scored(join_lookup(F.broadcast(probes) if broadcast else probes.hint("merge"), holders, COMBINATION))
-
-
-def long_lists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The holders of each common token, with wide and narrow sets in lists of their own."""
-    holders = _common_terms(sets, vocabulary).withColumn("wide_list", vocabulary.is_wide())
-    return as_partners(holders.drop("tokens", "rare", "common", "floor"), "token", "wide_list")
-
+    A row's ``path`` is a hash of the path's tokens and ``matched`` their weight. It has ``passed`` so many of its
+    common tokens, and ``reach`` is the most that it can share with a partner on this path.
+    """
 
-def by_long_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary, broadcast: bool = False) -> DataFrame:
-    """All pairs with a wide set on either side that reach the floor by their common tokens."""
-    rest, wide_list = F.col("rest"), F.col("wide_list")
-    smallest_partner = F.when(wide_list, F.greatest(rest, F.lit(vocabulary.width + 1))).otherwise(rest)
-    probes = (
-        _common_terms(queries, vocabulary)
-        .withColumn("wide_list", F.explode(F.lit([True, False])))
-        .where(wide_list | vocabulary.is_wide())
-        .where(overlap_score(rest, F.col("size"), smallest_partner) >= F.col("floor"))
-    )
-    # Every bit that only one side has stands for a unit of weight that the two don't share.
-    unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
-    bitmap_bound = F.shiftright(F.col("common_size") + F.col("partner_common_size") - unshared, 1)
-    pairs = F.broadcast(probes).join(lists, LONG_LIST) if broadcast else _join_in_tiles(probes, lists, vocabulary)
-    promising = pairs.where(_score(F.least(rest, "partner_rest", bitmap_bound)) >= F.col("floor"))
-    return scored(compute_once(promising, shared=_common_overlap(vocabulary)))
-
-
-def are_few(queries: DataFrame, vocabulary: Vocabulary) -> bool:
-    """Whether all the rows that these sets explode into are small enough to broadcast."""
-    common = F.size("common").cast("long")
-    terms = F.size("tokens") * (ROW_BYTES + 8 * common) + F.octet_length(F.array_join("tokens", ""))
-    listed = F.pow(2.0, F.least(common, F.lit(vocabulary.width))) * ROW_BYTES
-    return queries.agg(fits_broadcast(terms + listed)).first()[0]
-
-
-def _join_in_tiles(probes: DataFrame, lists: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Salt both sides by their measured sizes, so that a hot token's work spreads evenly over all tasks."""
-    limit = vocabulary.tuning.tile_rows
-    if vocabulary.most_holders <= limit:
-        return probes.join(lists, LONG_LIST)
-    ends = ("id", "partner_id")
-    rows = stack([probes.select(*LONG_LIST, "id"), lists.select(*LONG_LIST, "partner_id")])
-    grid = rows.groupBy(*LONG_LIST).agg(*(F.ceil(F.count(end) / limit).alias(f"{end}_salts") for end in ends))
-    grid = materialize(grid.where(F.least("id_salts", "partner_id_salts") > 0))
-    tile = [*LONG_LIST, "id_salt", "partner_id_salt"]
-
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            join_lookup(side, grid, LONG_LIST)
-            .withColumn(f"{own}_salt", F.pmod(F.xxhash64(own), f"{own}_salts") + 1)
-            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(1), f"{other}_salts")))
-            .repartition(task_count(side.sparkSession), *tile)
+    probes: DataFrame
+    holders: DataFrame
+    vocabulary: Vocabulary
+
+    def split(self) -> tuple["Paths", "Paths | None"]:
+        """The paths with a small side, and the crowded ones if there are any."""
+        limit = self.vocabulary.tuning.direct_rows
+        if self.vocabulary.most_holders <= limit:
+            return self, None
+        is_many = F.col("count") > limit
+        probed = self.probes.groupBy("path").agg(F.count("*").alias("count"), F.min("floor").alias("floor"))
+        busy = materialize(probed.where(is_many).drop("count"))
+        if busy.isEmpty():
+            return self, None
+        crowds = materialize(self.holders.groupBy("path").count().where(is_many).drop("count").join(busy, "path"))
+        if crowds.isEmpty():
+            return self, None
+        # From here on, a holder has to reach the least floor among the probes of its path.
+        sides = (
+            join_lookup(self.probes, crowds, ["path"], "left_semi"),
+            join_lookup(self.holders.drop("floor"), crowds, ["path"]),
         )
-
-    return salted(probes, *ends).join(salted(lists, *reversed(ends)).hint("merge"), tile)
+        crowded = in_parallel(crowds.sparkSession, *(partial(materialize, side) for side in sides))
+        sparse = (join_lookup(side, crowds, ["path"], "left_anti") for side in (self.probes, self.holders))
+        return Paths(*sparse, self.vocabulary), Paths(*crowded, self.vocabulary)
+
+    def longer(self) -> "Paths":
+        """The same sets on the paths that continue these by one token."""
+        return Paths(*(_next_steps(side, self.vocabulary) for side in (self.probes, self.holders)), self.vocabulary)
+
+    def smallest_holders(self, keep: int) -> "Paths":
+        """Only the holders that can win without sharing more than the path."""
+        return replace(self, holders=top_per_key(self.holders, ["path"], SMALLEST_FIRST, keep).drop("rank"))
+
+    def pairs(self, broadcast: bool = False, once: bool = False) -> DataFrame:
+        """The pairs on each path that reach the floor; with ``once``, only on the path of their rarest tokens."""
+        # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
+        pairs = self._meet(F.broadcast(self.probes) if broadcast else self.probes.hint("merge"), ["path"])
+        if once:
+            passed = (F.slice(f"{side}codes", 1, F.col(f"{side}passed")) for side in ("", "partner_"))
+            pairs = pairs.where(self.vocabulary.weigh(F.array_intersect(*passed)) == F.col("matched"))
+        return scored(compute_once(pairs, shared=_common_overlap(self.vocabulary)))
+
+    def ending_pairs(self) -> DataFrame:
+        """The pairs that share just the path and reach the floor. Sizes are in the join key, so no weaker ones meet."""
+        matched, floor = F.col("matched"), F.col("floor")
+        largest_partner = F.floor(matched / floor + 1e-6) + matched - F.col("size")
+        probes = self.probes.where(matched / F.col("size") >= floor)
+        probes = probes.withColumn("partner_size", F.explode(F.sequence(matched, largest_partner)))
+        pairs = self._meet(probes.hint("merge"), ["path", "partner_size"])
+        return scored(pairs.where(_common_overlap(self.vocabulary) == matched).withColumn("shared", matched))
+
+    def _meet(self, probes: DataFrame, keys: list[str]) -> DataFrame:
+        # Every bit that only one side has stands for a unit of weight that the two don't share.
+        unshared = " + ".join(f"bit_count({word} ^ partner_{word})" for word in BITMAP)
+        most = F.expr(f"least(reach, partner_reach, shiftright(common_size + partner_common_size - ({unshared}), 1))")
+        return join_lookup(probes, as_partners(self.holders, "path"), keys).where(_score(most) >= F.col("floor"))
+
+
+def are_few(queries: DataFrame) -> bool:
+    """Whether all the rows that these sets first explode into are small enough to broadcast."""
+    row_bytes = 2 * ROW_BYTES + 8 * F.size("common").cast("long")
+    terms = F.size("tokens") * row_bytes + F.octet_length(F.array_join("tokens", ""))
+    return queries.agg(fits_broadcast(terms)).first()[0]
 
 
 def _leading_terms(sets: DataFrame) -> DataFrame:
@@ -174,12 +153,16 @@ def _leading_terms(sets: DataFrame) -> DataFrame:
     return terms.withColumn("rare_weight", F.col("code").bitwiseAND(MAX_WEIGHT) * F.isnull("holders").cast("int"))
 
 
-def _common_terms(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per common token that could be the rarest which a pair shares; ``rest`` is the most it then shares."""
-    terms = sets.withColumn("codes", F.col("common.code"))
-    terms = terms.select("*", F.posexplode("common.token").alias("place", "token"))
-    terms = terms.withColumn("rest", vocabulary.weigh(F.slice("codes", F.col("place") + 1, F.size("codes"))))
-    return terms.where(F.col("rest") / F.col("size") >= F.col("floor")).drop("place")
+def _next_steps(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    passed, count, code = F.col("passed"), F.size("codes"), F.expr("element_at(codes, passed)")
+    rest = vocabulary.weigh(F.slice("codes", passed + 1, count)) if vocabulary.weighted else count - passed
+    return (
+        rows.where(passed < count)
+        .withColumn("passed", F.explode(F.sequence(passed + 1, count)))
+        .withColumns({"path": F.xxhash64("path", code), "matched": F.col("matched") + code.bitwiseAND(MAX_WEIGHT)})
+        .withColumn("reach", F.col("matched") + rest)
+        .where(F.col("reach") / F.col("size") >= F.col("floor"))
+    )
 
 
 def _common_overlap(vocabulary: Vocabulary) -> Column:

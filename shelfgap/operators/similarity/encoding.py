@@ -9,13 +9,8 @@ from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import fits_broadcast, join_lookup, row_bytes
 from shelfgap.workspace import materialize, task_count
 
-# The bounds on how many common tokens a set lists the combinations of.
-MIN_WIDTH = 5
-MAX_WIDTH = 16
-
-# A set lists about one combination for this many holders of the most common token: beyond that, the
-# pruned token join is cheaper.
-HOLDERS_PER_COMBINATION = 256
+# The columns of a set's bitmap, 64 bits each.
+BITMAP = [f"bits_{word}" for word in range(4)]
 
 # Common tokens are intersected by their codes. A code is a token's hash, with its weight as the last byte.
 MAX_WEIGHT = 0xFF
@@ -27,13 +22,11 @@ class Tuning:
 
     Attributes:
         rare_holders: A token is rare if at most this many distinct indexed sets hold it.
-        width: A set with more common tokens is wide. By default this follows the catalogue's size.
-        tile_rows: The sets that meet on a common token are split into tiles of about this many per side.
+        direct_rows: The sets on a path are paired directly if one side has at most this many.
     """
 
     rare_holders: int = 32
-    width: int | None = None
-    tile_rows: int = 2048
+    direct_rows: int = 1024
 
 
 def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:
@@ -55,14 +48,12 @@ class Vocabulary:
         figures = tokens.agg(F.zeroifnull(F.max("holders")), fits_broadcast(row_bytes("token")))
         self.most_holders, is_small = figures.first()
         self._tokens = F.broadcast(tokens) if is_small else tokens
-        affordable = (self.most_holders // HOLDERS_PER_COMBINATION).bit_length()
-        self.width = tuning.width or min(max(affordable, MIN_WIDTH), MAX_WIDTH)
 
     def encode(self, sets: DataFrame) -> DataFrame:
         """Describe each non-empty set for the search.
 
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
-        lists those rarest first, ``bits`` holds up to one bit for each unit of their weight, and ``rare``
+        lists those rarest first, ``BITMAP`` holds up to one bit for each unit of their weight, and ``rare``
         lists the others.
         """
         sets = sets.repartition(task_count(sets.sparkSession), "id")
@@ -72,6 +63,7 @@ class Vocabulary:
             {
                 "code": F.xxhash64("token").bitwiseAND(~MAX_WEIGHT) + F.col("weight"),
                 "bits": F.expr("shiftleft(shiftleft(1L, least(weight, 62)) - 1, pmod(hash(token), 64))"),
+                "word": F.pmod(F.shiftright(F.hash("token"), 6), F.lit(len(BITMAP))),
             }
         )
         is_common, term = F.isnotnull("holders"), F.struct("holders", "token", "code")
@@ -81,7 +73,10 @@ class Vocabulary:
             F.collect_list(F.when(~is_common, term)).alias("rare"),
             F.sort_array(F.collect_list(F.when(is_common, term))).alias("common"),
             F.sum(F.when(is_common, F.col("weight"))).alias("common_size"),
-            F.bit_or(F.when(is_common, F.col("bits"))).alias("bits"),
+            *(
+                F.expr(f"bit_or(if(holders IS NOT NULL AND word = {word}, bits, 0))").alias(name)
+                for word, name in enumerate(BITMAP)
+            ),
         )
         return materialize(encoded)
 
@@ -90,7 +85,3 @@ class Vocabulary:
         if not self.weighted:
             return F.size(codes).cast("long")
         return F.aggregate(codes, F.lit(0).cast("long"), lambda total, code: total + code.bitwiseAND(MAX_WEIGHT))
-
-    def is_wide(self) -> Column:
-        """Whether an encoded set has too many common tokens to list all their combinations."""
-        return F.size("common") > self.width

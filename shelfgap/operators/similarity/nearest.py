@@ -1,5 +1,6 @@
 """Exact nearest neighbours by Jaccard score."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from shelfgap.operators.columns import stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
-from shelfgap.operators.similarity.encoding import MIN_WIDTH, Tuning, Vocabulary, distinct_sets
-from shelfgap.workspace import in_parallel, materialize, task_count
+from shelfgap.operators.similarity.encoding import Tuning, Vocabulary, distinct_sets
+from shelfgap.workspace import in_parallel, materialize
 
 
 class SetIndex:
@@ -56,19 +57,20 @@ class SetIndex:
         none. With ``good_enough``, the search for a query may stop at any partner of that score.
         """
         vocabulary = self._vocabulary
-        (short_lists, best_holders, long_lists), (queries, sets) = in_parallel(
+        (short_lists, holders), (queries, sets) = in_parallel(
             queries.sparkSession, self._lookup_tables, lambda: self._encode(queries)
         )
-        few = self._is_stored and candidates.are_few(sets, vocabulary)
+        few = self._is_stored and candidates.are_few(sets)
 
         found = candidates.by_short_lists(candidates.with_floor(sets, self._threshold), short_lists, vocabulary, few)
-        unsettled = candidates.with_floor(sets, self._floor)
-        # Listing a few combinations in vain costs less than another pass to raise the floors.
-        if vocabulary.width > MIN_WIDTH:
-            found, unsettled = self._raise_floors(sets, found, good_enough)
-        found = stack([found, candidates.by_best_holders(unsettled, best_holders, vocabulary, few)])
-        found, unsettled = self._raise_floors(sets, found, good_enough)
-        found = stack([found, candidates.by_long_lists(unsettled, long_lists, vocabulary, few)])
+        found, unsettled = self._raise_floors(candidates.with_floor(sets, self._floor), found, good_enough)
+        sparse, crowded = candidates.Paths(candidates.first_steps(unsettled, vocabulary), holders, vocabulary).split()
+        found = stack([found, sparse.pairs(few)])
+        while crowded:
+            found = stack([found, crowded.smallest_holders(self._keep).pairs()])
+            found, unsettled = self._raise_floors(crowded.probes, found, good_enough)
+            sparse, crowded = replace(crowded, probes=unsettled).longer().split()
+            found = stack([found, sparse.pairs()])
 
         partners = self._best(found).join(sets.select("id", "tokens"), "id").drop("id")
         return join_lookup(queries, partners, ["tokens"], "left")
@@ -78,8 +80,7 @@ class SetIndex:
             sets = candidates.with_floor(self._vocabulary.encode(self._sets), self._floor)
             self._tables = [
                 candidates.short_lists(sets, self._vocabulary, seeds=self._keep + 1),
-                candidates.best_holders(sets, self._vocabulary, self._keep),
-                candidates.long_lists(candidates.representatives(sets, self._keep), self._vocabulary),
+                candidates.first_steps(candidates.representatives(sets, self._keep), self._vocabulary),
             ]
         return self._tables
 
@@ -93,12 +94,10 @@ class SetIndex:
         """The best pairs so far, and the sets to search on for, each with the score that a new partner must reach."""
         best = materialize(self._best(found))
         to_beat = best.where(F.col("rank") == self._keep).select("id", "score")
-        # These rows are few and the work on them is much, so their partitions must not be merged by size.
-        tasks = task_count(sets.sparkSession)
-        unsettled = sets.repartition(tasks, "id").join(to_beat.repartition(tasks, "id"), "id", "left")
+        unsettled = sets.join(to_beat, "id", "left")
         if good_enough is not None:
             unsettled = unsettled.where(F.zeroifnull("score") < good_enough)
-        return best.drop("rank"), unsettled.withColumn("floor", F.greatest("score", F.lit(self._floor))).drop("score")
+        return best.drop("rank"), unsettled.withColumn("floor", F.greatest("score", "floor")).drop("score")
 
     def _best(self, pairs: DataFrame) -> DataFrame:
         if self._keep > 1:

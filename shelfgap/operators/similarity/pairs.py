@@ -1,5 +1,7 @@
 """All pairs above a score, and the clusters that such pairs form."""
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from shelfgap.operators.columns import stack
 from shelfgap.operators.components import connected_components
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
-from shelfgap.operators.similarity.candidates import COMBINATION
-from shelfgap.operators.similarity.encoding import MAX_WIDTH, Tuning, Vocabulary, distinct_sets
+from shelfgap.operators.similarity.candidates import Paths
+from shelfgap.operators.similarity.encoding import Tuning, Vocabulary, distinct_sets
 from shelfgap.workspace import in_parallel, materialize
 
 
@@ -23,8 +25,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float, tuning: T
     )
     found = [
         candidates.by_short_lists(queries, candidates.short_lists(sets, vocabulary), vocabulary),
-        _by_combinations(queries, sets, vocabulary),
-        candidates.by_long_lists(queries, candidates.long_lists(sets, vocabulary), vocabulary),
+        *_by_paths(queries, sets, vocabulary, Paths.ending_pairs),
     ]
     pairs = stack(found).groupBy("id", "partner_id").agg(F.max("score"))
     return (
@@ -35,7 +36,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: float, tuning: T
     )
 
 
-def similarity_clusters(rows: DataFrame, threshold: float, tuning: Tuning = Tuning(width=MAX_WIDTH)) -> DataFrame:
+def similarity_clusters(rows: DataFrame, threshold: float, tuning: Tuning = Tuning()) -> DataFrame:
     """Add ``cluster``: the same id for all rows that a chain of scores of at least ``threshold`` connects.
 
     If two sets reach the threshold through some tokens, both also reach it with the smallest holder of
@@ -47,8 +48,7 @@ def similarity_clusters(rows: DataFrame, threshold: float, tuning: Tuning = Tuni
     hubs = candidates.representatives(sets, keep=1)
     found = [
         candidates.by_short_lists(sets, candidates.short_lists(sets, vocabulary), vocabulary),
-        candidates.by_best_holders(sets, candidates.best_holders(sets, vocabulary, keep=1), vocabulary),
-        candidates.by_long_lists(sets, candidates.long_lists(hubs, vocabulary), vocabulary),
+        *_by_paths(sets, hubs, vocabulary, lambda crowded: crowded.smallest_holders(1).pairs()),
     ]
     ends = F.col("id"), F.col("partner_id")
     links = stack(found).where(ends[0] != ends[1]).select(F.least(*ends), F.greatest(*ends)).distinct()
@@ -66,12 +66,13 @@ def _with_set_id(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return join_lookup(rows, sets.select("tokens", F.col("id").alias("set_id")), ["tokens"]).drop("tokens")
 
 
-def _by_combinations(queries: DataFrame, sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The pairs of narrow sets. The partner's size is part of the join key, so only qualifying pairs meet."""
-    is_narrow = ~vocabulary.is_wide()
-    probes, holders = (candidates.combinations(side.where(is_narrow), vocabulary) for side in (queries, sets))
-    shared = F.col("shared")
-    largest_partner = F.floor(shared / F.col("floor") + 1e-6) + shared - F.col("size")
-    probes = probes.withColumn("partner_size", F.explode(F.sequence(shared, largest_partner)))
-    holders = candidates.as_partners(holders, *COMBINATION).hint("merge")
-    return candidates.scored(probes.join(holders, [*COMBINATION, "partner_size"]))
+def _by_paths(
+    queries: DataFrame, sets: DataFrame, vocabulary: Vocabulary, settle: Callable[[Paths], DataFrame]
+) -> Iterator[DataFrame]:
+    """Each pair by common tokens once. ``settle`` gives those that share nothing beyond a crowded path."""
+    sparse, crowded = Paths(*(candidates.first_steps(side, vocabulary) for side in (queries, sets)), vocabulary).split()
+    yield sparse.pairs(once=True)
+    while crowded:
+        yield settle(crowded)
+        sparse, crowded = crowded.longer().split()
+        yield sparse.pairs(once=True)

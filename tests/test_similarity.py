@@ -12,15 +12,14 @@ from tests.compare import assert_same_rows
 
 WORDS = [f"w{number}" for number in range(150)]
 
-MIXED = Tuning(rare_holders=4, width=6, tile_rows=16)
+MIXED = Tuning(rare_holders=4, direct_rows=16)
 
 TUNINGS = {
     "default": Tuning(),
     "mixed": MIXED,
-    "mixed in fewer passes": Tuning(rare_holders=4, width=4, tile_rows=16),
     "all rare": Tuning(rare_holders=1000),
-    "mostly narrow": Tuning(rare_holders=1, width=10),
-    "mostly wide": Tuning(rare_holders=1, width=1, tile_rows=8),
+    "short paths": Tuning(rare_holders=1),
+    "long paths": Tuning(rare_holders=1, direct_rows=5),
 }
 
 each_tuning = pytest.mark.parametrize("tuning", TUNINGS.values(), ids=TUNINGS)

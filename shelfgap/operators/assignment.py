@@ -4,25 +4,21 @@ Scores are given per pair of groups. A group always offers its lowest free id ne
 groups' members, which for a large group of copies would be billions, are never listed.
 """
 
-import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.columns import stack
+from shelfgap.operators.components import connected_components
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.ordered import OrderedGroups, running_sum
-from shelfgap.workspace import materialize
-
-# Ship this module's functions inside the tasks, so that executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfgap.workspace import materialize, ship_library
 
 # Pairs that one task can comfortably walk through, and the members that it gets for each.
 TASK_PAIRS = 500_000
@@ -36,24 +32,29 @@ def greedy_assignment(pairs: DataFrame, members: DataFrame, task_pairs: int = TA
 
     Ties go to the least ``id``, then ``partner_id``. Two exact steps alternate until no pair is open.
     A pair that comes first at both its ends is taken whatever happens elsewhere, which settles most
-    pairs in parallel. Chains and ties yield only one such pair at a time, so one task then walks the
-    first ``task_pairs`` of those still open.
+    pairs. Chains and ties yield only one such pair at a time, so the open pairs are then split into connected
+    components, which are walked in parallel. Of a component that is too large for a task, a turn walks the first
+    ``task_pairs``, and the rest usually falls apart.
 
     Args:
         pairs: Rows ``(group, partner_group, score)``.
         members: Rows ``(id, group)`` of both sides. No id or group occurs on both.
         task_pairs: The most pairs that one task gets.
     """
+    ship_library(pairs.sparkSession)
     free = members.select("id", "group")
     open_pairs = _with_next_members(pairs, free)
     taken = []
     while True:
         taken.append(materialize(_first_at_both_ends(open_pairs)))
         free, open_pairs = _remove(taken[-1], free, open_pairs)
-        if open_pairs.count() <= task_pairs and free.count() <= task_pairs * MEMBERS_PER_PAIR:
-            return stack([*taken, _walk_in_one_task(open_pairs, free, has_all_pairs=True)])
-        taken.append(materialize(_walk_first(open_pairs, free, task_pairs)))
-        free, open_pairs = _remove(taken[-1], free, open_pairs)
+        components = _components(open_pairs, free, task_pairs)
+        pairs, waiting = (join_lookup(rows, components, ["group"]) for rows in (open_pairs, free))
+        taken.append(_walk_components(pairs.where("fits"), waiting.where("fits")))
+        if components.where("NOT fits").isEmpty():
+            return stack(taken)
+        taken.append(materialize(_walk_first(pairs.where("NOT fits"), waiting.where("NOT fits"), task_pairs)))
+        free, open_pairs = _remove(taken[-1], free, pairs.where("NOT fits"))
 
 
 def _best_first() -> list[Column]:
@@ -84,16 +85,31 @@ def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
     return votes.where(F.col("count") == 2).drop("count")
 
 
+def _components(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame:
+    """Each group's ``component``, whether one task ``has_all_pairs`` of it, and whether it ``fits`` one whole."""
+    labels = materialize(connected_components(pairs.select("group", "partner_group")).toDF("group", "component"))
+    rows = join_lookup(stack([pairs.select("group", "score"), free]), labels, ["group"])
+    has_all_pairs = F.count("score") <= task_pairs
+    fits = has_all_pairs & (F.count("id") <= task_pairs * MEMBERS_PER_PAIR)
+    sizes = rows.groupBy("component").agg(has_all_pairs.alias("has_all_pairs"), fits.alias("fits"))
+    return materialize(join_lookup(labels, sizes, ["component"]))
+
+
 def _walk_first(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame:
-    """Walk the first pairs, with as many of each group's next members as fit into the task."""
-    first_pairs = materialize(pairs.orderBy(*_best_first()).limit(task_pairs))
-    queues = OrderedGroups(["group"], ["id"])
-    waiting = queues.before(queues.slice(_members_in(first_pairs, free)), ahead=running_sum(F.lit(1)))
-    next_members = waiting.orderBy("ahead", "id").limit(task_pairs * MEMBERS_PER_PAIR)
-    return _walk_in_one_task(first_pairs, next_members, has_all_pairs=pairs.count() <= task_pairs)
+    """Walk each component's first pairs, with as many of each group's next members as fit into the task."""
+
+    def numbered(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+        ordered = OrderedGroups([key], order)
+        return ordered.before(ordered.slice(rows), **{name: running_sum(F.lit(1))}).select(*rows.columns, name)
+
+    ranked = numbered(pairs.withColumn("loss", -F.col("score")), "component", ["loss", "id", "partner_id"], "place")
+    first_pairs = materialize(ranked.where(F.col("place") < task_pairs))
+    queues = numbered(_members_in(first_pairs, free), "group", ["id"], "ahead")
+    waiting = numbered(queues, "component", ["ahead", "id"], "place")
+    return _walk_components(first_pairs, waiting.where(F.col("place") < task_pairs * MEMBERS_PER_PAIR))
 
 
-def _walk_in_one_task(pairs: DataFrame, members: DataFrame, has_all_pairs: bool) -> DataFrame:
+def _walk_components(pairs: DataFrame, members: DataFrame) -> DataFrame:
     def walk(pairs: pa.Table, members: pa.Table) -> pa.Table:
         pairs = pairs.sort_by([("score", "descending"), ("id", "ascending"), ("partner_id", "ascending")]).to_pylist()
         queues = defaultdict(deque)
@@ -105,7 +121,7 @@ def _walk_in_one_task(pairs: DataFrame, members: DataFrame, has_all_pairs: bool)
         # The walk ends where a pair or a member that this task wasn't given could come next.
         taken = []
         for pair in _take_best_first(pairs, queues):
-            if not has_all_pairs and _place(pair) > _place(pairs[-1]):
+            if not pairs[0]["has_all_pairs"] and _place(pair) > _place(pairs[-1]):
                 break
             taken.append(pair)
             if pair["id"] in last_known or pair["partner_id"] in last_known:
@@ -113,7 +129,8 @@ def _walk_in_one_task(pairs: DataFrame, members: DataFrame, has_all_pairs: bool)
         return pa.Table.from_pylist(taken)
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in TAKEN.items())
-    return pairs.groupBy().cogroup(members.select("id", "group").groupBy()).applyInArrow(walk, schema)
+    members = members.select(*(F.col(name).alias(name) for name in ("component", "id", "group")))
+    return pairs.groupBy("component").cogroup(members.groupBy("component")).applyInArrow(walk, schema)
 
 
 def _place(pair: dict) -> tuple:

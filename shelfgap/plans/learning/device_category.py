@@ -17,19 +17,21 @@ from shelfgap.reporting import report
 from shelfgap.sources.tables import read_table
 from shelfgap.workspace import fresh_folder
 
-# Words are hashed into this many features, so the model's size doesn't grow with the data.
-FEATURES = 1 << 13
-
-MAX_CLASSES = 500
+# Words are hashed into so many features that few share one.
+FEATURES_PER_WORD = 16
 
 CLASS = ("market", "device_category")
 
 
+def feature_count(rows: DataFrame) -> int:
+    """The size of a hash space that suits the vocabulary of the rows' titles, however large that is."""
+    words = rows.select(F.explode(title_words(F.col("title"))).alias("word"))
+    return FEATURES_PER_WORD * max(1, words.agg(F.approx_count_distinct("word")).first()[0])
+
+
 def list_classes(devices: DataFrame) -> DataFrame:
-    """Each category of each market with its ``label``, from 0. There are at most ``MAX_CLASSES``."""
-    classes = sorted(devices.select(*CLASS).distinct().take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} categories: device_category doesn't look like a category code.")
+    """Each category of each market with its ``label``, from 0."""
+    classes = sorted(devices.select(*CLASS).distinct().collect())
     columns = {name: pa.array([row[name] for row in classes], pa.string()) for name in CLASS}
     labels = pa.array(range(len(classes)), pa.int32())
     return devices.sparkSession.createDataFrame(pa.table({**columns, "label": labels}))
@@ -43,19 +45,20 @@ class CategoryModel:
     bayes: NaiveBayesModel
 
     @classmethod
-    def train(cls, devices: DataFrame, classes: DataFrame) -> "CategoryModel":
+    def train(cls, devices: DataFrame, classes: DataFrame, features: int) -> "CategoryModel":
         """Learn from rows ``(market, title, device_category)``, counting a repeated one once."""
         examples = devices.join(F.broadcast(classes), list(CLASS)).select("label", "title").distinct()
         # One example without a title per label keeps every class in the model, even if these rows lack it.
         blanks = devices.sparkSession.range(0, max(classes.count(), 1), numPartitions=1).toDF("label")
-        return cls(classes, NaiveBayes(smoothing=0.1).fit(_featurize(stack([examples, blanks]))))
+        return cls(classes, NaiveBayes(smoothing=0.1).fit(_featurize(stack([examples, blanks]), features)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to rows ``(market, title)``: the likeliest category of that market."""
         choices = self.classes.groupBy("market").agg(
             F.collect_list(F.struct("label", "device_category")).alias("choices")
         )
-        scored = self.bayes.transform(_featurize(rows)).withColumn("scores", vector_to_array("rawPrediction"))
+        scored = self.bayes.transform(_featurize(rows, self.bayes.numFeatures))
+        scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
         ranked = F.transform(
             "choices",
             lambda choice: F.struct(F.col("scores")[choice["label"]], choice["device_category"].alias("category")),
@@ -75,15 +78,16 @@ class CategoryModel:
         return cls(spark.read.parquet(f"{location}/classes"), NaiveBayesModel.load(f"{location}/bayes"))
 
 
-def _featurize(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+def _featurize(rows: DataFrame, features: int) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     return hashing.transform(rows.withColumn("words", title_words(F.col("title"))))
 
 
 def learn_categories(devices: DataFrame, out: str) -> DataFrame:
     """Store a model under ``out``, and give every titled row the prediction of a model that never saw its title."""
     rows = devices.where(filled("title")).select("row_id", *CLASS, "title")
-    predictions = cross_fit(rows, partial(CategoryModel.train, classes=list_classes(rows)), ["title"], f"{out}/model")
+    train = partial(CategoryModel.train, classes=list_classes(rows), features=feature_count(rows))
+    predictions = cross_fit(rows, train, ["title"], f"{out}/model")
     is_right = F.col("predicted_category") == F.col("device_category")
     accuracy = predictions.groupBy("market").agg(F.avg(is_right.cast("int")).alias("accuracy"))
     report("Held-out titles", accuracy, f"{out}/held_out")

@@ -12,7 +12,7 @@ from shelfgap.functions.prices import first_number, price_ratio
 from shelfgap.operators.columns import compute_once, filled
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.scoring import read_reviews, score_pairs
-from shelfgap.reporting import report
+from shelfgap.reporting import check_convergence, report
 from shelfgap.workspace import fresh_folder, materialize, task_count
 
 # Kinds of token whose agreement says more than the overall score does.
@@ -22,6 +22,8 @@ TOKEN_KINDS = {
     "long_words": r"\b([a-z]{6,})\b",
 }
 
+MOST_PASSES = 50
+
 LABELS = {"brand": rule_brand, "category": rule_category}
 
 # The price gap, as an absolute log ratio, is given to the model capped at each of these. A tenth tells a
@@ -76,8 +78,10 @@ class MatchModel:
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_signals())))
         neutral = pairs.sparkSession.range(0, 2, numPartitions=1).select("id", blank)
         # With so few features, reweighted least squares needs a quarter of the passes of a gradient method.
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.01)
-        return cls(logistic.fit(examples.union(neutral)))
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=MOST_PASSES, tol=0.001)
+        regression = logistic.fit(examples.union(neutral))
+        check_convergence("match model", regression.summary.numIterations, MOST_PASSES)
+        return cls(regression)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``match_probability`` and ``predicted_same``."""

@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import title_words
-from shelfgap.operators.columns import filled, stack
+from shelfgap.operators.columns import filled
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.catalogs import read_products
-from shelfgap.reporting import report
+from shelfgap.reporting import check_convergence, report
 from shelfgap.workspace import fresh_folder, materialize
 
-# With this few words the regression is solved exactly, from one pass over the data.
-VOCABULARY = 400
-
-# Only prices between these quantiles train, so that misread ones such as 0.1299 can't drag a word along.
-PLAUSIBLE_QUANTILES = (0.03, 0.995)
+# The ridge penalty, summed over the examples. It weighs about as much as one title in which a word had no effect.
+PENALTY = 5.0
+MOST_PASSES = 300
 
 # The logarithms between which every estimate is finite and above zero.
 LOG_PRICE_LIMIT = 700.0
@@ -27,7 +25,10 @@ LOG_PRICE_LIMIT = 700.0
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of the log price on the market and the commonest title words: each scales the price."""
+    """A ridge regression of the log price on the market and all title words: each scales the price.
+
+    Its loss is Huber's, so a misread price such as 0.1299 can't drag a word along.
+    """
 
     stages: PipelineModel
 
@@ -36,17 +37,17 @@ class PriceModel:
         """Learn from the rows ``(market, title, listed_price)`` that have a price."""
         priced = _with_words(products.where(filled("listed_price")))
         examples = materialize(priced.select("words", F.log("listed_price").alias("label")))
-        low, high = examples.approxQuantile("label", list(PLAUSIBLE_QUANTILES), 0.001) or (0.0, 0.0)
-        plausible = examples.where(F.col("label").between(low, high))
-        # One neutral example keeps the fit defined when no row has a price.
-        neutral = products.sparkSession.range(0, 1, numPartitions=1).select(
-            F.lit([""]).alias("words"), F.lit((low + high) / 2).alias("label")
+        count = examples.count()
+        if not count:
+            # One neutral example keeps the fit defined when no row has a price.
+            examples = products.sparkSession.range(1).select(F.lit([""]).alias("words"), F.lit(0.0).alias("label"))
+        regression = LinearRegression(
+            loss="huber", regParam=PENALTY / max(count, 1), standardization=False, maxIter=MOST_PASSES, tol=1e-4
         )
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, binary=True),
-            LinearRegression(solver="normal", regParam=0.001, standardization=False),
-        ]
-        return cls(Pipeline(stages=stages).fit(stack([plausible, neutral])))
+        every_word = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1, binary=True)
+        stages = Pipeline(stages=[every_word, regression]).fit(examples)
+        check_convergence("price model", stages.stages[-1].summary.totalIterations, MOST_PASSES)
+        return cls(stages)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price``, in the market's currency, to rows ``(market, title)``."""

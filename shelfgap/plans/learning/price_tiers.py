@@ -5,10 +5,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.operators.columns import stack
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver
 from shelfgap.sources.stored import StoredTable
-from shelfgap.workspace import fresh_folder, materialize
+from shelfgap.workspace import fresh_folder, materialize, ship_library
 
 # The label rules fix the number of shelves, so a table with one row per shelf is safe to broadcast.
 SHELF = ["market", "category"]
@@ -16,40 +17,70 @@ SHELF = ["market", "category"]
 # Lower prices are placeholders or misread.
 MIN_PRICE_SAR = 10
 
-BINS = 1024
+# The parts that one pass cuts a range of prices into.
+BINS = 512
+# The widest bin is cut further while its spread is above this share of the tiers', so none can hide a better cut.
+NEGLIGIBLE_SPREAD = 1e-3
+
+_BINS_SCHEMA = (
+    "market string, category string, lowest double, highest double, products long, mean double, spread double, "
+    "tier int, is_open boolean"
+)
 
 
 def tier_boundaries(products: DataFrame) -> DataFrame:
     """Per shelf, the prices ``mid_from`` and ``premium_from``; null for a tier that too few prices leave empty.
 
-    The tiers minimize the squared spread of the log prices. Spark reduces each shelf to a histogram of at
-    most ``BINS`` + 2 rows, on which the two cuts are found by trying all, so there is no local optimum to
-    fall into. A shelf's extremes get bins of their own, so three distinct prices always give three tiers.
+    The tiers minimize the squared spread of the log prices. Spark reduces each shelf to a histogram, on which the
+    two cuts are found by trying all. Further passes cut up the bins beside those cuts and any wide ones, until each
+    cut lies between two single prices.
     """
-
-    def best_cuts(shelf: tuple, bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values("starts_at")
-        starts = [*bins["starts_at"], None, None]
-        first, second = 1, 2
-        if len(bins) > 3:
-            count, total = (np.append(0, bins[name].cumsum()) for name in ("products", "log_total"))
-            lower, upper = (cuts + 1 for cuts in np.triu_indices(len(bins) - 1, k=1))
+    ship_library(products.sparkSession)
+    price, lowest, highest = F.col("product_price"), F.col("lowest"), F.col("highest")
+    share = F.try_divide(F.log1p((price - lowest) / lowest), F.log1p((highest - lowest) / lowest))
+    ranges, settled = products.groupBy(*SHELF).agg(F.min(price).alias("lowest"), F.max(price).alias("highest")), []
+    while True:
+        parts = (
+            products.join(F.broadcast(ranges), SHELF)
+            .where(price.between(lowest, highest))
+            .groupBy(*SHELF, lowest.alias("range"), F.floor(share * BINS).alias("bin"))
+            .agg(
+                F.min(price).alias("lowest"),
+                F.max(price).alias("highest"),
+                F.count("*").alias("products"),
+                F.avg(F.log(price)).alias("mean"),
+                (F.var_pop(F.log(price)) * F.count("*")).alias("spread"),
+            )
+        )
+        bins = stack([parts.drop("range", "bin"), *settled]).groupBy(*SHELF)
+        bins = materialize(bins.applyInPandas(_cut_shelf, _BINS_SCHEMA))
+        ranges, settled = bins.where("is_open").select(*SHELF, lowest, highest), [bins.where("NOT is_open")]
+        if ranges.isEmpty():
+            starts = {"mid_from": 2, "premium_from": 3}
+            return bins.groupBy(*SHELF).agg(
+                *(F.min(F.when(F.col("tier") == tier, lowest)).alias(name) for name, tier in starts.items())
+            )
+
+
+def _cut_shelf(bins: pd.DataFrame) -> pd.DataFrame:
+    """Give each bin of a shelf its ``tier``, and say whether it ``is_open`` for another pass."""
+    bins, cuts = bins.sort_values("lowest", ignore_index=True), np.array([1, 2])
+    if len(bins) > 3:
+        count, total = (np.append(0, np.cumsum(values)) for values in (bins.products, bins.products * bins["mean"]))
+
+        def best_after(lower: int) -> tuple[float, int, int]:
+            upper = np.arange(lower + 1, len(bins))
             tiers = ((0, lower), (lower, upper), (upper, len(bins)))
             explained = sum((total[end] - total[start]) ** 2 / (count[end] - count[start]) for start, end in tiers)
-            first, second = lower[explained.argmax()], upper[explained.argmax()]
-        return pd.DataFrame([(*shelf, starts[first], starts[second])])
-
-    price, lowest, highest = F.col("product_price"), F.col("lowest"), F.col("highest")
-    extremes = products.groupBy(*SHELF).agg(F.min(price).alias("lowest"), F.max(price).alias("highest"))
-    log_price = F.log(price / lowest)
-    inner_bin = F.floor(F.try_divide(log_price, F.log(highest / lowest)) * (BINS - 1))
-    histogram = (
-        products.join(F.broadcast(extremes), SHELF)
-        .groupBy(*SHELF, F.when(price == lowest, -1).when(price == highest, BINS).otherwise(inner_bin).alias("bin"))
-        .agg(F.min(price).alias("starts_at"), F.count("*").alias("products"), F.sum(log_price).alias("log_total"))
-    )
-    schema = "market string, category string, mid_from double, premium_from double"
-    return histogram.groupBy(*SHELF).applyInPandas(best_cuts, schema)
+            return explained.max(), lower, upper[explained.argmax()]
+
+        cuts = np.array(max(map(best_after, range(1, len(bins) - 1)))[1:])
+    tier = np.searchsorted(cuts, bins.index, "right")
+    means = np.bincount(tier, bins.products * bins["mean"]) / np.bincount(tier, bins.products)
+    cost = (bins.spread + bins.products * (bins["mean"] - means[tier]) ** 2).sum()
+    is_wide = (bins.spread > NEGLIGIBLE_SPREAD * cost) & (bins.index == bins.spread.idxmax())
+    is_open = (is_wide | bins.index.isin([*cuts, *(cuts - 1)])) & (bins.lowest < bins.highest)
+    return bins.assign(tier=tier + 1, is_open=is_open)
 
 
 def with_tier(products: DataFrame, boundaries: DataFrame) -> DataFrame:

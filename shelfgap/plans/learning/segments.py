@@ -1,57 +1,112 @@
-"""Discover product groups among the listings that the category rules leave as Other."""
+"""Discover product groups among the listings that the category rules leave as Other.
+
+Titles are put into English and clustered by all their words. The clusters' profiles are tables, not vectors of a
+fixed length, so the vocabulary may have any size, and the number of segments follows from the data.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.labels import OTHER, rule_category
-from shelfgap.functions.titles import title_words
+from shelfgap.functions.titles import ARABIC_TERM, normalize_title, title_words
 from shelfgap.operators.columns import filled
 from shelfgap.operators.dedupe import top_per_key
+from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.ordered import number_in_order
 from shelfgap.plans.lake.listings import read_listings, with_prices
+from shelfgap.plans.learning.match_decision import TOKEN_KINDS
+from shelfgap.plans.learning.translations import suggest_translations
+from shelfgap.reporting import check_convergence
 from shelfgap.workspace import materialize
 
-SEGMENTS = 12
-VOCABULARY = 256
-COMPONENTS = 12
+# A segment is given up if the cosine of its profile and a larger segment's reaches this.
+ALIKE = 0.25
+# A word characterizes a segment only if that has this share of the titles with the word.
+LEAST_SHARE_OF_WORD = 0.01
+# The segments have settled once a pass moves less than this share of the titles.
+SETTLED = 0.03
+MOST_PASSES = 20
+
 KEYWORDS = 5
 
-# The segment of the titles that hold none of the vocabulary's words.
+# The segment of the titles that share no word with any other.
 UNPLACED = 0
 
 
+def listing_glossary(listings: DataFrame) -> DataFrame:
+    """Translations learned from Arabic and English titles that share an asin or their first model code."""
+    titles = listings.where(filled("title")).select("asin", "title").distinct()
+    code = F.nullif(F.regexp_extract(F.lower("title"), TOKEN_KINDS["codes"], 1), F.lit(""))
+    named = titles.select("title", F.explode(F.array_compact(F.array("asin", code))).alias("product"))
+    is_arabic, fullest = F.col("title").rlike(ARABIC_TERM), F.max_by("title", F.struct(F.length("title"), "title"))
+    english = named.where(~is_arabic).groupBy("product").agg(fullest.alias("us_title"))
+    pairs = join_lookup(named.where(is_arabic), english, ["product"])
+    return suggest_translations(pairs.select(F.col("title").alias("ksa_title"), "us_title").distinct())
+
+
 def uncategorized_titles(listings: DataFrame) -> DataFrame:
-    """The distinct titles without a category, with their words, their listings and their geometric mean price."""
+    """The distinct titles without a category, with their listings, geometric mean price and translated words."""
     titles = with_prices(listings.where(filled("title")).where(rule_category(F.col("title")) == OTHER)).groupBy("title")
     titles = titles.agg(F.count("*").alias("listings"), F.exp(F.avg(F.log("price_sar"))).alias("price_sar"))
-    return materialize(titles.withColumn("words", title_words(F.col("title"))))
+    titles = materialize(titles.withColumn("id", F.monotonically_increasing_id()))
+    terms = titles.select("id", F.explode_outer(title_words(normalize_title(F.col("title")))).alias("term"))
+    translated = join_lookup(terms, listing_glossary(listings), ["term"], "left").groupBy("id")
+    words = translated.agg(F.collect_set(F.coalesce("translation", "term")).alias("words"))
+    return materialize(titles.join(words, "id"))
 
 
-def assign_segments(titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each title's ``segment_id``, and cut its ``words`` down to the vocabulary.
+def assign_segments(titles: DataFrame) -> DataFrame:
+    """Add each title's ``segment_id``; the larger a segment, the lower its id.
 
-    Words that mark a kind of product occur together, while colours and editions occur with anything. The
-    principal components keep the former and drop the latter, and k-means then groups the titles by direction.
+    A title starts in the segment of its word of middling frequency, which tends to name the kind of product rather
+    than a colour or one model. So even a small group has a segment from the start. Each pass then gives up the
+    segments that resemble a larger one, and moves every title to the nearest of the others.
     """
-    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY)]
-    titles = titles.withColumn("words", F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " ")))
-    if not vocabulary:
-        return titles.withColumn("segment_id", F.lit(UNPLACED))
-
-    stages = [
-        IDF(inputCol="present", outputCol="weighted"),
-        PCA(inputCol="weighted", outputCol="projected", k=min(COMPONENTS, len(vocabulary))),
-        Normalizer(inputCol="projected", outputCol="features"),
-        KMeans(k=segments, maxIter=15, tol=0.01, seed=1),
-    ]
-    has_words = F.size("words") > 0
-    vectors = materialize(CountVectorizerModel.from_vocabulary(vocabulary, "words", "present").transform(titles))
-    clustered = Pipeline(stages=stages).fit(vectors.where(has_words)).transform(vectors)
-    segment = F.when(has_words, F.col("prediction") + 1).otherwise(UNPLACED)
-    return materialize(clustered.select(*titles.columns, segment.alias("segment_id")))
+    terms = titles.select("id", F.explode("words").alias("word"))
+    shared = terms.groupBy("word").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    by_frequency = F.sort_array(F.collect_list(F.struct("holders", "word")))
+    members = join_lookup(terms, shared, ["word"]).groupBy("id").agg(by_frequency.alias("terms"))
+    members = materialize(members.withColumn("segment", F.expr("terms[int(size(terms) / 2)].word")))
+
+    count, passes = members.count(), 0
+    while passes < MOST_PASSES:
+        moves = members.join(_nearest_segments(members, count), "id", "left").withColumn("before", F.col("segment"))
+        members = materialize(moves.withColumn("segment", F.coalesce("nearest", "segment")).drop("nearest"))
+        if members.where(F.col("segment") != F.col("before")).count() <= SETTLED * count:
+            break
+        passes += 1
+    check_convergence("segmentation", passes, MOST_PASSES)
+
+    ids = number_in_order(members.groupBy("segment").count(), [F.desc("count"), "segment"], "place")
+    placed = join_lookup(members, ids, ["segment"]).select("id", (F.col("place") + 1).alias("segment_id"))
+    return materialize(titles.join(placed, "id", "left").fillna({"segment_id": UNPLACED}))
+
+
+def _nearest_segments(members: DataFrame, titles: int) -> DataFrame:
+    """Each title's ``nearest`` segment by cosine, among those that resemble no larger one."""
+    terms = members.select("id", "segment", F.inline("terms"))
+    counts = terms.groupBy("segment", "word", "holders").count()
+    sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
+    # A profile says how much more often than elsewhere each word occurs. One occurrence is no evidence.
+    profiles = materialize(
+        join_lookup(counts.where(F.col("count") >= LEAST_SHARE_OF_WORD * F.col("holders")), sizes, ["segment"])
+        .withColumn("weight", (F.col("count") - 1) / F.col("size") - F.col("holders") / max(titles, 1))
+        .where(F.col("weight") > 0)
+    )
+    lengths = profiles.groupBy("segment").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    profiles = join_lookup(profiles, lengths, ["segment"]).select(
+        "word", F.struct("size", "segment").alias("rank"), (F.col("weight") / F.col("length")).alias("weight")
+    )
+    followers = (
+        profiles.join(profiles.toDF("word", "other_rank", "other_weight"), "word")
+        .where(F.col("other_rank") > F.col("rank"))
+        .groupBy("rank", "other_rank")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
+        .where(F.col("cosine") >= ALIKE)
+    )
+    scores = join_lookup(terms.select("id", "word"), profiles.join(followers, "rank", "left_anti"), ["word"])
+    scores = scores.groupBy("id", "rank.segment").agg(F.round(F.sum("weight"), 9).alias("score"))
+    return scores.groupBy("id").agg(F.max_by("segment", F.struct("score", "segment")).alias("nearest"))
 
 
 def describe_segments(members: DataFrame) -> DataFrame:

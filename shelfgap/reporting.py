@@ -26,3 +26,9 @@ def log_rows(heading: str, rows: DataFrame, level: int = logging.INFO) -> None:
         log.log(level, "%s: %s", heading, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     if len(shown) > LOG_LINES:
         log.log(level, "%s: and more", heading)
+
+
+def check_convergence(model: str, passes: int, most_passes: int) -> None:
+    """Warn of a fit that ended only because its passes ran out."""
+    if passes >= most_passes:
+        log.warning("The %s had not converged after %d passes", model, passes)

@@ -67,6 +67,21 @@ def test_price_estimates_beat_the_market_median(spark, data_dir, tmp_path):
     assert laptop.estimated_price > 3 * cable.estimated_price and unknown.estimated_price > 0
 
 
+def test_a_rare_word_moves_an_estimate_and_a_misread_price_does_not(spark):
+    chance, common = random.Random(3), [f"word{number}" for number in range(600)]
+    rows = [("US", " ".join(chance.sample(common, 8)), chance.lognormvariate(math.log(100), 0.1)) for _ in range(3000)]
+    rows += [("US", "platinum", 2000.0)] * 8 + [("US", "basic", 100.0)] * 7 + [("US", "basic", 1e-9)]
+    products = frame(spark, rows, "market string, title string, listed_price double")
+    model = price_estimate.PriceModel.train(products)
+    estimates = dict(model.predict(products).select("title", "estimated_price").collect())
+    assert estimates["platinum"] > 500 and estimates["basic"] == pytest.approx(100, rel=0.1)
+
+
+def test_the_hash_space_grows_with_the_vocabulary(spark):
+    titles = spark.range(50_000).select(F.concat(F.lit("word"), "id").alias("title"))
+    assert device_category.feature_count(titles) > 50_000 * 10
+
+
 def test_prices_are_estimated_even_if_none_is_listed(spark, tmp_path):
     schema = "id bigint, market string, title string, price double"
     products = frame(spark, [(1, "US", None, 0.0), (2, "US", "TV", None)], schema)
@@ -102,6 +117,8 @@ def test_price_tiers_are_as_tight_as_any(spark, tmp_path):
     shelves = {
         "many": sorted(10 + round(chance.lognormvariate(6, 1.5)) for _ in range(90)),
         "outlier": [100, 101, 102, 500, 501, 1e12],
+        "misread": [100, *[100.1] * 20, *[102] * 20, 1e12],
+        "hidden": [100, *[100.1] * 30, *[102] * 30, 107, 1e12],
         "close": [100, 100.001, 100.001, 90_000],
         "two": [10, 10, 20],
         "one": [50, 50],
@@ -116,7 +133,7 @@ def test_price_tiers_are_as_tight_as_any(spark, tmp_path):
         assert tiers.sum() == prices
         cuts = combinations(range(1, len(prices)), 2)
         lowest = min((spread(prices[:a], prices[a:b], prices[b:]) for a, b in cuts), default=0)
-        assert spread(*tiers) == pytest.approx(lowest, rel=0.01)
+        assert spread(*tiers) == pytest.approx(lowest, rel=1e-6)
     assert StoredTable(spark, str(tmp_path)).read().count() == len(shelves)
 
 
@@ -139,9 +156,25 @@ def test_segments_separate_kinds_of_product_and_lose_no_title(spark):
     kinds = ["watch strap gps", "monitor curved 144hz", "kettle steel cordless"]
     titles = [f"{kind} {chance.choice(['red', 'blue', 'gray'])} m{number}" for number, kind in enumerate(kinds * 30)]
     history = listings(spark, *(listing(1, title, "9", 0) for title in [*titles, "?", "Laptop red", None]))
-    members = segments.assign_segments(segments.uncategorized_titles(history), segments=3)
+    members = segments.assign_segments(segments.uncategorized_titles(history))
     described = segments.describe_segments(members).collect()
     assert {(frozenset(row.keywords.split()[:3]), row.titles) for row in described} == {
         (frozenset(), 1),
         *((frozenset(kind.split()), 30) for kind in kinds),
     }
+
+
+def test_a_small_group_is_found_and_both_languages_share_a_segment(spark):
+    chance, fillers = random.Random(4), [f"{number}filler" for number in range(288)]
+    rows = [(None, f"monitor curved {' '.join(chance.sample(fillers, 2))}") for _ in range(2500)]
+    rows += [(None, f"kettle cordless whistling m{number}") for number in range(5)]
+    rows += [(f"N{n}", f"{kind} q{n}") for n in range(100, 130) for kind in ("notebook", "حاسوب")]
+    rows += [(None, "حاسوب رفيع")]
+    history = listings(spark, *(listing(1, title, "9", 0, asin=asin) for asin, title in rows))
+    described = segments.describe_segments(segments.assign_segments(segments.uncategorized_titles(history))).collect()
+    by_keyword = {row.keywords.split()[0]: row for row in described}
+    assert (by_keyword["cordless"].keywords.split()[:3], by_keyword["cordless"].titles) == (
+        ["cordless", "kettle", "whistling"],
+        5,
+    )
+    assert by_keyword["notebook"].titles == 61

@@ -47,7 +47,7 @@ def tagged_items(pages: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def paging_outcomes(pages: DataFrame) -> DataFrame:
     """Per market and keyword: how its requests went, and how many items were kept and lost to an early end."""
-    outcome = F.col("outcome")
+    outcome, item_count = F.col("outcome"), F.size(F.array_compact("shopping"))
     items = {"used": "items_kept", "beyond_end": "items_lost"}
     return (
         with_outcome(pages)
@@ -55,7 +55,7 @@ def paging_outcomes(pages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             *(F.count_if(outcome == name).alias(f"{name}_pages") for name in ("used", "failed", "empty", "beyond_end")),
-            *(F.sum(F.when(outcome == name, F.size("shopping")).otherwise(0)).alias(items[name]) for name in items),
+            *(F.sum(F.when(outcome == name, item_count).otherwise(0)).alias(items[name]) for name in items),
         )
     )
 

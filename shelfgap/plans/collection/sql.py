@@ -27,8 +27,8 @@ SELECT market, keyword, count(*) AS requests, count(*) FILTER (used) AS used_pag
        count(*) FILTER (status_code IS DISTINCT FROM 200) AS failed_pages,
        count(*) FILTER (status_code = 200 AND NOT good) AS empty_pages,
        count(*) FILTER (good AND NOT used) AS beyond_end_pages,
-       coalesce(sum(len(shopping)) FILTER (used), 0)::BIGINT AS items_kept,
-       coalesce(sum(len(shopping)) FILTER (good AND NOT used), 0)::BIGINT AS items_lost
+       coalesce(sum(list_count(shopping)) FILTER (used), 0)::BIGINT AS items_kept,
+       coalesce(sum(list_count(shopping)) FILTER (good AND NOT used), 0)::BIGINT AS items_lost
 FROM ({JUDGED_PAGES}) GROUP BY ALL
 """
 

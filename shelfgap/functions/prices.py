@@ -48,6 +48,10 @@ def first_number(text: Column) -> Column:
     return _finite_number(F.replace(F.regexp_extract(text, GROUPED_NUMBER, 0), F.lit(",")))
 
 
+# The parsers under the names that the parser audit gives them.
+PRICE_READINGS = {"token": price_by_marks, "digits": price_by_digits, "number": first_number}
+
+
 def price_shape(text: Column) -> Column:
     """The format of a price text: every run of ASCII or Arabic-Indic digits becomes one 9."""
     return F.regexp_replace(text, "[0-9\u0660-\u0669]+", "9")
@@ -68,9 +72,9 @@ def price_ratio(ksa_sar: Column, us_usd: Column) -> Column:
     return F.when((ksa_sar > 0) & (us_usd > 0), F.try_divide(ksa_sar, us_usd * SAR_PER_USD))
 
 
-def price_gap(ksa_sar: Column, us_usd: Column) -> dict[str, Column]:
-    """The columns that say how much dearer the Saudi price is. Each is rounded only at the end."""
-    us_sar = us_usd * SAR_PER_USD
+def price_gap(ksa_sar: Column, us_usd: Column, rate: float = SAR_PER_USD) -> dict[str, Column]:
+    """The columns that say how much dearer the Saudi price is at ``rate`` riyals a dollar, each rounded last."""
+    us_sar = us_usd * rate
     return {
         "price_us_in_sar": round_cents(us_sar),
         "price_diff_sar": round_cents(ksa_sar - us_sar),

@@ -2,7 +2,7 @@
 
 import operator
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,20 +35,13 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def storable_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
-    """Map each wanted name to one that can be written beside the others.
-
-    Spark refuses to write names that differ only in case, so later ones get a numeric suffix.
-    """
-    used = {"", *(name.lower() for name in taken)}
-    names = {}
-    for name in wanted:
-        candidate, number = name, 1
-        while candidate.lower() in used:
-            number += 1
-            candidate = f"{name}_{number}"
-        used.add(candidate.lower())
-        names[name] = candidate
+def storable_names(wanted: Sequence[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """Map each wanted name to itself, or, if it is empty or taken, to one with underscores added."""
+    unavailable, names = {"", *taken}, {name: name for name in wanted}
+    for name in sorted(unavailable.intersection(wanted)):
+        used = unavailable.union(names.values())
+        while names[name] in used:
+            names[name] += "_"
     return names
 
 

@@ -8,6 +8,7 @@ the work: any cuts give the same result.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,3 +121,11 @@ class OrderedGroups:
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a unique number that rises with ``order``. It has gaps, so no task needs to see all rows."""
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def order_number(major: Column, minor: Column, minor_digits: int) -> Column:
+    """One number that sorts as the pair of whole numbers does, without sorting any rows.
+
+    ``minor`` must have fewer than ``minor_digits`` digits, and both together at most 38.
+    """
+    return major.cast("decimal(19, 0)") * F.lit(Decimal(10**minor_digits)) + minor

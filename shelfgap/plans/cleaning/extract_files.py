@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.text import null_if_marker, quoted, strip_space
 from shelfgap.operators.columns import compute_once, stack
-from shelfgap.operators.ordered import number_in_order
+from shelfgap.operators.ordered import order_number
 from shelfgap.plans.cleaning import rules
-from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH
+from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH, checked_layout
 from shelfgap.reporting import log_rows
 from shelfgap.sources.csv_text import first_record, split_cells, split_records, unquote
 from shelfgap.sources.exports import export
@@ -35,29 +35,33 @@ RECORD_COLUMNS = (
 EXPORT_COLUMNS = (*rules.MARKETPLACE_COLUMNS, *rules.SEARCH_ONLY_COLUMNS)
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, layout: str | None = None) -> DataFrame:
     """Replace each file's ``body`` by its normalized ``header``, ``file_status`` and ``records`` of cells.
 
-    The status is ``empty``, ``name_clash``, ``missing_columns`` (no id or no price) or ``ok``. The other
-    functions here take these rows.
+    The status is ``unread`` (no body), ``empty``, ``name_clash``, ``missing_columns`` (no id or no price) or ``ok``.
+    A file's ``origin`` is the stated ``layout``, or else follows from its path. The other functions here take these
+    rows.
     """
+    by_path = F.when(F.col("file_path").contains(SEARCH_PATH_MARK), SEARCH).otherwise(MARKETPLACE)
+    files = files.withColumn("origin", F.lit(checked_layout(layout)) if layout else by_path)
     body, header = F.col("body"), F.col("header")
     names = F.transform(split_cells(F.nullif(first_record(body), F.lit(""))), _normalize_name)
     records = F.transform(F.slice(split_records(body), 2, F.octet_length(body)), split_cells)
     status = (
-        F.when(header.isNull(), "empty")
+        F.when(body.isNull(), "unread")
+        .when(header.isNull(), "empty")
         .when(F.size(F.array_distinct(header)) < F.size(header), "name_clash")
         .when(_has_column("asin") & _has_column("product_price"), "ok")
         .otherwise("missing_columns")
     )
-    return compute_once(files, header=names, records=records).drop("body").withColumn("file_status", status)
+    return compute_once(files, header=names, records=records).withColumn("file_status", status).drop("body")
 
 
 def _normalize_name(cell: Column) -> Column:
     name = F.lower(strip_space(unquote(cell)))
     spellings = {rules.SEARCH_KEYS.get(old, old).lower(): new for old, new in rules.SEARCH_COLUMNS.items()}
     renames = [F.when(name == old, new) for old, new in spellings.items()]
-    return F.when(F.col("file_path").contains(SEARCH_PATH_MARK), F.coalesce(*renames, name)).otherwise(name)
+    return F.when(F.col("origin") == SEARCH, F.coalesce(*renames, name)).otherwise(name)
 
 
 def _has_column(name: str) -> Column:
@@ -92,6 +96,7 @@ def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> D
         "file_path",
         "record_no",
         "market",
+        "origin",
         *(f"texts[{place}] AS {quoted(name)}" for place, name in enumerate(columns)),
         "array_contains(header, 'product_original_price') AS lists_original_price",
     )
@@ -118,14 +123,19 @@ def clean_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
 
 def records_as_sources(files: DataFrame) -> DataFrame:
     """The records as standardized source rows for the catalogue, numbered in file and record order."""
-    origin = F.when(F.col("file_path").contains(SEARCH_PATH_MARK), SEARCH).otherwise(MARKETPLACE)
-    records = materialize(read_records(files, EXPORT_COLUMNS).withColumn("origin", origin))
-    return number_in_order(records, ["file_id", "record_no"], "row_id")
+    row_id = order_number(F.col("file_id"), F.col("record_no"), minor_digits=11)
+    return read_records(files, EXPORT_COLUMNS).withColumn("row_id", row_id)
 
 
-def clean_files(spark: SparkSession, extracts: str, out: str) -> DataFrame:
-    """Clean a folder or bundle of extracts, export the result, and set aside what can't be read."""
-    files = materialize(split_files(read_extracts(spark, extracts)))
+def clean_files(
+    spark: SparkSession, extracts: str, out: str, market: str | None = None, layout: str | None = None
+) -> DataFrame:
+    """Clean a folder or bundle of extracts, export the result, and set aside what can't be read.
+
+    Each file's market and layout (``extra`` or ``devices``) follow from its path unless they are stated.
+    """
+    files = read_extracts(spark, extracts)
+    files = materialize(split_files(files.withColumn("market", F.lit(market)) if market else files, layout))
     cleaned, _ = in_parallel(
         spark, lambda: materialize(clean_records(files, EXPORT_COLUMNS)), lambda: set_aside(files, out)
     )

@@ -13,6 +13,13 @@ MARKETPLACE = "extra"
 SEARCH = "devices"
 
 
+def checked_layout(layout: str) -> str:
+    """The name of a source layout, after making sure that there is such a one."""
+    if layout not in (MARKETPLACE, SEARCH):
+        raise ValueError(f"The layout must be {MARKETPLACE} or {SEARCH}, not {layout}.")
+    return layout
+
+
 def standardize(rows: DataFrame, origin: str) -> DataFrame:
     """Tag rows with their origin, use the marketplace's column names, and turn null markers into nulls.
 

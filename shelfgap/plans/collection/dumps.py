@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from shelfgap.functions.numbers import percent
 from shelfgap.operators.columns import storable_names
 from shelfgap.operators.joins import join_lookup
-from shelfgap.operators.ordered import number_in_order
+from shelfgap.operators.ordered import order_number
 from shelfgap.plans.cleaning.rules import MARKETPLACE_COLUMNS, SEARCH_COLUMNS, SEARCH_KEYS, SEARCH_ONLY_COLUMNS
 from shelfgap.plans.cleaning.standardize import SEARCH, stack_sources
 from shelfgap.reporting import log_rows
+from shelfgap.session import case_sensitive, moved_to
 from shelfgap.sources.exports import export
-from shelfgap.sources.json_items import cell_text, distinct_keys, explode_items, parse_documents
+from shelfgap.sources.json_items import cell_text, explode_items, fit_into_columns, parse_documents
 from shelfgap.sources.raw_files import read_dumps
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import table_location
@@ -43,25 +44,31 @@ def report_skipped(documents: DataFrame, out: str) -> None:
     log_rows("Skipped dumps", stored.groupBy("file_status").count(), logging.WARNING)
 
 
-def export_datasets(documents: DataFrame, out: str) -> None:
-    """Write one CSV export per dataset with a column per flattened name, and report the files without items."""
+def export_datasets(documents: DataFrame, out: str) -> list[str]:
+    """Write each dataset's items, in order, as CSV with a column per flattened name; report the files left out.
+
+    Returns the datasets that have an export.
+    """
+    documents, keys = fit_into_columns(documents, "dump_id", per=["dataset"])
     columns: dict[str, list[str]] = {}
-    for dataset, key in distinct_keys(explode_items(documents), per=["dataset"]):
+    for dataset, key in keys:
         columns.setdefault(dataset, []).append(key)
+    by_exact_name = moved_to(case_sensitive(documents.sparkSession), documents)
     in_parallel(
         documents.sparkSession,
         lambda: report_skipped(documents, out),
-        *(partial(_export_dataset, documents, dataset, keys, out) for dataset, keys in columns.items()),
+        *(partial(_export_dataset, by_exact_name, dataset, keys, out) for dataset, keys in columns.items()),
     )
+    return list(columns)
 
 
-def dataset_location(out: str, dataset: str) -> str:
+def dataset_location(out: str, dataset: str, stage: str = "flat") -> str:
     """Where a dataset's export lies. Its name is escaped, so it can't lead outside ``out``."""
-    return f"{out}/flat_{quote(dataset, safe='')}"
+    return f"{out}/{stage}_{quote(dataset, safe='')}"
 
 
 def _export_dataset(documents: DataFrame, dataset: str, keys: list[str], out: str) -> None:
-    items = explode_items(documents.where(F.col("dataset") == dataset))
+    items = explode_items(documents.where(F.col("dataset") == dataset).orderBy("dump_id"))
     table = items.select(*(cell_text(key).alias(name) for key, name in storable_names(keys).items()))
     export(table, dataset_location(out, dataset))
 
@@ -133,7 +140,8 @@ def items_as_sources(documents: DataFrame) -> DataFrame:
     A dataset is named after its market and origin, like ``ksa_extra`` and ``us_devices``.
     """
     market = F.upper(F.substring_index("dataset", "_", 1))
-    items = number_in_order(explode_items(documents), ["dump_id", "item_no"], "row_id").withColumn("market", market)
+    row_id = order_number(F.col("dump_id"), F.col("item_no"), minor_digits=11)
+    items = explode_items(documents).withColumns({"row_id": row_id, "market": market})
     is_search = F.col("dataset").endswith(f"_{SEARCH}")
 
     def table(rows: DataFrame, names: Iterable[str]) -> DataFrame:

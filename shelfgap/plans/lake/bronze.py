@@ -1,11 +1,14 @@
 """Load landed JSON responses into the append-only bronze table."""
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.times import from_epoch_seconds, utc, utc_now
 from shelfgap.operators.columns import stack
 from shelfgap.operators.joins import rows_with_keys
+from shelfgap.session import moved_to
 from shelfgap.sources.json_items import cell_text, explode_items, parse_documents
 from shelfgap.sources.raw_files import read_landing
 from shelfgap.sources.stored import StoredTable
@@ -27,6 +30,7 @@ TEXT_COLUMNS = {
     "delivery": "delivery",
 }
 NUMBER_COLUMNS = {"rating": ("rating", "double"), "ratingCount": ("rating_count", "bigint")}
+ITEM_KEYS = (*TEXT_COLUMNS, *NUMBER_COLUMNS)
 
 
 def file_name_columns() -> dict[str, Column]:
@@ -41,15 +45,16 @@ def file_name_columns() -> dict[str, Column]:
     }
 
 
-def typed_items(documents: DataFrame) -> DataFrame:
-    """One row per item, with the columns of the listing history.
-
-    A missing or mistyped value is null and never costs the item its other values.
-    """
+def typed_values() -> dict[str, Column]:
+    """The listing columns from an item's cells. A missing or mistyped value is null and never costs the others."""
     texts = {name: cell_text(key, "string", "number") for key, name in TEXT_COLUMNS.items()}
-    numbers = {name: cell_text(key, "number").try_cast(kind) for key, (name, kind) in NUMBER_COLUMNS.items()}
+    return texts | {name: cell_text(key, "number").try_cast(kind) for key, (name, kind) in NUMBER_COLUMNS.items()}
+
+
+def typed_items(documents: DataFrame) -> DataFrame:
+    """One row per item, with the columns of the listing history."""
     items = explode_items(documents.withColumns(file_name_columns()).drop("market"))
-    return items.withColumns({"listing_id": F.xxhash64("file_name", "item_no"), **texts, **numbers}).drop("cells")
+    return items.withColumns({"listing_id": F.xxhash64("file_name", "item_no"), **typed_values()}).drop("cells")
 
 
 class Bronze:
@@ -59,13 +64,18 @@ class Bronze:
     data, and a load that stops at any point is completed by running it again.
     """
 
+    name = "bronze"
+    file_column = "file_name"
+
     def __init__(self, spark: SparkSession, lake: str):
-        self.items = StoredTable(spark, f"{lake}/bronze")
-        self.set_aside = StoredTable(spark, f"{lake}/bronze_set_aside")
+        self.items = StoredTable(spark, f"{lake}/{self.name}")
+        self.set_aside = StoredTable(spark, f"{lake}/{self.name}_set_aside")
 
-    def load_new(self, files: DataFrame, label: str | None = None) -> "Bronze":
+    def load_new(self, files: DataFrame, label: str | None = None) -> Self:
         """Append the files that no earlier load has taken."""
-        known = [table.read().select("file_name") for table in (self.items, self.set_aside) if table.exists()]
+        files = moved_to(self.items.spark, files)
+        tables = {self.items: self.file_column, self.set_aside: "file_name"}
+        known = [table.read().select(name).toDF("file_name") for table, name in tables.items() if table.exists()]
         if not known:
             return self.append(files, label)
         # The new files are found by name alone, and the bodies of those that landed before them are never read.
@@ -76,17 +86,31 @@ class Bronze:
         recent = files.where(F.col("landed_at") >= utc(since))
         return self.append(rows_with_keys(recent, new.select("file_name")), label)
 
-    def append(self, files: DataFrame, label: str | None = None) -> "Bronze":
+    def append(self, files: DataFrame, label: str | None = None) -> Self:
         """Append the items of these files, stamped with the load's time, and set the other files aside."""
-        documents = materialize(parse_documents(files, ENVELOPE, keys=[*TEXT_COLUMNS, *NUMBER_COLUMNS]))
-        items = typed_items(documents).withColumn("ingestion_timestamp", utc_now())
-        unusable = documents.where(F.col("file_status") != "ok").select("file_name", "landed_at", "file_status")
+        documents = materialize(parse_documents(files, ENVELOPE, keys=ITEM_KEYS))
+        return self._store(typed_items(documents).withColumn("ingestion_timestamp", utc_now()), documents, label)
+
+    def set_aside_new(self, files: DataFrame) -> None:
+        """List files that have no text among those set aside, unless they are listed already."""
+        if self.set_aside.exists():
+            files = files.join(self.set_aside.read(), "file_name", "left_anti")
+        if not files.isEmpty():
+            self.set_aside.append(_unusable(parse_documents(files)))
+
+    def _store(self, items: DataFrame, documents: DataFrame, label: str | None) -> Self:
         in_parallel(
-            files.sparkSession, lambda: self.items.append(items, label), lambda: self.set_aside.append(unusable, label)
+            items.sparkSession,
+            lambda: self.items.append(items, label),
+            lambda: self.set_aside.append(_unusable(documents), label),
         )
         return self
 
 
+def _unusable(documents: DataFrame) -> DataFrame:
+    return documents.where(F.col("file_status") != "ok").select("file_name", "landed_at", "file_status")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file, what its name says, whether it is usable, and how many items and other elements it lists."""
     return parse_documents(files.select("file_name", "body"), ENVELOPE, keys=[]).select(

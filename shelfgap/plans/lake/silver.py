@@ -11,7 +11,6 @@ from shelfgap.functions.labels import rule_brand, rule_category
 from shelfgap.functions.lexicon import DASHBOARD_DEFAULTS
 from shelfgap.functions.times import utc
 from shelfgap.operators.dedupe import last_per_key
-from shelfgap.operators.joins import upsert
 from shelfgap.plans.lake.listings import FRESHNESS, LOAD_ORDER, read_listings, with_prices
 from shelfgap.sources.stored import MergedTable, StoredTable
 from shelfgap.workspace import fresh_folder
@@ -72,17 +71,26 @@ def clean_load(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return last_per_key(rows.select(*keys, *MERGED_VALUES, *LOAD_ORDER), keys, LOAD_ORDER).drop(*LOAD_ORDER)
 
 
-def merge_load(table: StoredTable, listings: DataFrame, load_no: int) -> None:
-    """Upsert a load by title, creating the table if it is absent. Each row notes its first and last load."""
-    rows = clean_load(listings).withColumns(
-        {"brand": rule_brand(F.col("title")), "first_load": F.lit(load_no), "last_load": F.lit(load_no)}
-    )
-    table.replace(upsert(table.read(), rows, ["title"], preserve=["first_load"]) if table.exists() else rows)
+def merged_silver(spark: SparkSession, lake: str) -> MergedTable:
+    """The silver table that loads are upserted into by title. Each row notes its title's first and last load."""
+    newest = partial(last_per_key, keys=["title"], order=["last_load"], first_load=F.min("first_load"))
+    return MergedTable(spark, f"{lake}/silver_merged", newest)
+
+
+def merge_rows(table: MergedTable, rows: DataFrame, load_no: int, label: str) -> None:
+    """Let rows, one per title, replace those of lower-numbered loads whole. Only these rows are written."""
+    noted = {"brand": rule_brand(F.col("title")), "first_load": F.lit(load_no), "last_load": F.lit(load_no)}
+    table.append(rows.withColumns(noted), label).compact()
+
+
+def merge_load(table: MergedTable, listings: DataFrame, load_no: int) -> None:
+    """Upsert a load of listings, creating the table if it is absent. Repeating it changes nothing."""
+    merge_rows(table, clean_load(listings), load_no, f"load{load_no}")
 
 
 def merge_history(listings: DataFrame, lake: str, cuts: Sequence[str] = TITLE_MERGE_CUTS) -> DataFrame:
     """Merge a history load by load. Returns the stored table, with what the last load did to each title."""
-    table = StoredTable(listings.sparkSession, f"{lake}/silver_merged")
+    table = merged_silver(listings.sparkSession, lake)
     loads = split_into_loads(listings, cuts)
     for load_no, load in enumerate(loads, start=1):
         merge_load(table, load, load_no)

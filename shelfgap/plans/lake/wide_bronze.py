@@ -1,41 +1,77 @@
 """A bronze table that keeps every item key as a column and widens as sources add fields.
 
-Values are stored as the text they came in, so a key whose type changes between loads breaks nothing.
-Each item column's metadata records its JSON key and the load that brought it.
+Values are stored as the text they came in, so a key whose type changes between loads breaks nothing; ``_kinds`` has
+their JSON types. Columns are named as their keys are written, so the table needs a case-sensitive session to be
+read. Each item column's metadata records its key and the load that brought it.
 """
 
+from collections.abc import Collection
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from shelfgap.functions.times import utc, utc_now
 from shelfgap.operators.columns import column, storable_names
-from shelfgap.plans.lake.bronze import ENVELOPE, read_landed_files
-from shelfgap.sources.json_items import cell_text, distinct_keys, explode_items, parse_documents
-from shelfgap.sources.stored import StoredTable
+from shelfgap.plans.lake.bronze import ENVELOPE, Bronze, read_landed_files
+from shelfgap.session import case_sensitive, moved_to
+from shelfgap.sources.json_items import cell_text, explode_items, fit_into_columns, parse_documents
 from shelfgap.workspace import fresh_folder, materialize
 
 SECOND_LOAD_FROM = "2026-05-01"
 
 COLUMN_FILL = "array<struct<column_name: string, first_load: int, filled_rows: bigint, null_rows: bigint>>"
 
+# Stored with a leading underscore, to keep out of the way of item keys.
+ITEM_PLACE = ("landed_at", "file_name", "item_no")
+
+
+class WideBronze(Bronze):
+    """Bronze with all fields of the items."""
+
+    name = "bronze_wide"
+    file_column = "_file_name"
+
+    def __init__(self, spark: SparkSession, lake: str):
+        super().__init__(case_sensitive(spark), lake)
+
+    def append(self, files: DataFrame, label: str | None = None) -> Self:
+        documents = materialize(parse_documents(moved_to(self.items.spark, files), ENVELOPE))
+        documents, keys = fit_into_columns(documents, "file_name")
+        items = explode_items(documents)
 
-def append_load(table: StoredTable, files: DataFrame, load_no: int) -> None:
-    """Append the files' items as load ``load_no``, unless the table already has that load."""
-    label = f"load{load_no}"
-    if table.holds(label):
-        return
-    items = materialize(explode_items(parse_documents(files, ENVELOPE)))
-    bookkeeping = {"_file_name": F.col("file_name"), "_item_no": F.col("item_no"), "_ingestion_timestamp": utc_now()}
-    fields = _item_fields(table.read()) if table.exists() else {}
-    new_keys = [row.key for row in distinct_keys(items) if row.key not in fields]
-    for key, name in storable_names(new_keys, [*bookkeeping, *(field.name for field in fields.values())]).items():
-        fields[key] = StructField(name, StringType(), metadata={"key": key, "first_load": load_no})
-    rows = items.select(
-        *(value.alias(name) for name, value in bookkeeping.items()),
-        *(cell_text(key).alias(field.name, metadata=field.metadata) for key, field in fields.items()),
+        filled = F.map_filter("cells", lambda _, cell: cell.isNotNull())
+        kinds = F.transform_values(filled, lambda _, cell: cell["kind"])
+        bookkeeping = {f"_{name}": F.col(name) for name in ITEM_PLACE}
+        bookkeeping |= {"_kinds": kinds, "ingestion_timestamp": utc_now()}
+        loads = self.items.folders()
+        # Every load is written with all earlier columns, so the last one knows them all.
+        fields = _item_fields(self.items.spark.read.parquet(loads[-1])) if loads else {}
+        new_keys = [row.key for row in keys if row.key not in fields]
+        for key, name in storable_names(new_keys, [*bookkeeping, *(field.name for field in fields.values())]).items():
+            fields[key] = StructField(name, StringType(), metadata={"key": key, "first_load": len(loads) + 1})
+        rows = items.select(
+            *(value.alias(name) for name, value in bookkeeping.items()),
+            *(cell_text(key).alias(field.name, metadata=field.metadata) for key, field in fields.items()),
+        )
+        return self._store(rows, documents, label)
+
+
+def as_items(bronze: DataFrame, keys: Collection[str]) -> DataFrame:
+    """Stored rows as ``ITEM_PLACE`` and the ``cells`` of some keys, as they were parsed."""
+    names = {key: field.name for key, field in _item_fields(bronze).items()}
+    texts = (column(names[key]) if key in names else F.lit(None).cast("string") for key in keys)
+    cells = (F.struct(F.col("_kinds")[key].alias("kind"), text.alias("text")) for key, text in zip(keys, texts))
+    return bronze.select(
+        *(F.col(f"_{name}").alias(name) for name in ITEM_PLACE),
+        F.map_from_arrays(F.lit(list(keys)), F.array(*cells)).alias("cells"),
     )
-    table.append(rows, label)
+
+
+def filled_keys(bronze: DataFrame) -> DataFrame:
+    """Each item's ``file_name``, ``item_no`` and the sorted ``keys`` under which it has a value."""
+    return bronze.select("_file_name", "_item_no", F.sort_array(F.map_keys("_kinds"))).toDF(*ITEM_PLACE[1:], "keys")
 
 
 def column_fill(bronze: DataFrame) -> DataFrame:
@@ -58,9 +94,6 @@ def _item_fields(bronze: DataFrame) -> dict[str, StructField]:
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed files in two loads, and report how the stored table's columns are filled."""
-    files = read_landed_files(spark, data_dir)
-    table = StoredTable(spark, fresh_folder(spark, "wide-bronze"))
-    is_early = F.col("landed_at") < utc(SECOND_LOAD_FROM)
-    append_load(table, files.where(is_early), 1)
-    append_load(table, files.where(~is_early), 2)
-    return column_fill(table.read())
+    files, is_early = read_landed_files(spark, data_dir), F.col("landed_at") < utc(SECOND_LOAD_FROM)
+    bronze = WideBronze(spark, fresh_folder(spark, "lake"))
+    return column_fill(bronze.append(files.where(is_early)).append(files.where(~is_early)).items.read())

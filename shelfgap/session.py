@@ -1,8 +1,13 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and sessions for tables whose names differ only in case."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfgap.workspace import materialize
+
+CASE_SETTING = "spark.sql.caseSensitive"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,3 +27,31 @@ SETTINGS = {
 def build_session(name: str = "shelfgap", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the deployment."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like this one in which ``Title`` and ``title`` are two columns. The given one isn't changed."""
+    if _is_case_sensitive(spark):
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(CASE_SETTING, True)
+    return session
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    if rows.sparkSession is spark:
+        return rows
+    if _is_case_sensitive(rows.sparkSession) and not _is_case_sensitive(spark):
+        # The other session couldn't plan the scan of a table whose names differ only in case.
+        rows = materialize(rows)
+    name = f"moving_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def _is_case_sensitive(spark: SparkSession) -> bool:
+    return spark.conf.get(CASE_SETTING).lower() == "true"

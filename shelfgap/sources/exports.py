@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.reporting import log
+from shelfgap.sources.filesystem import require
 from shelfgap.sources.stored import CSV, FileFormat, StoredTable
 
+# Without a stated line end, the reader takes LF as well as CRLF.
+PLAIN_CSV = {name: value for name, value in CSV.options.items() if name != "lineSep"}
+
 
 def export(rows: DataFrame, location: str, file_format: FileFormat = CSV, per: Sequence[str] = ()) -> StoredTable:
     """Replace the UTF-8 export at a location.
@@ -19,3 +23,10 @@ def export(rows: DataFrame, location: str, file_format: FileFormat = CSV, per: S
     table.replace(rows.withColumns(folders), partition_by=list(folders))
     log.info("Exported %s", *table.folders())
     return table
+
+
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """An export, or a plain CSV file or folder of files with one header. Every cell is text."""
+    table = StoredTable(spark, require(spark, location), CSV)
+    is_export = table.next_number() > 1
+    return table.read() if is_export else spark.read.csv(location, enforceSchema=False, **PLAIN_CSV)

@@ -1,15 +1,27 @@
 """Reach files and folders on whatever file system Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
 
 class SourceMissing(FileNotFoundError):
     """An input that a job needs isn't there."""
 
 
+class ListedFile(NamedTuple):
+    """A file's URI, when it was modified in Unix milliseconds, and its size."""
+
+    path: str
+    modified: int
+    size: int
+
+
 def _open(spark: SparkSession, location: str):
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(location)
@@ -36,6 +48,22 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
     return (status.getPath().getName() for status in reversed(matches))
 
 
+def files_spark_skips(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
+    """The files below a folder that Spark's readers pass over in silence: empty ones and hidden ones."""
+    file_system, path = _open(spark, folder)
+    waiting = [(path, False)]
+    while waiting:
+        parent, in_hidden = waiting.pop()
+        for status in file_system.listStatus(parent):
+            uri = status.getPath().toString()
+            name = uri.rpartition("/")[2]
+            is_hidden = in_hidden or bool(HIDDEN_NAME.fullmatch(name))
+            if status.isDirectory():
+                waiting.append((status.getPath(), is_hidden))
+            elif name != "_SUCCESS" and (is_hidden or not status.getLen()):
+                yield ListedFile(uri, status.getModificationTime(), status.getLen())
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI."""
     file_system, path = _open(spark, location)

@@ -40,7 +40,7 @@ def parse_documents(
 
     Items are the objects in the document's list; each has its place in that list as ``item_no`` and a
     map of ``cells``. A cell is the value's JSON ``kind`` and ``text``, or null for a JSON null.
-    ``file_status`` is ``invalid``, ``no_list``, ``empty`` (a list without objects) or ``ok``.
+    ``file_status`` is ``unread`` (no body), ``invalid``, ``no_list``, ``empty`` (a list without objects) or ``ok``.
 
     Args:
         files: Rows with a ``body``.
@@ -72,15 +72,33 @@ def cell_text(key: str, *kinds: str) -> Column:
     return F.when(cell["kind"].isin(*kinds), cell["text"]) if kinds else cell["text"]
 
 
-def distinct_keys(items: DataFrame, per: Sequence[str] = ()) -> list[Row]:
-    """The keys that occur in the items, for use as column names: sorted rows of the ``per`` columns and ``key``."""
-    keys = items.select(*per, F.explode(F.map_keys("cells")).alias("key")).distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The items have more than {MAX_COLUMNS} distinct keys, too many for columns.")
-    return sorted(keys)
+def fit_into_columns(documents: DataFrame, file: str, per: Sequence[str] = ()) -> tuple[DataFrame, list[Row]]:
+    """The documents, and their keys for use as column names: sorted rows of the ``per`` columns and ``key``.
 
-
-def _document(body: str, envelope: str | None, keys: Sequence[str] | None, flatten: bool) -> tuple:
+    If there are more than ``MAX_COLUMNS`` keys, those that most files have get the columns. A document with any
+    other key loses its items and gets the status ``too_many_keys``. ``file`` is the column that identifies it.
+    """
+    own_keys = F.array_distinct(F.flatten(F.transform("items", lambda item: F.map_keys(item["cells"]))))
+    held = documents.select(file, *per, own_keys.alias("keys")).withColumn("width", F.size("keys"))
+    held = held.select(file, *per, "width", F.explode("keys").alias("key"))
+    keys = held.select(*per, "key").distinct().take(MAX_COLUMNS + 1)
+    if len(keys) <= MAX_COLUMNS:
+        return documents, sorted(keys)
+
+    spread = held.groupBy(*per, "key").agg(F.count("*").alias("files"), F.min("width").alias("narrowest"))
+    usual = spread.orderBy(F.desc("files"), "narrowest", *per, "key").limit(MAX_COLUMNS)
+    misfits = held.join(F.broadcast(usual), [*per, "key"], "left_anti").groupBy(file).count()
+    fits = F.isnull("count")
+    status = F.when(fits, F.col("file_status")).otherwise("too_many_keys")
+    marked = documents.join(misfits, file, "left").withColumns(
+        {"file_status": status, "items": F.when(fits, F.col("items")).otherwise(F.array())}
+    )
+    return fit_into_columns(marked.select(*documents.columns), file, per)
+
+
+def _document(body: str | None, envelope: str | None, keys: Sequence[str] | None, flatten: bool) -> tuple:
+    if body is None:
+        return "unread", 0, []
     try:
         elements = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_reject)
         if isinstance(elements, dict):

@@ -1,33 +1,42 @@
 """Raw JSON and CSV files as rows, one per file, with the file's text in ``body``.
 
 A location is either a folder of such files or, if it ends in ``.parquet``, a bundle: a table that
-already holds one row per file, which is how millions of small files are best kept. In a folder, Spark
-passes over files of zero bytes.
+already holds one row per file, which is how millions of small files are best kept.
+
+Every file in a folder and its subfolders gives a row, whatever its name or size, so files should be moved there
+only once they are complete. Spark won't open names that start with a dot or an underscore. Such a file has a null
+``body``, and the jobs set it aside as ``unread``.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.times import from_epoch_seconds
 from shelfgap.operators.ordered import number_in_order
-from shelfgap.sources.filesystem import require
+from shelfgap.sources.filesystem import files_spark_skips, qualified, require
 from shelfgap.sources.tables import read_parquet
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """Landed responses as ``(file_name, landed_at, body)``."""
+    """Landed responses as ``(file_name, landed_at, body)``. In a subfolder, the name includes that folder."""
     if _is_bundle(location):
         return read_parquet(spark, location)
-    return _as_landed(_folder(spark.read, require(spark, location), "*.json"))
+    return _as_landed(_all_files(spark, location), location)
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The responses of a landing folder as a stream of ``(file_name, landed_at, body)``."""
+    """The responses of a landing folder as a stream, except for those of ``skipped_landing``."""
     reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # By default the source would skip a file that is a week older than the newest one.
-    return _as_landed(_folder(reader.option("maxFileAge", "36500d"), require(spark, folder), "*.json"))
+    return _as_landed(_readable_files(reader.option("maxFileAge", "36500d"), require(spark, folder)), folder)
+
+
+def skipped_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty and hidden files of a landing folder, which no stream delivers."""
+    return _as_landed(_skipped_files(spark, folder), folder)
 
 
 def read_dumps(spark: SparkSession, location: str) -> DataFrame:
@@ -37,8 +46,8 @@ def read_dumps(spark: SparkSession, location: str) -> DataFrame:
     """
     if _is_bundle(location):
         return read_parquet(spark, location)
-    files = number_in_order(_folder(spark.read, require(spark, location), "*.json"), ["path"], "dump_id")
-    dataset = F.lower(F.regexp_replace(_file_name(), r"(_[0-9]+)?\.json\z", ""))
+    files = number_in_order(_all_files(spark, location), ["path"], "dump_id")
+    dataset = F.regexp_replace(F.lower(_file_name()), r"(_[0-9]+)?\.json(\..*)?\z", "")
     return files.select("dump_id", dataset.alias("dataset"), "body")
 
 
@@ -49,26 +58,38 @@ def read_extracts(spark: SparkSession, location: str) -> DataFrame:
     """
     if _is_bundle(location):
         return read_parquet(spark, location)
-    files = number_in_order(_folder(spark.read, require(spark, location), "*.csv"), ["path"], "file_id")
+    files = number_in_order(_all_files(spark, location), ["path"], "file_id")
     market = F.substring_index(_file_name(), "_", 1)
-    return files.select("file_id", _file_name().alias("file_path"), market.alias("market"), "body")
+    return files.select("file_id", F.col("path").alias("file_path"), market.alias("market"), "body")
 
 
 def _is_bundle(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _folder(reader, folder: str, pattern: str) -> DataFrame:
-    files = reader.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _readable_files(spark.read, require(spark, folder)).unionByName(_skipped_files(spark, folder))
+
+
+def _readable_files(reader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     body = F.make_valid_utf8(F.col("content").cast("string"))
     # A filter on a metadata column skips whole files.
     return files.select("path", F.col("_metadata.file_modification_time").alias("modified"), body.alias("body"))
 
 
+def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    schema = pa.schema({"path": pa.string(), "modified": pa.timestamp("ms", "UTC"), "size": pa.int64()})
+    listed = pa.Table.from_pylist([file._asdict() for file in files_spark_skips(spark, folder)], schema)
+    return spark.createDataFrame(listed).select("path", "modified", F.when(F.col("size") == 0, "").alias("body"))
+
+
 def _file_name() -> Column:
     return F.substring_index("path", "/", -1)
 
 
-def _as_landed(files: DataFrame) -> DataFrame:
+def _as_landed(files: DataFrame, folder: str) -> DataFrame:
+    below = F.substr("path", F.lit(len(qualified(files.sparkSession, folder).rstrip("/")) + 2))
+    name = F.coalesce(F.nullif(below, F.lit("")), _file_name())
     landed_at = from_epoch_seconds(F.unix_millis("modified") / 1000)
-    return files.select(_file_name().alias("file_name"), landed_at.alias("landed_at"), "body")
+    return files.select(name.alias("file_name"), landed_at.alias("landed_at"), "body")

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgap.operators.joins import rows_with_keys
@@ -25,6 +26,12 @@ from shelfgap.sources import filesystem
 
 FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part)(?:-(?P<label>.+))?")
 
+Combine = Callable[[DataFrame], DataFrame]
+
+KEY_HASH = "_key_hash"
+# The most keys that a lookup names to the scan. More are joined with the whole table.
+PUSHED_KEYS = 256
+
 # Jobs on different threads of one session may publish under the same name.
 _CATALOG_LOCK = threading.Lock()
 
@@ -86,6 +93,10 @@ class StoredTable:
         oldest_live = min(self.folders(), default="")
         return sorted(folder for folder in map(self._folder, self._newest_first()) if folder < oldest_live)
 
+    def next_number(self) -> int:
+        """The number that the next write will have. It is above that of any earlier one."""
+        return next((int(write["number"]) for write in self._newest_first()), 0) + 1
+
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes don't affect them."""
         return self._load(self.folders())
@@ -99,17 +110,30 @@ class StoredTable:
         return self._write(rows, "part", label)
 
     def publish(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace the table, point the catalog's table ``name`` at it, and return the rows under that name."""
+        """Replace the table, point the catalog's table ``name`` at it, and return the rows under that name.
+
+        The name moves in one step. Only if its columns change is it dropped and created anew.
+        """
         [folder] = self.replace(rows).folders()
-        catalog = self.spark.catalog
+        catalog, uri = self.spark.catalog, filesystem.qualified(self.spark, folder)
         with _CATALOG_LOCK:
             if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
                 # Dropping a managed table would delete files that someone else wrote.
                 self.spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            catalog.createTable(name, filesystem.qualified(self.spark, folder), self.file_format.name, rows.schema)
+            if catalog.tableExists(name) and self._is_like(name, rows):
+                literal = uri.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
+                catalog.refreshTable(name)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                catalog.createTable(name, uri, self.file_format.name, rows.schema)
             return self.spark.table(name)
 
+    def _is_like(self, name: str, rows: DataFrame) -> bool:
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        is_plain = details.get("Provider") == self.file_format.name and "# Partition Information" not in details
+        return is_plain and self.spark.table(name).dtypes == rows.dtypes
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise filesystem.SourceMissing(f"No table has been written at {self.location}")
@@ -121,8 +145,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> "StoredTable":
         if label is None or not self.holds(label):
-            number = next((int(write["number"]) for write in self._newest_first()), 0) + 1
-            folder = "-".join(filter(None, [f"{self.location}/{number:08d}", kind, label]))
+            folder = "-".join(filter(None, [f"{self.location}/{self.next_number():08d}", kind, label]))
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.save(folder, self.file_format.name, partitionBy=list(partition_by), **self.file_format.options)
             if self.file_format == PARQUET:
@@ -148,9 +171,7 @@ class MergedTable(StoredTable):
     reading combines the parts, and every ``max_parts`` upserts they are compacted into one.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 16
-    ):
+    def __init__(self, spark: SparkSession, location: str, combine: Combine, max_parts: int = 16):
         super().__init__(spark, location)
         self.combine = combine
         self.max_parts = max_parts
@@ -160,13 +181,40 @@ class MergedTable(StoredTable):
         rows = self._load(folders)
         return rows if len(folders) == 1 else self.combine(rows)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of some distinct text keys. The other keys are dropped before the parts are combined."""
-        return self.combine(rows_with_keys(self._load(self.folders()), keys))
-
     def upsert(self, rows: DataFrame, label: str | None = None) -> "MergedTable":
         """Merge rows into the table, creating it if it is absent."""
-        self.append(self.combine(rows), label)
+        return self.append(self.combine(rows), label).compact()
+
+    def compact(self) -> "MergedTable":
+        """Combine the parts into one, if there are too many."""
         if len(self.folders()) > self.max_parts:
             self.replace(self.read())
         return self
+
+
+class KeyedTable(MergedTable):
+    """A merged table in which a few keys can be looked up without reading the rest.
+
+    Its files are sorted by a hash of the ``keys``, so Parquet's statistics rule out all pages but one per key.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, combine: Combine, keys: Sequence[str], max_parts: int = 16):
+        super().__init__(spark, location, combine, max_parts)
+        self._key_hash = F.xxhash64(*keys)
+
+    def read(self) -> DataFrame:
+        return super().read().drop(KEY_HASH)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of some distinct text keys. The other keys are dropped before the parts are combined."""
+        rows, hashes = self._load(self.folders()), keys.select(self._key_hash).take(PUSHED_KEYS + 1)
+        if KEY_HASH in rows.columns and len(hashes) <= PUSHED_KEYS:
+            # Parquet tests an IN list only by its extremes. Parts from a plain merged table have no hash.
+            tests = [f"{KEY_HASH} IS NULL", *(f"{KEY_HASH} = {row[0]}L" for row in hashes)]
+            rows = rows.where(" OR ".join(tests))
+        return self.combine(rows_with_keys(rows.drop(KEY_HASH), keys))
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> "KeyedTable":
+        hashed = rows.withColumn(KEY_HASH, self._key_hash)
+        in_order = hashed.orderBy(KEY_HASH) if kind == "full" else hashed.sortWithinPartitions(KEY_HASH)
+        return super()._write(in_order, kind, label, partition_by)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.functions.numbers import round_cents
 from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.lake.bronze import Bronze, read_landed_files
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import current_per_title, silver_candidates, with_labels
-from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.sources.raw_files import skipped_landing, stream_landing
+from shelfgap.sources.stored import KeyedTable, MergedTable, StoredTable
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
@@ -26,14 +28,21 @@ class BronzeIngest(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.bronze = Bronze(spark, location)
-        self._is_sole_loader: dict[str, bool] = {}
+        self._folder: str | None = None
+
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a landing folder. Its empty and hidden files are set aside now and with each batch."""
+        stream, self._folder = stream_landing(self.spark, folder), folder
+        self.bronze.set_aside_new(skipped_landing(self.spark, folder))
+        return self.start(stream, every)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         stream = label.partition("-")[0]
-        if stream not in self._is_sole_loader:
-            self._is_sole_loader[stream] = all(stream in folder for folder in self.bronze.items.folders())
-        load = self.bronze.append if self._is_sole_loader[stream] else self.bronze.load_new
+        is_sole_loader = all(stream in folder for folder in self.bronze.items.folders())
+        load = self.bronze.append if is_sole_loader else self.bronze.load_new
         load(batch, label)
+        if self._folder:
+            self.bronze.set_aside_new(skipped_landing(self.spark, self._folder))
 
     def read(self) -> DataFrame:
         return self.bronze.items.read()
@@ -65,6 +74,7 @@ class GoldBrand(SilverUpsert):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
+        self.silver = KeyedTable(spark, self.silver.location, _current_products, ["product_title"])
         self.totals = MergedTable(spark, f"{location}/brand_totals", _add_up)
         self.brands = StoredTable(spark, f"{location}/gold_brand")
 

@@ -63,6 +63,7 @@ def write_files(folder: Path, files: Iterable[tuple[str, str]]) -> str:
     """Put ``(name, text)`` into a folder as real files."""
     folder.mkdir(exist_ok=True)
     for name, text in files:
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 

@@ -39,7 +39,7 @@ def test_a_folder_of_dumps_becomes_one_table_per_dataset(spark, tmp_path):
     )
     issues = dumps.explore_dumps(spark, folder, str(tmp_path))
 
-    record = {"Title": "1.5", "gone": "", "ship.from.town": "جدة", "tags": '["x y"]', "title_2": 'a, "b"\nc'}
+    record = {"Title": "1.5", "gone": "", "ship.from.town": "جدة", "tags": '["x y"]', "title": 'a, "b"\nc'}
     assert exported_rows(spark, dumps.dataset_location(str(tmp_path), "ksa_shop")) == [record, record]
     assert StoredTable(spark, f"{tmp_path}/skipped_dumps").read().drop("dump_id").collect() == [("ksa_shop", "invalid")]
     assert sorted(issues.collect()) == [("ksa_shop", 2, 1, 0, 2, 1, "gone"), ("us_shop", 1, 0, 0, 2, 1, "")]

@@ -181,18 +181,31 @@ def test_cleaning_a_real_folder_exports_rows_and_sets_the_rest_aside(spark, tmp_
         tmp_path / "in",
         [
             ("KSA_Products.csv", '\ufeffasin,product_price,product_title\r\nA,10 ريال,"جوال, ""جديد"""\r\nB,1,2,3\r\n'),
-            ("US_Search_Devices.csv", "price,productId,link\n$7,00123,https://shop.example/7\n"),
+            ("Search_Devices/US_1.CSV", "price,productId,link\n$7,00123,https://shop.example/7\n"),
             ("US_Broken.csv", "name\nx\n"),
+            ("US_Nothing.csv", ""),
+            ("_US_Hidden.csv", "asin,product_price\nA,1\n"),
         ],
     )
     extract_files.clean_files(spark, folder, str(tmp_path))
 
     shown = ("file_path", "market", "asin", "product_title", "product_price", "product_url")
     assert [tuple(map(row.get, shown)) for row in exported_rows(spark, tmp_path / "cleaned_extracts")] == [
-        ("KSA_Products.csv", "KSA", "A", 'جوال, "جديد"', "10.0", ""),
-        ("US_Search_Devices.csv", "US", "00123", "", "7.0", "https://shop.example/7"),
+        (f"file:{folder}/KSA_Products.csv", "KSA", "A", 'جوال, "جديد"', "10.0", ""),
+        (f"file:{folder}/Search_Devices/US_1.CSV", "US", "00123", "", "7.0", "https://shop.example/7"),
     ]
     assert_same_rows(
         StoredTable(spark, f"{tmp_path}/set_aside").read().drop("file_id").collect(),
-        [("US_Broken.csv", "missing_columns", None, None), ("KSA_Products.csv", "too_many_cells", 2, "B,1,2,3")],
+        [
+            (f"file:{folder}/US_Broken.csv", "missing_columns", None, None),
+            (f"file:{folder}/US_Nothing.csv", "empty", None, None),
+            (f"file:{folder}/_US_Hidden.csv", "unread", None, None),
+            (f"file:{folder}/KSA_Products.csv", "too_many_cells", 2, "B,1,2,3"),
+        ],
     )
+
+
+def test_market_and_layout_can_be_stated(spark, tmp_path):
+    folder = write_files(tmp_path / "in", [("part-0.csv", "price,productId\n$7,1\n")])
+    cleaned = extract_files.clean_files(spark, folder, str(tmp_path), market="US", layout="devices")
+    assert cleaned.select("market", "asin", "product_price").collect() == [("US", "1", 7.0)]

@@ -1,9 +1,7 @@
 """The broken documents here are made up for the tests."""
 
-import pytest
-
 from shelfgap.sources import json_items
-from shelfgap.sources.json_items import distinct_keys, explode_items, parse_documents
+from shelfgap.sources.json_items import explode_items, fit_into_columns, parse_documents
 from tests.builders import frame
 
 
@@ -65,7 +63,13 @@ def test_half_an_emoji_does_not_fail_the_load(spark):
     assert cells == {"a": ("string", "x\ufffd"), "b": ("string", "😀")}
 
 
-def test_too_many_keys_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(json_items, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="distinct keys"):
-        distinct_keys(explode_items(parse(spark, ['[{"a": 1, "b": 2}, {"c": 3}]'])))
+def test_only_the_file_with_too_many_keys_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(json_items, "MAX_COLUMNS", 3)
+    bodies = ['[{"x": 1, "y": 2}]', '[{"x": 1, "id1": 2}, {"id2": 3}]', '[{"z": 1}]']
+    documents, keys = fit_into_columns(parse(spark, bodies), "file")
+    assert [row.key for row in keys] == ["x", "y", "z"]
+    assert [(row.file_status, len(row["items"])) for row in sorted(documents.collect())] == [
+        ("ok", 1),
+        ("too_many_keys", 0),
+        ("ok", 1),
+    ]

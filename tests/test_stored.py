@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.operators.dedupe import last_per_key
 from shelfgap.sources.exports import export
 from shelfgap.sources.filesystem import SourceMissing
-from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.sources.stored import PUSHED_KEYS, KeyedTable, StoredTable
 from shelfgap.workspace import fresh_folder, shared_folder
 from tests.builders import exported_rows, frame
 from tests.compare import assert_same_rows
@@ -39,7 +39,7 @@ def test_a_labelled_append_happens_once_and_widens_the_table(spark, tmp_path):
 
 
 def test_a_merged_table_compacts_without_changing(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), partial(last_per_key, keys=["key"], order=["seen"]), max_parts=2)
+    table = KeyedTable(spark, str(tmp_path), partial(last_per_key, keys=["key"], order=["seen"]), ["key"], max_parts=2)
     for number, rows in enumerate([[("a", 2), ("b", 1)], [("a", 1)], [("b", 3)], [("c", 1)]]):
         table.upsert(frame(spark, rows, "key string, seen int"), f"batch{number}")
     table.upsert(frame(spark, [("a", 9)], "key string, seen int"), "batch1")
@@ -48,6 +48,32 @@ def test_a_merged_table_compacts_without_changing(spark, tmp_path):
     assert_same_rows(table.lookup(frame(spark, [("b",), ("z",)], "key string")).collect(), [("b", 3)])
 
 
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows, ["key"])
+    table.replace(spark.range(400_000).select(F.col("id").cast("string").alias("key")))
+    found = table.lookup(frame(spark, [("7",), ("123456",), ("none",)], "key string"))
+    assert sorted(found.collect()) == [("123456",), ("7",)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    for count in (PUSHED_KEYS, PUSHED_KEYS + 1):
+        assert table.lookup(spark.range(count).select(F.col("id").cast("string").alias("key"))).count() == count
+
+
+def test_a_named_table_stays_readable_while_it_is_published_again(spark, tmp_path, monkeypatch):
+    table, run, counts = StoredTable(spark, f"{tmp_path}/it's here"), spark.sql, []
+    table.publish(spark.range(2), "republished")
+
+    def run_and_read(statement):
+        result = run(statement)
+        counts.append(spark.table("republished").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    assert table.publish(spark.range(3), "republished").count() == 3
+    assert counts and set(counts) <= {2, 3}
+
+
 def test_publishing_replaces_a_named_table_and_deletes_no_files(spark, tmp_path):
     spark.range(2).write.saveAsTable("published")
     for column in ("first", "second"):

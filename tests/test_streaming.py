@@ -12,9 +12,10 @@ from shelfgap.streaming.daily import DailyPrices, MarketGap
 from shelfgap.streaming.gates import QualityGate, TitleDedup, stream_title_dedup
 from shelfgap.streaming.job import DELIVERIES
 from shelfgap.streaming.lake import BronzeIngest, GoldBrand, SilverUpsert
+from shelfgap.streaming.matching import ListingMatcher
 from shelfgap.streaming.price_drops import PriceDrops
 from shelfgap.streaming.sql import STREAM_QUALITY_GATE
-from tests.builders import LISTING_SCHEMA, listing, listings, stop_before_writing, write_files
+from tests.builders import LISTING_SCHEMA, frame, listing, listings, markets, stop_before_writing, write_files
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -87,6 +88,29 @@ def test_a_stream_takes_over_from_batch_loads_without_repeating_them(spark, tmp_
     assert sorted(row.title for row in job.read().collect()) == ["A", "B"]
 
 
+def test_a_resumed_stream_skips_what_a_batch_load_took_meanwhile(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", [("a.json", '[{"title": "A"}]'), ("nothing.json", "")])
+    job = BronzeIngest(spark, str(tmp_path))
+    job.follow(landing).awaitTermination()
+    write_files(tmp_path / "landing", [("b.json", '[{"title": "B"}]')])
+    Bronze(spark, str(tmp_path)).load_new(read_landing(spark, landing))
+    write_files(tmp_path / "landing", [("_c.json", '[{"title": "C"}]')])
+    job.follow(landing).awaitTermination()
+    assert sorted(row.title for row in job.read().collect()) == ["A", "B"]
+    assert sorted(row.file_name for row in job.bronze.set_aside.read().collect()) == ["_c.json", "nothing.json"]
+
+
+def test_each_arriving_listing_is_matched_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    _, us = markets(spark, [], [("red lamp", "10"), ("kettle", None)])
+    rows = [(1, "KSA", "lamp", "75"), (2, "KSA", "kettle", "5"), (3, "KSA", "desk", "5")]
+    arriving = frame(spark, rows, "row_id bigint, market string, title string, price string")
+    stop_after_next_batch(monkeypatch, ListingMatcher)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        ListingMatcher(spark, str(tmp_path), us).replay(arriving, "row_id", deliveries=2)
+    matches = ListingMatcher(spark, str(tmp_path), us).replay(arriving, "row_id", deliveries=2)
+    assert_same_rows(matches.collect(), [(1, 101, 0.5, 2.0), (2, 102, 1.0, None), (3, None, None, None)])
+
+
 def test_a_running_stream_picks_up_listings_as_they_come(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     job = SilverUpsert(spark, str(tmp_path))

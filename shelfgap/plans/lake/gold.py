@@ -65,6 +65,7 @@ def rebuild_gold(silver: DataFrame, lake: str) -> DataFrame:
 
 def rebuild_merged_gold(silver: DataFrame, lake: str) -> DataFrame:
     """Replace the brand, fact and dimension tables from merged silver, and return the brand table."""
+    silver = materialize(silver)
     summary = silver.groupBy("brand").agg(F.count("*").alias("total_products"), *averages("price", "rating"))
     brands = StoredTable(silver.sparkSession, f"{lake}/gold_brand_merged")
     in_parallel(
@@ -132,6 +133,8 @@ def gold_fact_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's figures for every combination of market, category and brand."""
-    silver = materialize(build_silver(read_listings(spark, data_dir)))
-    return dashboard_cube(join_star(silver.select(*STAR_COLUMNS[FACTS]), silver.select(*STAR_COLUMNS[DIMENSION])))
+    """The dashboard's figures for every combination of market, category and brand.
+
+    The star's two tables are projections of silver with the same key, so pairing them would only restore it.
+    """
+    return dashboard_cube(build_silver(read_listings(spark, data_dir)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.functions.lexicon import SAR_PER_USD
 from shelfgap.functions.numbers import round_cents
 from shelfgap.functions.prices import price_gap
 from shelfgap.operators.columns import filled
@@ -37,7 +38,7 @@ REPORT_NAMES = {
 
 
 def compare_prices(
-    ksa: DataFrame, us: DataFrame, *partner_columns: str, threshold: float = MATCH_THRESHOLD
+    ksa: DataFrame, us: DataFrame, *partner_columns: str, threshold: float = MATCH_THRESHOLD, rate: float = SAR_PER_USD
 ) -> DataFrame:
     """The best matches with both prices known, their gap, and the unrounded ``score``.
 
@@ -46,7 +47,7 @@ def compare_prices(
     """
     matches = matched(match(ksa.where(filled("price")), us, threshold))
     pairs = with_partner(matches, us, "title", "price", *partner_columns)
-    gap = price_gap(F.col("price"), F.col("partner_price"))
+    gap = price_gap(F.col("price"), F.col("partner_price"), rate)
     compared = pairs.where(filled("partner_price")).withColumns({**gap, "match_score": round_cents(F.col("score"))})
     return compared.withColumnsRenamed(REPORT_NAMES)
 
@@ -77,10 +78,11 @@ def _export_location(out: str) -> str:
     return f"{out}/price_comparison"
 
 
-def compare_catalogs(spark: SparkSession, catalog: str, out: str) -> DataFrame:
+def compare_catalogs(spark: SparkSession, catalog: str, out: str, rate: float = SAR_PER_USD) -> DataFrame:
     """Compare the two markets of the Parquet catalogue at a location, and export the result under ``out``."""
     ksa, us = split_markets(as_products(read_parquet(spark, catalog)))
-    return export_comparison(compare_prices(ksa, us).select("ksa_row_id", "us_row_id", *COMPARISON_COLUMNS), ksa, out)
+    comparison = compare_prices(ksa, us, rate=rate).select("ksa_row_id", "us_row_id", *COMPARISON_COLUMNS)
+    return export_comparison(comparison, ksa, out)
 
 
 def price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import tokenize
-from shelfgap.operators.ordered import number_in_order
+from shelfgap.operators.ordered import order_number
 from shelfgap.plans.cleaning.catalog import catalog_order, merged_catalog
 from shelfgap.plans.cleaning.extract_files import records_as_sources, set_aside, split_files
 from shelfgap.plans.cleaning.standardize import stack_sources
@@ -57,9 +57,8 @@ def compare_sources(sources: DataFrame, out: str) -> DataFrame:
 
 def _compare(catalog: DataFrame, out: str) -> DataFrame:
     # Ties go to the lowest id, so the ids have to follow the catalogue's order of precedence.
-    rows = catalog.select("market", "asin", "origin", "row_id", "product_title", "product_price")
-    products = number_in_order(rows, catalog_order(), "id").select(
-        "id",
+    products = catalog.select(
+        order_number(*catalog_order(), minor_digits=32).alias("id"),
         "market",
         "asin",
         F.col("product_title").alias("title"),

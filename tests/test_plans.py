@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.operators.similarity import SetIndex, candidates
+from shelfgap.operators.similarity import SetIndex, Tuning, candidates, similar_pairs
+from shelfgap.plans.lake.gold import star_dashboard_cube
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver, split_into_loads
 from shelfgap.plans.lake.upkeep import bronze_duplicate_report
+from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison, extracts_to_comparison
 from shelfgap.plans.pricing.gaps import same_asin_price_gap
 from shelfgap.plans.pricing.spread import cheapest_seller
 from tests.builders import frame
@@ -58,3 +60,44 @@ def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
     is_copy = F.col("id") < 1500
     assert matches.where(is_copy).select("partner_id", "score").distinct().collect() == [(0, 12 / 14)]
     assert sum(pairs.where(is_copy).count() for pairs in compared) < 1500 * 20
+
+
+def token_sets(spark, sets):
+    return frame(spark, enumerate(map(sorted, sets)), "id bigint, tokens array<string>")
+
+
+def test_comparisons_of_wordy_titles_grow_far_slower_than_their_pairs(spark, monkeypatch):
+    chance, words, met, pairs = random.Random(2), [f"w{number}" for number in range(600)], [], candidates.Paths.pairs
+
+    def count_meetings(paths, *options):
+        sides = (side.groupBy("path").count() for side in (paths.probes, paths.holders))
+        sizes = next(sides).toDF("path", "probes").join(next(sides), "path")
+        met[-1] += sizes.agg(F.zeroifnull(F.sum(F.col("probes") * F.col("count")))).first()[0]
+        return pairs(paths, *options)
+
+    monkeypatch.setattr(candidates.Paths, "pairs", count_meetings)
+    for count in (1000, 4000):
+        met.append(0)
+        us, ksa = (token_sets(spark, [chance.sample(words, 20) for _ in range(count)]) for _ in range(2))
+        SetIndex(us, 0.15, tuning=Tuning(rare_holders=4, direct_rows=32)).nearest(ksa)
+    assert met[1] < 4**1.5 * met[0] and met[1] < 4000 * 1000
+
+
+def test_each_similar_pair_is_formed_once(spark, monkeypatch):
+    shared, formed, scored = [f"w{number}" for number in range(12)], [], candidates.scored
+    monkeypatch.setattr(candidates, "scored", lambda pairs: formed.append(pairs) or scored(pairs))
+    left, right = (token_sets(spark, [[*shared, f"{side}{number}"] for number in range(100)]) for side in "ab")
+    assert similar_pairs(left, right, 0.6).count() == sum(pairs.count() for pairs in formed) == 10_000
+
+
+def test_the_cube_joins_nothing(spark, small_dir, plan_of):
+    assert "Join" not in plan_of(star_dashboard_cube(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [extracts_to_comparison, extract_files_to_comparison])
+def test_nothing_is_sorted_globally_before_matching(spark, small_dir, plan_of, monkeypatch, job):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    job(spark, small_dir)
+    assert stored and not any("rangepartitioning" in plan_of(rows) for rows in stored)

@@ -8,8 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.functions.prices import PRICE_READINGS
+from shelfgap.plans.cleaning import staged
 from shelfgap.plans.cleaning.extract_files import clean_files
+from shelfgap.plans.cleaning.standardize import MARKETPLACE, SEARCH
 from shelfgap.plans.collection.dumps import explore_dumps
+from shelfgap.plans.lake import incremental
 from shelfgap.plans.lake.refresh import refresh_lake
 from shelfgap.plans.pricing.checks import check_export, failed_checks
 from shelfgap.plans.pricing.comparison import compare_catalogs
@@ -17,7 +21,6 @@ from shelfgap.plans.pricing.from_extracts import compare_dumps, compare_extract_
 from shelfgap.reporting import log
 from shelfgap.session import build_session
 from shelfgap.sources.filesystem import SourceMissing
-from shelfgap.sources.raw_files import stream_landing
 from shelfgap.sources.stored import StoredTable
 from shelfgap.sources.tables import read_parquet
 from shelfgap.streaming.daily import DailyPrices, MarketGap
@@ -42,12 +45,15 @@ class ChecksFailed(Exception):
 
 def ingest_stream(spark: SparkSession, landing: str, lake: str, every: str | None = None) -> None:
     """Append a landing folder's new files to bronze, once or at an interval such as "1 minute"."""
-    BronzeIngest(spark, lake).start(stream_landing(spark, landing), every).awaitTermination()
+    BronzeIngest(spark, lake).follow(landing, every).awaitTermination()
 
 
-def listing_stream(spark: SparkSession, job: str, listings: str, out: str, every: str | None = None) -> DataFrame:
+def listing_stream(
+    spark: SparkSession, job: str, listings: str, out: str, every: str | None = None, files_per_batch: int = 10_000
+) -> DataFrame:
     """Feed the new Parquet files of a folder of listings to a streaming job, once or at an interval."""
-    stream = spark.readStream.schema(read_parquet(spark, listings).schema).parquet(listings)
+    reader = spark.readStream.schema(read_parquet(spark, listings).schema)
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(listings)
     runner = LISTING_STREAMS[job](spark, out)
     runner.start(stream, every).awaitTermination()
     return runner.read()
@@ -67,10 +73,20 @@ def run_query(spark: SparkSession, name: str, data_dir: str, out: str | None = N
 
 COMMANDS = {
     "refresh-lake": refresh_lake,
+    "load-lake": incremental.load_lake,
+    "load-bronze": incremental.load_bronze,
+    "load-silver": incremental.load_silver,
+    "load-gold": incremental.load_gold,
     "ingest-stream": ingest_stream,
     "listing-stream": listing_stream,
     "explore-dumps": explore_dumps,
     "clean-files": clean_files,
+    "export-catalogs": staged.export_catalogs,
+    "flatten-to-csv": staged.flatten_to_csv,
+    "clean-csv": staged.clean_csv,
+    "merge-csv": staged.merge_csv,
+    "tag-csv": staged.tag_csv,
+    "compare-csv": staged.compare_csv,
     "compare-dumps": compare_dumps,
     "compare-files": compare_extract_files,
     "compare-extracts": compare_extracts,
@@ -80,6 +96,21 @@ COMMANDS = {
 }
 
 
+def _source(text: str) -> staged.Source:
+    return staged.Source(*text.split(":", 2))
+
+
+# The options that aren't free text.
+OPTIONS = {
+    "job": {"choices": LISTING_STREAMS},
+    "layout": {"choices": (MARKETPLACE, SEARCH)},
+    "prices": {"choices": PRICE_READINGS},
+    "rate": {"type": float},
+    "files_per_batch": {"type": int},
+    "sources": {"type": _source, "nargs": "+", "metavar": "MARKET:LAYOUT:LOCATION"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfgap")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -94,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             option = "--" + parameter.name.replace("_", "-")
-            choices = LISTING_STREAMS if parameter.name == "job" else None
-            command.add_argument(option, required=parameter.default is parameter.empty, choices=choices)
+            required, details = parameter.default is parameter.empty, OPTIONS.get(parameter.name, {})
+            command.add_argument(option, required=required, default=parameter.default, **details)
     return parser
 
 
@@ -110,6 +141,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (SourceMissing, ChecksFailed) as error:
         log.error("%s", error)
         return 1
-    if result is not None:
+    if isinstance(result, DataFrame):
         result.show(truncate=40)
     return 0

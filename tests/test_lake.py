@@ -2,20 +2,23 @@
 
 import json
 import os
+import re
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from shelfgap.plans.lake import gold, silver, sql, upkeep, wide_bronze
+from shelfgap.plans.lake import gold, incremental, silver, sql, upkeep, wide_bronze
 from shelfgap.plans.lake.bronze import Bronze, audit_files
 from shelfgap.plans.lake.refresh import refresh_lake
+from shelfgap.plans.matching.refresh import LakeMatches
 from shelfgap.sources.filesystem import SourceMissing
 from shelfgap.sources.raw_files import read_landing
-from shelfgap.sources.stored import StoredTable
-from tests.builders import frame, listing, listings, stop_before_writing, write_files
+from tests.builders import MONDAY, frame, listing, listings, stop_before_writing, write_files
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
+LANDED_SCHEMA = "file_name string, landed_at timestamp_ntz, body string"
+
 
 def test_a_landing_folder_is_loaded_once(spark, tmp_path):
     mistyped = {"title": 12, "price": {"amount": 5}, "rating": "4.5", "ratingCount": 7.0, "asin": "A", "Source": "x"}
@@ -26,6 +29,7 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
             ("envelope.json", json.dumps({"shopping": [mistyped]}, indent=2)),
             ("cut.json", '[{"title": "Pho'),
             ("nothing.json", ""),
+            *((name, '[{"title": "odd"}]') for name in ("B.JSON", "_c.json", "d.json.1", "may/e.json")),
         ],
     )
     for _ in range(2):
@@ -40,10 +44,14 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
             ("list (1).json", 2, None, "جوال", "10.50", None, 4.0, 9),
             ("envelope.json", 1, "A", "12", None, None, None, None),
             ("later.json", 1, None, "TV", None, None, None, None),
+            *((name, 1, None, "odd", None, None, None, None) for name in ("B.JSON", "d.json.1", "may/e.json")),
         ],
     )
     assert items.select("ingestion_timestamp").distinct().count() == 2
-    assert ("cut.json", "invalid") in bronze.set_aside.read().select("file_name", "file_status").collect()
+    assert_same_rows(
+        bronze.set_aside.read().select("file_name", "file_status").collect(),
+        [("cut.json", "invalid"), ("nothing.json", "invalid"), ("_c.json", "unread")],
+    )
 
 
 def test_only_whole_file_names_fit(spark):
@@ -59,18 +67,20 @@ def test_only_whole_file_names_fit(spark):
 
 def test_wide_bronze_takes_any_keys(spark, tmp_path):
     loads = ['[{"title": "a", "later": null}]', '[{"Title": 1, "later": [], "a.b `c`": "", "_item_no": 5}, {}]']
-    table = StoredTable(spark, str(tmp_path))
-    for load_no in (1, 2, 2):
-        files = frame(spark, [("f", loads[load_no - 1])], "file_name string, body string")
-        wide_bronze.append_load(table, files, load_no)
+    for landed in (1, 2, 2):
+        files = frame(spark, [(body, MONDAY, body) for body in loads[:landed]], LANDED_SCHEMA)
+        wide_bronze.WideBronze(spark, str(tmp_path)).load_new(files)
+    stored = wide_bronze.WideBronze(spark, str(tmp_path)).items.read()
+    assert {"title", "Title", "a.b `c`"} < set(stored.columns)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
     assert_same_rows(
-        wide_bronze.column_fill(StoredTable(spark, str(tmp_path)).read()).collect(),
+        wide_bronze.column_fill(stored).collect(),
         [("title", 1, 1, 2), ("later", 1, 1, 2), ("Title", 2, 1, 2), ("a.b `c`", 2, 1, 2), ("_item_no", 2, 1, 2)],
     )
 
 
 def test_merging_replaces_rows_whole_and_can_be_replayed(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+    table = silver.merged_silver(spark, str(tmp_path))
     silver.merge_load(table, listings(spark, listing(1, "TV", "$5", 1, rating=4.0), listing(2, "", "0", 1)), 1)
     second = listings(spark, listing(3, "TV", "7", 2), listing(4, "", "ask", 2), listing(5, "tv", "9", 2))
     for _ in range(2):
@@ -79,6 +89,7 @@ def test_merging_replaces_rows_whole_and_can_be_replayed(spark, tmp_path):
             table.read().select("title", "price", "rating", "first_load", "last_load").collect(),
             [("TV", 7.0, None, 1, 2), ("", 0.0, None, 1, 1), ("tv", 9.0, None, 2, 2)],
         )
+    assert [spark.read.parquet(folder).count() for folder in table.folders()] == [2, 2], "only the loads are written"
 
 
 def test_a_late_row_does_not_replace_a_fresher_price(spark, tmp_path):
@@ -121,3 +132,62 @@ def test_a_refresh_without_its_sources_writes_nothing(spark, small_dir, tmp_path
     with pytest.raises(SourceMissing, match="no-history"):
         refresh_lake(spark, f"{small_dir}/landed_files.parquet", f"{tmp_path}/lake", f"{tmp_path}/no-history")
     assert not list(tmp_path.iterdir())
+
+
+def test_incremental_stages_run_alone_after_a_stop_and_with_another_price_reading(spark, tmp_path, monkeypatch):
+    items = [{"title": "Dell A", "price": "2 for $30", "rating": "5", "Title": "x"}, {"title": "B", "price": "ask"}]
+    landing, lake = write_files(tmp_path / "landing", [("a.json", json.dumps(items))]), f"{tmp_path}/lake"
+    stop_before_writing(monkeypatch, "silver_merged")
+    with pytest.raises(InterruptedError):
+        incremental.load_lake(spark, landing, lake)
+    assert incremental.load_lake(spark, landing, lake).collect() == [("Dell", 1, 230.0, None)]
+
+    write_files(tmp_path / "landing", [("b.json", json.dumps([items[0] | {"rating": 4.5}]))])
+    for _ in range(2):
+        incremental.load_bronze(spark, landing, lake)
+        incremental.load_silver(spark, lake, prices="number")
+    assert incremental.load_gold(spark, lake).collect() == [("Dell", 1, 2.0, 4.5)]
+    assert len(silver.merged_silver(spark, lake).folders()) == 2
+
+
+def test_the_incremental_load_equals_applying_the_items_in_order(spark, small_dir):
+    expected = {row[0]: (*row[:6], None, None, None) for row in run_sql(small_dir, sql.SILVER_MERGE)}
+    files = {file["file_name"]: file for file in pq.read_table(f"{small_dir}/landed_files.parquet").to_pylist()}
+    items = sorted(run_sql(small_dir, sql.BRONZE_INGEST), key=lambda item: (files[item[0]]["landed_at"], *item[:2]))
+    for name, item_no, asin, _, title, price, source, _, rating, rating_count in items:
+        amount = re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", re.sub("[^0-9.]", "", price or ""))
+        if title is not None and amount:
+            body = json.loads(files[name]["body"])
+            item = (body["shopping"] if isinstance(body, dict) else body)[item_no - 1]
+            fields = ",".join(sorted(key for key, value in item.items() if value is not None))
+            expected[title] = (title, asin, float(amount[0]), rating, source, rating_count, name, item_no, fields)
+    assert_same_rows(incremental.lake_incremental_load(spark, small_dir).drop("brand").collect(), expected.values())
+
+
+def test_matches_follow_retitled_products_and_are_recorded_once(spark, tmp_path, monkeypatch):
+    def product(hour, asin, title, price):
+        return listing(hour, title, price, hour, asin=asin)
+
+    first = [product(1, "S1", "red lamp", "75"), product(2, "S2", "kettle", "5"), product(3, "S3", "desk", "5")]
+    first += [product(4, "b", "red lamp", "$10"), product(5, "C", "red lamp", "$20")]
+    second = [product(6, "C", "steel kettle", "$4"), product(7, "S4", "lamp", "150"), product(8, "b", "x", "$0")]
+    matches = LakeMatches(spark, str(tmp_path))
+    matches.refresh(listings(spark, *first), 1)
+    stop_before_writing(monkeypatch, "matches")
+    with pytest.raises(InterruptedError):
+        matches.refresh(listings(spark, *second), 2)
+    for _ in range(2):
+        matches.refresh(listings(spark, *second), 2)
+    assert_same_rows(
+        matches.history.read().collect(),
+        [
+            (1, "S1", "C", 1.0, 1.0, "new"),
+            (1, "S2", None, None, None, "new"),
+            (1, "S3", None, None, None, "new"),
+            (2, "S1", "b", 1.0, 2.0, "changed"),
+            (2, "S2", "C", 0.5, 1 / 3, "changed"),
+            (2, "S3", None, None, None, "same"),
+            (2, "S4", "b", 0.5, 4.0, "new"),
+        ],
+    )
+    assert matches.current.read().count() == 4

@@ -6,27 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.numbers import distinct_sketch, percent
-from shelfgap.operators.columns import column
+from shelfgap.operators.columns import column, stack
 from shelfgap.operators.totals import summary_rows
 
 
 def exact_profile(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per column: its type, nulls, distinct values (null counts as one) and first value by ``order``.
 
-    The distinct counts have a scan of their own: beside the samples they would lose hash aggregation
-    and drag every sample through their shuffle.
+    Each distinct count scans just its own column. In one aggregate, they would copy every row once per column.
     """
     basics, distincts = [], []
     for name, data_type in rows.dtypes:
         value = column(name)
         first_value = F.min_by(value, F.when(value.isNotNull(), F.struct(*order)))
         basics.append({**_null_counts(name), "data_type": data_type, "sample_value": first_value.cast("string")})
-        distincts.append({"column_name": name, "distinct": F.count_distinct(value)})
+        distincts.append(rows.agg(F.lit(name).alias("column_name"), F.count_distinct(value).alias("distinct")))
 
     has_nulls = F.col("null_count") > 0
     return (
         summary_rows(rows, basics)
-        .join(F.broadcast(summary_rows(rows, distincts)), "column_name")
+        .join(F.broadcast(stack(distincts)), "column_name")
         .select(
             "column_name",
             "data_type",

@@ -71,19 +71,21 @@ def _has_column(name: str) -> Column:
 def audit_layout(files: DataFrame) -> DataFrame:
     """Per file: its status, column names, and how many records have too few or too many cells."""
     width = F.size("header")
-    return files.select(
-        "file_id",
-        "file_status",
-        F.concat_ws(",", "header").alias("column_names"),
-        F.size("records").cast("bigint").alias("record_count"),
-        F.size(F.filter("records", lambda cells: F.size(cells) < width)).cast("bigint").alias("short_records"),
-        F.size(F.filter("records", lambda cells: F.size(cells) > width)).cast("bigint").alias("long_records"),
+    return files.groupBy("file_id", "file_status", F.concat_ws(",", "header").alias("column_names")).agg(
+        F.sum(F.size("records")).alias("record_count"),
+        F.sum(F.size(F.filter("records", lambda cells: F.size(cells) < width))).alias("short_records"),
+        F.sum(F.size(F.filter("records", lambda cells: F.size(cells) > width))).alias("long_records"),
     )
 
 
+def _once_each(files: DataFrame) -> DataFrame:
+    return files.where(F.col("records_before") == 0)
+
+
 def _usable_records(files: DataFrame) -> DataFrame:
     records = files.where(F.col("file_status") == "ok").select("*", F.posexplode("records").alias("place", "cells"))
-    return records.withColumns({"record_no": F.col("place") + 1, "too_long": F.size("cells") > F.size("header")})
+    record_no = F.col("records_before") + F.col("place") + 1
+    return records.withColumns({"record_no": record_no, "too_long": F.size("cells") > F.size("header")})
 
 
 def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -105,7 +107,7 @@ def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> D
 
 def set_aside(files: DataFrame, out: str) -> StoredTable:
     """Store the unusable files and the over-long records, each with its reason."""
-    unusable = files.where(F.col("file_status") != "ok").withColumn("reason", F.col("file_status"))
+    unusable = _once_each(files).where(F.col("file_status") != "ok").withColumn("reason", F.col("file_status"))
     too_long = _usable_records(files).where("too_long").withColumn("reason", F.lit("too_many_cells"))
     rejects = stack(
         [
@@ -145,13 +147,13 @@ def clean_files(
 
 def missing_per_market(files: DataFrame) -> DataFrame:
     """Per market, the cleaned rows without a price or title. Warns of files that lack either column."""
-    lacking = files.where(~(_has_column("product_price") & _has_column("product_title")))
+    lacking = _once_each(files).where(~(_has_column("product_price") & _has_column("product_title")))
     log_rows("Files without a price or title column", _name_files(lacking), logging.WARNING)
 
     no_price, no_title = F.col("price_missing"), F.col("title_missing")
     rows = clean_records(files).select("market", "price_missing", F.isnull("product_title").alias("title_missing"))
     return (
-        stack([rows, files.select("market", "file_status")])
+        stack([rows, _once_each(files).select("market", "file_status")])
         .groupBy("market")
         .agg(
             F.count(no_price).alias("row_count"),

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and sessions for tables whose names differ only in case."""
+"""The Spark session that the command line uses, and side sessions for steps that need settings of their own."""
 
 import uuid
 from collections.abc import Mapping
@@ -29,15 +29,19 @@ def build_session(name: str = "shelfgap", overrides: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
-def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A session like this one in which ``Title`` and ``title`` are two columns. The given one isn't changed."""
-    if _is_case_sensitive(spark):
-        return spark
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings. The given one, which other threads may be using, isn't changed."""
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set(CASE_SETTING, True)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like this one in which ``Title`` and ``title`` are two columns."""
+    return spark if _is_case_sensitive(spark) else with_settings(spark, {CASE_SETTING: "true"})
+
+
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows as a DataFrame of another session of the application."""
     if rows.sparkSession is spark:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # All repetitions are possessive, so matching takes linear time and no stack however long a cell is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)"
+NEXT_RECORD = rf"(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"(?:\A\x{{FEFF}})?+{NEXT_RECORD}"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 

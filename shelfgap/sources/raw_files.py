@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.times import from_epoch_seconds
+from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.ordered import number_in_order
+from shelfgap.sources.csv_pieces import read_pieces
 from shelfgap.sources.filesystem import files_spark_skips, qualified, require
 from shelfgap.sources.tables import read_parquet
+from shelfgap.workspace import task_count
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -52,15 +55,19 @@ def read_dumps(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_extracts(spark: SparkSession, location: str) -> DataFrame:
-    """CSV extracts as ``(file_id, file_path, market, body)``.
+    """CSV extracts as ``(file_id, file_path, market, body, records_before)``.
 
-    In a folder, a file's market is what its name holds before the first underscore.
+    In a folder, a file's market is what its name holds before the first underscore, and a large file comes as
+    several rows, each with the header and the records after ``records_before``.
     """
     if _is_bundle(location):
-        return read_parquet(spark, location)
-    files = number_in_order(_all_files(spark, location), ["path"], "file_id")
-    market = F.substring_index(_file_name(), "_", 1)
-    return files.select("file_id", F.col("path").alias("file_path"), market.alias("market"), "body")
+        return read_parquet(spark, location).withColumn("records_before", F.lit(0))
+    skipped = _skipped_files(spark, require(spark, location)).select("path", F.lit(0).alias("records_before"), "body")
+    pieces = read_pieces(spark, location).unionByName(skipped)
+    ids = number_in_order(pieces.where(F.col("records_before") == 0).select("path"), ["path"], "file_id")
+    files = join_lookup(pieces, ids, ["path"]).withColumn("market", F.substring_index(_file_name(), "_", 1))
+    files = files.select("file_id", F.col("path").alias("file_path"), "market", "body", "records_before")
+    return files.repartition(task_count(spark), "file_id", "records_before")
 
 
 def _is_bundle(location: str) -> bool:

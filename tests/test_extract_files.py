@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfgap.functions.lexicon import CURRENCY_MARKS, NULL_MARKERS
 from shelfgap.plans.cleaning import extract_files
@@ -14,6 +15,8 @@ from shelfgap.plans.cleaning.extract_files import RECORD_COLUMNS
 from shelfgap.plans.cleaning.rules import NON_DEVICE_COLUMNS, PRICE_COLUMNS, SEARCH_COLUMNS
 from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison
 from shelfgap.plans.pricing.sql import EXTRACTS_TO_COMPARISON
+from shelfgap.sources.csv_pieces import PIECE_BYTES, cut_pieces
+from shelfgap.sources.raw_files import read_extracts
 from shelfgap.sources.stored import StoredTable
 from tests.builders import exported_rows, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -209,3 +212,24 @@ def test_market_and_layout_can_be_stated(spark, tmp_path):
     folder = write_files(tmp_path / "in", [("part-0.csv", "price,productId\n$7,1\n")])
     cleaned = extract_files.clean_files(spark, folder, str(tmp_path), market="US", layout="devices")
     assert cleaned.select("market", "asin", "product_price").collect() == [("US", "1", 7.0)]
+
+
+def test_the_pieces_of_any_file_hold_its_records(files):
+    for file in files:
+        content, records = file["body"].encode(), []
+        lines = file["body"].removeprefix("\ufeff").removesuffix("\n").encode().split(b"\n")
+        for before, body in cut_pieces(lines, len(content), piece_bytes=8):
+            header, *own = read_csv(body.decode()) or [None]
+            assert before == len(records)
+            records += own
+        assert [header, *records] == (read_csv(file["body"]) or [None])
+
+
+def test_a_large_extract_is_never_one_value(spark, tmp_path):
+    records = "".join(f'P{number},{number},"two\nlines"\r\n' for number in range(1, 150_001))
+    folder = write_files(tmp_path / "in", [("US_a b+c.csv", f"asin,product_price,product_title\r\n{records}")])
+    pieces = read_extracts(spark, folder)
+    [(path, longest)] = pieces.groupBy("file_path").agg(F.max(F.length("body"))).collect()
+    assert path.endswith("/US_a b+c.csv") and longest < 2 * PIECE_BYTES < len(records)
+    read = extract_files.read_records(extract_files.split_files(pieces))
+    assert read.where("record_no = product_price AND product_title = 'two\nlines'").count() == 150_000

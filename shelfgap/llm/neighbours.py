@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfgap.llm.corpus import pick
 from shelfgap.llm.dimension_scan import Rotation, Vectors, scan
 from shelfgap.llm.ragged import Ragged, list_array_of, matrix_of
-from shelfgap.llm.tasks import Batches, map_partitions
+from shelfgap.llm.tasks import Batches, in_slices, map_partitions
 from shelfgap.operators.dedupe import first_per_key, top_per_key
 from shelfgap.workspace import materialize
 
@@ -31,6 +31,8 @@ MEASURED_QUERIES = 256
 # Indexed vectors and queries that meet in one tile, on average.
 TILE_VECTORS = 2048
 TILE_QUERIES = 2048
+# Vectors that are compared with all centroids at once.
+ROUTED_VECTORS = 512
 
 _HITS_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -62,7 +64,7 @@ def build_vector_index(
     centroids = _spherical_kmeans(rotation.directions(sample if len(sample) else np.ones((1, dimensions))), lists)
 
     def assign(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches, ROUTED_VECTORS):
             directions = rotation.directions(matrix_of(batch["embedding"]))
             nearest = pa.array((directions @ centroids.T).argmax(axis=1))
             yield batch.append_column("direction", list_array_of(directions)).append_column("list_id", nearest)
@@ -160,7 +162,7 @@ def _route(index: VectorIndex, queries: DataFrame, probes: int, k: int) -> DataF
     rotation, centroids, sizes = index.rotation, index.centroids, index.list_sizes
 
     def route(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches, ROUTED_VECTORS):
             order, place = _list_order(rotation, centroids, matrix_of(batch["embedding"])), np.arange(len(sizes))
             is_near = (sizes[order].cumsum(axis=1) - sizes[order] <= k) | (place < math.isqrt(probes) // 2)
             for name, chosen in (("near", is_near), ("far", ~is_near & (place < probes))):

@@ -51,6 +51,11 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
         start = stop
 
 
+def in_slices(batches: Batches, rows: int) -> Batches:
+    """Re-cut batches so that none has more than so many rows."""
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Re-cut batches that are sorted by ``key``, so that the rows of a key come in one batch."""
     waiting: list[pa.RecordBatch] = []

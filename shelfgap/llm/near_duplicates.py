@@ -81,6 +81,7 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bl
         members.groupBy(*TEXT_KEY, "n_shingles", "load")
         .agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
         .join(keyed_texts(docs), TEXT_KEY)
+        .dropDuplicates(TEXT_KEY)
     )
     members = members.select("*", F.inline("hubs")).drop("hubs")
 

@@ -17,6 +17,7 @@ from shelfgap.llm.linear_grouping import assign_bins
 from shelfgap.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shelfgap.llm.tasks import map_groups, map_texts
 from shelfgap.llm.tokenizing import quick_ids, share_tokenizer, worker_encoder
+from shelfgap.operators.columns import column
 from shelfgap.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -65,9 +66,12 @@ def place_pieces(
     the placement depends on them alone, not on how the rows were partitioned. Repeated rows each get a place.
     ``groups`` is the number of sizes that pieces longer than ``small_share`` of a sequence are rounded to.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
+    # Until the pieces are placed, the offset numbers the copies of a row, which deals them into different shards.
+    copies = pieces.groupBy(*map(column, names)).agg(F.count("*").alias("offset"))
+    numbered = materialize(copies.withColumn("offset", F.explode(F.sequence(F.lit(1), "offset"))))
+    shards = max(1, math.ceil(numbered.count() / shard_pieces))
 
     def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in names])
@@ -85,7 +89,7 @@ def place_pieces(
         )
 
     # A shard goes by the id of its first sequence.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.struct("*")), F.lit(shards)))
+    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64(F.struct("*")), F.lit(shards)))
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return map_groups(dealt, ["sequence_id"], place, schema)
 

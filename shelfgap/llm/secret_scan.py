@@ -87,7 +87,7 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, reach: int = REACH)
 
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
-    parts = materialize(keyed_texts(docs).select(*TEXT_KEY, F.inline(_scoped_parts(F.col("text")))))
+    parts = materialize(keyed_texts(docs).select(*TEXT_KEY, F.inline(_scoped_parts(F.col("text")))).distinct())
     reported = parts.where(~F.col("is_weak")).unionByName(_linked(parts, reach))
     in_order = F.sort_array(F.collect_set(F.struct("start", "kind_no", "end", "is_weak")))
     names = F.lit([kind.name for kind in KINDS])

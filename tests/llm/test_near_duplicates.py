@@ -66,7 +66,8 @@ def test_split_neighbourhoods_chains_and_odd_rows_equal_brute_force(spark):
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, counted(0, 100)), (2, counted(1, 100)), (4, counted(50, 150)), *ODD_ROWS]
     docs = documents(spark, rows)
-    expected = {doc_id: text for doc_id, text in reversed(rows[1:]) if doc_id is not None}
+    least_last = sorted(rows[1:], key=lambda row: row[1] or "", reverse=True)
+    expected = {doc_id: text for doc_id, text in least_last if doc_id is not None}
     assert_documents(drop_near_duplicates(docs), docs, expected.items())
 
 

@@ -77,7 +77,7 @@ class Paths:
     """Queries (``probes``) and indexed sets (``holders``) on paths of one length.
 
     A row's ``path`` is a hash of the path's tokens and ``matched`` their weight. It has ``passed`` so many of its
-    common tokens, and ``reach`` is the most that it can share with a partner on this path.
+    common tokens, ``bits_ahead`` is a bitmap of the others, and ``reach`` is the most that it can share on this path.
     """
 
     probes: DataFrame
@@ -135,7 +135,9 @@ class Paths:
     def _meet(self, probes: DataFrame, keys: list[str]) -> DataFrame:
         # Every bit that only one side has stands for a unit of weight that the two don't share.
         unshared = " + ".join(f"bit_count({word} ^ partner_{word})" for word in BITMAP)
-        most = F.expr(f"least(reach, partner_reach, shiftright(common_size + partner_common_size - ({unshared}), 1))")
+        overall = f"shiftright(common_size + partner_common_size - ({unshared}), 1)"
+        on_path = "shiftright(reach + partner_reach - bit_count(bits_ahead ^ partner_bits_ahead), 1)"
+        most = F.expr(f"least(reach, partner_reach, {overall}, {on_path})")
         return join_lookup(probes, as_partners(self.holders, "path"), keys).where(_score(most) >= F.col("floor"))
 
 
@@ -155,13 +157,15 @@ def _leading_terms(sets: DataFrame) -> DataFrame:
 
 def _next_steps(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     passed, count, code = F.col("passed"), F.size("codes"), F.expr("element_at(codes, passed)")
-    rest = vocabulary.weigh(F.slice("codes", passed + 1, count)) if vocabulary.weighted else count - passed
+    ahead = "slice(codes, passed + 1, size(codes))"
+    rest = vocabulary.weigh(F.expr(ahead)) if vocabulary.weighted else count - passed
     return (
         rows.where(passed < count)
         .withColumn("passed", F.explode(F.sequence(passed + 1, count)))
         .withColumns({"path": F.xxhash64("path", code), "matched": F.col("matched") + code.bitwiseAND(MAX_WEIGHT)})
         .withColumn("reach", F.col("matched") + rest)
         .where(F.col("reach") / F.col("size") >= F.col("floor"))
+        .withColumn("bits_ahead", F.expr(f"aggregate({ahead}, 0L, (bits, code) -> bits | 1L << int(code >>> 58))"))
     )
 
 

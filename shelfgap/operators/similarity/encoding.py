@@ -26,7 +26,7 @@ class Tuning:
     """
 
     rare_holders: int = 32
-    direct_rows: int = 1024
+    direct_rows: int = 4096
 
 
 def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:

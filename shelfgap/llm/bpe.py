@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding from a tokenizer file, with the merges done on a segment tree.
+"""Byte-pair encoding and decoding from a tokenizer file, with the merges done on segment trees (``merge_tree``).
 
 The file's own normalizer and splitter prepare the words; merging and decoding happen here. No rows are shuffled.
 """
@@ -7,27 +7,16 @@ import json
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfgap.llm.corpus import pick, texts
+from shelfgap.llm.merge_tree import Merges
 from shelfgap.llm.ragged import Ragged
 from shelfgap.llm.tasks import Batches, map_partitions, map_texts
-from shelfgap.llm.tokenizing import (
-    CACHED_LENGTH,
-    byte_alphabet,
-    load_tokenizer,
-    merge_pairs,
-    share_tokenizer,
-    worker_encoder,
-)
-
-# A pair of token ids, and the rank and resulting id of their merge.
-Merges = dict[tuple[int, int], tuple[int, int]]
-
-CACHED_WORDS = 1 << 17
-_NO_MERGE = 1 << 62
+from shelfgap.llm.tokenizing import byte_alphabet, load_tokenizer, merge_pairs, share_tokenizer, worker_encoder
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -63,76 +52,41 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_partitions(rows, decode, "doc_id long, text string")
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Merge the leftmost pair of lowest rank until no pair can be merged, in n log n steps.
-
-    Leaf ``i`` of the tree holds ``rank * leaves + i`` for the pair that starts at symbol ``i``, and each inner node
-    the least of its children, so the root names the next merge. A merge changes three leaves.
-    """
-    symbols, count = list(symbols), len(symbols)
-    leaves = 1 << max(count - 1, 0).bit_length()
-    before, after = list(range(-1, count)), list(range(1, count + 1))
-
-    def priority(at: int) -> int:
-        merge = merges.get((symbols[at], symbols[after[at]])) if after[at] < count else None
-        return merge[0] * leaves + at if merge else _NO_MERGE
-
-    def update(at: int, least: int) -> None:
-        node = leaves + at
-        while node and tree[node] != least:
-            tree[node] = least
-            least = min(least, tree[node ^ 1])
-            node >>= 1
-
-    tree = [_NO_MERGE] * (2 * leaves)
-    tree[leaves : leaves + count] = map(priority, range(count))
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != _NO_MERGE:
-        left = tree[1] % leaves
-        right = after[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
-        after[left] = after[right]
-        before[after[right]] = left
-        update(right, _NO_MERGE)
-        update(left, priority(left))
-        if left:
-            update(before[left], priority(before[left]))
-    return [symbol for symbol in symbols if symbol is not None]
-
-
 class BytePairEncoder:
-    """Turns a text into token ids as the tokenizers library would."""
+    """Turns texts into token ids as the tokenizers library would."""
 
     def __init__(self, definition: str):
         model, library = _supported_model(definition), load_tokenizer(definition)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.ids: dict[str, int] = model["vocab"]
-        self.word_end = model.get("end_of_word_suffix") or ""
-        self.merges: Merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
-            for rank, (left, right) in enumerate(merge_pairs(model))
-        }
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in merge_pairs(model)])
+        # The id of each code point inside a word and at its end; -1 for those that the vocabulary lacks.
+        letters = map(chr, range(max(ord(token[0]) for token in ids) + 2))
+        self.letter_ids = np.array([(ids.get(letter, -1), ids.get(letter + word_end, -1)) for letter in letters])
         self.added = {token.content: number for number, token in library.get_added_tokens_decoder().items()}
         longest_first = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         self.added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self.cached_word = lru_cache(CACHED_WORDS)(self.encode_word)
-
-    def __call__(self, text: str) -> list[int]:
-        ids = []
-        for place, part in enumerate(self.added_pattern.split(text)):
-            if place % 2:
-                ids.append(self.added[part])
-                continue
-            normalized = self.normalizer.normalize_str(part) if self.normalizer else part
-            for word, _ in self.splitter.pre_tokenize_str(normalized):
-                ids += self.cached_word(word) if len(word) <= CACHED_LENGTH else self.encode_word(word)
-        return ids
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        letters = [*word[:-1], word[-1] + self.word_end]
-        return tuple(merge_symbols([self.ids[letter] for letter in letters if letter in self.ids], self.merges))
+
+    def __call__(self, chunks: list[str]) -> Ragged:
+        words, firsts, added = [], [0], {}
+        for chunk in chunks:
+            for place, part in enumerate(self.added_pattern.split(chunk)):
+                if place % 2:
+                    # An added token stands among the words as one of a single symbol.
+                    added[len(words)] = self.added[part]
+                    words.append(part[0])
+                else:
+                    normalized = self.normalizer.normalize_str(part) if self.normalizer else part
+                    words += [word for word, _ in self.splitter.pre_tokenize_str(normalized)]
+            firsts.append(len(words))
+
+        letters = Ragged.of_lengths(np.frombuffer("".join(words).encode("utf-32-le"), "<i4"), [*map(len, words)])
+        is_last = np.zeros(len(letters.values), int)
+        is_last[letters.offsets[1:] - 1] = 1
+        symbols = self.letter_ids[np.minimum(letters.values, len(self.letter_ids) - 1), is_last]
+        symbols[letters.offsets[list(added)]] = list(added.values())
+        tokens = self.merges.apply(Ragged(symbols, letters.offsets).where(symbols >= 0))
+        return Ragged(tokens.values, tokens.offsets[firsts])
 
 
 class Decoder:

@@ -16,7 +16,7 @@ from shelfgap.llm.corpus import texts
 from shelfgap.llm.linear_grouping import assign_bins
 from shelfgap.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shelfgap.llm.tasks import map_groups, map_texts
-from shelfgap.llm.tokenizing import quick_ids, share_tokenizer, worker_encoder
+from shelfgap.llm.tokenizing import library_ids, share_tokenizer, worker_encoder
 from shelfgap.operators.columns import column
 from shelfgap.workspace import materialize
 
@@ -36,7 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        tokens = worker_encoder(quick_ids, definition.value).encode(batch["text"])
+        tokens = worker_encoder(library_ids, definition.value).encode(batch["text"])
         counts = tokens.lengths // capacity + 1
         piece = ranges(np.zeros_like(counts), counts)
         end = np.repeat(tokens.lengths % capacity + 1, counts) + piece * capacity

@@ -18,7 +18,14 @@ from shelfgap.llm.corpus import pick, text_or_empty, texts
 from shelfgap.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shelfgap.llm.spans import laid_out, lengths_of, let, span
 from shelfgap.llm.tasks import map_texts
-from shelfgap.llm.tokenizing import ChunkEncoder, cut_chunks, load_tokenizer, share_tokenizer, worker_encoder
+from shelfgap.llm.tokenizing import (
+    ChunkEncoder,
+    cut_chunks,
+    load_tokenizer,
+    one_by_one,
+    share_tokenizer,
+    worker_encoder,
+)
 
 Rule = Literal["largest_overlap", "first", "last"]
 
@@ -100,7 +107,11 @@ def _sections_of(parts: Column, gap: int) -> Column:
 
 def _library_offsets(definition: str) -> ChunkEncoder:
     tokenizer = load_tokenizer(definition)
-    return lambda chunk: [at for pair in tokenizer.encode(chunk, add_special_tokens=False).offsets for at in pair]
+
+    def bounds(chunk: str) -> list[int]:
+        return [at for pair in tokenizer.encode(chunk, add_special_tokens=False).offsets for at in pair]
+
+    return one_by_one(bounds)
 
 
 def _token_spans(batch_texts: pa.Array, definition: str) -> tuple[Spans, np.ndarray, np.ndarray]:

@@ -7,14 +7,14 @@ tokens, put end to end, are exactly those of the whole text, and most chunks are
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -36,7 +36,8 @@ WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x202
 _WIDE_SPACE_CODES = [int.from_bytes(chr(space).encode()) for space in WIDE_SPACES]
 _PROBE_CHUNKS = ["It's", " 2", "  cut,", "\n\nright.", "\n", ""]
 
-ChunkEncoder = Callable[[str], Iterable[int]]
+# Gives a list of 32-bit numbers, such as token ids, for each chunk.
+ChunkEncoder = Callable[[list[str]], Ragged]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -58,33 +59,37 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file, which is as large as its vocabulary, to the executors. They needn't have the file."""
     definition = Path(path).read_text(encoding="utf-8")
-    encode = library_ids(definition)
+    encode = _library_ids(definition)
     if [token for chunk in _PROBE_CHUNKS for token in encode(chunk)] != encode("".join(_PROBE_CHUNKS)):
         raise ValueError(f"The tokens of {path} reach across the ends of words, which isn't supported.")
     return spark.sparkContext.broadcast(definition)
 
 
-def library_ids(definition: str) -> ChunkEncoder:
-    """Encode with the tokenizers library, adding no special tokens."""
-    tokenizer = load_tokenizer(definition)
-    return lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids
+def one_by_one(encode: Callable[[str], list[int]]) -> ChunkEncoder:
+    """An encoder that calls a function for each chunk."""
 
+    def encode_all(chunks: list[str]) -> Ragged:
+        lists = pa.array(map(encode, chunks), pa.list_(pa.int32()))
+        return Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
 
-def quick_ids(definition: str) -> ChunkEncoder:
-    """Like ``library_ids``, but a plain byte-level vocabulary goes through tiktoken, which is three times as fast.
+    return encode_all
+
+
+def library_ids(definition: str) -> ChunkEncoder:
+    """The ids of the tokenizers library. A plain byte-level vocabulary goes through tiktoken, which is faster.
 
     That applies only to short Latin chunks without special tokens, where the libraries' Unicode tables agree.
     """
-    parts, by_library = json.loads(definition), library_ids(definition)
+    parts, by_library = json.loads(definition), _library_ids(definition)
     if not _is_plain_byte_level(parts):
-        return by_library
+        return one_by_one(by_library)
     alphabet, added = byte_alphabet(), [token["content"] for token in parts["added_tokens"]]
     vocabulary = parts["model"]["vocab"]
     ranks = {bytes(map(alphabet.get, text)): rank for text, rank in vocabulary.items() if text not in added}
     by_ranks = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
     no_added = "".join(f"(?!.*{re.escape(text)})" for text in added)
     is_plain = re.compile(rf"(?s){no_added}[\n -~\xa1-\u024f]{{,{CACHED_LENGTH}}}").fullmatch
-    return lambda chunk: by_ranks.encode_ordinary(chunk) if is_plain(chunk) else by_library(chunk)
+    return one_by_one(lambda chunk: by_ranks.encode_ordinary(chunk) if is_plain(chunk) else by_library(chunk))
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -99,6 +104,11 @@ def merge_pairs(model: dict) -> list[list[str]]:
     return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
 
 
+def _library_ids(definition: str) -> Callable[[str], list[int]]:
+    tokenizer = load_tokenizer(definition)
+    return lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids
+
+
 def _is_plain_byte_level(parts: dict) -> bool:
     model, splitter = parts["model"], parts["pre_tokenizer"] or {}
     has_options = any(value for name, value in model.items() if name not in ("type", "vocab", "merges"))
@@ -136,25 +146,21 @@ def cut_chunks(texts: pa.Array) -> Chunks:
     return Chunks(codes, encoded.dictionary.view(pa.string()))
 
 
-class CachedEncoder(dict):
-    """Maps a chunk to the 32-bit numbers that an encoder gives for it, remembering a bounded number of chunks."""
-
-    def __init__(self, encode_chunk: ChunkEncoder):
-        super().__init__()
-        self.encode_chunk, self.misses = encode_chunk, 0
+class CachedEncoder:
+    """An encoder with a ``memory`` of a bounded number of chunks."""
 
-    def __missing__(self, chunk: str) -> bytes:
-        packed = array("i", self.encode_chunk(chunk)).tobytes()
-        self.misses += 1
-        if self.misses % MISSES_PER_RESET == 0:
-            self.clear()
-        if len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
-            self[chunk] = packed
-        return packed
+    def __init__(self, encode_chunks: ChunkEncoder):
+        self.encode_chunks, self.misses = encode_chunks, 0
+        self.memory: dict[str, bytes] = {}
 
     def each(self, chunks: pa.StringArray) -> Ragged:
         """The numbers of each chunk."""
-        packed = Ragged.of_bytes(pa.array(map(self.__getitem__, chunks.to_numpy(zero_copy_only=False)), pa.binary()))
+        strings = chunks.to_numpy(zero_copy_only=False)
+        known = pa.array(map(self.memory.get, strings), pa.binary())
+        missing = strings[known.is_null().to_numpy(zero_copy_only=False)].tolist()
+        encoded = self.encode_chunks(missing).to_binary_array()
+        self._remember(missing, encoded)
+        packed = Ragged.of_bytes(pc.replace_with_mask(known, known.is_null(), encoded))
         return Ragged(packed.values.view(np.int32), packed.offsets // 4)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -163,6 +169,13 @@ class CachedEncoder(dict):
         per_chunk = self.each(chunks.distinct).take(chunks.codes.values)
         return Ragged(per_chunk.values, per_chunk.offsets[chunks.codes.offsets])
 
+    def _remember(self, chunks: list[str], encoded: pa.BinaryArray) -> None:
+        self.misses += len(chunks)
+        if self.misses >= MISSES_PER_RESET:
+            self.memory, self.misses = {}, 0
+        fitting = encoded[: CACHED_CHUNKS - len(self.memory)].to_numpy(zero_copy_only=False)
+        self.memory.update((chunk, packed) for chunk, packed in zip(chunks, fitting) if len(chunk) <= CACHED_LENGTH)
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(make: Callable[[str], ChunkEncoder], definition: str) -> CachedEncoder:

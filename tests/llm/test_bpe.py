@@ -1,13 +1,17 @@
 import json
 import random
+from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from shelfgap.llm import queries, tokenizing
-from shelfgap.llm.bpe import decode_documents, encode_documents, merge_symbols
+from shelfgap.llm.bpe import decode_documents, encode_documents
+from shelfgap.llm.merge_tree import Merges
+from shelfgap.llm.ragged import Ragged
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, named, prose, sha256
 
@@ -19,27 +23,30 @@ def awkward_texts(count):
     return ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(count)]
 
 
-def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_pair():
+@pytest.mark.parametrize("word_count", [5, 300], ids=["word by word", "as a forest"])
+def test_the_trees_merge_like_a_scan_for_the_leftmost_lowest_pair(word_count):
     rng = random.Random(4)
-    for _ in range(300):
+    for _ in range(60):
         pairs = rng.sample([(left, right) for left in range(5) for right in range(5)], 12)
         merges = {pair: (rank, rng.randrange(5)) for rank, pair in enumerate(pairs)}
-        given = rng.choices(range(5), k=rng.randint(0, 40))
-        expected = list(given)
-        while found := [(merges[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in merges]:
-            (_, merged), at = min(found)
-            expected[at : at + 2] = [merged]
-        assert merge_symbols(given, merges) == expected
+        words = [rng.choices(range(5), k=rng.randint(0, rng.choice([4, 40]))) for _ in range(word_count)]
+        given = Ragged.of_lengths(np.concatenate(words), [*map(len, words)])
+        for word in words:
+            while found := [(merges[pair], at) for at, pair in enumerate(zip(word, word[1:])) if pair in merges]:
+                (_, merged), at = min(found)
+                word[at : at + 2] = [merged]
+        tokens = Merges([(*pair, merged) for pair, (_, merged) in merges.items()]).apply(given)
+        assert [word.tolist() for word in tokens.rows()] == words
 
 
 def test_encoding_by_chunks_equals_encoding_whole_texts_while_the_memory_overflows(byte_tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_CHUNKS", 50)
     monkeypatch.setattr(tokenizing, "MISSES_PER_RESET", 400)
     texts, library = awkward_texts(3000), Tokenizer.from_file(byte_tokenizer)
-    encoder = tokenizing.CachedEncoder(tokenizing.quick_ids(Path(byte_tokenizer).read_text()))
-    actual = [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()]
+    encoder = tokenizing.CachedEncoder(tokenizing.library_ids(Path(byte_tokenizer).read_text()))
+    actual = [ids.tolist() for some in batched(texts, 20) for ids in encoder.encode(pa.array(some)).rows()]
     assert actual == [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert len(encoder) <= 50
+    assert len(encoder.memory) <= 50
 
 
 @pytest.mark.parametrize("fixture", ["word_tokenizer", "byte_tokenizer"])

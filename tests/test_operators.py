@@ -70,7 +70,7 @@ def test_column_names(spark):
     assert normalize_names(spark.range(1).toDF(" Product_Title ")).columns == ["product_title"]
     with pytest.raises(ValueError, match="clash"):
         normalize_names(spark.range(1).select("id", F.col("id").alias("ID ")))
-    assert storable_names(["a", "A", "b", ""], taken=["B"]) == {"a": "a", "A": "A_2", "b": "b_2", "": "_2"}
+    assert list(storable_names(["a", "A", "b", "b_", ""], taken=["b"]).values()) == ["a", "A", "b__", "b_", "_"]
 
 
 @pytest.mark.usefixtures("many_partitions")

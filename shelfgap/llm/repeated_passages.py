@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ PASSAGE_BYTES = 400
 SORTED_RUNS = 16_384
 
 _KEY_SCHEMA = "doc_id long, text_hash long"
-_CONTEXT_SCHEMA = f"{_KEY_SCHEMA}, gram long, start long, lead long, context binary"
+_CONTEXT_SCHEMA = f"{_KEY_SCHEMA}, gram long, start long, lead long, context binary, end long"
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, sorted_runs: int = SORTED_RUNS) -> DataFrame:
@@ -63,7 +64,7 @@ def _repeated_spans(texts: DataFrame, length: int, sorted_runs: int) -> DataFram
     while not runs.where(F.col("parts") > 1).isEmpty():
         outcome = materialize(_compare(contexts, length, gram))
         found.append(outcome.where(F.isnotnull("end")))
-        runs = contexts = _with_parts(outcome.where(F.isnull("end")).drop("end"), sorted_runs)
+        runs = contexts = _with_parts(outcome.where(F.isnull("end")), sorted_runs)
         gram += _growth(length, gram)
     found.append(_compare(contexts, length, gram))
     return stack(spans.select(*TEXT_KEY, "start", "end") for spans in found)
@@ -92,15 +93,22 @@ def _anchor(batch: pa.RecordBatch, length: int) -> dict:
 
 
 def _fetch(batch: pa.RecordBatch, length: int) -> dict:
-    """A row for each run, with the bytes of all its windows as ``context``."""
+    """A row for each run, with the bytes of all its windows as ``context``.
+
+    Runs with equal bytes are repeats as they stand. They get their ``end``, and only one of them sends its bytes on.
+    """
     texts, runs, owners = Ragged.of_bytes(batch["text"]), batch["runs"].flatten(), _owners(batch["runs"])
     start, windows, lead = (runs.field(name).to_numpy().astype(np.int64) for name in ("start", "windows", "lead"))
+    sizes = windows + length - 1
+    contexts = _excerpts(texts.values, texts.offsets[owners] + start, sizes)
+    kinds = contexts.dictionary_encode().indices.to_numpy()
     return {
         **{name: batch[name].take(owners) for name in TEXT_KEY},
         "gram": runs.field("gram"),
         "start": start,
         "lead": lead,
-        "context": _excerpts(texts.values, texts.offsets[owners] + start, windows + length - 1),
+        "context": pc.if_else(run_starts(np.maximum.accumulate(kinds)), contexts, None),
+        "end": pa.array(start + sizes, mask=np.bincount(kinds)[kinds] == 1),
         "parts": runs.field("parts"),
     }
 
@@ -110,6 +118,10 @@ def _compare(contexts: DataFrame, length: int, gram: int) -> DataFrame:
 
     def compare_cells(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "cell"):
+            settled = batch.filter(batch["end"].is_valid())
+            yield _outcome(settled, np.arange(len(settled)), 0, end=settled["end"])
+            if not len(batch := batch.filter(batch["context"].is_valid())):
+                continue
             contexts, lead = Ragged.of_bytes(batch["context"]), batch["lead"].to_numpy()
             is_repeated, is_witness = _equal_windows(contexts, lead, batch["cell"].to_numpy(), length)
             rows, first, count = _marked_windows(is_repeated, lead)
@@ -126,8 +138,9 @@ def _compare(contexts: DataFrame, length: int, gram: int) -> DataFrame:
                 yield _outcome(batch, rows, first, gram=grams, lead=lead[rows] - back - first, context=shorter)
 
     part = F.pmod(F.xxhash64(*TEXT_KEY, "start", "parts"), "parts")
-    cells = contexts.withColumn("cell", F.xxhash64("gram", part)).repartition("cell").sortWithinPartitions("cell")
-    return map_partitions(cells, compare_cells, f"{_CONTEXT_SCHEMA}, end long")
+    cell = F.when(F.isnull("context"), F.xxhash64(*TEXT_KEY)).otherwise(F.xxhash64("gram", part))
+    cells = contexts.withColumn("cell", cell).repartition("cell").sortWithinPartitions("cell")
+    return map_partitions(cells, compare_cells, _CONTEXT_SCHEMA)
 
 
 def _equal_windows(contexts: Ragged, lead: np.ndarray, cells: np.ndarray, length: int) -> np.ndarray:
@@ -156,7 +169,7 @@ def _marked_windows(marks: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np
     return rows, lead[rows] - farthest, farthest - nearest + 1
 
 
-def _outcome(batch: pa.RecordBatch, rows: np.ndarray, first: np.ndarray, **filled) -> pa.RecordBatch:
+def _outcome(batch: pa.RecordBatch, rows: np.ndarray, first: np.ndarray | int, **filled) -> pa.RecordBatch:
     nulls = pa.nulls(len(rows), pa.int64())
     columns = {
         **{name: batch[name].take(rows) for name in TEXT_KEY},

@@ -6,7 +6,8 @@ operation. With the k-th best score so far as the threshold, a window takes thre
 1. Pivoting. The long lists whose maxima add up to only a part of the threshold lag behind, unread. A document on
    the other lists is a pivot if its score there, plus those maxima, reaches the threshold.
 2. Block-max test. A pivot stays if it still does so with the maxima of just the blocks that it lies in.
-3. Deep move. The lagging lists skip to the remaining pivots, whose full scores then raise the threshold.
+3. Deep move. The lagging lists skip to the remaining pivots, whose full scores then raise the threshold. The most
+   promising go first, so that the others face the block-max test with the raised threshold.
 
 Impacts are whole numbers, so sums are exact in any order, and pruning can't change a result or a tie.
 """
@@ -23,6 +24,8 @@ WINDOW_GROWTH = 64
 LONG_LIST_SHARE = 1 / 8
 # The part of the threshold that lagging lists may account for. More skips more postings but makes more pivots.
 LAGGING_SHARE = 0.7
+# The pivots that go first, as a multiple of k.
+PROMISING = 3
 
 
 class ShardSearcher:
@@ -60,16 +63,18 @@ class ShardSearcher:
             pivots = np.flatnonzero(partial >= threshold - lag_bounds[lagging])
 
             block_bounds = self.block_maxima[long_rows[:lagging]].sum(axis=0)
-            pivots = pivots[partial[pivots] + block_bounds[pivots // BLOCK_DOCUMENTS] >= threshold]
-
-            full = partial[pivots] + self.dense[long_rows[:lagging, None], pivots].sum(axis=0)
-            self.fully_scored += len(pivots)
-            enters = full >= threshold
-            ids, scores = np.append(ids, self.doc_ids[pivots[enters]]), np.append(scores, full[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                threshold = scores[-1]
+            bounds = partial[pivots] + block_bounds[pivots // BLOCK_DOCUMENTS]
+
+            by_promise = np.argsort(-bounds)
+            for turn in (by_promise[: PROMISING * k], by_promise[PROMISING * k :]):
+                docs = pivots[turn[bounds[turn] >= threshold]]
+                full = partial[docs] + self.dense[long_rows[:lagging, None], docs].sum(axis=0)
+                self.fully_scored += len(docs)
+                ids, scores = np.append(ids, self.doc_ids[docs]), np.append(scores, full)
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                if len(best) == k:
+                    threshold = scores[-1]
         return ids, scores
 
     def _accumulate(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

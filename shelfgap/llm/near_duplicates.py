@@ -22,12 +22,16 @@ from shelfgap.llm.tasks import map_groups, map_texts
 from shelfgap.operators.components import connected_components
 from shelfgap.operators.dedupe import first_per_key
 from shelfgap.operators.joins import join_lookup
+from shelfgap.session import moved_to, with_settings
 from shelfgap.workspace import materialize
 
 # What a block holds at most on average, unless a single document is larger.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
 
+# Each step is checkpointed, so its shuffle files can go at once instead of at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
@@ -38,8 +42,10 @@ def near_duplicate_groups(
     shingle; one without words, or null, has none and stays alone. ``component_id`` is the least ``doc_id`` that
     chains of links reach, and that document is ``kept``. Rows that share a ``doc_id`` share its links.
     """
-    sketches = materialize(_sketches(keyed_texts(docs), similarity))
-    grouped = sketches.join(_components(docs, sketches, similarity, block_documents), "doc_id", "left")
+    texts = moved_to(with_settings(docs.sparkSession, _FREE_SHUFFLES), keyed_texts(docs))
+    sketches = materialize(_sketches(texts, similarity))
+    components = _components(texts, sketches, similarity, block_documents)
+    grouped = moved_to(docs.sparkSession, sketches.join(components, "doc_id", "left"))
     component = F.coalesce("component_id", "doc_id")
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
@@ -68,7 +74,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, sketch, schema)
 
 
-def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """``doc_id, component_id`` of the documents that have a link."""
     filled = sketches.where(F.col("n_shingles") > 0)
     originals = filled.groupBy("set_digest").agg(F.min("doc_id").alias("other"))
@@ -80,7 +86,7 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity, bl
     members = materialize(
         members.groupBy(*TEXT_KEY, "n_shingles", "load")
         .agg(F.collect_list(F.struct("hub", "blocks")).alias("hubs"))
-        .join(keyed_texts(docs), TEXT_KEY)
+        .join(texts, TEXT_KEY)
         .dropDuplicates(TEXT_KEY)
     )
     members = members.select("*", F.inline("hubs")).drop("hubs")

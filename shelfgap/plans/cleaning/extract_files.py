@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.functions.lexicon import NULL_MARKERS
 from shelfgap.functions.text import null_if_marker, quoted, strip_space
 from shelfgap.operators.columns import compute_once, stack
 from shelfgap.operators.ordered import order_number
@@ -33,6 +34,9 @@ RECORD_COLUMNS = (
 
 # Exports also pass on the columns that cleaning doesn't look at.
 EXPORT_COLUMNS = (*rules.MARKETPLACE_COLUMNS, *rules.SEARCH_ONLY_COLUMNS)
+# So many unknown header names get a column of their own. The cells of all others share one, as a JSON object.
+OWN_COLUMNS = 500
+OTHER_CELLS = "other_cells"
 
 
 def split_files(files: DataFrame, layout: str | None = None) -> DataFrame:
@@ -88,11 +92,20 @@ def _usable_records(files: DataFrame) -> DataFrame:
     return records.withColumns({"record_no": record_no, "too_long": F.size("cells") > F.size("header")})
 
 
-def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """The records of the usable files, with ``columns`` found by name. Absent columns and cells are null."""
+def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, keep_others: bool = False) -> DataFrame:
+    """The records of the usable files, with ``columns`` found by name. Absent columns and cells are null.
+
+    ``keep_others`` adds ``OTHER_CELLS``, a map of the filled cells under all other names.
+    """
     places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    records = _usable_records(files.withColumn("places", places)).where(~F.col("too_long"))
-    records = records.withColumn("texts", F.transform("places", lambda place: unquote(F.get("cells", place))))
+    placed = F.transform("header", lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    other_places = F.map_from_entries(F.filter(placed, lambda entry: ~entry["name"].isin(*columns)))
+    files = files.withColumns({"places": places, "other_places": other_places})
+
+    texts = F.transform("places", lambda place: unquote(F.get("cells", place)))
+    others = F.transform_values("other_places", lambda _, place: unquote(F.get("cells", place)))
+    others = F.map_filter(others, lambda _, text: ~text.isin(*NULL_MARKERS))
+    records = _usable_records(files).where(~F.col("too_long")).withColumns({"texts": texts, OTHER_CELLS: others})
     named = records.selectExpr(
         "file_id",
         "file_path",
@@ -101,6 +114,7 @@ def read_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> D
         "origin",
         *(f"texts[{place}] AS {quoted(name)}" for place, name in enumerate(columns)),
         "array_contains(header, 'product_original_price') AS lists_original_price",
+        *([OTHER_CELLS] if keep_others else []),
     )
     return named.withColumns({name: null_if_marker(name) for name in columns})
 
@@ -118,9 +132,9 @@ def set_aside(files: DataFrame, out: str) -> StoredTable:
     return StoredTable(files.sparkSession, f"{out}/set_aside").replace(rejects)
 
 
-def clean_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+def clean_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, keep_others: bool = False) -> DataFrame:
     """Each file cleaned by itself: its first device record per id, with parsed and flagged prices."""
-    return rules.clean_products(read_records(files, columns), ["file_id"], ["record_no"])
+    return rules.clean_products(read_records(files, columns, keep_others), ["file_id"], ["record_no"])
 
 
 def records_as_sources(files: DataFrame) -> DataFrame:
@@ -134,17 +148,35 @@ def clean_files(
 ) -> DataFrame:
     """Clean a folder or bundle of extracts, export the result, and set aside what can't be read.
 
-    Each file's market and layout (``extra`` or ``devices``) follow from its path unless they are stated.
+    Each file's market and layout (``extra`` or ``devices``) follow from its path unless they are stated. Columns
+    that cleaning doesn't know are passed on under their normalized names.
     """
     files = read_extracts(spark, extracts)
     files = materialize(split_files(files.withColumn("market", F.lit(market)) if market else files, layout))
-    cleaned, _ = in_parallel(
-        spark, lambda: materialize(clean_records(files, EXPORT_COLUMNS)), lambda: set_aside(files, out)
+    cleaned, other_names, _ = in_parallel(
+        spark,
+        lambda: materialize(clean_records(files, EXPORT_COLUMNS, keep_others=True)),
+        lambda: _commonest_other_names(files),
+        lambda: set_aside(files, out),
     )
+    cleaned = _with_own_columns(cleaned, [name for name in other_names if name not in cleaned.columns])
     export(cleaned, f"{out}/cleaned_extracts", per=["market"])
     return cleaned
 
 
+def _commonest_other_names(files: DataFrame) -> list[str]:
+    names = _once_each(files).where(F.col("file_status") == "ok").select(F.explode("header").alias("name"))
+    counts = names.where(~F.col("name").isin("", *EXPORT_COLUMNS)).groupBy("name").count()
+    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").take(OWN_COLUMNS))
+
+
+def _with_own_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    cells = F.col(OTHER_CELLS)
+    rest = F.map_filter(cells, lambda name, _: ~name.isin(*names))
+    as_json = F.when(F.size(rest) > 0, F.to_json(rest)).alias(OTHER_CELLS)
+    return rows.select(*rows.drop(OTHER_CELLS).columns, *(cells[name].alias(name) for name in names), as_json)
+
+
 def missing_per_market(files: DataFrame) -> DataFrame:
     """Per market, the cleaned rows without a price or title. Warns of files that lack either column."""
     lacking = _once_each(files).where(~(_has_column("product_price") & _has_column("product_title")))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.operators.columns import storable_names
 from shelfgap.reporting import log
 from shelfgap.sources.filesystem import require
 from shelfgap.sources.stored import CSV, FileFormat, StoredTable
@@ -18,7 +19,8 @@ def export(rows: DataFrame, location: str, file_format: FileFormat = CSV, per: S
     With ``per``, each value of those columns gets a folder such as ``by_market=US``, and the columns
     stay in the files too. Rows aren't shuffled for this, so a large market is written by many tasks.
     """
-    folders = {f"by_{name}": rows[name] for name in per}
+    folder_names = storable_names([f"by_{name}" for name in per], rows.columns).values()
+    folders = {folder: rows[name] for folder, name in zip(folder_names, per)}
     table = StoredTable(rows.sparkSession, location, file_format)
     table.replace(rows.withColumns(folders), partition_by=list(folders))
     log.info("Exported %s", *table.folders())

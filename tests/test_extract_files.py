@@ -208,6 +208,20 @@ def test_cleaning_a_real_folder_exports_rows_and_sets_the_rest_aside(spark, tmp_
     )
 
 
+def test_unknown_columns_survive_cleaning(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract_files, "OWN_COLUMNS", 4)
+    files = [
+        ("US_1.csv", 'asin,product_price, Colour ,size.cm,market,by_market\nA,1,"red, dark",N/A,EU,x\nA,2,blue,3\n'),
+        ("US_2.csv", "size.cm,asin,product_price,,weight\n12,B,3,nameless,7\n"),
+    ]
+    extract_files.clean_files(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    shown = ("asin", "market", "colour", "size.cm", "by_market", "other_cells")
+    assert sorted(tuple(map(row.get, shown)) for row in exported_rows(spark, tmp_path / "cleaned_extracts")) == [
+        ("A", "US", "red, dark", "", "x", '{"market":"EU"}'),
+        ("B", "US", "", "12", "", '{"":"nameless","weight":"7"}'),
+    ]
+
+
 def test_market_and_layout_can_be_stated(spark, tmp_path):
     folder = write_files(tmp_path / "in", [("part-0.csv", "price,productId\n$7,1\n")])
     cleaned = extract_files.clean_files(spark, folder, str(tmp_path), market="US", layout="devices")

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.sources.filesystem import require
 
+# The usual size of a Parquet row group, and the stored bytes that are worth a task of their own.
+ROW_GROUP_BYTES = 128 << 20
+TASK_BYTES = 512 << 10
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a standard table lies in a data folder."""
@@ -18,3 +22,13 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table of a data folder."""
     return read_parquet(spark, table_location(data_dir, name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files over the cores, ahead of costly work on each row.
+
+    A row group is read by one task, so such files leave most cores idle. Other inputs are returned unshuffled.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return rows.repartition(tasks) if size <= ROW_GROUP_BYTES and 2 * len(rows.inputFiles()) < tasks else rows

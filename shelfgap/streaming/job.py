@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.tables import spread
 from shelfgap.workspace import PARTITION_SETTING, task_count
 
 DELIVERIES = 3
@@ -78,7 +79,7 @@ class StreamJob(ABC):
         """
         inbox = StoredTable(self.spark, f"{self.location}/inbox")
         for number, delivery in enumerate(self._split(rows, order, deliveries)):
-            inbox.append(delivery.hint("rebalance"), f"delivery{number}")
+            inbox.append(spread(delivery), f"delivery{number}")
             complete = ",".join(folder.rpartition("/")[2] for folder in inbox.folders())
             stream = self.spark.readStream.schema(rows.schema).parquet(f"{inbox.location}/{{{complete}}}")
             self.start(stream).awaitTermination()

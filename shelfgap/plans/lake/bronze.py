@@ -11,7 +11,7 @@ from shelfgap.operators.joins import rows_with_keys
 from shelfgap.session import moved_to
 from shelfgap.sources.json_items import cell_text, explode_items, parse_documents
 from shelfgap.sources.raw_files import read_landing
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import GrowingTable, StoredTable
 from shelfgap.sources.tables import table_location
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
 
@@ -60,22 +60,25 @@ def typed_items(documents: DataFrame) -> DataFrame:
 class Bronze:
     """A lake's bronze table, and the list of files that gave it no items.
 
-    Together they name every file ever loaded. No separate ledger can therefore fall out of step with the
-    data, and a load that stops at any point is completed by running it again.
+    Together they name every file ever loaded, so a load that stops at any point is completed by running it again.
+    To spare each load a scan of all items, their file names are listed apart. That list is derived from the stored
+    items just before it is used, so it can't fall out of step with them.
     """
 
     name = "bronze"
     file_column = "file_name"
+    item_table: type[StoredTable] = GrowingTable
 
     def __init__(self, spark: SparkSession, lake: str):
-        self.items = StoredTable(spark, f"{lake}/{self.name}")
-        self.set_aside = StoredTable(spark, f"{lake}/{self.name}_set_aside")
+        self.items = self.item_table(spark, f"{lake}/{self.name}")
+        self.set_aside = GrowingTable(spark, f"{lake}/{self.name}_set_aside")
+        self._item_files = GrowingTable(spark, f"{self.items.location}/file_names")
 
     def load_new(self, files: DataFrame, label: str | None = None) -> Self:
         """Append the files that no earlier load has taken."""
         files = moved_to(self.items.spark, files)
-        tables = {self.items: self.file_column, self.set_aside: "file_name"}
-        known = [table.read().select(name).toDF("file_name") for table, name in tables.items() if table.exists()]
+        self._list_item_files()
+        known = [table.read().select("file_name") for table in (self._item_files, self.set_aside) if table.exists()]
         if not known:
             return self.append(files, label)
         # The new files are found by name alone, and the bodies of those that landed before them are never read.
@@ -98,6 +101,13 @@ class Bronze:
         if not files.isEmpty():
             self.set_aside.append(_unusable(parse_documents(files)))
 
+    def _list_item_files(self) -> None:
+        for folder in self.items.folders():
+            label = folder.rpartition("/")[2]
+            if not self._item_files.holds(label):
+                names = self.items.spark.read.parquet(folder).select(self.file_column).toDF("file_name")
+                self._item_files.append(names.distinct(), label)
+
     def _store(self, items: DataFrame, documents: DataFrame, label: str | None) -> Self:
         in_parallel(
             items.sparkSession,

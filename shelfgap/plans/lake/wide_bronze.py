@@ -17,6 +17,7 @@ from shelfgap.operators.columns import column, storable_names
 from shelfgap.plans.lake.bronze import ENVELOPE, Bronze, read_landed_files
 from shelfgap.session import case_sensitive, moved_to
 from shelfgap.sources.json_items import cell_text, explode_items, fit_into_columns, parse_documents
+from shelfgap.sources.stored import StoredTable
 from shelfgap.workspace import fresh_folder, materialize
 
 SECOND_LOAD_FROM = "2026-05-01"
@@ -32,6 +33,8 @@ class WideBronze(Bronze):
 
     name = "bronze_wide"
     file_column = "_file_name"
+    # Silver catches up load by load, so each load keeps its folder.
+    item_table = StoredTable
 
     def __init__(self, spark: SparkSession, lake: str):
         super().__init__(case_sensitive(spark), lake)

@@ -7,10 +7,13 @@ its ``_SUCCESS`` file there. The table is the newest ``full`` folder plus the ``
     silver/00000001-full/
     silver/00000002-part-load7/
 
+A folder such as ``00000019-since00000003`` stands for all writes from that number up to its own.
+
 Nothing is deleted: readers may still be using a superseded folder, and ``superseded_folders`` lists
 what a retention job can remove. A table has one writer at a time.
 """
 
+import math
 import re
 import threading
 import uuid
@@ -24,7 +27,7 @@ from pyspark.sql.types import StructType
 from shelfgap.operators.joins import rows_with_keys
 from shelfgap.sources import filesystem
 
-FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part)(?:-(?P<label>.+))?")
+FOLDER_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|part|since(?P<first>[0-9]{8}))(?:-(?P<label>.+))?")
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -81,17 +84,13 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        live = []
-        for write in filter(self._succeeded, self._newest_first()):
-            live.append(self._folder(write))
-            if write["kind"] == "full":
-                break
-        return live[::-1]
+        return [self._folder(write) for write in self._live_writes()]
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last replacement, which new readers no longer open."""
-        oldest_live = min(self.folders(), default="")
-        return sorted(folder for folder in map(self._folder, self._newest_first()) if folder < oldest_live)
+        """The folders that were replaced or abandoned before the last successful write. New readers open none."""
+        live = self.folders()
+        others = set(map(self._folder, self._newest_first())).difference(live)
+        return sorted(folder for folder in others if live and folder < live[-1])
 
     def next_number(self) -> int:
         """The number that the next write will have. It is above that of any earlier one."""
@@ -152,6 +151,15 @@ class StoredTable:
                 self._parquet_schemas[folder] = rows.schema
         return self
 
+    def _live_writes(self) -> list[re.Match]:
+        live = []
+        for write in self._newest_first():
+            if (not live or int(write["number"]) < _first_number(live[-1])) and self._succeeded(write):
+                live.append(write)
+                if _first_number(write) == 1:
+                    break
+        return live[::-1]
+
     def _newest_first(self, pattern: str = "*") -> Iterator[re.Match]:
         names = filesystem.names_descending(self.spark, self.location, pattern)
         return filter(None, map(FOLDER_NAME.fullmatch, names))
@@ -163,6 +171,40 @@ class StoredTable:
         return filesystem.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
 
 
+def _first_number(write: re.Match) -> int:
+    """The number of the earliest write that a folder stands for."""
+    return 1 if write["kind"] == "full" else int(write["first"] or write["number"])
+
+
+class GrowingTable(StoredTable):
+    """An append-only table whose folders stay few, however many batches it takes.
+
+    Whenever the newest ``fan_in`` folders stand for about equally many writes, they are merged into one. Both the
+    number of folders and how often a row is rewritten then grow only with the logarithm of the number of appends.
+    The start of a label, up to a dash, names its writer. Merged folders of a single writer keep that name.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("At least two folders must be merged at a time.")
+        super().__init__(spark, location)
+        self.fan_in = fan_in
+
+    def append(self, rows: DataFrame, label: str | None = None) -> "GrowingTable":
+        super().append(rows, label)
+        while due := self._due_for_merging():
+            writer, *others = {(write["label"] or "").partition("-")[0] for write in due}
+            merged_label = f"{writer}-merge{due[-1]['number']}" if writer and not others else None
+            merged = self._load([self._folder(write) for write in due])
+            self._write(merged, f"since{_first_number(due[0]):08d}", merged_label)
+        return self
+
+    def _due_for_merging(self) -> list[re.Match]:
+        newest = self._live_writes()[-self.fan_in :]
+        tiers = [int(math.log(int(write["number"]) - _first_number(write) + 1, self.fan_in)) for write in newest]
+        return newest if len(newest) == self.fan_in and tiers[0] <= tiers[-1] else []
+
+
 class MergedTable(StoredTable):
     """A table with one row per key, where an upsert costs what the batch costs rather than what the table does.
 

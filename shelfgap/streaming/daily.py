@@ -9,7 +9,7 @@ from shelfgap.functions.labels import rule_category
 from shelfgap.functions.times import as_instant, day_of, hours
 from shelfgap.operators.columns import filled, stack
 from shelfgap.plans.lake.listings import priced_listings, read_listings
-from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.sources.stored import GrowingTable, MergedTable
 from shelfgap.streaming.arrivals import first_arrivals
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
@@ -33,7 +33,7 @@ class DailyJob(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.figures = MergedTable(spark, f"{location}/daily_figures", self.combine)
-        self.too_late = StoredTable(spark, f"{location}/too_late")
+        self.too_late = GrowingTable(spark, f"{location}/too_late")
 
     @abstractmethod
     def track(self, timely: DataFrame) -> DataFrame:

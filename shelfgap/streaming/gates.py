@@ -7,7 +7,7 @@ from shelfgap.functions.prices import price_by_digits
 from shelfgap.functions.times import as_instant, day_of
 from shelfgap.operators.columns import compute_once, filled
 from shelfgap.plans.lake.listings import read_listings
-from shelfgap.sources.stored import MergedTable, StoredTable
+from shelfgap.sources.stored import GrowingTable, MergedTable
 from shelfgap.streaming.arrivals import first_arrivals
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder, in_parallel, materialize
@@ -22,7 +22,7 @@ class TitleDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.passed = StoredTable(spark, f"{location}/daily_titles")
+        self.passed = GrowingTable(spark, f"{location}/daily_titles")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         load_date = day_of(F.col("ingestion_timestamp"))
@@ -49,8 +49,8 @@ class QualityGate(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.accepted = StoredTable(spark, f"{location}/accepted")
-        self.quarantine = StoredTable(spark, f"{location}/quarantine")
+        self.accepted = GrowingTable(spark, f"{location}/accepted")
+        self.quarantine = GrowingTable(spark, f"{location}/quarantine")
         self.record = MergedTable(spark, f"{location}/quality_record", _add_up_per_load)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfgap.operators.similarity import SetIndex
 from shelfgap.plans.cleaning.rules import SEARCH_COLUMNS
 from shelfgap.plans.matching.best import with_partner
 from shelfgap.plans.matching.catalogs import KSA, MATCH_THRESHOLD, as_products, read_markets
-from shelfgap.sources.stored import StoredTable
+from shelfgap.sources.stored import GrowingTable
 from shelfgap.sources.tables import read_table
 from shelfgap.streaming.job import StreamJob
 from shelfgap.workspace import fresh_folder
@@ -19,7 +19,7 @@ class ListingMatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, us: DataFrame):
         super().__init__(spark, location)
-        self.matches = StoredTable(spark, f"{location}/matches")
+        self.matches = GrowingTable(spark, f"{location}/matches")
         self._us = us
         self._index = SetIndex(us, MATCH_THRESHOLD).materialized()
 

@@ -4,6 +4,7 @@ import json
 import os
 import re
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +55,19 @@ def test_a_landing_folder_is_loaded_once(spark, tmp_path):
     )
 
 
+def test_a_load_does_not_open_the_items_of_older_loads(spark, tmp_path):
+    def load(*names):
+        files = frame(spark, [(name, MONDAY, '[{"title": "TV"}]') for name in names], LANDED_SCHEMA)
+        return Bronze(spark, str(tmp_path)).load_new(files).items.folders()
+
+    load("a")
+    oldest, _ = load("a", "b")
+    # The oldest load is corrupted on purpose, so that any scan of it would fail.
+    for file in Path(oldest).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert spark.read.parquet(load("a", "b", "c")[-1]).select("file_name").collect() == [("c",)]
+
+
 def test_only_whole_file_names_fit(spark):
     fitting = {"raw_web_shop_us_tv_60.json": ("web_shop_us", "tv", "US"), "raw_us_tv_60.json": ("us", "tv", "SA")}
     others = ["raw_tv_60.json", "raw_a_tv_12345678901.json", "raw_a_TV_60.json", "raw_a_tv_60.json\n"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfgap.operators.dedupe import last_per_key
 from shelfgap.sources.exports import export
 from shelfgap.sources.filesystem import SourceMissing
-from shelfgap.sources.stored import PUSHED_KEYS, KeyedTable, StoredTable
+from shelfgap.sources.stored import PUSHED_KEYS, GrowingTable, KeyedTable, StoredTable
+from shelfgap.sources.tables import spread
 from shelfgap.workspace import fresh_folder, shared_folder
 from tests.builders import exported_rows, frame
 from tests.compare import assert_same_rows
@@ -38,6 +39,41 @@ def test_a_labelled_append_happens_once_and_widens_the_table(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(1, None), (2, "x")])
 
 
+def test_a_growing_table_merges_folders_in_tiers_and_takes_no_batch_twice(spark, tmp_path):
+    table, counts = GrowingTable(spark, str(tmp_path), fan_in=2), []
+    for number in (0, 1, 2, 3, 4, 5, 1):
+        counts.append(len(table.append(frame(spark, [(number,)], "a int"), f"feed-{number}").folders()))
+    assert counts == [1, 1, 2, 1, 2, 2, 2]
+    assert all("-feed-" in folder for folder in table.folders())
+    assert sorted([*table.folders(), *table.superseded_folders()]) == sorted(map(str, tmp_path.iterdir()))
+
+    table.append(frame(spark, [(6, "x")], "a int, b string")).append(frame(spark, [(7,)], "a int"), "feed-7")
+    [folder] = table.folders()
+    assert "feed" not in Path(folder).name, "it holds another writer's rows too"
+    expected = [(number, "x" if number == 6 else None) for number in range(8)]
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), expected)
+
+
+def test_a_stopped_merge_loses_nothing_and_is_made_up_for(spark, tmp_path):
+    location = f"{tmp_path}/log"
+    StoredTable(spark, location).append(spark.range(2), "first").append(spark.range(3), "second")
+    table = GrowingTable(spark, location, fan_in=2)
+    Path(location, "00000003-since00000001").mkdir()
+    assert (len(table.folders()), table.read().count()) == (2, 5)
+    table.append(spark.range(3), "second")
+    assert (len(table.folders()), table.read().count()) == (1, 5)
+
+
+def test_only_a_few_small_files_are_spread_over_the_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr("shelfgap.sources.tables.TASK_BYTES", 100)
+    one, several = (StoredTable(spark, f"{tmp_path}/{n}").replace(spark.range(0, 999, 1, n)).read() for n in (1, 4))
+    assert spread(one).select(F.spark_partition_id()).distinct().count() == 4
+    assert spread(several) is several
+    monkeypatch.setattr("shelfgap.sources.tables.ROW_GROUP_BYTES", 1000)
+    assert spread(one) is one
+
+
 def test_a_merged_table_compacts_without_changing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), partial(last_per_key, keys=["key"], order=["seen"]), ["key"], max_parts=2)
     for number, rows in enumerate([[("a", 2), ("b", 1)], [("a", 1)], [("b", 3)], [("c", 1)]]):

@@ -17,22 +17,27 @@ from shelfgap.llm import (
 )
 from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, pick, texts
 from shelfgap.llm.tokenizing import tokenizer_path
-from shelfgap.sources.tables import read_table
+from shelfgap.sources.tables import read_table, spread
 from shelfgap.workspace import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of documents, on all cores even if it is one small file."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents by BM25 for the whole text of each document whose id is divisible by 100."""
-    docs = texts(read_table(spark, data_dir, "documents"))
+    docs = texts(read_documents(spark, data_dir))
     return bm25.search(materialize(bm25.build_index(docs)), docs.where(F.col("doc_id") % 100 == 0))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of its strong findings, all ``spans``, and how many were found by linking."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(read_documents(spark, data_dir))
     strong = F.filter("spans", lambda span: ~span["is_weak"])
 
     def count(kind: str) -> Column:
@@ -52,12 +57,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates, and whether it is the one that the group keeps."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the bytes and spans that it loses to repeats of 400 bytes, and a digest of what stays."""
-    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cleaned = repeated_passages.remove_repeated_passages(read_documents(spark, data_dir))
     return cleaned.select(
         "doc_id",
         "n_bytes",
@@ -69,7 +74,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality ``score`` of every document, from a model that never saw the labels of the ``held_out`` third."""
-    statistics = materialize(quality.document_statistics(read_table(spark, data_dir, "documents")))
+    statistics = materialize(quality.document_statistics(read_documents(spark, data_dir)))
     model = quality.fit_quality_model(statistics, read_training_labels(spark, data_dir))
     score = model.score(F.col("statistics"))
     scored = statistics.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
@@ -90,7 +95,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return bpe.encode_documents(docs, tokenizer_path(WORD_TOKENIZER), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -101,7 +106,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing_plan(read_documents(spark, data_dir))
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -112,13 +117,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and how they are spread over its lines."""
-    sectioned = token_counts.line_sections(read_table(spark, data_dir, "documents"))
+    sectioned = token_counts.line_sections(read_documents(spark, data_dir))
     return token_counts.count_tokens(sectioned, tokenizer_path(BYTE_TOKENIZER))
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many lines it has and loses as repeats, and a digest of what stays."""
-    docs, text, keep = read_table(spark, data_dir, "documents"), F.col("text"), F.col("keep")
+    docs, text, keep = read_documents(spark, data_dir), F.col("text"), F.col("keep")
     rows = keyed_texts(docs).join(line_dedup.keep_bitmaps(docs), TEXT_KEY, "left")
     return rows.withColumn("n_lines", F.size(line_dedup.lines_of(text)).cast("long")).select(
         "doc_id",

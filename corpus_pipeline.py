@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap.llm import quality
 from shelfgap.llm.line_dedup import remove_repeated_lines
 from shelfgap.llm.near_duplicates import drop_near_duplicates
-from shelfgap.llm.queries import packing_plan, read_training_labels
+from shelfgap.llm.queries import packing_plan, read_documents, read_training_labels
 from shelfgap.llm.secret_scan import redact_secrets
-from shelfgap.sources.tables import read_table
 from shelfgap.workspace import fresh_folder
 
 
@@ -53,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's ``documents``. Each is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), fresh_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -11,14 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.llm.corpus import pick
 from shelfgap.llm.dimension_scan import Rotation, Vectors, scan
+from shelfgap.llm.parameters import read_arrays, write_arrays
 from shelfgap.llm.ragged import Ragged, list_array_of, matrix_of
 from shelfgap.llm.tasks import Batches, in_slices, map_partitions
 from shelfgap.operators.dedupe import first_per_key, top_per_key
+from shelfgap.sources.tables import read_parquet
 from shelfgap.workspace import materialize
 
 # The most vectors, and the most numbers in them, that the lists are fitted on; and sample vectors per list.
@@ -46,6 +48,20 @@ class VectorIndex:
     centroids: np.ndarray
     list_sizes: np.ndarray
 
+    def save(self, location: str) -> None:
+        """Store the index at a new location. Its parameters are written last, so a half-written one won't load."""
+        self.rows.write.parquet(f"{location}/vectors")
+        arrays = {name: np.asarray(value) for name, value in vars(self.rotation).items()}
+        arrays |= {"centroids": self.centroids, "list_sizes": self.list_sizes}
+        write_arrays(self.rows.sparkSession, f"{location}/parameters", **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "VectorIndex":
+        """The index that was saved at a location."""
+        arrays = read_arrays(spark, f"{location}/parameters")
+        rotation = Rotation(arrays["matrix"], arrays["block_ends"].tolist(), arrays["shares"].tolist())
+        return cls(read_parquet(spark, f"{location}/vectors"), rotation, arrays["centroids"], arrays["list_sizes"])
+
 
 def build_vector_index(
     vectors: DataFrame, block_dimensions: int = 16, significance: float = 0.002, seed: int = 0

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.llm.corpus import pick, restored, shielded, text_or_empty, texts
+from shelfgap.llm.parameters import read_arrays, write_arrays
 from shelfgap.llm.ragged import list_array_of, matrix_of
 from shelfgap.llm.tasks import Batches, map_partitions, text_slices
 from shelfgap.llm.text_statistics import text_statistics
@@ -56,6 +57,17 @@ class QualityModel:
     knots: np.ndarray
     probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model at a new location, so that later corpora are judged alike without any labels."""
+        curve = {"knots": self.knots, "probabilities": self.probabilities}
+        write_arrays(spark, location, **vars(self.features), weights=self.weights, **curve)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "QualityModel":
+        """The model that was saved at a location."""
+        arrays = read_arrays(spark, location)
+        return cls(FourierFeatures(arrays.pop("center"), arrays.pop("frequencies")), **arrays)
+
     def score(self, statistics: Column) -> Column:
         """The probability that a text with these statistics is good."""
 

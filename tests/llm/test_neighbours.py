@@ -52,6 +52,18 @@ def test_recall_holds_with_unequal_lengths_a_hot_vector_and_small_tiles(spark, m
     assert neighbours.measure_recall(index, asked, found, k=10) >= 0.9
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    points = np.random.default_rng(26).normal(size=(200, 40))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA).coalesce(2)
+    built = neighbours.build_vector_index(vectors)
+    built.save(f"{tmp_path}/index")
+    before, after = (
+        sorted(neighbours.nearest_neighbours(index, vectors.where("vec_id < 5"), k=3).collect())
+        for index in (built, neighbours.VectorIndex.load(spark, f"{tmp_path}/index"))
+    )
+    assert len(before) == 15 and after == before
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [9.0, 9.0]), (4, [-1e-200, 0.0])]

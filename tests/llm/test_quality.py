@@ -58,6 +58,14 @@ def test_new_junk_goes_and_new_prose_stays(spark, model):
     assert_documents(quality.keep_good_documents(docs, model), docs, [row for row in rows if row[0] % 4])
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = quality.QualityModel.load(spark, f"{tmp_path}/model")
+    statistics = quality.document_statistics(documents(spark, labelled_rows(27, 20)))
+    before, after = zip(*statistics.select(*(each.score(F.col("statistics")) for each in (model, loaded))).collect())
+    assert len(set(before)) > 1 and after == before
+
+
 def test_odd_and_long_rows_score_by_their_text_alone(spark, model):
     rows = [*ODD_ROWS, (1, prose(random.Random(14), 500_000)), (2, "x" * 3_000_000)]
     statistics = quality.document_statistics(documents(spark, rows))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.operators.joins import join_lookup
+
 # Findings go back to their rows by this key, so that rows which share an id but not a text don't get mixed up.
 TEXT_KEY = ["doc_id", "text_hash"]
 
@@ -40,6 +42,11 @@ def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*_working_names(docs, _KNOWN_COLUMNS)).toDF(*docs.columns)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Add what was found per ``TEXT_KEY``, in a join that can split the copies of a much repeated row over tasks."""
+    return join_lookup(rows, findings, TEXT_KEY, how)
+
+
 def with_text(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
     """Give the ``changed`` rows a new text, and its length as ``n_chars`` if there is such a column."""
     rows = rows.withColumn("text", F.when(changed, text).otherwise(F.col("text")))

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, restored, shielded, with_text
+from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, restored, shielded, with_findings, with_text
 from shelfgap.llm.spans import let, span
 from shelfgap.workspace import materialize, task_count
 
@@ -61,7 +61,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with only the lines that their bitmaps keep. Those without a bitmap stay as they are."""
-    rows = shielded(docs).join(bitmaps, TEXT_KEY, "left")
+    rows = with_findings(shielded(docs), bitmaps)
     return restored(with_text(rows, F.isnotnull("keep"), kept_text(F.col("text"), F.col("keep"))), docs)
 
 

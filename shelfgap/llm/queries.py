@@ -15,7 +15,7 @@ from shelfgap.llm import (
     secret_scan,
     token_counts,
 )
-from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, pick, texts
+from shelfgap.llm.corpus import keyed_texts, pick, texts, with_findings
 from shelfgap.llm.tokenizing import tokenizer_path
 from shelfgap.sources.tables import read_table, spread
 from shelfgap.workspace import materialize
@@ -124,7 +124,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many lines it has and loses as repeats, and a digest of what stays."""
     docs, text, keep = read_documents(spark, data_dir), F.col("text"), F.col("keep")
-    rows = keyed_texts(docs).join(line_dedup.keep_bitmaps(docs), TEXT_KEY, "left")
+    rows = with_findings(keyed_texts(docs), line_dedup.keep_bitmaps(docs))
     return rows.withColumn("n_lines", F.size(line_dedup.lines_of(text)).cast("long")).select(
         "doc_id",
         "n_lines",

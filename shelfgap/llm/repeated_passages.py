@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.llm.anchors import anchored_runs, gram_keys, gram_length
-from shelfgap.llm.corpus import TEXT_KEY, keyed_texts
+from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, with_findings
 from shelfgap.llm.ragged import Ragged, run_starts
 from shelfgap.llm.suffix_sort import sort_suffixes, suffix_symbols
 from shelfgap.llm.tasks import Batches, map_partitions, map_texts, whole_groups
@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, sorte
     spans = _repeated_spans(texts, length, sorted_runs)
     per_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_texts(texts.join(per_text, TEXT_KEY, "left"), _cut_out, schema)
+    return map_texts(with_findings(texts, per_text), _cut_out, schema)
 
 
 def _repeated_spans(texts: DataFrame, length: int, sorted_runs: int) -> DataFrame:
@@ -59,7 +59,8 @@ def _repeated_spans(texts: DataFrame, length: int, sorted_runs: int) -> DataFram
 
     runs = _with_parts(runs.drop("echo"), sorted_runs)
     wanted = runs.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct(*runs.drop(*TEXT_KEY).columns)).alias("runs"))
-    contexts = map_texts(texts.join(wanted, TEXT_KEY), partial(_fetch, length=length), f"{_CONTEXT_SCHEMA}, parts long")
+    holders = with_findings(texts, wanted, "inner")
+    contexts = map_texts(holders, partial(_fetch, length=length), f"{_CONTEXT_SCHEMA}, parts long")
     gram = gram_length(length)
     while not runs.where(F.col("parts") > 1).isEmpty():
         outcome = materialize(_compare(contexts, length, gram))

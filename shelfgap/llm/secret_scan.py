@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, restored, shielded, with_text
+from shelfgap.llm.corpus import TEXT_KEY, keyed_texts, restored, shielded, with_findings, with_text
 from shelfgap.llm.spans import let, match_spans, running
 from shelfgap.workspace import materialize
 
@@ -72,7 +72,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A span has ``kind``, ``start``, ``end`` (code points, the end excluded) and ``is_weak``. Matches of one kind
     don't overlap, those of different kinds may. A weak part isn't reported where a strong one covers it.
     """
-    rows = keyed_texts(docs).select(*TEXT_KEY).join(_findings(docs, reach), TEXT_KEY, "left")
+    rows = with_findings(keyed_texts(docs).select(*TEXT_KEY), _findings(docs, reach))
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -81,7 +81,7 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED, reach: int = REACH)
 
     Clean rows, those with a null text too, stay as they are.
     """
-    rows = shielded(docs).join(_findings(docs, reach), TEXT_KEY, "left")
+    rows = with_findings(shielded(docs), _findings(docs, reach))
     text = F.array_join(_between(F.col("text"), F.col("spans")), marker)
     return restored(with_text(rows, F.isnotnull("spans"), text), docs)
 

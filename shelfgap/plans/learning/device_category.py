@@ -4,21 +4,23 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import title_words
-from shelfgap.operators.columns import filled, stack
+from shelfgap.operators.columns import filled
+from shelfgap.operators.joins import join_lookup
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.reporting import report
 from shelfgap.sources.tables import read_table
-from shelfgap.workspace import fresh_folder
+from shelfgap.workspace import fresh_folder, materialize
 
 # Words are hashed into so many features that few share one.
 FEATURES_PER_WORD = 16
+HASH_VALUES = 2**31 - 1
+
+SMOOTHING = 0.1
 
 CLASS = ("market", "device_category")
 
@@ -26,7 +28,7 @@ CLASS = ("market", "device_category")
 def feature_count(rows: DataFrame) -> int:
     """The size of a hash space that suits the vocabulary of the rows' titles, however large that is."""
     words = rows.select(F.explode(title_words(F.col("title"))).alias("word"))
-    return FEATURES_PER_WORD * max(1, words.agg(F.approx_count_distinct("word")).first()[0])
+    return min(FEATURES_PER_WORD * max(1, words.agg(F.approx_count_distinct("word")).first()[0]), HASH_VALUES)
 
 
 def list_classes(devices: DataFrame) -> DataFrame:
@@ -39,48 +41,72 @@ def list_classes(devices: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Naive Bayes over title words in any script. It trains in one pass and shrugs off noisy labels."""
+    """Naive Bayes over title words in any script. It trains by counting and shrugs off noisy labels.
+
+    The model is two tables, so no process ever holds the vocabulary.
+
+    Attributes:
+        classes: Per class, its log ``prior``, the log likelihood of a word ``unseen`` in it, and the ``hash_space``.
+        words: Per market and hashed word, the ``gains`` over an unseen word, by the labels that it was seen with.
+    """
 
     classes: DataFrame
-    bayes: NaiveBayesModel
+    words: DataFrame
 
     @classmethod
     def train(cls, devices: DataFrame, classes: DataFrame, features: int) -> "CategoryModel":
         """Learn from rows ``(market, title, device_category)``, counting a repeated one once."""
         examples = devices.join(F.broadcast(classes), list(CLASS)).select("label", "title").distinct()
-        # One example without a title per label keeps every class in the model, even if these rows lack it.
-        blanks = devices.sparkSession.range(0, max(classes.count(), 1), numPartitions=1).toDF("label")
-        return cls(classes, NaiveBayes(smoothing=0.1).fit(_featurize(stack([examples, blanks]), features)))
+        examples = materialize(_featurize(examples, features).select("label", "features"))
+
+        counts = examples.select("label", F.explode("features").alias("feature")).groupBy("label", "feature").count()
+        gains = F.map_from_entries(F.collect_list(F.struct("label", F.log1p(F.col("count") / SMOOTHING))))
+        words = counts.join(F.broadcast(classes), "label").groupBy("market", "feature").agg(gains.alias("gains"))
+
+        totals = examples.groupBy("label").agg(F.count("*").alias("titles"), F.sum(F.size("features")).alias("terms"))
+        classes = classes.join(totals, "label", "left").select(
+            *classes.columns,
+            # One title more for each class keeps it in the running, even if these rows lack it.
+            F.log(F.zeroifnull("titles") + 1 + SMOOTHING).alias("prior"),
+            F.log(SMOOTHING / (F.zeroifnull("terms") + SMOOTHING * features)).alias("unseen"),
+            F.lit(features).alias("hash_space"),
+        )
+        return cls(materialize(classes.coalesce(1)), materialize(words))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to rows ``(market, title)``: the likeliest category of that market."""
-        choices = self.classes.groupBy("market").agg(
-            F.collect_list(F.struct("label", "device_category")).alias("choices")
-        )
-        scored = self.bayes.transform(_featurize(rows, self.bayes.numFeatures))
-        scored = scored.withColumn("scores", vector_to_array("rawPrediction"))
-        ranked = F.transform(
-            "choices",
-            lambda choice: F.struct(F.col("scores")[choice["label"]], choice["device_category"].alias("category")),
-        )
-        return scored.join(F.broadcast(choices), "market", "left").select(
-            *rows.columns, F.array_max(ranked)["category"].alias("predicted_category")
-        )
+        classes = self.classes.collect()
+        if not classes:
+            return rows.withColumn("predicted_category", F.lit(None).cast("string"))
+        titles = _featurize(rows.select("market", "title").distinct(), classes[0].hash_space)
+        terms = titles.select("market", "title", F.explode_outer("features").alias("feature"))
+
+        def choice(known: Row) -> Column:
+            gain = F.zeroifnull(F.sum(F.try_element_at("gains", F.lit(known.label))))
+            # Rounding keeps the order of summation from deciding a tie.
+            score = F.round(known.prior + known.unseen * F.count("feature") + gain, 9)
+            scored = F.struct(score.alias("score"), F.lit(known.device_category).cast("string").alias("category"))
+            return F.when(F.col("market") == known.market, scored)
+
+        likeliest = F.array_max(F.array(*map(choice, classes)))["category"].alias("predicted_category")
+        scores = join_lookup(terms, self.words.hint("merge"), ["market", "feature"], "left").groupBy("market", "title")
+        return join_lookup(rows, scores.agg(likeliest).hint("merge"), ["market", "title"], "left")
 
     def save(self, location: str) -> None:
         """Store the model at a location that doesn't exist yet."""
-        self.classes.coalesce(1).write.parquet(f"{location}/classes")
-        self.bayes.save(f"{location}/bayes")
+        self.classes.write.parquet(f"{location}/classes")
+        self.words.write.parquet(f"{location}/words")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CategoryModel":
         """A stored model."""
-        return cls(spark.read.parquet(f"{location}/classes"), NaiveBayesModel.load(f"{location}/bayes"))
+        return cls(spark.read.parquet(f"{location}/classes"), spark.read.parquet(f"{location}/words"))
 
 
 def _featurize(rows: DataFrame, features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
-    return hashing.transform(rows.withColumn("words", title_words(F.col("title"))))
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=features, binary=True)
+    hashed = hashing.transform(rows.withColumn("words", title_words(F.col("title"))))
+    return hashed.select(*rows.columns, F.unwrap_udt("hashed")["indices"].alias("features"))
 
 
 def learn_categories(devices: DataFrame, out: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_a_lone_row_still_gets_a_category_of_its_market(spark, tmp_path):
     assert device_category.learn_categories(devices, str(tmp_path)).first().predicted_category == "radios"
 
 
+def test_the_category_model_takes_room_only_for_words_that_occur(spark):
+    rows = [("US", "tvs", "oled tv"), ("US", "phones", "oled phone"), ("KSA", "radios", "tv radio")]
+    devices = frame(spark, rows, "market string, device_category string, title string")
+    model = device_category.CategoryModel.train(devices, device_category.list_classes(devices), features=2**31 - 1)
+    assert model.words.count() == 5
+    assert [row.prior for row in model.classes.collect()] == pytest.approx([math.log(2.1)] * 3)
+    assert sorted(model.predict(devices).select("market", "predicted_category", "title").collect()) == sorted(rows)
+
+
 def test_price_estimates_beat_the_market_median(spark, data_dir, tmp_path):
     rows = price_estimate.learn_prices(read_products(spark, data_dir), str(tmp_path)).toPandas()
     guesses = rows.estimated_price, rows.groupby("market").listed_price.transform("median")

@@ -2,23 +2,30 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import title_words
 from shelfgap.operators.columns import filled
+from shelfgap.operators.joins import join_lookup
 from shelfgap.plans.learning.cross_fit import cross_fit
 from shelfgap.plans.matching.catalogs import read_products
 from shelfgap.reporting import check_convergence, report
-from shelfgap.workspace import fresh_folder, materialize
+from shelfgap.workspace import fresh_folder, materialize, materialize_measured
 
 # The ridge penalty, summed over the examples. It weighs about as much as one title in which a word had no effect.
 PENALTY = 5.0
 MOST_PASSES = 300
 
+# The words whose weights are one vector, which the solver keeps on the driver. Those of all rarer words are a table.
+VECTOR_WORDS = 1 << 14
+# The table has settled once a pass moves its weights by less than this on average.
+SETTLED = 0.002
+
 # The logarithms between which every estimate is finite and above zero.
 LOG_PRICE_LIMIT = 700.0
 
@@ -28,9 +35,14 @@ class PriceModel:
     """A ridge regression of the log price on the market and all title words: each scales the price.
 
     Its loss is Huber's, so a misread price such as 0.1299 can't drag a word along.
+
+    Attributes:
+        stages: The regression on the most frequent words.
+        rare_words: Rows ``(word, weight)`` for all other words, fitted to what the frequent ones leave unexplained.
     """
 
     stages: PipelineModel
+    rare_words: DataFrame
 
     @classmethod
     def train(cls, products: DataFrame) -> "PriceModel":
@@ -44,24 +56,76 @@ class PriceModel:
         regression = LinearRegression(
             loss="huber", regParam=PENALTY / max(count, 1), standardization=False, maxIter=MOST_PASSES, tol=1e-4
         )
-        every_word = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1, binary=True)
-        stages = Pipeline(stages=[every_word, regression]).fit(examples)
+        frequent = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VECTOR_WORDS, binary=True)
+        stages = Pipeline(stages=[frequent.setMinDF(_least_frequency(examples)), regression]).fit(examples)
         check_convergence("price model", stages.stages[-1].summary.totalIterations, MOST_PASSES)
-        return cls(stages)
+        return cls(stages, _fit_rare_words(stages, examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimated_price``, in the market's currency, to rows ``(market, title)``."""
-        log_price = F.least(F.greatest("prediction", F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT))
-        return self.stages.transform(_with_words(rows)).select(*rows.columns, F.exp(log_price).alias("estimated_price"))
+        titles = _with_words(rows.select("market", "title").distinct())
+        terms = join_lookup(_rare_terms(self.stages, titles), self.rare_words.hint("merge"), ["word"])
+        effects = terms.groupBy("market", "title").agg(F.sum("weight").alias("rare_effect"))
+        with_effects = join_lookup(rows, effects.hint("merge"), ["market", "title"], "left")
+        scored = self.stages.transform(_with_words(with_effects))
+        log_price = F.col("prediction") + F.zeroifnull("rare_effect")
+        log_price = F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT))
+        return scored.select(*rows.columns, F.exp(log_price).alias("estimated_price"))
 
     def save(self, location: str) -> None:
         """Store the model at a location that doesn't exist yet."""
         self.stages.save(location)
+        self.rare_words.write.parquet(f"{location}/rare_words")
 
     @classmethod
     def load(cls, location: str) -> "PriceModel":
         """A stored model."""
-        return cls(PipelineModel.load(location))
+        return cls(PipelineModel.load(location), SparkSession.active().read.parquet(f"{location}/rare_words"))
+
+
+def _least_frequency(examples: DataFrame) -> int:
+    """In how many examples a word must be to get into the vector, so that equally frequent words fare alike."""
+    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+    leading = counts.select("count").orderBy(F.desc("count")).limit(VECTOR_WORDS + 1)
+    words, least, most = leading.agg(F.count("*"), F.min("count"), F.max("count")).first()
+    return min(least + 1, most) if words > VECTOR_WORDS else 1
+
+
+def _rare_terms(stages: PipelineModel, rows: DataFrame) -> DataFrame:
+    """One row for each ``word`` among a row's ``words`` that the vector has no place for."""
+    frequent = rows.sparkSession.createDataFrame(pa.table({"word": pa.array(stages.stages[0].vocabulary, pa.string())}))
+    terms = rows.withColumn("word", F.explode("words")).drop("words")
+    return join_lookup(terms, F.broadcast(frequent), ["word"], "left_anti")
+
+
+def _fit_rare_words(stages: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Minimize the regression's own loss and penalty over the rare words, by reweighted least squares.
+
+    All words move at once. Each answers for only its share of an example's error, so together they can't overshoot.
+    """
+    regression = stages.stages[-1]
+    ridge, outlying = PENALTY * regression.scale, regression.getEpsilon() * regression.scale
+    residual = (F.col("label") - F.col("prediction")).alias("residual")
+    rows = stages.transform(examples).select(F.monotonically_increasing_id().alias("example"), residual, "words")
+    terms = materialize(_rare_terms(stages, rows))
+    weighted = terms.withColumn("weight", F.lit(0.0))
+    if terms.isEmpty():
+        return weighted.select("word", "weight")
+
+    example = Window.partitionBy("example")
+    errors = {"error": F.col("residual") - F.sum("weight").over(example), "shares": F.count("*").over(example)}
+    trust, weight = outlying / F.greatest(F.abs("error"), F.lit(outlying)), F.max("weight")
+    step = (F.sum(trust * F.col("error")) - ridge * weight) / (F.sum(trust * F.col("shares")) + ridge)
+    passes = 0
+    while passes < MOST_PASSES:
+        words = weighted.withColumns(errors).groupBy("word").agg((weight + step).alias("weight"), step.alias("step"))
+        words = materialize_measured(words)
+        if words.agg(F.avg(F.abs("step"))).first()[0] < SETTLED:
+            break
+        weighted = join_lookup(terms, words.hint("merge"), ["word"])
+        passes += 1
+    check_convergence("price model of rare words", passes, MOST_PASSES)
+    return words.drop("step")
 
 
 def _with_words(rows: DataFrame) -> DataFrame:

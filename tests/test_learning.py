@@ -86,6 +86,20 @@ def test_a_rare_word_moves_an_estimate_and_a_misread_price_does_not(spark):
     assert estimates["platinum"] > 500 and estimates["basic"] == pytest.approx(100, rel=0.1)
 
 
+def test_words_beyond_the_price_vector_still_move_an_estimate(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(price_estimate, "VECTOR_WORDS", 4)
+    chance = random.Random(5)
+    rows = [("US", f"tv size{number % 2}", chance.lognormvariate(math.log(100), 0.1)) for number in range(400)]
+    rows += [("US", "platinum edition", 2000.0)] * 8 + [("US", "basic", 100.0)] * 7 + [("US", "basic", 1e-9)]
+    rows += [("US", f"code{number}", chance.lognormvariate(math.log(100), 0.1)) for number in range(100)]
+    products = frame(spark, rows, "market string, title string, listed_price double")
+    price_estimate.PriceModel.train(products).save(f"{tmp_path}/model")
+    model = price_estimate.PriceModel.load(f"{tmp_path}/model")
+    assert (model.stages.stages[-1].numFeatures, model.rare_words.count()) == (4, 103)
+    estimates = dict(model.predict(products).select("title", "estimated_price").collect())
+    assert estimates["platinum edition"] > 1000 and estimates["basic"] == pytest.approx(100, rel=0.1)
+
+
 def test_the_hash_space_grows_with_the_vocabulary(spark):
     titles = spark.range(50_000).select(F.concat(F.lit("word"), "id").alias("title"))
     assert device_category.feature_count(titles) > 50_000 * 10

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from shelfgap.functions.labels import OTHER, rule_category
 from shelfgap.functions.titles import ARABIC_TERM, normalize_title, title_words
 from shelfgap.operators.columns import filled
-from shelfgap.operators.dedupe import top_per_key
-from shelfgap.operators.joins import join_lookup
+from shelfgap.operators.dedupe import last_per_key, top_per_key
+from shelfgap.operators.joins import fits_broadcast, join_lookup, row_bytes
 from shelfgap.operators.ordered import number_in_order
 from shelfgap.plans.lake.listings import read_listings, with_prices
 from shelfgap.plans.learning.match_decision import TOKEN_KINDS
 from shelfgap.plans.learning.translations import suggest_translations
 from shelfgap.reporting import check_convergence
-from shelfgap.workspace import materialize
+from shelfgap.workspace import materialize, materialize_measured, tasks_for
 
 # A segment is given up if the cosine of its profile and a larger segment's reaches this.
 ALIKE = 0.25
@@ -27,6 +27,9 @@ LEAST_SHARE_OF_WORD = 0.01
 SETTLED = 0.03
 MOST_PASSES = 20
 
+# The titles that one task scores. Each word of theirs may characterize up to a hundred segments.
+TASK_TITLES = 20_000
+
 KEYWORDS = 5
 
 # The segment of the titles that share no word with any other.
@@ -66,12 +69,12 @@ def assign_segments(titles: DataFrame) -> DataFrame:
     shared = terms.groupBy("word").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     by_frequency = F.sort_array(F.collect_list(F.struct("holders", "word")))
     members = join_lookup(terms, shared, ["word"]).groupBy("id").agg(by_frequency.alias("terms"))
-    members = materialize(members.withColumn("segment", F.expr("terms[int(size(terms) / 2)].word")))
+    members = materialize_measured(members.withColumn("segment", F.expr("terms[int(size(terms) / 2)].word")))
 
     count, passes = members.count(), 0
     while passes < MOST_PASSES:
         moves = members.join(_nearest_segments(members, count), "id", "left").withColumn("before", F.col("segment"))
-        members = materialize(moves.withColumn("segment", F.coalesce("nearest", "segment")).drop("nearest"))
+        members = materialize_measured(moves.withColumn("segment", F.coalesce("nearest", "segment")).drop("nearest"))
         if members.where(F.col("segment") != F.col("before")).count() <= SETTLED * count:
             break
         passes += 1
@@ -104,9 +107,13 @@ def _nearest_segments(members: DataFrame, titles: int) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
         .where(F.col("cosine") >= ALIKE)
     )
-    scores = join_lookup(terms.select("id", "word"), profiles.join(followers, "rank", "left_anti"), ["word"])
-    scores = scores.groupBy("id", "rank.segment").agg(F.round(F.sum("weight"), 9).alias("score"))
-    return scores.groupBy("id").agg(F.max_by("segment", F.struct("score", "segment")).alias("nearest"))
+    leaders = materialize(profiles.join(followers, "rank", "left_anti").select("word", "rank.segment", "weight"))
+    are_few = leaders.agg(fits_broadcast(row_bytes("word", "segment"))).first()[0]
+    words = members.select("id", "terms.word").repartition(tasks_for(members.sparkSession, titles, TASK_TITLES), "id")
+    words = words.withColumn("word", F.explode("word"))
+    scores = join_lookup(words, leaders.hint("broadcast" if are_few else "merge"), ["word"])
+    scores = scores.groupBy("id", "segment").agg(F.round(F.sum("weight"), 9).alias("score"))
+    return last_per_key(scores, ["id"], ["score", "segment"]).select("id", F.col("segment").alias("nearest"))
 
 
 def describe_segments(members: DataFrame) -> DataFrame:

@@ -187,6 +187,21 @@ def test_segments_separate_kinds_of_product_and_lose_no_title(spark):
     }
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_segmentation(spark, monkeypatch):
+    estimates, nearest = [], segments._nearest_segments
+
+    def record_estimate(members, titles):
+        estimates.append(int(str(members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return nearest(members, titles)
+
+    monkeypatch.setattr(segments, "_nearest_segments", record_estimate)
+    monkeypatch.setattr(segments, "SETTLED", -1)
+    monkeypatch.setattr(segments, "MOST_PASSES", 2)
+    titles = [(number, [f"kind{number % 3}", f"colour{number % 5}"]) for number in range(30)]
+    segments.assign_segments(frame(spark, titles, "id bigint, words array<string>"))
+    assert len(estimates) == 2 and max(estimates) < 1 << 20
+
+
 def test_a_small_group_is_found_and_both_languages_share_a_segment(spark):
     chance, fillers = random.Random(4), [f"{number}filler" for number in range(288)]
     rows = [(None, f"monitor curved {' '.join(chance.sample(fillers, 2))}") for _ in range(2500)]

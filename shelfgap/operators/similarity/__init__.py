@@ -11,6 +11,9 @@ of all titles. So a pair is found in one of two ways, depending on what it share
    bitmaps (Sandes et al., 2020). Where both are large, no pairs are formed: of the partners that share nothing
    more, the smallest is the best, and the others meet again on paths that are one token longer.
 
+A search for the best partners doesn't join the sides of a path. It keeps only the holders that can win there and
+compares them with the queries in ``tiles``, which return just the winners.
+
 Each row is thus compared with a bounded number of others. Longer paths are indexed only where many queries still
 need them, and only as far as they can beat those queries' best scores so far. The settings in ``Tuning`` only move
 work between the ways; they never change a result.

@@ -2,7 +2,7 @@
 
 Queries carry the score to reach in the column ``floor``. Each way gives rows ``(id, partner_id, shared,
 score)``. Paths look only at common tokens, so they may understate a pair's overlap, but never overstate it.
-With ``broadcast``, which ``are_few`` must have allowed, the queries go to the indexed side and that isn't shuffled.
+With ``broadcast``, which ``are_few`` must have allowed, the queries go to the short lists, which aren't shuffled.
 """
 
 from dataclasses import dataclass, replace
@@ -15,8 +15,9 @@ from shelfgap.functions.titles import overlap_score
 from shelfgap.operators.columns import compute_once
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import ROW_BYTES, fits_broadcast, join_lookup
-from shelfgap.operators.similarity.encoding import BITMAP, MAX_WEIGHT, Vocabulary
-from shelfgap.workspace import in_parallel, materialize
+from shelfgap.operators.similarity import tiles
+from shelfgap.operators.similarity.encoding import BITMAP, MAX_WEIGHT, Vocabulary, set_tasks
+from shelfgap.workspace import in_parallel, materialize, tasks_for
 
 # Of sets that share the same tokens with a query, the smallest scores highest; ties go to the lowest id.
 SMALLEST_FIRST = ("size", "id")
@@ -62,8 +63,10 @@ def by_short_lists(queries: DataFrame, lists: DataFrame, vocabulary: Vocabulary,
     probes = _leading_terms(queries)
     pairs = join_lookup(F.broadcast(probes) if broadcast else probes, lists, ["token"])
     pairs = pairs.where(_score(F.least("size", "partner_size")) >= F.col("floor"))
-    shared = F.sum("rare_weight") + F.max(_common_overlap(vocabulary))
-    return scored(pairs.groupBy("id", "partner_id", "size", "partner_size", "floor").agg(shared.alias("shared")))
+    pair = ("id", "partner_id", "size", "partner_size", "floor")
+    pairs = pairs.select(*pair, "rare_weight", _common_overlap(vocabulary).alias("common_weight"))
+    shared = F.sum("rare_weight") + F.max("common_weight")
+    return scored(pairs.repartition(set_tasks(queries), "id").groupBy(*pair).agg(shared.alias("shared")))
 
 
 def first_steps(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -72,17 +75,32 @@ def first_steps(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _next_steps(sets.selectExpr("id", "size", "floor", "common_size", *BITMAP, *start), vocabulary)
 
 
+def remainders(steps: DataFrame) -> DataFrame:
+    """The rows on paths with only the tokens that lie ahead. A pair that shares an earlier one meets on its path."""
+    ahead = ("slice(codes, passed + 1, size(codes)) AS codes", "0 AS passed")
+    return steps.selectExpr("id", "size", "floor", "path", "matched", *ahead)
+
+
+def contenders(steps: DataFrame, keep: int) -> DataFrame:
+    """Of a path's holders with the same tokens ahead, the only ones that can win on it, as ``remainders``."""
+    rows = remainders(steps).withColumn("route", F.xxhash64("path", F.size("codes"), "codes"))
+    return top_per_key(rows, ["route"], SMALLEST_FIRST, keep).drop("route", "rank")
+
+
 @dataclass(frozen=True)
 class Paths:
     """Queries (``probes``) and indexed sets (``holders``) on paths of one length.
 
     A row's ``path`` is a hash of the path's tokens and ``matched`` their weight. It has ``passed`` so many of its
     common tokens, ``bits_ahead`` is a bitmap of the others, and ``reach`` is the most that it can share on this path.
+
+    With ``keep``, only so many best partners of each probe are wanted, and both sides are ``remainders``.
     """
 
     probes: DataFrame
     holders: DataFrame
     vocabulary: Vocabulary
+    keep: int | None = None
 
     def split(self) -> tuple["Paths", "Paths | None"]:
         """The paths with a small side, and the crowded ones if there are any."""
@@ -104,20 +122,26 @@ class Paths:
         )
         crowded = in_parallel(crowds.sparkSession, *(partial(materialize, side) for side in sides))
         sparse = (join_lookup(side, crowds, ["path"], "left_anti") for side in (self.probes, self.holders))
-        return Paths(*sparse, self.vocabulary), Paths(*crowded, self.vocabulary)
+        return Paths(*sparse, self.vocabulary, self.keep), Paths(*crowded, self.vocabulary, self.keep)
 
     def longer(self) -> "Paths":
         """The same sets on the paths that continue these by one token."""
-        return Paths(*(_next_steps(side, self.vocabulary) for side in (self.probes, self.holders)), self.vocabulary)
+        probes, holders = (_next_steps(side, self.vocabulary) for side in (self.probes, self.holders))
+        if self.keep:
+            sides = remainders(probes), contenders(holders, self.keep)
+            probes, holders = in_parallel(probes.sparkSession, *(partial(materialize, side) for side in sides))
+        return replace(self, probes=probes, holders=holders)
 
     def smallest_holders(self, keep: int) -> "Paths":
         """Only the holders that can win without sharing more than the path."""
         return replace(self, holders=top_per_key(self.holders, ["path"], SMALLEST_FIRST, keep).drop("rank"))
 
-    def pairs(self, broadcast: bool = False, once: bool = False) -> DataFrame:
+    def pairs(self, once: bool = False) -> DataFrame:
         """The pairs on each path that reach the floor; with ``once``, only on the path of their rarest tokens."""
+        if self.keep:
+            return scored(tiles.best_pairs(self.probes, self.holders, self.keep))
         # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
-        pairs = self._meet(F.broadcast(self.probes) if broadcast else self.probes.hint("merge"), ["path"])
+        pairs = self._meet(self.probes.hint("merge"), ["path"])
         if once:
             passed = (F.slice(f"{side}codes", 1, F.col(f"{side}passed")) for side in ("", "partner_"))
             pairs = pairs.where(self.vocabulary.weigh(F.array_intersect(*passed)) == F.col("matched"))

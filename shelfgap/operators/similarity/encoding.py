@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import fits_broadcast, join_lookup, row_bytes
-from shelfgap.workspace import materialize, task_count
+from shelfgap.workspace import materialize, tasks_for
 
 # The columns of a set's bitmap, 64 bits each.
 BITMAP = [f"bits_{word}" for word in range(4)]
@@ -15,6 +15,9 @@ BITMAP = [f"bits_{word}" for word in range(4)]
 # Common tokens are intersected by their codes. A code is a token's hash, with its weight as the last byte.
 MAX_WEIGHT = 0xFF
 
+# The sets whose tokens, paths and candidates one task holds at a time.
+TASK_SETS = 25_000
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -36,6 +39,11 @@ def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:
     return top_per_key(sets.select("tokens", "id"), ["tokens"], ["id"], keep).drop("rank")
 
 
+def set_tasks(sets: DataFrame) -> int:
+    """How many tasks the work on these materialized sets takes."""
+    return tasks_for(sets.sparkSession, sets.count(), TASK_SETS)
+
+
 class Vocabulary:
     """The common tokens of a catalogue, with the token weights if there are any."""
 
@@ -50,13 +58,13 @@ class Vocabulary:
         self._tokens = F.broadcast(tokens) if is_small else tokens
 
     def encode(self, sets: DataFrame) -> DataFrame:
-        """Describe each non-empty set for the search.
+        """Describe each non-empty one of the materialized sets for the search.
 
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
         lists those rarest first, ``BITMAP`` holds up to one bit for each unit of their weight, and ``rare``
         lists the others.
         """
-        sets = sets.repartition(task_count(sets.sparkSession), "id")
+        sets = sets.repartition(set_tasks(sets), "id")
         terms = join_lookup(sets.select("id", F.explode("tokens").alias("token")), self._tokens, ["token"], "left")
         terms = terms.withColumn("weight", F.coalesce("weight", F.lit(1)) if self.weighted else F.lit(1))
         terms = terms.withColumns(

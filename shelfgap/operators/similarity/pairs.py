@@ -59,7 +59,7 @@ def similarity_clusters(rows: DataFrame, threshold: float, tuning: Tuning = Tuni
 
 
 def _encode(rows: DataFrame, vocabulary: Vocabulary, threshold: float) -> DataFrame:
-    return candidates.with_floor(vocabulary.encode(distinct_sets(rows)), threshold)
+    return candidates.with_floor(vocabulary.encode(materialize(distinct_sets(rows))), threshold)
 
 
 def _with_set_id(rows: DataFrame, sets: DataFrame) -> DataFrame:

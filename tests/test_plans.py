@@ -83,6 +83,16 @@ def test_comparisons_of_wordy_titles_grow_far_slower_than_their_pairs(spark, mon
     assert met[1] < 4**1.5 * met[0] and met[1] < 4000 * 1000
 
 
+def test_a_search_makes_rows_only_of_the_winners_among_tied_partners(spark, monkeypatch):
+    formed, scored = [], candidates.scored
+    monkeypatch.setattr(candidates, "scored", lambda pairs: formed.append(pairs) or scored(pairs))
+    us = token_sets(spark, [["smart", "tv", f"a{n % 10}", f"b{n // 10 % 10}", f"c{n // 100}"] for n in range(1000)])
+    ksa = token_sets(spark, [["smart", "tv", f"code{number}"] for number in range(200)])
+    matches = SetIndex(us, 0.15, keep=3).nearest(ksa)
+    assert sorted(matches.groupBy("rank", "partner_id").count().collect()) == [(1, 0, 200), (2, 1, 200), (3, 2, 200)]
+    assert sum(pairs.count() for pairs in formed) <= 200 * 10
+
+
 def test_each_similar_pair_is_formed_once(spark, monkeypatch):
     shared, formed, scored = [f"w{number}" for number in range(12)], [], candidates.scored
     monkeypatch.setattr(candidates, "scored", lambda pairs: formed.append(pairs) or scored(pairs))

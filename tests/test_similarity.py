@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfgap.operators import joins
-from shelfgap.operators.similarity import SetIndex, Tuning, similar_pairs, similarity_clusters
+from shelfgap.operators.similarity import SetIndex, Tuning, similar_pairs, similarity_clusters, tiles
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -73,6 +73,14 @@ def test_weighted_partners(spark, heaviest):
     assert_same_rows(partners(index, as_rows(spark, QUERIES)), expected)
 
 
+def test_large_paths_are_cut_into_tiles_without_losing_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
+    monkeypatch.setattr(tiles, "SHARED_TILE_ROWS", 16)
+    index = SetIndex(as_rows(spark, CATALOG), 0.15, keep=3, tuning=Tuning(rare_holders=1))
+    expected = brute_force.best_partners(brute_force.scored_pairs(QUERIES, CATALOG, 0.15), 3)
+    assert_same_rows(partners(index, as_rows(spark, QUERIES)), expected)
+
+
 def test_a_cheaper_search_keeps_strong_partners_and_true_scores(spark):
     found = partners(SetIndex(as_rows(spark, CATALOG), 0.15, exact_from=0.5, tuning=MIXED), as_rows(spark, QUERIES))
     pairs = brute_force.scored_pairs(QUERIES, CATALOG, 0.15)

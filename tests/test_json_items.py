@@ -1,5 +1,9 @@
 """The broken documents here are made up for the tests."""
 
+import sys
+
+from pyspark.sql import functions as F
+
 from shelfgap.sources import json_items
 from shelfgap.sources.json_items import explode_items, fit_into_columns, parse_documents
 from tests.builders import frame
@@ -63,6 +67,20 @@ def test_half_an_emoji_does_not_fail_the_load(spark):
     assert cells == {"a": ("string", "x\ufffd"), "b": ("string", "😀")}
 
 
+def test_parsed_documents_do_not_pile_up_as_python_objects(spark, monkeypatch):
+    document = json_items._document
+
+    def with_live_objects(*given):
+        status, _, items = document(*given)
+        return status, sys.getallocatedblocks(), items
+
+    monkeypatch.setattr(json_items, "_document", with_live_objects)
+    body = "[" + ",".join(['{"title": "Smart TV", "price": 1299.50}'] * 100) + "]"
+    parsed = parse_documents(spark.range(0, 1000, numPartitions=1).withColumn("body", F.lit(body)))
+    items, growth = parsed.agg(F.sum(F.size("items")), F.max("skipped_elements") - F.min("skipped_elements")).first()
+    assert items == 100_000 and growth < 300_000
+
+
 def test_only_the_file_with_too_many_keys_is_refused(spark, monkeypatch):
     monkeypatch.setattr(json_items, "MAX_COLUMNS", 3)
     bodies = ['[{"x": 1, "y": 2}]', '[{"x": 1, "id1": 2}, {"id2": 3}]', '[{"z": 1}]']

@@ -4,8 +4,8 @@ Scores are given per pair of groups. A group always offers its lowest free id ne
 groups' members, which for a large group of copies would be billions, are never listed.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 
@@ -18,12 +18,15 @@ from shelfgap.operators.components import connected_components
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.ordered import OrderedGroups, running_sum
-from shelfgap.workspace import materialize, ship_library
+from shelfgap.workspace import materialize_measured, ship_library
 
 # Pairs that one task can comfortably walk through, and the members that it gets for each.
 TASK_PAIRS = 500_000
 MEMBERS_PER_PAIR = 3
 
+# Components of at most this many rows share their walks, which then have about this many pairs.
+BUNDLE_ROWS = 2_000
+
 TAKEN = {"id": "bigint", "partner_id": "bigint", "score": "double"}
 
 
@@ -31,30 +34,35 @@ def greedy_assignment(pairs: DataFrame, members: DataFrame, task_pairs: int = TA
     """The ``(id, partner_id, score)`` that a best-first walk takes when no id may be used twice.
 
     Ties go to the least ``id``, then ``partner_id``. Two exact steps alternate until no pair is open.
-    A pair that comes first at both its ends is taken whatever happens elsewhere, which settles most
-    pairs. Chains and ties yield only one such pair at a time, so the open pairs are then split into connected
-    components, which are walked in parallel. Of a component that is too large for a task, a turn walks the first
-    ``task_pairs``, and the rest usually falls apart.
+    A pair that comes first at both its ends is taken whatever happens elsewhere, and that is repeated while it
+    settles a good share of very many pairs. Chains and ties yield only one such pair at a time, so the open pairs are
+    then split into connected components, which are walked in parallel. Of a component that is too large for a task,
+    a turn walks the first ``task_pairs``, and the rest usually falls apart.
 
     Args:
         pairs: Rows ``(group, partner_group, score)``.
-        members: Rows ``(id, group)`` of both sides. No id or group occurs on both.
+        members: Rows ``(id, group)`` of both sides. No id or group occurs on both. An id may be in several groups;
+            two ids then have the best score among the pairs of their groups.
         task_pairs: The most pairs that one task gets.
     """
     ship_library(pairs.sparkSession)
-    free = members.select("id", "group")
-    open_pairs = _with_next_members(pairs, free)
+    free, open_pairs = _still_open(pairs, members.select("id", "group"))
     taken = []
     while True:
-        taken.append(materialize(_first_at_both_ends(open_pairs)))
+        before = open_pairs.count()
+        taken.append(materialize_measured(_first_at_both_ends(open_pairs, free)))
         free, open_pairs = _remove(taken[-1], free, open_pairs)
-        components = _components(open_pairs, free, task_pairs)
+        remaining = open_pairs.count()
+        if task_pairs < remaining <= 0.75 * before:
+            continue
+        components = _components(open_pairs, free, task_pairs, bundles=remaining // min(BUNDLE_ROWS, task_pairs) + 1)
         pairs, waiting = (join_lookup(rows, components, ["group"]) for rows in (open_pairs, free))
-        taken.append(_walk_components(pairs.where("fits"), waiting.where("fits")))
+        taken.append(_walk_components(pairs.where("fits"), waiting.where("fits"), "bundle"))
         if components.where("NOT fits").isEmpty():
             return stack(taken)
-        taken.append(materialize(_walk_first(pairs.where("NOT fits"), waiting.where("NOT fits"), task_pairs)))
-        free, open_pairs = _remove(taken[-1], free, pairs.where("NOT fits"))
+        pairs, waiting = pairs.where("NOT fits"), waiting.where("NOT fits")
+        taken.append(materialize_measured(_walk_first(pairs, waiting, task_pairs)))
+        free, open_pairs = _remove(taken[-1], waiting, pairs)
 
 
 def _best_first() -> list[Column]:
@@ -65,7 +73,7 @@ def _with_next_members(pairs: DataFrame, free: DataFrame) -> DataFrame:
     """The pairs whose groups both have free members, with the lowest id and the number of those."""
     heads = free.groupBy("group").agg(F.min("id").alias("id"), F.count("*").alias("size"))
     pairs = join_lookup(pairs.select("group", "partner_group", "score"), heads, ["group"])
-    return materialize(join_lookup(pairs, heads.toDF("partner_group", "partner_id", "partner_size"), ["partner_group"]))
+    return join_lookup(pairs, heads.toDF("partner_group", "partner_id", "partner_size"), ["partner_group"])
 
 
 def _members_in(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -73,26 +81,42 @@ def _members_in(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["group"], "left_semi")
 
 
+def _still_open(pairs: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and pairs that can still be taken. Members get their group's ``next`` id and ``best`` score."""
+    pairs = materialize_measured(_with_next_members(pairs, free))
+    ends = [F.struct(F.col(f"{end}group").alias("group"), F.col(f"{end}id").alias("next")) for end in ("", "partner_")]
+    groups = pairs.select(F.inline(F.array(*ends)), "score").groupBy("group", "next").agg(F.max("score").alias("best"))
+    return materialize_measured(join_lookup(free, groups, ["group"])), pairs
+
+
 def _remove(taken: DataFrame, free: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     used = taken.select(F.explode(F.array("id", "partner_id")).alias("id"))
-    free = materialize(_members_in(pairs, free).join(used, "id", "left_anti"))
-    return free, _with_next_members(pairs, free)
+    return _still_open(pairs, materialize_measured(free.select("id", "group").join(used, "id", "left_anti")))
 
 
-def _first_at_both_ends(pairs: DataFrame) -> DataFrame:
-    ends = pairs.withColumn("end", F.explode(F.array("id", "partner_id")))
-    votes = top_per_key(ends, ["end"], _best_first(), 1).groupBy(*TAKEN).count()
-    return votes.where(F.col("count") == 2).drop("count")
+def _first_at_both_ends(pairs: DataFrame, free: DataFrame) -> DataFrame:
+    ends = pairs.select(*TAKEN, F.explode(F.array("id", "partner_id")).alias("end"))
+    # An id that waits behind others in a group may yet get that group's best score. Without ids, this row wins ties.
+    hopes = free.where(F.col("id") != F.col("next")).select(F.col("best").alias("score"), F.col("id").alias("end"))
+    firsts = top_per_key(ends.unionByName(hopes, allowMissingColumns=True), ["end"], _best_first(), 1)
+    return firsts.where(F.isnotnull("id")).groupBy(*TAKEN).count().where(F.col("count") == 2).drop("count")
 
 
-def _components(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame:
-    """Each group's ``component``, whether one task ``has_all_pairs`` of it, and whether it ``fits`` one whole."""
-    labels = materialize(connected_components(pairs.select("group", "partner_group")).toDF("group", "component"))
+def _components(pairs: DataFrame, free: DataFrame, task_pairs: int, bundles: int) -> DataFrame:
+    """Each group's ``component``, whether one task ``has_all_pairs`` of it, and whether it ``fits`` one whole.
+
+    Groups are connected by pairs and by shared members. Components of one ``bundle`` can be walked together.
+    """
+    shared = free.join(free.groupBy("id").agg(F.min("group").alias("first")), "id").where("group != first")
+    links = pairs.select("group", "partner_group").union(shared.select("group", "first"))
+    labels = materialize_measured(connected_components(links).toDF("group", "component"))
     rows = join_lookup(stack([pairs.select("group", "score"), free]), labels, ["group"])
     has_all_pairs = F.count("score") <= task_pairs
     fits = has_all_pairs & (F.count("id") <= task_pairs * MEMBERS_PER_PAIR)
-    sizes = rows.groupBy("component").agg(has_all_pairs.alias("has_all_pairs"), fits.alias("fits"))
-    return materialize(join_lookup(labels, sizes, ["component"]))
+    alone = F.xxhash64("component")
+    bundle = F.when(F.count("*") <= BUNDLE_ROWS, F.pmod(alone, F.lit(bundles))).otherwise(alone)
+    figures = has_all_pairs.alias("has_all_pairs"), fits.alias("fits"), bundle.alias("bundle")
+    return materialize_measured(join_lookup(labels, rows.groupBy("component").agg(*figures), ["component"]))
 
 
 def _walk_first(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame:
@@ -102,64 +126,92 @@ def _walk_first(pairs: DataFrame, free: DataFrame, task_pairs: int) -> DataFrame
         ordered = OrderedGroups([key], order)
         return ordered.before(ordered.slice(rows), **{name: running_sum(F.lit(1))}).select(*rows.columns, name)
 
-    ranked = numbered(pairs.withColumn("loss", -F.col("score")), "component", ["loss", "id", "partner_id"], "place")
-    first_pairs = materialize(ranked.where(F.col("place") < task_pairs))
+    best_first = ["loss", "id", "partner_id", "group", "partner_group"]
+    ranked = numbered(pairs.withColumn("loss", -F.col("score")), "component", best_first, "place")
+    first_pairs = materialize_measured(ranked.where(F.col("place") < task_pairs))
     queues = numbered(_members_in(first_pairs, free), "group", ["id"], "ahead")
-    waiting = numbered(queues, "component", ["ahead", "id"], "place")
-    return _walk_components(first_pairs, waiting.where(F.col("place") < task_pairs * MEMBERS_PER_PAIR))
+    waiting = numbered(queues, "component", ["ahead", "id", "group"], "place")
+    return _walk_components(first_pairs, waiting.where(F.col("place") < task_pairs * MEMBERS_PER_PAIR), "component")
 
 
-def _walk_components(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _walk_components(pairs: DataFrame, members: DataFrame, key: str) -> DataFrame:
     def walk(pairs: pa.Table, members: pa.Table) -> pa.Table:
-        pairs = pairs.sort_by([("score", "descending"), ("id", "ascending"), ("partner_id", "ascending")]).to_pylist()
-        queues = defaultdict(deque)
-        for member in members.sort_by("id").to_pylist():
-            queues[member["group"]].append(member["id"])
-        sizes = {pair[f"{end}group"]: pair[f"{end}size"] for pair in pairs for end in ("", "partner_")}
-        last_known = {queues[group][-1] for group, size in sizes.items() if size > len(queues[group])}
+        pairs = pairs.sort_by([("score", "descending"), ("id", "ascending"), ("partner_id", "ascending")])
+        [last] = pairs.slice(len(pairs) - 1).to_pylist()
+        queues = defaultdict(list)
+        for member, group in _rows(members.sort_by([("id", "descending")]), "id", "group"):
+            queues[group].append(member)
+        sizes = dict(_rows(pairs, "group", "size")) | dict(_rows(pairs, "partner_group", "partner_size"))
+        known = {group: len(queues[group]) for group, size in sizes.items() if size > len(queues[group])}
+        partly_known = defaultdict(list)
+        for group in known:
+            for member in queues[group]:
+                partly_known[member].append(group)
 
         # The walk ends where a pair or a member that this task wasn't given could come next.
         taken = []
-        for pair in _take_best_first(pairs, queues):
-            if not pairs[0]["has_all_pairs"] and _place(pair) > _place(pairs[-1]):
+        for pair in _take_best_first(_rows(pairs, "score", "group", "partner_group"), queues):
+            if not last["has_all_pairs"] and _place(pair) > _place(last):
                 break
             taken.append(pair)
-            if pair["id"] in last_known or pair["partner_id"] in last_known:
+            shrunk = [*partly_known.get(pair["id"], ()), *partly_known.get(pair["partner_id"], ())]
+            for group in shrunk:
+                known[group] -= 1
+            if not all(known[group] for group in shrunk):
                 break
         return pa.Table.from_pylist(taken)
 
     schema = ", ".join(f"{name} {data_type}" for name, data_type in TAKEN.items())
-    members = members.select(*(F.col(name).alias(name) for name in ("component", "id", "group")))
-    return pairs.groupBy("component").cogroup(members.groupBy("component")).applyInArrow(walk, schema)
+    members = members.select(*(F.col(name).alias(name) for name in (key, "id", "group")))
+    return pairs.groupBy(key).cogroup(members.groupBy(key)).applyInArrow(walk, schema)
+
+
+def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in names))
 
 
 def _place(pair: dict) -> tuple:
     return -pair["score"], pair["id"], pair["partner_id"]
 
 
-def _take_best_first(pairs: list[dict], queues: dict[int, deque]) -> Iterator[dict]:
-    """Score by score, let the lowest free id take the lowest free id among its group's partners."""
-    for score, tied in groupby(pairs, lambda pair: pair["score"]):
+def _take_best_first(pairs: Iterable[tuple], queues: dict[int, list[int]]) -> Iterator[dict]:
+    """Score by score, let the lowest free id take the lowest free id among its groups' partners.
+
+    The pairs are ``(score, group, partner_group)``, and a queue has its lowest id last.
+    """
+    used = set()
+
+    def next_free(group: int) -> int | None:
+        queue = queues[group]
+        while queue and queue[-1] in used:
+            queue.pop()
+        return queue[-1] if queue else None
+
+    for score, tied in groupby(pairs, lambda pair: pair[0]):
         offers = defaultdict(list)
-        for pair in tied:
-            heappush(offers[pair["group"]], (pair["partner_id"], pair["partner_group"]))
-        turns = [(queues[group][0], group) for group in offers if queues[group]]
+        for _, group, partner_group in tied:
+            if next_free(group) is not None and (partner := next_free(partner_group)) is not None:
+                heappush(offers[group], (partner, partner_group))
+        turns = [((next_free(group), offered[0][0]), group) for group, offered in offers.items()]
         heapify(turns)
         while turns:
-            _, group = heappop(turns)
-            if partners := _best_offer(offers[group], queues):
-                yield {"id": queues[group].popleft(), "partner_id": partners.popleft(), "score": score}
-                if queues[group]:
-                    heappush(turns, (queues[group][0], group))
+            listed, group = heappop(turns)
+            ends = next_free(group), _best_offer(offers[group], next_free)
+            if ends == listed:
+                used.update(ends)
+                yield {"id": ends[0], "partner_id": ends[1], "score": score}
+            if None not in ends:
+                heappush(turns, (ends, group))
 
 
-def _best_offer(offers: list[tuple[int, int]], queues: dict[int, deque]) -> deque | None:
-    """The queue with the lowest free id in a heap of ``(id, group)``, whose ids may have been taken since."""
+def _best_offer(offers: list[tuple[int, int]], next_free: Callable[[int], int | None]) -> int | None:
+    """The lowest free id in a heap of ``(id, group)``, whose ids may have been taken since."""
     while offers:
         offered, group = offers[0]
-        if queues[group] and queues[group][0] == offered:
-            return queues[group]
+        current = next_free(group)
+        if current == offered:
+            return offered
         heappop(offers)
-        if queues[group]:
-            heappush(offers, (queues[group][0], group))
+        if current is not None:
+            heappush(offers, (current, group))
     return None

@@ -7,12 +7,13 @@ of all titles. So a pair is found in one of two ways, depending on what it share
 
 1. A rare token. Few sets hold one, so joining on it gives a bounded number of pairs per token.
 2. Only common tokens. Those, rarest first, form the pair's path. Sets first meet on paths of one token. Where
-   one side of a path is small, the sides are joined, pruned by prefix and position (Xiao et al., 2008) and by
-   bitmaps (Sandes et al., 2020). Where both are large, no pairs are formed: of the partners that share nothing
-   more, the smallest is the best, and the others meet again on paths that are one token longer.
+   one side of a path is small, the sides are compared, pruned by prefix and position (Xiao et al., 2008). Where both
+   are large, no pairs are formed: of the partners that share nothing more, the smallest is the best, and the others
+   meet again on paths that are one token longer.
 
-A search for the best partners doesn't join the sides of a path. It keeps only the holders that can win there and
-compares them with the queries in ``tiles``, which return just the winners.
+The sides of a path are compared in ``tiles``, which return just the wanted pairs. A search for the best partners
+keeps only the holders that can win there. Where even the wanted pairs are too many, ``outlines`` describes them by
+groups.
 
 Each row is thus compared with a bounded number of others. Longer paths are indexed only where many queries still
 need them, and only as far as they can beat those queries' best scores so far. The settings in ``Tuning`` only move
@@ -21,6 +22,7 @@ work between the ways; they never change a result.
 
 from shelfgap.operators.similarity.encoding import Tuning
 from shelfgap.operators.similarity.nearest import SetIndex
+from shelfgap.operators.similarity.outlines import similar_groups
 from shelfgap.operators.similarity.pairs import similar_pairs, similarity_clusters
 
-__all__ = ["SetIndex", "Tuning", "similar_pairs", "similarity_clusters"]
+__all__ = ["SetIndex", "Tuning", "similar_groups", "similar_pairs", "similarity_clusters"]

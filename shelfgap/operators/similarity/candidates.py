@@ -75,10 +75,10 @@ def first_steps(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _next_steps(sets.selectExpr("id", "size", "floor", "common_size", *BITMAP, *start), vocabulary)
 
 
-def remainders(steps: DataFrame) -> DataFrame:
+def remainders(steps: DataFrame, *extra: str) -> DataFrame:
     """The rows on paths with only the tokens that lie ahead. A pair that shares an earlier one meets on its path."""
     ahead = ("slice(codes, passed + 1, size(codes)) AS codes", "0 AS passed")
-    return steps.selectExpr("id", "size", "floor", "path", "matched", *ahead)
+    return steps.selectExpr("id", "size", "floor", "path", "matched", *extra, *ahead)
 
 
 def contenders(steps: DataFrame, keep: int) -> DataFrame:
@@ -140,11 +140,12 @@ class Paths:
         """The pairs on each path that reach the floor; with ``once``, only on the path of their rarest tokens."""
         if self.keep:
             return scored(tiles.best_pairs(self.probes, self.holders, self.keep))
+        if once:
+            sides = (remainders(side, "slice(codes, 1, passed) AS behind") for side in (self.probes, self.holders))
+            shared_before = self.vocabulary.weigh(F.array_intersect("behind", "partner_behind"))
+            return scored(tiles.all_pairs(*sides).where(shared_before == F.col("matched")))
         # Size estimates ignore how many rows a set explodes into; the hint keeps them from causing a broadcast.
         pairs = self._meet(self.probes.hint("merge"), ["path"])
-        if once:
-            passed = (F.slice(f"{side}codes", 1, F.col(f"{side}passed")) for side in ("", "partner_"))
-            pairs = pairs.where(self.vocabulary.weigh(F.array_intersect(*passed)) == F.col("matched"))
         return scored(compute_once(pairs, shared=_common_overlap(self.vocabulary)))
 
     def ending_pairs(self) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Find each probe's best holders on its path, in tiles of a bounded size.
+"""Compare each probe with the holders on its path, in tiles of a bounded size.
 
 Both sides are rows ``(id, size, path, matched, codes)``, where ``codes`` are the tokens that follow the path, and
 probes also have a ``floor``. A large path is cut into a grid of tiles and small paths share one, so a task's time and
-memory don't depend on how frequent a token is. Only the winning pairs of a tile ever become rows.
+memory don't depend on how frequent a token is. Only the wanted pairs of a tile ever become rows.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,38 @@ OVERLAP_CELLS = 1 << 18
 
 def best_pairs(probes: DataFrame, holders: DataFrame, keep: int) -> DataFrame:
     """Rows ``(id, size, floor, partner_id, partner_size, shared)`` that hold each probe's ``keep`` best pairs."""
+
+    def search(probes: pa.Table, holders: pa.Table) -> pa.Table:
+        return _search_tile(probes, holders, keep)
+
+    *sides, tasks = _in_tiles(probes, holders)
+    asking, held = (side.repartition(tasks, "tile").groupBy("tile") for side in sides)
+    return asking.cogroup(held).applyInArrow(search, _pair_schema(probes, holders))
+
+
+def all_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Such rows for every pair that reaches the floor, with ``matched`` and the codes that each side has ``behind`` it.
+
+    A tile hands its pairs on in small batches, as near copies can have very many.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        yield from _pair_tile(*(rows.filter(test(rows["floor"])) for test in (pc.is_valid, pc.is_null)))
+
+    asking, held, tasks = _in_tiles(probes, holders, "behind")
+    rows = asking.unionByName(held.withColumnRenamed("id", "partner_id"), allowMissingColumns=True)
+    schema = f"{_pair_schema(probes, holders)}, matched bigint, behind array<bigint>, partner_behind array<bigint>"
+    return rows.repartition(tasks, "tile").groupBy("tile").applyInArrow(search, schema)
+
+
+def _pair_schema(probes: DataFrame, holders: DataFrame) -> str:
+    own_id, partner_id = (side.schema["id"].dataType.simpleString() for side in (probes, holders))
+    return f"id {own_id}, size bigint, floor double, partner_id {partner_id}, partner_size bigint, shared bigint"
+
+
+def _in_tiles(probes: DataFrame, holders: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a row for each ``tile`` that they belong to, and how many tasks the tiles take."""
     spark = probes.sparkSession
     ship_library(spark)
     sides = probes.select("path", F.lit(True).alias("asks")).union(holders.select("path", F.lit(False)))
@@ -40,30 +72,47 @@ def best_pairs(probes: DataFrame, holders: DataFrame, keep: int) -> DataFrame:
     totals = (F.zeroifnull(F.sum(count)) for count in (path_rows, F.when(is_small, path_rows)))
     all_rows, small_rows, are_few = paths.agg(*totals, fits_broadcast(row_bytes())).first()
 
-    def in_tiles(rows: DataFrame, side: str, other: str, *extra: str):
+    def dealt(rows: DataFrame, side: str, other: str, *extra: str) -> DataFrame:
         own_bands, other_bands = (F.ceil(F.col(name) / TILE_ROWS) for name in (side, other))
         rows = join_lookup(rows, F.broadcast(paths) if are_few else paths, ["path"])
         rows = rows.withColumn(f"{side}_band", F.pmod(F.xxhash64("id"), own_bands))
         rows = rows.withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
         shared_tile = F.pmod("path", F.lit(small_rows // SHARED_TILE_ROWS + 1))
         tile = F.when(is_small, shared_tile).otherwise(F.xxhash64("path", "probes_band", "holders_band"))
-        columns = (F.col(name).alias(name) for name in ("id", "size", "path", "codes", *extra))
-        rows = rows.select(tile.alias("tile"), *columns)
-        return rows.repartition(tasks_for(spark, all_rows, TASK_ROWS), "tile").groupBy("tile")
+        columns = (F.col(name).alias(name) for name in ("id", "size", "path", "codes", *carried, *extra))
+        return rows.select(tile.alias("tile"), *columns)
 
-    def search(probes: pa.Table, holders: pa.Table) -> pa.Table:
-        return _search_tile(probes, holders, keep)
+    asking, held = dealt(probes, "probes", "holders", "matched", "floor"), dealt(holders, "holders", "probes")
+    return asking, held, tasks_for(spark, all_rows, TASK_ROWS)
 
-    own_id, partner_id = (side.schema["id"].dataType.simpleString() for side in (probes, holders))
-    schema = f"id {own_id}, size bigint, floor double, partner_id {partner_id}, partner_size bigint, shared bigint"
-    tiles = in_tiles(probes, "probes", "holders", "matched", "floor").cogroup(in_tiles(holders, "holders", "probes"))
-    return tiles.applyInArrow(search, schema)
+
+def _longest_first(probes: pa.Table) -> pa.Table:
+    return probes.take(np.argsort(-pc.list_value_length(probes["codes"]).to_numpy(), kind="stable"))
+
+
+def _pair_tile(probes: pa.Table, holders: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Go through the holders by size, each time with only the probes that can share enough with such a size."""
+    if not len(probes) or not len(holders):
+        return
+    probes, holders = _longest_first(probes).combine_chunks(), holders.combine_chunks()
+    size, matched, floor = (probes[name].to_numpy() for name in ("size", "matched", "floor"))
+    behind, partner_behind = (side["behind"].cast(pa.list_(pa.int64())) for side in (probes, holders))
+    overlaps = _Overlaps(probes, holders)
+    for partner_size, block in overlaps.blocks():
+        needed = np.maximum(np.ceil(floor * (size + partner_size) / (1 + floor) - 1e-6), 1)
+        hopeful = np.flatnonzero(np.minimum(overlaps.reach, partner_size) >= needed)
+        for own, other, shared in overlaps.at_least(hopeful, matched[hopeful], block, needed[hopeful]):
+            pairs = {name: probes[name].take(own) for name in ("id", "size", "floor")}
+            pairs |= {"partner_id": holders["partner_id"].take(other), "partner_size": np.full(len(own), partner_size)}
+            pairs |= {"shared": shared.astype(np.int64), "matched": matched[own]}
+            pairs |= {"behind": behind.take(own), "partner_behind": partner_behind.take(other)}
+            yield from pa.table(pairs).to_batches()
 
 
 def _search_tile(probes: pa.Table, holders: pa.Table, keep: int) -> pa.Table:
     """Go through the holders from small to large, each time with only the probes that such a size can still serve."""
     holders = holders.sort_by("id", null_placement="at_start")
-    probes = probes.take(np.argsort(-pc.list_value_length(probes["codes"]).to_numpy(), kind="stable"))
+    probes = _longest_first(probes)
     size, matched, floor = (probes[name].to_numpy() for name in ("size", "matched", "floor"))
     scores = np.full((len(probes), keep), -1.0)
     partners, shares = np.zeros((2, len(probes), keep), np.int64)
@@ -119,10 +168,7 @@ class _Overlaps:
 
     def largest(self, probes: np.ndarray, matched: np.ndarray, block: np.ndarray, keep: int) -> np.ndarray:
         """Per probe, the ``keep`` holders of a block that share most with it, and how much; 0 where none is left."""
-        held = self._held.take(block)
-        holds = np.zeros((len(self._vocabulary) + 1, len(block)), self._weights.dtype)
-        holds[self._numbered(held.flatten()), pc.list_parent_indices(held).to_numpy()] = 1
-        holds[-1] = 0
+        holds = self._holds(block)
         result = np.empty((2, len(probes), min(keep, len(block))), np.int64)
         step = max(1, OVERLAP_CELLS // len(block))
         for first in range(0, len(probes), step):
@@ -136,6 +182,29 @@ class _Overlaps:
                 shared[winners] = 0
         return result
 
+    def at_least(
+        self, probes: np.ndarray, matched: np.ndarray, block: np.ndarray, needed: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Part by part, the probes and holders of a block that share what is ``needed``, and how much they share."""
+        if not len(probes):
+            return
+        holds = self._holds(block)
+        step = max(1, OVERLAP_CELLS // len(block))
+        for first in range(0, len(probes), step):
+            part = slice(first, first + step)
+            shared = self._shared(probes[part], matched[part], holds)
+            cells = np.flatnonzero(shared >= needed[part, None].astype(shared.dtype))
+            own, partners = probes[part][cells // len(block)], block[cells % len(block)]
+            if (meet := self._paths[own] == self._held_paths[partners]).any():
+                yield own[meet], partners[meet], shared.take(cells[meet])
+
+    def _holds(self, block: np.ndarray) -> np.ndarray:
+        held = self._held.take(block)
+        holds = np.zeros((len(self._vocabulary) + 1, len(block)), self._weights.dtype)
+        holds[self._numbered(held.flatten()), pc.list_parent_indices(held).to_numpy()] = 1
+        holds[-1] = 0
+        return holds
+
     def _shared(self, probes: np.ndarray, matched: np.ndarray, holds: np.ndarray) -> np.ndarray:
         shared = np.empty((len(probes), holds.shape[1]), holds.dtype)
         shared[:] = matched.astype(holds.dtype)[:, None]

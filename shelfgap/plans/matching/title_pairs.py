@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.titles import tokenize
 from shelfgap.operators.assignment import greedy_assignment
 from shelfgap.operators.columns import filled
-from shelfgap.operators.joins import join_lookup
-from shelfgap.operators.similarity import similar_pairs
+from shelfgap.operators.similarity import similar_groups, similar_pairs
 from shelfgap.plans.matching.catalogs import STRONG_MATCH, name_pairs, read_markets, split_markets
 from shelfgap.workspace import materialize
 
@@ -21,25 +20,9 @@ def distinct_titles(ksa: DataFrame, us: DataFrame) -> DataFrame:
     return materialize(titles.select("market", "id", "rows", tokenize(F.col("title")).alias("tokens")))
 
 
-def group_interchangeable(titles: DataFrame) -> DataFrame:
-    """Give each title's ``id`` a ``group``: the lowest id of the titles that the other market can't tell apart.
-
-    Those have equally many tokens and differ only in tokens that the other market never uses.
-    """
-    terms = titles.select("market", "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    in_both = terms.groupBy("token").agg((F.min("market") != F.max("market")).alias("both")).where("both")
-    outlines = join_lookup(terms, in_both, ["token"]).groupBy("market", "id", "size")
-    outlines = outlines.agg(F.sort_array(F.collect_list("token")).alias("usable"))
-    outline = ["market", "size", "usable"]
-    groups = outlines.groupBy(*outline).agg(F.min("id").alias("group"))
-    return materialize(join_lookup(outlines, groups, outline).select("id", "group"))
-
-
 def match_one_to_one(titles: DataFrame, threshold: float = STRONG_MATCH) -> DataFrame:
     """Take the pairs of titles that reach the threshold best first, using no title twice."""
-    members = group_interchangeable(titles)
-    firsts = materialize(titles.join(members.where(F.col("id") == F.col("group")), "id"))
-    return greedy_assignment(similar_pairs(*split_markets(firsts), threshold), members)
+    return greedy_assignment(*similar_groups(*split_markets(titles), threshold))
 
 
 def similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,21 @@ def test_assignment_equals_the_walk_over_all_pairs_of_members(spark, task_pairs)
     assert_same_rows(result.collect(), brute_force.greedy(all_pairs))
 
 
+@pytest.mark.parametrize("task_pairs", [30, 10_000])
+def test_an_id_in_several_groups_is_assigned_once_and_by_its_best_score(spark, task_pairs):
+    chance = random.Random(6)
+    members = [(side * own, side * chance.randint(1001, 1004)) for own in range(1, 71) for side in (1, -1)]
+    members += [(own, own) for own, _ in members]
+    scores = {(chance.randint(1001, 1004), -chance.randint(1001, 1004)): chance.choice([0.5, 0.7]) for _ in range(9)}
+    scores |= {(chance.randint(1, 70), -chance.randint(1, 70)): chance.choice([0.6, 0.7, 0.8]) for _ in range(70)}
+
+    schema = "group bigint, partner_group bigint, score double"
+    pairs = frame(spark, [(*ends, score) for ends, score in scores.items()], schema)
+    result = greedy_assignment(pairs, frame(spark, members, "id bigint, group bigint"), task_pairs)
+    all_pairs = [(a, b, scores[one, other]) for a, one in members for b, other in members if (one, other) in scores]
+    assert_same_rows(result.collect(), brute_force.greedy(all_pairs))
+
+
 def test_profile_of_an_empty_table(spark):
     profile = exact_profile(frame(spark, [], "n int, `a.b` string"), ["n"])
     nothing = (0, None, 0, False, None)

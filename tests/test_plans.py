@@ -11,6 +11,7 @@ from shelfgap.plans.lake.gold import star_dashboard_cube
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver, split_into_loads
 from shelfgap.plans.lake.upkeep import bronze_duplicate_report
+from shelfgap.plans.matching import title_pairs
 from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison, extracts_to_comparison
 from shelfgap.plans.pricing.gaps import same_asin_price_gap
 from shelfgap.plans.pricing.spread import cheapest_seller
@@ -100,6 +101,19 @@ def test_each_similar_pair_is_formed_once(spark, monkeypatch):
     assert similar_pairs(left, right, 0.6).count() == sum(pairs.count() for pairs in formed) == 10_000
 
 
+def test_titles_alike_in_common_words_are_matched_one_to_one_without_listing_their_pairs(spark, monkeypatch):
+    given, assign = [], title_pairs.greedy_assignment
+    monkeypatch.setattr(title_pairs, "greedy_assignment", lambda *tables: given.append(tables[0]) or assign(*tables))
+    rows = [
+        (market, first + number, ["black", "inch", f"model{number}", "smart", "tv"])
+        for market, first in (("KSA", 0), ("US", 1000))
+        for number in range(400)
+    ]
+    matches = title_pairs.match_one_to_one(frame(spark, rows, "market string, id bigint, tokens array<string>"))
+    assert sorted(matches.collect()) == [(number, 1000 + number, 1.0) for number in range(400)]
+    assert given[0].count() <= len(rows)
+
+
 def test_the_cube_joins_nothing(spark, small_dir, plan_of):
     assert "Join" not in plan_of(star_dashboard_cube(spark, small_dir))
 

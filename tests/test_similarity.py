@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfgap.operators import joins
-from shelfgap.operators.similarity import SetIndex, Tuning, similar_pairs, similarity_clusters, tiles
+from shelfgap.operators.similarity import SetIndex, Tuning, similar_groups, similar_pairs, similarity_clusters, tiles
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -115,6 +115,22 @@ def test_all_similar_pairs(spark, tuning):
     assert_same_rows(pairs.select("id", "partner_id", "score").collect(), expected)
 
 
+def test_large_paths_are_cut_into_tiles_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
+    monkeypatch.setattr(tiles, "SHARED_TILE_ROWS", 16)
+    pairs = similar_pairs(as_rows(spark, QUERIES), as_rows(spark, CATALOG), 0.5, Tuning(rare_holders=1))
+    expected = [(own, partner, score) for own, partner, _, score in brute_force.scored_pairs(QUERIES, CATALOG, 0.5)]
+    assert_same_rows(pairs.select("id", "partner_id", "score").collect(), expected)
+
+
+def test_similar_groups_stand_for_exactly_the_similar_pairs(spark):
+    catalog = random_sets(2, 1000)
+    pairs, members = similar_groups(as_rows(spark, QUERIES), as_rows(spark, catalog), 0.5, rare_holders=8)
+    listed = pairs.join(members, "group").join(members.toDF("partner_id", "partner_group"), "partner_group")
+    expected = [(own, partner, score) for own, partner, _, score in brute_force.scored_pairs(QUERIES, catalog, 0.5)]
+    assert_same_rows(listed.groupBy("id", "partner_id").max("score").collect(), expected)
+
+
 @each_tuning
 def test_clusters(spark, tuning):
     groups = {}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.titles import overlap_score
-from shelfgap.operators.columns import compute_once
+from shelfgap.operators.columns import compute_once, stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import ROW_BYTES, fits_broadcast, join_lookup
 from shelfgap.operators.similarity import tiles
@@ -49,8 +49,9 @@ def short_lists(sets: DataFrame, vocabulary: Vocabulary, seeds: int = 0) -> Data
 
     The latter give sets without a rare token their first partners, whose scores prune the rest of the search.
     """
-    holders = top_per_key(_leading_terms(sets), ["token"], SMALLEST_FIRST, vocabulary.tuning.rare_holders)
-    holders = holders.where((F.col("rare_weight") > 0) | (F.col("rank") <= seeds))
+    terms, is_rare = _leading_terms(sets), F.col("rare_weight") > 0
+    smallest = top_per_key(terms.where(~is_rare), ["token"], SMALLEST_FIRST, min(seeds, vocabulary.tuning.rare_holders))
+    holders = stack([terms.where(is_rare), smallest.drop("rank")])
     return as_partners(holders.select("token", "id", "size", "codes"), "token")
 
 
@@ -83,8 +84,7 @@ def remainders(steps: DataFrame, *extra: str) -> DataFrame:
 
 def contenders(steps: DataFrame, keep: int) -> DataFrame:
     """Of a path's holders with the same tokens ahead, the only ones that can win on it, as ``remainders``."""
-    rows = remainders(steps).withColumn("route", F.xxhash64("path", F.size("codes"), "codes"))
-    return top_per_key(rows, ["route"], SMALLEST_FIRST, keep).drop("route", "rank")
+    return top_per_key(remainders(steps), ["path", "codes"], SMALLEST_FIRST, keep).drop("rank")
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,9 @@ MAX_WEIGHT = 0xFF
 # The sets whose tokens, paths and candidates one task holds at a time.
 TASK_SETS = 25_000
 
+# The column of a set's 128-bit digest.
+DIGEST = "_digest"
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -34,9 +37,15 @@ class Tuning:
 
 def distinct_sets(sets: DataFrame, keep: int = 1) -> DataFrame:
     """Collapse rows with equal tokens to the ``keep`` lowest ids."""
+    texts = _tokens_as_text(sets.select("tokens", "id"))
     if keep == 1:
-        return sets.groupBy("tokens").agg(F.min("id").alias("id"))
-    return top_per_key(sets.select("tokens", "id"), ["tokens"], ["id"], keep).drop("rank")
+        return _tokens_as_array(texts.groupBy("tokens").agg(F.min("id").alias("id")))
+    return _tokens_as_array(top_per_key(texts, ["tokens"], ["id"], keep).drop("rank"))
+
+
+def with_digest(sets: DataFrame) -> DataFrame:
+    """Add the column ``DIGEST``, on which equal sets can be joined without shuffling their tokens."""
+    return sets.withColumn(DIGEST, F.unhex(F.md5(F.to_json("tokens"))))
 
 
 def set_tasks(sets: DataFrame) -> int:
@@ -57,14 +66,14 @@ class Vocabulary:
         self.most_holders, is_small = figures.first()
         self._tokens = F.broadcast(tokens) if is_small else tokens
 
-    def encode(self, sets: DataFrame) -> DataFrame:
+    def encode(self, sets: DataFrame, renumber: bool = False) -> DataFrame:
         """Describe each non-empty one of the materialized sets for the search.
 
         ``size`` is the weight of all its tokens and ``common_size`` that of the common ones. ``common``
         lists those rarest first, ``BITMAP`` holds up to one bit for each unit of their weight, and ``rare``
-        lists the others.
+        lists the others. ``renumber`` replaces the ids, which may be long texts, by arbitrary numbers.
         """
-        sets = sets.repartition(set_tasks(sets), "id")
+        sets = _tokens_as_array(_tokens_as_text(sets).repartition(set_tasks(sets), "id"))
         terms = join_lookup(sets.select("id", F.explode("tokens").alias("token")), self._tokens, ["token"], "left")
         terms = terms.withColumn("weight", F.coalesce("weight", F.lit(1)) if self.weighted else F.lit(1))
         terms = terms.withColumns(
@@ -86,6 +95,8 @@ class Vocabulary:
                 for word, name in enumerate(BITMAP)
             ),
         )
+        if renumber:
+            encoded = encoded.withColumn("id", F.when(F.isnotnull("id"), F.monotonically_increasing_id()))
         return materialize(encoded)
 
     def weigh(self, codes: Column) -> Column:
@@ -93,3 +104,12 @@ class Vocabulary:
         if not self.weighted:
             return F.size(codes).cast("long")
         return F.aggregate(codes, F.lit(0).cast("long"), lambda total, code: total + code.bitwiseAND(MAX_WEIGHT))
+
+
+def _tokens_as_text(sets: DataFrame) -> DataFrame:
+    """Sets are shuffled as text, at under half the size of an array, which pads each token and stores its offset."""
+    return sets.withColumn("tokens", F.to_json("tokens"))
+
+
+def _tokens_as_array(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("tokens", F.from_json("tokens", "array<string>"))

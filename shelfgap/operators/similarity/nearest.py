@@ -9,7 +9,7 @@ from shelfgap.operators.columns import stack
 from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
-from shelfgap.operators.similarity.encoding import Tuning, Vocabulary, distinct_sets
+from shelfgap.operators.similarity.encoding import DIGEST, Tuning, Vocabulary, distinct_sets, with_digest
 from shelfgap.workspace import in_parallel, materialize
 
 # Tiles compare pairs without making rows of them, so they can settle far larger paths than a join can.
@@ -75,8 +75,8 @@ class SetIndex:
             sparse, crowded = replace(crowded, probes=unsettled).longer().split()
             found = stack([found, sparse.pairs()])
 
-        partners = self._best(found).join(sets.select("id", "tokens"), "id").drop("id")
-        return join_lookup(queries, partners, ["tokens"], "left")
+        partners = self._best(found).join(with_digest(sets).select("id", DIGEST), "id").drop("id")
+        return join_lookup(with_digest(queries), partners, [DIGEST], "left").drop(DIGEST)
 
     def _lookup_tables(self) -> list[DataFrame]:
         if not self._tables:
@@ -89,7 +89,7 @@ class SetIndex:
 
     def _encode(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         queries = materialize(queries)
-        return queries, self._vocabulary.encode(distinct_sets(queries))
+        return queries, self._vocabulary.encode(materialize(distinct_sets(queries)), renumber=True)
 
     def _raise_floors(
         self, sets: DataFrame, found: DataFrame, good_enough: float | None

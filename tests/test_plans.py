@@ -6,16 +6,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.operators.similarity import SetIndex, Tuning, candidates, similar_pairs
+from shelfgap.operators.similarity import SetIndex, Tuning, candidates, encoding, similar_pairs
 from shelfgap.plans.lake.gold import star_dashboard_cube
 from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver, split_into_loads
 from shelfgap.plans.lake.upkeep import bronze_duplicate_report
 from shelfgap.plans.matching import title_pairs
+from shelfgap.plans.matching.refresh import LakeMatches
 from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison, extracts_to_comparison
 from shelfgap.plans.pricing.gaps import same_asin_price_gap
 from shelfgap.plans.pricing.spread import cheapest_seller
-from tests.builders import frame
+from tests.builders import frame, listing, listings
 
 
 @pytest.fixture
@@ -27,6 +28,30 @@ def plan_of(capsys):
     return explain
 
 
+def exchanges(plan) -> list[dict[str, str]]:
+    """The columns and types of each shuffle in a physical plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return exchanges(plan.initialPlan())
+    found = [row for place in range(plan.children().size()) for row in exchanges(plan.children().apply(place))]
+    if plan.nodeName() == "Exchange":
+        found.append({field.name(): field.dataType().simpleString() for field in plan.schema().fields()})
+    return found
+
+
+@pytest.fixture
+def shuffles_of(spark, configure, monkeypatch):
+    """The shuffles behind a result and all that was materialized for it, without automatic broadcasts."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+
+    def shuffles(result) -> list[dict[str, str]]:
+        return [row for rows in (*stored, result) for row in exchanges(rows._jdf.queryExecution().executedPlan())]
+
+    return shuffles
+
+
 def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -94,6 +119,32 @@ def test_a_search_makes_rows_only_of_the_winners_among_tied_partners(spark, monk
     assert sum(pairs.count() for pairs in formed) <= 200 * 10
 
 
+def test_a_match_refresh_shuffles_no_token_arrays_and_pairs_numbered_sets(spark, tmp_path, shuffles_of):
+    matches = LakeMatches(spark, str(tmp_path))
+    matches.refresh(listings(spark, listing(1, "red lamp", "75", 1), listing(2, "red desk lamp", "$10", 1)), 1)
+    shuffles = shuffles_of(matches.current.read())
+    assert not any("array<string>" in row.values() for row in shuffles)
+    assert [row["id"] for row in shuffles if "common_weight" in row] == ["bigint"]
+
+
+def test_a_search_groups_each_side_by_its_tokens_once(spark, plan_of, monkeypatch):
+    counted, set_tasks = [], encoding.set_tasks
+    monkeypatch.setattr(encoding, "set_tasks", lambda sets: counted.append(sets) or set_tasks(sets))
+    SetIndex(token_sets(spark, [["red", "lamp"]]), 0.15).nearest(token_sets(spark, [["lamp"]]))
+    assert len(counted) == 2 and not any("Exchange" in plan_of(sets) for sets in counted)
+
+
+def test_only_the_holders_of_common_tokens_are_ranked_for_the_short_lists(spark, monkeypatch):
+    ranked, top = [], candidates.top_per_key
+    monkeypatch.setattr(candidates, "top_per_key", lambda rows, *options: ranked.append(rows) or top(rows, *options))
+    sets = token_sets(spark, [["lamp", f"code{number}"] for number in range(5)])
+    vocabulary = encoding.Vocabulary(sets, Tuning(rare_holders=4))
+    lists = candidates.short_lists(candidates.with_floor(vocabulary.encode(sets), 0.15), vocabulary, seeds=2)
+    expected = [*((f"code{number}", number) for number in range(5)), ("lamp", 0), ("lamp", 1)]
+    assert sorted(lists.select("token", "partner_id").collect()) == expected
+    assert {row.token for rows in ranked for row in rows.collect()} == {"lamp"}
+
+
 def test_each_similar_pair_is_formed_once(spark, monkeypatch):
     shared, formed, scored = [f"w{number}" for number in range(12)], [], candidates.scored
     monkeypatch.setattr(candidates, "scored", lambda pairs: formed.append(pairs) or scored(pairs))

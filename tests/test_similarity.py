@@ -107,6 +107,30 @@ def test_an_empty_catalogue_has_no_partners(spark):
     assert partners(SetIndex(as_rows(spark, {}), 0.15), as_rows(spark, QUERIES)) == []
 
 
+def test_odd_queries_come_back_with_their_own_partners(spark):
+    # Made up for the test: tokens that a careless text form would split, merge or lose.
+    catalog = [("u1", ["a b"]), ("u2", ["a", "b"]), ("u3", ['a","b']), ("u4", [""]), ("u5", ["\\\n", "جوال"])]
+    catalog += [("u2", ["a", "b"]), ("u6", None), ("u7", []), ("u8", ["x", "y", "z"])]
+    cases = [
+        ("space", ["a b"], "u1"),
+        ("twice", ["a", "b"], "u2"),
+        ("twice", ["a", "b"], "u2"),
+        (None, ["a", "b"], "u2"),
+        ("quotes", ['a","b'], "u3"),
+        ("blank", [""], "u4"),
+        ("escapes", ["\\\n", "جوال"], "u5"),
+        ("null", None, None),
+        ("empty", [], None),
+        (None, ["z"], None),
+        ("clash", ["x"], None),
+        ("clash", ["y"], None),
+    ]
+    index = SetIndex(frame(spark, catalog, "id string, tokens array<string>"), 0.15)
+    found = index.nearest(frame(spark, [case[:2] for case in cases], "id string, tokens array<string>"))
+    assert found.columns == ["id", "tokens", "partner_id", "shared", "score", "rank"]
+    assert sorted((row[:3] for row in found.collect()), key=repr) == sorted(cases, key=repr)
+
+
 @each_tuning
 def test_all_similar_pairs(spark, tuning):
     pairs = similar_pairs(as_rows(spark, QUERIES), as_rows(spark, CATALOG), 0.6, tuning)

Label Saudi products before matching them for brand gaps

Symptom: price_gap_by_brand wrote and read 70 MB of shuffle for a 5 MB catalogue, and 111 MB before the title search was narrowed.
Evidence: The two joins after the search carried every Saudi title, about 8 MB together, although only its brand and category are used.
Fix: Derive brand and category ahead of the joins, so that Spark prunes the title. gap_per_segment still labels a plain comparison itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 625 s, shuffle 1.13 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1820 -> 1846 s, shuffle 8.37 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 604 -> 699 s, shuffle 1.13 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -22,16 +22,20 @@ def _really_priced(comparison: DataFrame) -> DataFrame:
     return comparison.where((F.col("price_ksa_sar") > 0) & (F.col("price_us_usd") > 0))
 
 
-def gap_per_segment(comparison: DataFrame) -> DataFrame:
-    """Per brand and category: the dearer and the cheaper pairs, and the price ratio of the median pair and of all."""
+def _with_segment(rows: DataFrame, title: str) -> DataFrame:
+    return rows.withColumns({"brand": rule_brand(F.col(title)), "category": rule_category(F.col(title))})
+
+
+def gap_per_segment(comparison: DataFrame, labelled: bool = False) -> DataFrame:
+    """Per brand and category: the dearer and the cheaper pairs, and the price ratio of the median pair and of all.
+
+    A ``labelled`` comparison brings its ``brand`` and ``category`` along, so its joins needn't carry the titles.
+    """
     segment = ["brand", "category"]
-    title, gap = F.col("product_title_ksa"), F.col("price_diff_sar")
-    ksa_price, us_price = F.col("price_ksa_sar"), F.col("price_us_usd")
-    pairs = materialize(
-        _really_priced(comparison).select(
-            rule_brand(title).alias("brand"), rule_category(title).alias("category"), ksa_price, us_price, gap
-        )
-    )
+    if not labelled:
+        comparison = _with_segment(comparison, "product_title_ksa")
+    ksa_price, us_price, gap = F.col("price_ksa_sar"), F.col("price_us_usd"), F.col("price_diff_sar")
+    pairs = materialize(_really_priced(comparison).select(*segment, ksa_price, us_price, gap))
     totals = pairs.groupBy(*segment).agg(
         F.count("*").alias("pairs"),
         F.count_if(gap > 0).alias("dearer_in_ksa"),
@@ -73,7 +77,8 @@ def gap_per_asin(catalog: DataFrame) -> DataFrame:
 
 def price_gap_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much dearer or cheaper Saudi prices are, per brand and category."""
-    return gap_per_segment(compare_prices(*read_markets(spark, data_dir)))
+    ksa, us = read_markets(spark, data_dir)
+    return gap_per_segment(compare_prices(_with_segment(ksa, "title"), us), labelled=True)
 
 
 def top_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

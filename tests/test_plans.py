@@ -12,11 +12,13 @@ from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver, split_into_loads
 from shelfgap.plans.lake.upkeep import bronze_duplicate_report
 from shelfgap.plans.matching import title_pairs
+from shelfgap.plans.matching.catalogs import read_markets
 from shelfgap.plans.matching.refresh import LakeMatches
+from shelfgap.plans.pricing.comparison import compare_prices
 from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison, extracts_to_comparison
-from shelfgap.plans.pricing.gaps import same_asin_price_gap
+from shelfgap.plans.pricing.gaps import gap_per_segment, price_gap_by_brand, same_asin_price_gap
 from shelfgap.plans.pricing.spread import cheapest_seller
-from tests.builders import frame, listing, listings
+from tests.builders import CATALOG_SCHEMA, frame, listing, listings
 
 
 @pytest.fixture
@@ -165,6 +167,20 @@ def test_titles_alike_in_common_words_are_matched_one_to_one_without_listing_the
     assert given[0].count() <= len(rows)
 
 
+def test_brand_gaps_shuffle_no_titles_and_count_odd_rows_as_the_comparison_does(spark, tmp_path, shuffles_of):
+    ksa = [(1, "Samsung Galaxy phone", "750"), (1, "Samsung Galaxy phone", "750"), (2, "Samsung phone", "187.5")]
+    ksa += [(3, "Samsung phone", "0"), (4, "Samsung phone", None), (5, None, "9"), (6, "", "9"), (7, "red lamp", "75")]
+    us = [(11, "Samsung Galaxy phone", "$100"), (12, "lamp", "$10"), (13, None, "$1")]
+    rows = [(row_id, market, *row) for market, side in (("KSA", ksa), ("US", us)) for row_id, *row in side]
+    frame(spark, rows, CATALOG_SCHEMA).write.parquet(str(tmp_path / "market_catalog.parquet"))
+
+    gaps = price_gap_by_brand(spark, str(tmp_path))
+    assert not any("title" in name for row in shuffles_of(gaps) for name in row)
+    found = sorted(gaps.collect())
+    assert [(row.brand, *row[2:]) for row in found] == [("Other", 1, 1, 0, 2.0, 2.0), ("Samsung", 3, 2, 1, 2.0, 1.5)]
+    assert sorted(gap_per_segment(compare_prices(*read_markets(spark, str(tmp_path)))).collect()) == found
+
+
 def test_the_cube_joins_nothing(spark, small_dir, plan_of):
     assert "Join" not in plan_of(star_dashboard_cube(spark, small_dir))
 

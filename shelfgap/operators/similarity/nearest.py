Share one search between both directions of mutual matching

Symptom: mutual_best_matches wrote and read 124 MB of shuffle for a 5 MB catalogue, even with the narrower title search.
Evidence: It ran two whole searches, which encoded each market twice (about 12 MB a search) and paired the rare tokens twice (about 25 MB a search), although scores are symmetric.
Fix: Reuse the forward search's encoded sets and rare-token pairs, and search back only from the US products that were chosen. Catalogues with different titles under one id keep the two searches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 919 -> 911 s, shuffle 2.19 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 138 -> 172 MB; at 6 GB of input CPU 2921 -> 2327 s, shuffle 14.91 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.23 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 983 -> 884 s, shuffle 2.19 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 138 -> 172 MB.

@@ -1,6 +1,7 @@
 """Exact nearest neighbours by Jaccard score."""
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from shelfgap.operators.dedupe import top_per_key
 from shelfgap.operators.joins import join_lookup
 from shelfgap.operators.similarity import candidates
 from shelfgap.operators.similarity.encoding import DIGEST, Tuning, Vocabulary, distinct_sets, with_digest
-from shelfgap.workspace import in_parallel, materialize
+from shelfgap.workspace import in_parallel, materialize, materialize_measured
 
 # Tiles compare pairs without making rows of them, so they can settle far larger paths than a join can.
 TILED = Tuning(direct_rows=1 << 16)
@@ -52,44 +53,72 @@ class SetIndex:
         self._tables, self._is_stored = [materialize(short_lists), holders], True
         return self
 
-    def nearest(self, queries: DataFrame, good_enough: float | None = None) -> DataFrame:
+    def nearest(self, queries: DataFrame, good_enough: float | None = None, mutual: bool = False) -> DataFrame:
         """Add ``partner_id``, ``shared``, ``score`` and ``rank`` to the rows ``(id, tokens, ...)``.
 
         A query comes once per partner, ranked by score and then lowest id, or once with nulls if it has
-        none. With ``good_enough``, the search for a query may stop at any partner of that score.
+        none. With ``good_enough``, the search for a query may stop at any partner of that score. With
+        ``mutual``, a partner counts only if it would choose that query too, by the same ranking.
         """
         vocabulary = self._vocabulary
         (short_lists, holders), (queries, sets) = in_parallel(
-            queries.sparkSession, self._lookup_tables, lambda: self._encode(queries)
+            queries.sparkSession, self._lookup_tables, lambda: self._encode(queries, mutual)
         )
         few = self._is_stored and candidates.are_few(sets)
 
         found = candidates.by_short_lists(candidates.with_floor(sets, self._threshold), short_lists, vocabulary, few)
+        if mutual:
+            found = materialize(found)
+            chosen = materialize_measured(self._search_paths(sets, holders, found, good_enough))
+            return join_lookup(queries, self._chosen_back(chosen, sets, found), ["id"], "left")
+
+        chosen = self._search_paths(sets, holders, found, good_enough)
+        partners = chosen.join(with_digest(sets).select("id", DIGEST), "id").drop("id")
+        return join_lookup(with_digest(queries), partners, [DIGEST], "left").drop(DIGEST)
+
+    @cached_property
+    def _encoded(self) -> DataFrame:
+        return candidates.with_floor(self._vocabulary.encode(self._sets), self._floor)
+
+    def _lookup_tables(self) -> list[DataFrame]:
+        if not self._tables:
+            short_lists = candidates.short_lists(self._encoded, self._vocabulary, seeds=self._keep + 1)
+            self._tables = [short_lists, self._holders(self._encoded)]
+        return self._tables
+
+    def _holders(self, sets: DataFrame) -> DataFrame:
+        return materialize(candidates.contenders(candidates.first_steps(sets, self._vocabulary), self._keep))
+
+    def _encode(self, queries: DataFrame, mutual: bool) -> tuple[DataFrame, DataFrame]:
+        """The stored queries and their encoded sets. In a mutual search those compete too, with ties going by id."""
+        queries = materialize(queries)
+        sets = materialize(distinct_sets(queries, self._keep if mutual else 1))
+        return queries, self._vocabulary.encode(sets, renumber=not mutual)
+
+    def _search_paths(
+        self, sets: DataFrame, holders: DataFrame, found: DataFrame, good_enough: float | None = None
+    ) -> DataFrame:
+        """The best pairs of these sets, among those ``found`` so far and those that share only common tokens."""
         found, unsettled = self._raise_floors(candidates.with_floor(sets, self._floor), found, good_enough)
-        probes = materialize(candidates.remainders(candidates.first_steps(unsettled, vocabulary)))
-        sparse, crowded = candidates.Paths(probes, holders, vocabulary, self._keep).split()
+        probes = materialize(candidates.remainders(candidates.first_steps(unsettled, self._vocabulary)))
+        sparse, crowded = candidates.Paths(probes, holders, self._vocabulary, self._keep).split()
         found = stack([found, sparse.pairs()])
         while crowded:
             found = stack([found, crowded.smallest_holders(self._keep).pairs()])
             found, unsettled = self._raise_floors(crowded.probes, found, good_enough)
             sparse, crowded = replace(crowded, probes=unsettled).longer().split()
             found = stack([found, sparse.pairs()])
+        return self._best(found)
 
-        partners = self._best(found).join(with_digest(sets).select("id", DIGEST), "id").drop("id")
-        return join_lookup(with_digest(queries), partners, [DIGEST], "left").drop(DIGEST)
-
-    def _lookup_tables(self) -> list[DataFrame]:
-        if not self._tables:
-            sets = candidates.with_floor(self._vocabulary.encode(self._sets), self._floor)
-            self._tables = [
-                candidates.short_lists(sets, self._vocabulary, seeds=self._keep + 1),
-                materialize(candidates.contenders(candidates.first_steps(sets, self._vocabulary), self._keep)),
-            ]
-        return self._tables
+    def _chosen_back(self, chosen: DataFrame, queries: DataFrame, listed: DataFrame) -> DataFrame:
+        """The ``chosen`` pairs that a search from their partners among all encoded queries finds too.
 
-    def _encode(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        queries = materialize(queries)
-        return queries, self._vocabulary.encode(materialize(distinct_sets(queries)), renumber=True)
+        Scores are symmetric, so the pairs ``listed`` by rare tokens serve both ways. Only paths are searched anew.
+        """
+        partners = self._encoded.join(materialize(_reversed(chosen).select("id").distinct()), "id", "left_semi")
+        holders = self._holders(candidates.with_floor(queries, self._floor))
+        back = self._search_paths(partners, holders, stack(map(_reversed, (listed, chosen))))
+        return chosen.join(_reversed(back), ["id", "partner_id"], "left_semi")
 
     def _raise_floors(
         self, sets: DataFrame, found: DataFrame, good_enough: float | None
@@ -106,3 +135,7 @@ class SetIndex:
         if self._keep > 1:
             pairs = pairs.groupBy("id", "partner_id").agg(*(F.max(name).alias(name) for name in ("shared", "score")))
         return top_per_key(pairs, ["id"], [F.desc("score"), "partner_id"], self._keep)
+
+
+def _reversed(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("partner_id").alias("id"), F.col("id").alias("partner_id"), "shared", "score")

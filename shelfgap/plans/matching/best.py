@@ -14,9 +14,12 @@ from shelfgap.workspace import in_parallel
 CANDIDATES = 3
 
 
-def match(ksa: DataFrame, us: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Every Saudi product with the ``partner_id`` and ``score`` of its best US match; nulls if it has none."""
-    return SetIndex(us, threshold).nearest(ksa)
+def match(ksa: DataFrame, us: DataFrame, threshold: float = MATCH_THRESHOLD, mutual: bool = False) -> DataFrame:
+    """Every Saudi product with the ``partner_id`` and ``score`` of its best US match; nulls if it has none.
+
+    With ``mutual``, a match counts only if it is the US product's best as well.
+    """
+    return SetIndex(us, threshold).nearest(ksa, mutual=mutual)
 
 
 def matched(matches: DataFrame) -> DataFrame:
@@ -32,11 +35,21 @@ def with_partner(matches: DataFrame, us: DataFrame, *columns: str) -> DataFrame:
 
 def match_mutually(ksa: DataFrame, us: DataFrame) -> DataFrame:
     """The pairs in which each product is the other's best match."""
+    if not any(map(_has_ambiguous_ids, (ksa, us))):
+        return matched(match(ksa, us, mutual=True))
+    # Titles that share an id are scored as one, and not alike in both directions, so each needs its own search.
     forward, backward = in_parallel(ksa.sparkSession, lambda: match(ksa, us), lambda: match(us, ksa))
     chosen_back = matched(backward).select(F.col("partner_id").alias("id"), F.col("id").alias("partner_id"))
     return matched(forward).join(chosen_back, ["id", "partner_id"], "left_semi")
 
 
+def _has_ambiguous_ids(products: DataFrame) -> bool:
+    """Whether any id comes with different titles."""
+    title = F.xxhash64("title")
+    ids = products.groupBy("id").agg((F.min(title) != F.max(title)).alias("is_ambiguous"))
+    return not ids.where("is_ambiguous").isEmpty()
+
+
 def match_like_for_like(ksa: DataFrame, us: DataFrame) -> DataFrame:
     """The best matches among priced products of equal brand and category, with their price ratio."""
     pairs = with_partner(matched(match(_within_segment(ksa), _within_segment(us))), us, "price")

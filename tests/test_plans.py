@@ -12,13 +12,14 @@ from shelfgap.plans.lake.listings import read_listings
 from shelfgap.plans.lake.silver import build_silver, split_into_loads
 from shelfgap.plans.lake.upkeep import bronze_duplicate_report
 from shelfgap.plans.matching import title_pairs
+from shelfgap.plans.matching.best import match_mutually
 from shelfgap.plans.matching.catalogs import read_markets
 from shelfgap.plans.matching.refresh import LakeMatches
 from shelfgap.plans.pricing.comparison import compare_prices
 from shelfgap.plans.pricing.from_extracts import extract_files_to_comparison, extracts_to_comparison
 from shelfgap.plans.pricing.gaps import gap_per_segment, price_gap_by_brand, same_asin_price_gap
 from shelfgap.plans.pricing.spread import cheapest_seller
-from tests.builders import CATALOG_SCHEMA, frame, listing, listings
+from tests.builders import CATALOG_SCHEMA, frame, listing, listings, markets
 
 
 @pytest.fixture
@@ -181,6 +182,13 @@ def test_brand_gaps_shuffle_no_titles_and_count_odd_rows_as_the_comparison_does(
     assert sorted(gap_per_segment(compare_prices(*read_markets(spark, str(tmp_path)))).collect()) == found
 
 
+def test_mutual_matches_encode_each_market_and_pair_rare_tokens_once(spark, shuffles_of):
+    pairs = match_mutually(*markets(spark, [("red lamp", "75")], [("red desk lamp", "$10")]))
+    shuffles = shuffles_of(pairs.select("id", "partner_id", "score"))
+    assert sum("tokens" in row for row in shuffles) == 4
+    assert sum("common_weight" in row for row in shuffles) == 1
+
+
 def test_the_cube_joins_nothing(spark, small_dir, plan_of):
     assert "Join" not in plan_of(star_dashboard_cube(spark, small_dir))
 

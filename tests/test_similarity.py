@@ -6,8 +6,10 @@ import pytest
 
 from shelfgap.operators import joins
 from shelfgap.operators.similarity import SetIndex, Tuning, similar_groups, similar_pairs, similarity_clusters, tiles
+from shelfgap.plans.matching.best import match_mutually
+from shelfgap.plans.matching.catalogs import as_products, split_markets
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import CATALOG_SCHEMA, frame
 from tests.compare import assert_same_rows
 
 WORDS = [f"w{number}" for number in range(150)]
@@ -63,6 +65,18 @@ def test_other_thresholds_and_several_partners(spark, threshold, keep):
     assert_same_rows(partners(index, as_rows(spark, QUERIES)), expected)
 
 
+@pytest.mark.parametrize("tuning, keep", [(Tuning(), 1), (MIXED, 1), (TUNINGS["short paths"], 2)])
+def test_mutual_partners(spark, tuning, keep):
+    index = SetIndex(as_rows(spark, CATALOG), 0.15, keep, tuning=tuning)
+    forward, backward = (
+        brute_force.best_partners(brute_force.scored_pairs(*sides, 0.15), keep)
+        for sides in ((QUERIES, CATALOG), (CATALOG, QUERIES))
+    )
+    chosen_back = {(partner, own) for own, partner, *_ in backward}
+    expected = [pair for pair in forward if pair[:2] in chosen_back]
+    assert_same_rows(partners(index, as_rows(spark, QUERIES), mutual=True), expected)
+
+
 @pytest.mark.parametrize("heaviest", [9, 200])
 def test_weighted_partners(spark, heaviest):
     chance = random.Random(3)
@@ -131,6 +145,22 @@ def test_odd_queries_come_back_with_their_own_partners(spark):
     assert sorted((row[:3] for row in found.collect()), key=repr) == sorted(cases, key=repr)
 
 
+@pytest.mark.parametrize(
+    "odd_rows, expected",
+    [
+        ([(3, "KSA", "kettle"), (11, "US", "red lamp"), (5, "KSA", None), (13, "US", "")], [(1, 11), (3, 12), (3, 12)]),
+        ([(None, "KSA", "steel kettle"), (None, "US", "lamp red")], [(1, 11)]),
+        ([(4, "KSA", "steel kettle"), (4, "KSA", "kettle lid")], [(1, 11)]),
+    ],
+    ids=["repeated and empty rows", "null ids", "two titles under one id"],
+)
+def test_mutual_matches_of_odd_rows(spark, odd_rows, expected):
+    rows = [(1, "KSA", "red lamp"), (2, "KSA", "Lamp, red"), (3, "KSA", "kettle")]
+    rows += [(11, "US", "red lamp"), (12, "US", "steel kettle"), *odd_rows]
+    pairs = match_mutually(*split_markets(as_products(frame(spark, rows, CATALOG_SCHEMA))))
+    assert sorted(pairs.select("id", "partner_id").collect()) == expected
+
+
 @each_tuning
 def test_all_similar_pairs(spark, tuning):
     pairs = similar_pairs(as_rows(spark, QUERIES), as_rows(spark, CATALOG), 0.6, tuning)
